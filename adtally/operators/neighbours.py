@@ -116,6 +116,8 @@ def _search(routed: DataFrame, count: int, block_rows: int) -> DataFrame:
         .join(shifts, "block")
         .select(*vector, "block", F.explode(F.sequence(F.lit(0), F.col("shifts") - 1)).alias("shift"))
     )
+    # Both sides come from one table, and a cogroup needs their columns to be told apart.
+    members = members.toDF(*members.columns)
     schema = routed.selectExpr("item", "item AS neighbour", "0D AS similarity").schema
     tiles = queries.groupBy("block", "shift").cogroup(members.groupBy("block", "shift"))
     return tiles.applyInPandas(lambda left, right: vector_blocks.best_matches(left, right, count), schema)

@@ -125,7 +125,9 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, kept: list[_Part], batch: int | None) -> None:
         write = f"write=w{uuid4().hex}"
-        rows.write.partitionBy(*self._partition_by).parquet(f"{self._data}/{write}")
+        # Few files for a small partition, yet many tasks for a large one.
+        balanced = rows.hint("rebalance", *self._partition_by)
+        balanced.write.partitionBy(*self._partition_by).parquet(f"{self._data}/{write}")
         if self._partition_by:
             names = folders.list_names(self._spark, f"{self._data}/{write}")
             written = [_Part(f"{write}/{name}", _partition_of(name), batch) for name in names]
