@@ -36,7 +36,7 @@ def sums_of(*columns: str) -> list[Column]:
 
 
 def footprint_sums() -> list[Column]:
-    """Aggregates: total and out-of-footprint sum of each measure, for rows with ``in_footprint``."""
+    """Aggregates: each measure's total and out-of-footprint sum, for rows with ``in_footprint``."""
     outside = ~F.col("in_footprint")
     return [
         total(*counters, where=where).alias(f"{side}_{measure}")

@@ -9,6 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A value without inner quotes or carets: plain, or quoted and with no comma next to either quote.
+_SIMPLE_VALUE = r'(?:[^,"^]++|"(?!,)[^"^]++(?<!,)")'
+
+
+def keeps_its_places(line: Column) -> Column:
+    """A quick test that most lines pass: true only if each of the line's cells gives one token."""
+    return line.rlike(rf"\A{_SIMPLE_VALUE}(?:,{_SIMPLE_VALUE})*+\z")
+
 
 def _drop_inner_commas(stretch: Column) -> Column:
     """Text between two quotes that touches either of them is part of a single token."""

@@ -34,12 +34,15 @@ def reconcile_footers(downloads: LineSet, fields: FieldNames = REPORT_FIELDS) ->
     ``status`` is ``no_footer`` for a file that was cut off, else ``match`` or ``mismatch``.
     """
     positions = field_positions(fields)
-    below_titles = downloads.join_files(layouts(downloads, fields)).where(F.col("line_no") > TITLE_LINE)
+    described = downloads.balanced().join_files(layouts(downloads, fields))
+    below_titles = described.where(F.col("line_no") > TITLE_LINE)
     loadable = is_body() & is_sound()
     is_footer = text_at(F.col("last_cells"), 0) == FOOTER_LABEL
 
     def stated(counter: str) -> Column:
-        return F.max(F.when(is_footer, cell_integer(F.get("last_cells", positions[counter]), "bigint")))
+        return F.max(
+            F.when(is_footer, cell_integer(F.get("last_cells", positions[counter]), "bigint"))
+        )
 
     status = (
         F.when(F.col("footers") == 0, "no_footer")
@@ -108,7 +111,8 @@ def coverage_gaps(lines: DataFrame) -> DataFrame:
     )
     # One row per start day bounds an account's window by the calendar, however many files it has.
     longest = periods.groupBy("account", "first_day").agg(F.max("last_day").alias("last_day"))
-    earlier = Window.partitionBy("account").orderBy("first_day").rowsBetween(Window.unboundedPreceding, -1)
+    by_start = Window.partitionBy("account").orderBy("first_day")
+    earlier = by_start.rowsBetween(Window.unboundedPreceding, -1)
     return (
         longest.withColumn("covered_to", F.max("last_day").over(earlier))
         .select(

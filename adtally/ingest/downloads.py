@@ -34,7 +34,7 @@ def body_lines(downloads: LineSet) -> DataFrame:
 
 
 def layouts(downloads: LineSet, fields: FieldNames = REPORT_FIELDS) -> DataFrame:
-    """The files that have a title row, with the ``positions`` of the fields and the row's ``width``.
+    """The files that have a title row, with the fields' ``positions`` and the row's ``width``.
 
     ``positions`` follows the order of ``fields`` and holds null for a missing one. ``width`` is
     null unless the title row is unbroken and complete.
@@ -59,7 +59,7 @@ def field_positions(fields: FieldNames = REPORT_FIELDS) -> dict[str, Column]:
 
 def check_downloads(downloads: LineSet, fields: FieldNames = REPORT_FIELDS) -> DataFrame:
     """Every body line, typed under its own file's title row, with its ``fault`` if it has one."""
-    body = downloads.join_files(layouts(downloads, fields)).where(is_body())
+    body = downloads.balanced().join_files(layouts(downloads, fields)).where(is_body())
     checked = check_lines(body, field_positions(fields), F.col("width"))
     return checked.drop("positions", "width", "line_count")
 

@@ -82,4 +82,6 @@ def compare_titles(lines: DataFrame, expected: Header) -> DataFrame:
 
 
 def _non_empty_titles(lines: DataFrame) -> DataFrame:
-    return title_rows(lines).withColumns({name: F.array_compact(name) for name in ("titles", "names")})
+    return title_rows(lines).withColumns(
+        {name: F.array_compact(name) for name in ("titles", "names")}
+    )

@@ -11,7 +11,13 @@ from adtally.functions.cells import cell_text, is_broken, split_cells
 from adtally.functions.evaluation import once
 from adtally.ingest.token_lines import with_tokens
 from adtally.operators.ordering import with_row_number
-from adtally.sources.metadata import MARKET_HEADER_FILE, Header, read_header, read_market_lines
+from adtally.sources.metadata import (
+    MARKET_HEADER_FILE,
+    Header,
+    read_header,
+    read_market_lines,
+    read_market_text,
+)
 
 DIGITAL_FLAG = "Yes"
 
@@ -34,7 +40,14 @@ MARKET_TOKEN = 4
 
 
 def read_market_table(spark: SparkSession, metadata_folder: str) -> DataFrame:
-    """``parse_market_lines`` for the market file of a metadata folder, under its header file."""
+    """The well-formed lines of a metadata folder's market file, fit to join to rows or a stream."""
+    header = read_header(spark, metadata_folder, MARKET_HEADER_FILE)
+    parsed = parse_market_lines(read_market_text(spark, metadata_folder), header)
+    return parsed.where("well_formed").drop("well_formed")
+
+
+def audit_market_file(spark: SparkSession, metadata_folder: str) -> DataFrame:
+    """Every line of the market file with its ``line_no``, so that malformed ones can be mended."""
     header = read_header(spark, metadata_folder, MARKET_HEADER_FILE)
     return parse_market_lines(read_market_lines(spark, metadata_folder), header)
 
@@ -45,7 +58,7 @@ def parse_market_lines(lines: DataFrame, header: Header) -> DataFrame:
         F.when(F.col("well_formed"), cell_text(F.get("cells", position))).alias(column)
         for column, position in header.positions(MARKET_FIELDS).items()
     )
-    return _with_cells(lines, header).select("line_no", *columns, "well_formed")
+    return _with_cells(lines, header).select(*lines.columns, *columns, "well_formed").drop("line")
 
 
 def distinct_areas(lines: DataFrame, header: Header, geo_types: Sequence[str]) -> DataFrame:
@@ -57,7 +70,9 @@ def distinct_areas(lines: DataFrame, header: Header, geo_types: Sequence[str]) -
         )
         for name in geo_types
     ]
-    values = _with_cells(lines, header).where("well_formed").select("line_no", F.inline(F.array(*pairs)))
+    values = _with_cells(lines, header).where("well_formed").select(
+        "line_no", F.inline(F.array(*pairs))
+    )
     return _in_order_seen(values.dropna(), "geo_value", ["geo_type"])
 
 
@@ -66,8 +81,9 @@ def named_markets(lines: DataFrame, digital_only: bool = True) -> DataFrame:
     tokens = with_tokens(lines)
     if digital_only:
         tokens = tokens.where(F.try_element_at("tokens", F.lit(-1)) == DIGITAL_FLAG)
-    position = F.when(F.size("tokens") == COMPLETE_LINE_TOKENS, MARKET_TOKEN).otherwise(MARKET_TOKEN - 1)
-    return tokens.withColumn("market", F.get("tokens", position)).dropna(subset="market").drop("tokens")
+    is_complete = F.size("tokens") == COMPLETE_LINE_TOKENS
+    market = F.get("tokens", F.when(is_complete, MARKET_TOKEN).otherwise(MARKET_TOKEN - 1))
+    return tokens.withColumn("market", market).dropna(subset="market").drop("tokens")
 
 
 def listed_footprint(lines: DataFrame) -> DataFrame:
@@ -82,7 +98,8 @@ def markets_in_order(lines: DataFrame, digital_only: bool = True) -> DataFrame:
 
 def _with_cells(lines: DataFrame, header: Header) -> DataFrame:
     well_formed = ~is_broken(F.col("cells")) & (F.size("cells") == len(header.names))
-    return lines.withColumn("cells", once(split_cells(F.col("line")))).withColumn("well_formed", well_formed)
+    split = lines.withColumn("cells", once(split_cells(F.col("line"))))
+    return split.withColumn("well_formed", well_formed)
 
 
 def _in_order_seen(values: DataFrame, column: str, groups: Sequence[str] = ()) -> DataFrame:

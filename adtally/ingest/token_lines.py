@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from adtally.functions.cells import is_broken, split_cells
 from adtally.functions.evaluation import once
 from adtally.functions.names import without_marks
-from adtally.functions.tokens import split_tokens
+from adtally.functions.tokens import keeps_its_places, split_tokens
 from adtally.functions.values import month_of_text, strict_integer
 from adtally.operators.filters import flag_in_list
 from adtally.operators.ordering import with_row_number
@@ -40,7 +40,9 @@ def month_token(header: Header) -> Column:
 def select_fields(lines: DataFrame, header: Header, names: Sequence[str]) -> DataFrame:
     """Each line's source and ``month``, and the named fields as text."""
     fields = (token(header, name).alias(name) for name in names)
-    return with_tokens(lines).select("file_id", "line_no", month_token(header).alias("month"), *fields)
+    return with_tokens(lines).select(
+        "file_id", "line_no", month_token(header).alias("month"), *fields
+    )
 
 
 def filter_field(lines: DataFrame, header: Header, name: str, value: str) -> DataFrame:
@@ -53,7 +55,9 @@ def filter_month(lines: DataFrame, header: Header, month: str) -> DataFrame:
     return _holding(lines, month).where(month_token(header) == month).drop("tokens")
 
 
-def flag_listed(lines: DataFrame, header: Header, name: str, listed: DataFrame, flag: str) -> DataFrame:
+def flag_listed(
+    lines: DataFrame, header: Header, name: str, listed: DataFrame, flag: str
+) -> DataFrame:
     """All lines, with a column ``flag`` that says whether a named field's value is in a list."""
     return flag_in_list(with_tokens(lines), flag, token(header, name), listed).drop("tokens")
 
@@ -89,7 +93,7 @@ def sum_fields(lines: DataFrame, header: Header, fields: FieldNames) -> DataFram
 def check_tokens(lines: DataFrame, positions: Mapping[str, int]) -> DataFrame:
     """Add ``month``, the names, the counters and ``fault`` to lines read as tokens.
 
-    ``positions`` are those of the report fields. ``fault`` is null for a usable line, else ``width``
+    ``positions`` are the report fields'. ``fault`` is null for a usable line, else ``width``
     (too few tokens), ``date`` or ``number``.
     """
     values = {field: F.get("tokens", position) for field, position in positions.items()}
@@ -110,9 +114,13 @@ def check_tokens(lines: DataFrame, positions: Mapping[str, int]) -> DataFrame:
 
 def find_shifts(lines: DataFrame, header: Header) -> DataFrame:
     """The unbroken lines whose tokens differ from their cells, with the first field affected."""
-    differs = F.zip_with("cells", "tokens", lambda cell, text: ~without_marks(cell).eqNullSafe(text))
-    unbroken = lines.withColumn("cells", once(split_cells(F.col("line")))).where(
-        ~is_broken(F.col("cells"))
+    differs = F.zip_with(
+        "cells", "tokens", lambda cell, text: ~without_marks(cell).eqNullSafe(text)
+    )
+    unbroken = (
+        lines.where(~keeps_its_places(F.col("line")))
+        .withColumn("cells", once(split_cells(F.col("line"))))
+        .where(~is_broken(F.col("cells")))
     )
     return (
         with_tokens(unbroken)

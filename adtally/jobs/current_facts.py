@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.functions.values import month_of
-from adtally.reports.restatements import current_versions, names_a_fact
+from adtally.operators.merging import upsert_latest
+from adtally.reports.restatements import names_a_fact
+from adtally.schema import FACT_KEY, FACT_VERSION
 from adtally.storage.stored_table import StoredTable
 
 
@@ -17,18 +21,18 @@ class CurrentFacts:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._facts = StoredTable(spark, f"{folder}/facts", partition_by=["month"])
+        self._facts = StoredTable(spark, f"{folder}/facts", partition_by=["month"], rebalance=False)
         self._quarantine = StoredTable(spark, f"{folder}/quarantine")
 
     def merge(self, rows: DataFrame) -> None:
-        """Insert new facts and replace restated ones. Only the months they fall in are rewritten."""
+        """Insert new facts and replace restated ones, rewriting only the months they fall in."""
         keyless = rows.where(~names_a_fact()).distinct()
         if self._quarantine.exists:
             keyless = keyless.join(self.quarantine(), "row_id", "left_anti")
         self._quarantine.append(keyless)
         self._facts.merge(
             rows.where(names_a_fact()).withColumn("month", month_of("report_date")),
-            lambda stored, incoming: current_versions(stored.unionByName(incoming)),
+            partial(upsert_latest, keys=FACT_KEY, version=FACT_VERSION),
         )
 
     def facts(self) -> DataFrame:

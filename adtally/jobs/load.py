@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtally.functions.measures import count_where, sums_of
 from adtally.functions.values import month_of
 from adtally.ingest.downloads import check_downloads
 from adtally.ingest.validation import QUARANTINE_COLUMNS, check_under_header, is_sound
@@ -29,7 +30,7 @@ class LineStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = StoredTable(spark, folder, partition_by=["outcome", "month"])
+        self._table = StoredTable(spark, folder, partition_by=["outcome", "month"], rebalance=False)
 
     def replace(self, checked: DataFrame) -> None:
         """Make these checked lines the whole content."""
@@ -48,6 +49,15 @@ class LineStore:
         """The faulty lines, unchanged, with their source and ``fault``."""
         return self._table.read([_QUARANTINED]).select(*QUARANTINE_COLUMNS)
 
+    def per_file(self) -> DataFrame:
+        """Each file's ``loaded_lines`` and ``rejected_lines``, and the impressions loaded."""
+        files = self._table.read().groupBy("file_id")
+        return files.agg(
+            count_where(is_sound()).alias("loaded_lines"),
+            count_where(~is_sound()).alias("rejected_lines"),
+            *sums_of("impressions"),
+        )
+
 
 def load_downloads(
     spark: SparkSession,
@@ -72,14 +82,16 @@ def load_prepared(
 ) -> LineStore:
     """Load header-less prepared files under the metadata folder's header, with their placements."""
     header = read_header(spark, metadata_folder)
-    lines = read_lines(spark, data_folder, file_id=file_id).lines
+    lines = read_lines(spark, data_folder, file_id=file_id).balanced().lines
     store = LineStore(spark, table_folder)
     store.replace(check_under_header(lines, header, {**fields, "placement": ("placement",)}))
     return store
 
 
-def quarantine_downloads(downloads: LineSet, folder: str, fields: FieldNames = REPORT_FIELDS) -> DataFrame:
-    """Check downloads without loading them: write their faulty lines as Parquet and return those."""
+def quarantine_downloads(
+    downloads: LineSet, folder: str, fields: FieldNames = REPORT_FIELDS
+) -> DataFrame:
+    """Check downloads without loading them: write and return their faulty lines."""
     faulty = check_downloads(downloads, fields).where(~is_sound()).select(*QUARANTINE_COLUMNS)
     faulty.write.parquet(folder)
     return faulty.sparkSession.read.schema(faulty.schema).parquet(folder)
@@ -88,7 +100,11 @@ def quarantine_downloads(downloads: LineSet, folder: str, fields: FieldNames = R
 def _to_stored(checked: DataFrame) -> DataFrame:
     """Keep the fields of a sound line and the text of a faulty one. Nulls take no space."""
     sound = is_sound()
-    typed = {name: F.when(sound, F.col(name)) for name in checked.columns if name not in QUARANTINE_COLUMNS}
+    typed = {
+        name: F.when(sound, F.col(name))
+        for name in checked.columns
+        if name not in QUARANTINE_COLUMNS
+    }
     return checked.withColumns(
         {
             **typed,

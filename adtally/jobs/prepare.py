@@ -31,7 +31,7 @@ def prepare_downloads(
     seed: int = 0,
     file_id: FileIdRule = whole_path,
 ) -> DataFrame:
-    """Write each download's body lines as gzip text, and add a sample of each to a plain text folder.
+    """Write each download's body lines as gzip text, and add a sample of them to a text folder.
 
     ``output`` must be new, while ``sample_output`` keeps the samples of earlier runs. A missing
     input is logged and skipped; if all are missing, nothing is written and ``FileNotFoundError``
@@ -45,15 +45,17 @@ def prepare_downloads(
         logger.error("download not found, nothing is written for it: %s", source)
     require_unused(spark, output)
 
-    found = read_lines(spark, *(source for source in sources if source not in missing), file_id=file_id)
+    found = read_lines(
+        spark, *(source for source in sources if source not in missing), file_id=file_id
+    )
     body_no = F.col("line_no") - TITLE_LINE
     sampled = is_sampled(F.col("file_id"), body_no, body_size(), sample_size, seed)
-    body = body_lines(found).select("file_id", body_no.alias("body_no"), "line", sampled.alias("sampled"))
+    body = body_lines(found)
 
-    write_text_per_file(body, output, order_by=["body_no"], compression="gzip")
-    sample = body.where("sampled").select("line")
+    write_text_per_file(body, output, compression="gzip")
+    sample = body.where(sampled).select("line").hint("rebalance")
     sample.write.mode("append").text(sample_output or output.rstrip("/") + SAMPLE_SUFFIX)
-    return body
+    return body.select("file_id", body_no.alias("body_no"), "line", sampled.alias("sampled"))
 
 
 def prepare_headers(downloads: LineSet, output: str | None = None) -> DataFrame:
@@ -66,5 +68,8 @@ def prepare_headers(downloads: LineSet, output: str | None = None) -> DataFrame:
     if output is None:
         return headers
     headers = checkpoint(headers)
-    write_text_per_file(headers.dropna().withColumnRenamed("fields", "line"), output, lineSep="\r")
+    lines = headers.dropna().selectExpr(
+        "file_id", "fields AS line", "1 AS line_no", "1 AS line_count"
+    )
+    write_text_per_file(lines, output, lineSep="\r")
     return headers

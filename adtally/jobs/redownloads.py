@@ -1,4 +1,4 @@
-"""Merge overlapping downloads so that each day of an account comes from its newest download only."""
+"""Merge overlapping downloads so that each day of an account comes from its newest one only."""
 
 from __future__ import annotations
 
@@ -29,17 +29,17 @@ class NewestDays:
     """
 
     def __init__(self, spark: SparkSession, folder: str, fields: FieldNames = REPORT_FIELDS):
-        self._rows = StoredTable(spark, f"{folder}/rows", partition_by=["month"])
+        self._rows = StoredTable(spark, f"{folder}/rows", partition_by=["month"], rebalance=False)
         self._offers = StoredTable(spark, f"{folder}/offers", partition_by=["month"])
         self._fields = fields
 
     def merge(self, files: DataFrame, downloads: LineSet) -> None:
         """Merge in the listed ``files``, given by ``file_id`` and ``downloaded_at``."""
-        described = downloads.files.join(files.select(*_DOWNLOAD), "file_id").join(
-            accounts(downloads.lines), "file_id"
+        described = downloads.matching(files.select(*_DOWNLOAD)).matching(accounts(downloads.lines))
+        checked = check_downloads(described, self._fields)
+        sound = checked.where(is_sound()).drop("line", "fault").withColumn(
+            "month", month_of("report_date")
         )
-        checked = check_downloads(LineSet(downloads.lines, described), self._fields)
-        sound = checked.where(is_sound()).drop("line", "fault").withColumn("month", month_of("report_date"))
         with cached(sound) as rows:
             self._rows.merge(rows, _keep_newest_days)
             offers = rows.groupBy("month", *_DAY, "file_id").agg(F.count("*").alias("lines"))
@@ -50,7 +50,7 @@ class NewestDays:
         return self._rows.read()
 
     def summary(self) -> DataFrame:
-        """Per account and day: the kept file, its lines and sums, and the lines that it replaced."""
+        """Per account and day: the kept file, its lines and sums, and the lines it replaced."""
         kept = self.rows().groupBy(*_DAY, "file_id").agg(
             F.count("*").alias("kept_lines"), *sums_of("impressions", "clicks")
         )
@@ -61,7 +61,10 @@ class NewestDays:
 
 def _keep_newest_days(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Choose among downloads, not rows. A download that is merged again replaces its own rows."""
-    rows = stored.withColumn("incoming", F.lit(False)).unionByName(incoming.withColumn("incoming", F.lit(True)))
+    rows = stored.withColumn("incoming", F.lit(False)).unionByName(
+        incoming.withColumn("incoming", F.lit(True))
+    )
     version = [*_DOWNLOAD, "incoming"]
     newest = latest_per_key(rows.select(*_DAY, *version).distinct(), _DAY, version)
-    return rows.join(broadcast_if_small(newest), newest.columns, "left_semi").select(*stored.columns)
+    kept = rows.join(broadcast_if_small(newest), newest.columns, "left_semi")
+    return kept.select(*stored.columns)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.functions.measures import sums_of
 from adtally.ingest.downloads import check_downloads
 from adtally.jobs.load import LineStore
 from adtally.schema import REPORT_FIELDS, FieldNames
@@ -27,12 +26,12 @@ class ResumableLoad:
         self._finished = StoredTable(spark, f"{folder}/finished_files")
         self._fields = fields
 
-    def run(self, files: DataFrame, downloads: LineSet, load_run: int) -> None:
+    def run(self, files: DataFrame, downloads: LineSet) -> None:
         """Load those of the listed ``files`` that are not finished. Without any, change nothing."""
         pending = self.pending(files)
         if not (self._finished.exists and pending.isEmpty()):
             self.write_rows(pending, downloads)
-            self.record(pending, load_run)
+            self.record(pending)
 
     def pending(self, files: DataFrame) -> DataFrame:
         """The ids of the listed files that are not finished, fixed as of now."""
@@ -43,18 +42,17 @@ class ResumableLoad:
 
     def write_rows(self, pending: DataFrame, downloads: LineSet) -> None:
         """First step of a run: store the lines of the pending files."""
-        self.store.append(check_downloads(downloads.only(pending), self._fields), self._next_batch())
+        checked = check_downloads(downloads.matching(pending), self._fields)
+        self.store.append(checked, self._next_run())
 
-    def record(self, pending: DataFrame, load_run: int) -> None:
+    def record(self, pending: DataFrame) -> None:
         """Second step of a run: note that the pending files are finished, and by which run."""
-        self._finished.append(pending.withColumn("load_run", F.lit(load_run)), self._next_batch())
+        load_run = self._next_run()
+        self._finished.append(pending.withColumn("load_run", F.lit(load_run)), load_run)
 
     def summary(self) -> DataFrame:
         """Each finished file's run, and its loaded and rejected lines as counted in the store."""
-        loaded = self.store.facts().selectExpr("file_id", "1 AS loaded_lines", "0 AS rejected_lines", "impressions")
-        rejected = self.store.quarantine().selectExpr("file_id", "0", "1", "0")
-        counts = loaded.union(rejected).groupBy("file_id").agg(*sums_of(*loaded.columns[1:]))
-        return self._finished.read().join(counts, "file_id", "left").fillna(0)
+        return self._finished.read().join(self.store.per_file(), "file_id", "left").fillna(0)
 
-    def _next_batch(self) -> int:
+    def _next_run(self) -> int:
         return (self._finished.last_batch or 0) + 1

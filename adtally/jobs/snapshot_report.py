@@ -48,15 +48,15 @@ def run_snapshot_report(
     positions = read_header(spark, metadata_folder).positions(fields)
     footprint = listed_footprint(read_market_text(spark, metadata_folder))
 
-    checked = check_tokens(read_lines(spark, data_folder, file_id=file_id).lines, positions)
+    lines = read_lines(spark, data_folder, file_id=file_id).balanced().lines
     cells_per_file = _sum_sound_lines(
-        flag_footprint(checked, footprint),
+        flag_footprint(check_tokens(lines, positions), footprint),
         [*SNAPSHOT_KEY, "file_id"],
         [F.min("line_no").alias("line_no"), *footprint_sums()],
         output_folder,
     )
     first_seen = F.min(F.struct("file_id", "line_no")).alias("first_seen")
-    cells = checkpoint(cells_per_file.groupBy(*SNAPSHOT_KEY).agg(first_seen, *sums_of(*MEASURE_COLUMNS)))
+    cells = cells_per_file.groupBy(*SNAPSHOT_KEY).agg(first_seen, *sums_of(*MEASURE_COLUMNS))
     return _publish(printable_snapshot(cells).orderBy(*PRINT_ORDER), output_folder)
 
 
@@ -80,11 +80,15 @@ def run_monthly_report(
         footprint_sums(),
         output_folder,
     )
-    return _publish(cells.withColumn("month", month_of("month")).orderBy(*SNAPSHOT_KEY), output_folder)
+    return _publish(
+        cells.withColumn("month", month_of("month")).orderBy(*SNAPSHOT_KEY), output_folder
+    )
 
 
 def _require_unused_outputs(spark: SparkSession, output_folder: str) -> None:
-    require_unused(spark, f"{output_folder}/{REPORT_FOLDER}", f"{output_folder}/{QUARANTINE_FOLDER}")
+    require_unused(
+        spark, f"{output_folder}/{REPORT_FOLDER}", f"{output_folder}/{QUARANTINE_FOLDER}"
+    )
 
 
 def _sum_sound_lines(

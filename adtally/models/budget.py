@@ -1,4 +1,4 @@
-"""Move each campaign's budget, step by step, to the publishers that yield more orders in the footprint.
+"""Move each campaign's budget, step by step, to publishers that yield more orders in the footprint.
 
 A publisher's orders are taken to grow as its spend to the power ``elasticity``. Orders are then
 greatest when spend is tilted by yield to the power 1 / (1 - elasticity). The plan raises that power
@@ -23,7 +23,11 @@ _PRIOR_ORDERS = 5.0
 
 
 def reallocate_budget(
-    rows: DataFrame, footprint: DataFrame, steps: int = 5, elasticity: float = 0.5, max_tilt: float = 2.0
+    rows: DataFrame,
+    footprint: DataFrame,
+    steps: int = 5,
+    elasticity: float = 0.5,
+    max_tilt: float = 2.0,
 ) -> DataFrame:
     """One row per campaign, paid publisher and ``step``, where step 0 is today's spend.
 
@@ -37,12 +41,16 @@ def reallocate_budget(
         ["campaign"],
         (F.sum("orders") / F.sum("current_spend")).alias("campaign_yield"),
     )
-    relative_yield = F.coalesce(F.try_divide(F.col("orders") / F.col("current_spend"), "campaign_yield"), F.lit(1.0))
+    relative_yield = F.coalesce(
+        F.try_divide(F.col("orders") / F.col("current_spend"), "campaign_yield"), F.lit(1.0)
+    )
     tilt = clamp(relative_yield ** (1 / (1 - elasticity)), 1 / max_tilt, max_tilt)
     weighted = buys.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(steps)))).withColumn(
         "weight", F.col("current_spend") * tilt ** (F.col("step") / steps)
     )
-    balanced = with_group_totals(weighted, ["campaign", "step"], (F.sum("current_spend") / F.sum("weight")).alias("scale"))
+    balanced = with_group_totals(
+        weighted, ["campaign", "step"], (F.sum("current_spend") / F.sum("weight")).alias("scale")
+    )
     spend = F.col("weight") * F.col("scale")
     return balanced.select(
         "campaign",
@@ -59,6 +67,7 @@ def reallocate_budget(
 def _expected_orders(rows: DataFrame, footprint: DataFrame) -> DataFrame:
     """The in-footprint ``orders`` that each paid publisher is good for, with luck smoothed out."""
     inside = F.col("in_footprint")
+    out_share = F.try_divide(total("impressions", where=~inside), total("impressions"))
     buys = checkpoint(
         flag_footprint(rows.dropna(subset=["campaign", "publisher"]), footprint)
         .groupBy("campaign", "publisher")
@@ -66,11 +75,12 @@ def _expected_orders(rows: DataFrame, footprint: DataFrame) -> DataFrame:
             total_cost().cast("double").alias("current_spend"),
             F.greatest(total("impressions", where=inside), F.lit(0)).alias("reach"),
             F.greatest(total(*ORDERS, where=inside), F.lit(0)).alias("observed"),
-            F.try_divide(total("impressions", where=~inside), total("impressions")).alias("out_share"),
+            out_share.alias("out_share"),
         )
         .where("current_spend > 0")
     )
     rate = F.coalesce(F.try_divide(F.sum("observed"), F.sum("reach")), F.lit(0.0))
     due = F.col("reach") * F.col("campaign_rate")
     orders = due * (F.col("observed") + _PRIOR_ORDERS) / (due + _PRIOR_ORDERS)
-    return with_group_totals(buys, ["campaign"], rate.alias("campaign_rate")).withColumn("orders", orders)
+    rated = with_group_totals(buys, ["campaign"], rate.alias("campaign_rate"))
+    return rated.withColumn("orders", orders)

@@ -22,7 +22,9 @@ _RATE_MARGIN = 1e-9
 
 def plausible_delivery(rows: DataFrame) -> DataFrame:
     """The dated rows with impressions, and with no more clicks than impressions."""
-    return rows.where("report_date IS NOT NULL AND impressions > 0 AND clicks BETWEEN 0 AND impressions")
+    return rows.where(
+        "report_date IS NOT NULL AND impressions > 0 AND clicks BETWEEN 0 AND impressions"
+    )
 
 
 def separate_effects(rows: DataFrame, relative: float = 0.001, absolute: float = 0.1) -> DataFrame:
@@ -62,11 +64,15 @@ def predict_click_rates(rows: DataFrame, first_day: str) -> DataFrame:
     impressions, clicks = past.agg(*sums_of("impressions", "clicks")).fillna(0).first()
     overall_rate = (clicks + 0.5) / (impressions + 1)
 
-    training = past.withColumns({"events": F.col("clicks"), "exposure": F.col("impressions") * overall_rate})
+    training = past.withColumns(
+        {"events": F.col("clicks"), "exposure": F.col("impressions") * overall_rate}
+    )
     model = FactorModel(training, ["buy_model", "publisher", "campaign", "market"], _PRIOR_CLICKS)
     for _ in range(_PREDICTION_SWEEPS):
         model.sweep()
 
-    predicted = model.predict(cells.where("NOT is_past").withColumn("exposure", F.lit(overall_rate)))
+    predicted = model.predict(
+        cells.where("NOT is_past").withColumn("exposure", F.lit(overall_rate))
+    )
     rate = clamp(F.col("expected"), _RATE_MARGIN, 1 - _RATE_MARGIN)
     return predicted.select(*NAME_FIELDS, "impressions", "clicks", rate.alias("predicted_rate"))

@@ -51,13 +51,16 @@ class FactorModel:
         """Add ``<dimension>_factor``, null for an unseen value, and the ``expected`` events."""
         for dimension, factors in self._factors.items():
             cells = join_null_safe(cells, factors, [dimension], "left")
-        return cells.withColumn("expected", reduce(operator.mul, map(_factor, self._factors), F.col("exposure")))
+        return cells.withColumn(
+            "expected", reduce(operator.mul, map(_factor, self._factors), F.col("exposure"))
+        )
 
     def is_balanced(self, dimension: str, relative: float, absolute: float) -> bool:
         """Whether each value's expected events are within one of the tolerances of its events."""
         events = F.sum("events")
         off = F.abs(F.sum("expected") - events) > F.greatest(events * relative, F.lit(absolute))
-        return self.predict(self._cells).groupBy(dimension).agg(off.alias("off")).where("off").isEmpty()
+        values = self.predict(self._cells).groupBy(dimension).agg(off.alias("off"))
+        return values.where("off").isEmpty()
 
 
 def _factor(dimension: str) -> Column:

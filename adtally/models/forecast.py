@@ -32,7 +32,11 @@ def forecast_delivery(rows: DataFrame, first_day: str, days: int = WEEK) -> Data
     offset = F.col("offset")
     daily = checkpoint(
         daily_delivery(rows.dropna(subset="campaign"))
-        .where(F.col("report_date").between(F.date_sub(origin, RHYTHM_DAYS), F.date_add(origin, days - 1)))
+        .where(
+            F.col("report_date").between(
+                F.date_sub(origin, RHYTHM_DAYS), F.date_add(origin, days - 1)
+            )
+        )
         .select("campaign", F.datediff("report_date", origin).alias("offset"), "impressions")
     )
     factors = F.lit(_weekday_factors(daily.where(offset < 0)))
@@ -43,12 +47,15 @@ def forecast_delivery(rows: DataFrame, first_day: str, days: int = WEEK) -> Data
     def delivered(day: Column) -> Column:
         return F.coalesce(F.col("by_offset")[day], F.lit(0))
 
+    calendar = F.collect_list(F.struct("offset", "impressions"))
     last_days = F.sequence(F.lit(-LEVEL_DAYS), F.lit(-1))
-    level = F.greatest(median_of(F.transform(last_days, lambda day: delivered(day) / factor(day))), F.lit(0.0))
+    level = F.greatest(
+        median_of(F.transform(last_days, lambda day: delivered(day) / factor(day))), F.lit(0.0)
+    )
     return (
         daily.groupBy("campaign")
         .agg(
-            F.map_from_entries(F.collect_list(F.struct("offset", "impressions"))).alias("by_offset"),
+            F.map_from_entries(calendar).alias("by_offset"),
             F.bool_or(offset.between(-RUNNING_DAYS, -1)).alias("is_running"),
         )
         .where("is_running")
@@ -65,9 +72,13 @@ def forecast_delivery(rows: DataFrame, first_day: str, days: int = WEEK) -> Data
 
 def _weekday_factors(history: DataFrame) -> list[float]:
     """Each weekday's delivery relative to an average day, starting with the first day forecast."""
-    weekdays = history.groupBy(F.pmod("offset", WEEK)).agg(F.sum("impressions") / F.count_distinct("offset"))
+    weekdays = history.groupBy(F.pmod("offset", WEEK)).agg(
+        F.sum("impressions") / F.count_distinct("offset")
+    )
     per_day = dict(weekdays.collect())
     average = sum(per_day.values()) / max(len(per_day), 1)
     if average <= 0:
         return [1.0] * WEEK
-    return [max(per_day.get(weekday, average) / average, _MIN_WEEKDAY_FACTOR) for weekday in range(WEEK)]
+    return [
+        max(per_day.get(weekday, average) / average, _MIN_WEEKDAY_FACTOR) for weekday in range(WEEK)
+    ]

@@ -3,16 +3,19 @@
 The ad server credits an order to the last ad seen. This model ignores that credit and explains each
 market's daily orders as::
 
-    baseline of the market + response * carry-over of the sum over channels of lift * saturated impressions
-
-Response differs inside and outside the footprint. The carry-over and saturation curves and the
-response come from a regression within markets that treats all channels alike. Lifts and baselines
-are then fitted as a Poisson model by expectation-maximisation: each pass shares every day's orders
-out among their possible causes. Channels only ever meet in sums, so there may be any number of them.
+    baseline of the market + response * carry-over of the pressure
+    pressure = sum over the channels of lift * saturated impressions
+
+The carry-over and saturation curves, and the response inside and outside the footprint, come from a
+regression within markets that treats all channels alike. The lifts are then fitted as a Poisson
+model by expectation-maximisation: each pass shares every day's orders out among their possible
+causes. Channels only ever meet in sums, so there may be any number of them, and a window holds one
+row per day of one market.
 """
 
 from __future__ import annotations
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -33,16 +36,22 @@ HALF_SATURATIONS = (1e3, 1e4, 1e5, 1e6, 1e7, 1e8)
 
 # A channel's lift stays near 1 until it accounts for about this many orders.
 _PRIOR_ORDERS = 2.0
-# Multiplicative updates never leave zero, so a baseline starts at no less than this share.
+# However much advertising explains, this share of a market's orders is left to its baseline.
 _MIN_BASELINE_SHARE = 0.02
+# Each pass repeats this much of the previous pass's move, which about halves the number of passes.
+_MOMENTUM = 0.5
 _MARKET_DAY = ["market", "day"]
 
+logger = logging.getLogger(__name__)
+
 
 class Curves(NamedTuple):
-    """How fast an impression's effect fades, and how soon more impressions stop helping."""
+    """How fast an impression's effect fades, how soon more stop helping, and what one brings."""
 
-    decay: float
-    half_saturation: float
+    decay: float = 0.0
+    half_saturation: float = HALF_SATURATIONS[-1]
+    response_inside: float = 0.0
+    response_outside: float = 0.0
 
 
 def attribute_orders(
@@ -53,134 +62,117 @@ def attribute_orders(
     ``lift`` compares an impression of the channel with an average one. The fit ends when a pass
     moves less than the share ``tolerance`` of the caused orders. Rows need a date and a market.
     """
-    delivery = checkpoint(_channel_days(rows))
-    curves, series = _fit_pooled(delivery, footprint)
-    exposures = delivery.withColumn("exposure", _saturated(F.lit(curves.half_saturation)))
-    channels = checkpoint(exposures.select("channel", F.lit(1.0).alias("lift")).distinct())
-    by_channel, by_day = join_strategy(channels), join_strategy(series)
-
-    for _ in range(max_passes):
-        lifted = exposures.join(channels.select("channel", "lift").hint(by_channel), "channel")
-        series = checkpoint(_share_out_orders(series, lifted, curves.decay))
-        channels = checkpoint(_refit_lifts(lifted.join(series.select(*_MARKET_DAY, "due", "credit").hint(by_day), _MARKET_DAY)))
-        if not channels.agg(F.sum("moved") > F.sum("caused_orders") * tolerance).first()[0]:
-            break
-
-    return channels.select(
+    delivery = checkpoint(flag_footprint(_channel_days(rows), footprint))
+    curves = _fit_curves(delivery)
+    cost = F.try_divide(F.col("spend").cast("double"), "caused_orders")
+    return _fit_lifts(delivery, curves, tolerance, max_passes).select(
         "channel.*",
         "impressions",
         "spend",
         "reported_orders",
         "caused_orders",
         "lift",
-        F.try_divide(F.col("spend").cast("double"), "caused_orders").alias("cost_per_caused_order"),
-        *(F.lit(value).alias(name) for name, value in curves._asdict().items()),
+        cost.alias("cost_per_caused_order"),
+        F.lit(curves.decay).alias("decay"),
+        F.lit(curves.half_saturation).alias("half_saturation"),
     )
 
 
 def _channel_days(rows: DataFrame) -> DataFrame:
+    market, day = without_marks("market"), F.unix_date("report_date")
     return (
         rows.dropna(subset=["report_date", "market"])
-        .groupBy("publisher", "buy_model", without_marks("market").alias("market"), F.unix_date("report_date").alias("day"))
-        .agg(total("impressions").alias("impressions"), total(*ORDERS).alias("orders"), total_cost().alias("spend"))
-        .select(F.struct("publisher", "buy_model").alias("channel"), *_MARKET_DAY, "impressions", "orders", "spend")
+        .groupBy("publisher", "buy_model", market.alias("market"), day.alias("day"))
+        .agg(
+            total("impressions").alias("impressions"),
+            total(*ORDERS).alias("orders"),
+            total_cost().alias("spend"),
+        )
+        .withColumn("channel", F.struct("publisher", "buy_model"))
+        .drop("publisher", "buy_model")
     )
 
 
-def _saturated(half_saturation: Column) -> Column:
-    impressions = F.greatest("impressions", F.lit(0))
-    return impressions / (1 + impressions / half_saturation)
-
-
-def _nearby(value: Column, first: int, last: int, *series_key: str) -> Column:
-    """A market's values from ``first`` to ``last`` days away, each with its day."""
-    days = Window.partitionBy("market", *series_key).orderBy("day").rangeBetween(first, last)
-    return F.collect_list(F.struct("day", value.alias("value"))).over(days)
-
-
-def _faded(nearby: str, decay: Column, counting: bool = False) -> Column:
-    """The sum of ``_nearby`` values, or their count, each fading with its distance in days."""
-
-    def add(so_far: Column, other: Column) -> Column:
-        weight = decay ** F.abs(other["day"] - F.col("day"))
-        return so_far + (weight if counting else weight * other["value"])
-
-    return F.aggregate(nearby, F.lit(0.0), add)
-
-
-def _fit_pooled(delivery: DataFrame, footprint: DataFrame) -> tuple[Curves, DataFrame]:
-    """The curves that explain most, and each market's daily orders, response and baseline under them."""
-    pressures = F.array(*(F.sum(_saturated(F.lit(half))) for half in HALF_SATURATIONS))
-    series = checkpoint(
-        flag_footprint(
-            delivery.groupBy(*_MARKET_DAY).agg(F.greatest(F.sum("orders"), F.lit(0)).alias("orders"), pressures.alias("pressures")),
-            footprint,
-        )
-    )
+def _fit_curves(delivery: DataFrame) -> Curves:
+    """The candidate curves under which pressure explains most of how orders vary within markets."""
+    pressures = F.array(*(F.sum(_saturated(half)) for half in HALF_SATURATIONS))
     # Orders vary about as much as their mean, so busy markets would drown the rest without weights.
     weight = F.count("*") / (F.avg("orders") + 1)
-    markets = checkpoint(
-        series.select("*", F.posexplode("pressures").alias("curve", "pressure"))
-        .withColumn("lately", _nearby(F.col("pressure"), -CARRY_OVER_DAYS, 0, "curve"))
+    markets = (
+        _market_days(delivery, pressures.alias("pressures"))
+        .select("*", F.posexplode("pressures").alias("curve", "pressure"))
+        .withColumn("lately", _nearby("pressure", -CARRY_OVER_DAYS, 0, "curve"))
         .withColumn("decay", F.explode(F.lit(list(DECAYS))))
         .withColumn("carried", _faded("lately", F.col("decay")))
         .groupBy("market", "curve", "decay", "in_footprint")
         .agg(
-            F.avg("orders").alias("mean_orders"),
-            F.avg("carried").alias("mean_carried"),
             (weight * F.covar_pop("orders", "carried")).alias("covariance"),
             (weight * F.var_pop("carried")).alias("variance"),
         )
     )
-    slope = F.greatest(F.try_divide(F.sum("covariance"), F.sum("variance")), F.lit(0.0))
+    responses, explained = [], F.lit(0.0)
+    for side in (F.col("in_footprint"), ~F.col("in_footprint")):
+        covariance = F.sum(F.when(side, F.col("covariance")).otherwise(0.0))
+        variance = F.sum(F.when(side, F.col("variance")))
+        responses.append(F.greatest(F.try_divide(covariance, variance), F.lit(0.0)))
+        explained += responses[-1] * covariance
+    half_saturation = F.get(F.lit(list(HALF_SATURATIONS)), "curve").alias("half_saturation")
     best = (
-        markets.groupBy("curve", "decay", "in_footprint")
-        .agg(slope.alias("response"), (slope * F.sum("covariance")).alias("explained"))
-        .groupBy("curve", "decay")
-        .agg(
-            F.sum("explained").alias("explained"),
-            F.map_from_entries(F.collect_list(F.struct("in_footprint", "response"))).alias("responses"),
-        )
-        .orderBy(F.desc("explained"), "decay", F.desc("curve"))
-        .select("curve", "decay", "responses")
+        markets.groupBy("decay", half_saturation)
+        .agg(*responses, explained.alias("explained"))
+        .orderBy(F.desc("explained"), "decay", F.desc("half_saturation"))
+        .drop("explained")
         .first()
     )
-    curve, decay, responses = best or (0, 0.0, {})
-    response = F.when(F.col("in_footprint"), responses.get(True, 0.0)).otherwise(responses.get(False, 0.0))
-    baseline = F.greatest(F.col("mean_orders") - response * F.col("mean_carried"), F.col("mean_orders") * _MIN_BASELINE_SHARE)
-    chosen = markets.where((F.col("curve") == curve) & (F.col("decay") == decay))
-    fitted = chosen.select("market", response.alias("response"), baseline.alias("baseline"))
-    return Curves(decay, HALF_SATURATIONS[curve]), series.select(*_MARKET_DAY, "orders").join(fitted, "market")
-
+    return Curves(*best) if best else Curves()
 
-def _share_out_orders(series: DataFrame, lifted: DataFrame, decay: float) -> DataFrame:
-    """Refit the baselines, and value one unit of pressure on each market day.
 
-    ``due`` is the orders that the unit should bring on that day and the next, and ``credit`` its
-    share of the orders that did come.
+def _fit_lifts(delivery: DataFrame, curves: Curves, tolerance: float, max_passes: int) -> DataFrame:
+    exposures = delivery.withColumn("exposure", _saturated(curves.half_saturation))
+    channels = checkpoint(exposures.selectExpr("channel", "1D AS lift", "1D AS trial").distinct())
+    by_channel = join_strategy(channels)
+    by_day = join_strategy(exposures.select(*_MARKET_DAY).distinct())
+    for _ in range(max_passes):
+        lifts = channels.select("channel", "lift", "trial")
+        lifted = exposures.join(lifts.hint(by_channel), "channel")
+        valued = lifted.join(_value_pressure(lifted, curves).hint(by_day), _MARKET_DAY)
+        channels = checkpoint(_refit_lifts(valued))
+        is_moving = channels.agg(F.sum("moved") > F.sum("caused_orders") * tolerance).first()[0]
+        if not is_moving:
+            return channels
+    logger.warning("the lifts were still moving after %d passes", max_passes)
+    return channels
+
+
+def _value_pressure(lifted: DataFrame, curves: Curves) -> DataFrame:
+    """Value one unit of pressure on each market day, under the ``trial`` lifts.
+
+    ``due`` is the orders that the unit should bring on that day and the next ones, and ``credit``
+    its share of the orders that did come.
     """
-    pressure = lifted.groupBy(*_MARKET_DAY).agg(F.sum(F.col("lift") * F.col("exposure")).alias("pressure"))
-    response, fading = F.col("response"), F.lit(decay)
-    expected = F.col("baseline") + response * _faded("lately", fading)
+    decay, market = F.lit(curves.decay), Window.partitionBy("market")
+    inside = F.when(F.col("in_footprint"), curves.response_inside)
+    response = inside.otherwise(curves.response_outside)
+    usual = F.avg("orders").over(market)
+    baseline = F.greatest(usual - F.avg("driven").over(market), usual * _MIN_BASELINE_SHARE)
+    surprise = F.coalesce(F.try_divide("orders", baseline + F.col("driven")), F.lit(0.0))
     return (
-        series.join(pressure, _MARKET_DAY)
-        .withColumn("lately", _nearby(F.col("pressure"), -CARRY_OVER_DAYS, 0))
-        .withColumn("surprise", F.coalesce(F.try_divide("orders", expected), F.lit(0.0)))
-        .withColumn("ahead", _nearby(F.col("surprise"), 0, CARRY_OVER_DAYS))
+        _market_days(lifted, F.sum(F.col("trial") * F.col("exposure")).alias("pressure"))
+        .withColumn("lately", _nearby("pressure", -CARRY_OVER_DAYS, 0))
+        .withColumn("driven", response * _faded("lately", decay))
+        .withColumn("surprise", surprise)
+        .withColumn("ahead", _nearby("surprise", 0, CARRY_OVER_DAYS))
         .select(
             *_MARKET_DAY,
-            "orders",
-            "response",
-            (F.col("baseline") * F.avg("surprise").over(Window.partitionBy("market"))).alias("baseline"),
-            (response * _faded("ahead", fading, counting=True)).alias("due"),
-            (response * _faded("ahead", fading)).alias("credit"),
+            (response * _faded("ahead", decay, counting=True)).alias("due"),
+            (response * _faded("ahead", decay)).alias("credit"),
         )
     )
 
 
 def _refit_lifts(valued: DataFrame) -> DataFrame:
     """Each channel's share of the orders, and the lift with which that share is what is due."""
-    caused = F.sum(F.col("lift") * F.col("exposure") * F.col("credit"))
+    caused = F.sum(F.col("trial") * F.col("exposure") * F.col("credit"))
     due = F.sum(F.col("exposure") * F.col("due"))
     lift = (caused + _PRIOR_ORDERS) / (due + _PRIOR_ORDERS)
     return valued.groupBy("channel").agg(
@@ -188,6 +180,33 @@ def _refit_lifts(valued: DataFrame) -> DataFrame:
         F.sum("spend").cast("decimal(22,2)").alias("spend"),
         F.sum("orders").alias("reported_orders"),
         caused.alias("caused_orders"),
+        (F.abs(lift - F.max("trial")) * due).alias("moved"),
+        (lift * (lift / F.max("lift")) ** _MOMENTUM).alias("trial"),
         lift.alias("lift"),
-        (F.abs(lift - F.max("lift")) * due).alias("moved"),
     )
+
+
+def _market_days(delivery: DataFrame, pressure: Column) -> DataFrame:
+    orders = F.greatest(F.sum("orders"), F.lit(0))
+    return delivery.groupBy(*_MARKET_DAY, "in_footprint").agg(orders.alias("orders"), pressure)
+
+
+def _saturated(half_saturation: float) -> Column:
+    impressions = F.greatest("impressions", F.lit(0))
+    return impressions / (1 + impressions / half_saturation)
+
+
+def _nearby(column: str, first: int, last: int, *series_key: str) -> Column:
+    """A market's values from ``first`` to ``last`` days away, each with its day."""
+    days = Window.partitionBy("market", *series_key).orderBy("day").rangeBetween(first, last)
+    return F.collect_list(F.struct("day", F.col(column).alias("value"))).over(days)
+
+
+def _faded(nearby: str, decay: Column, counting: bool = False) -> Column:
+    """The sum of ``_nearby`` values, or their count, each fading with its distance in days."""
+
+    def add(so_far: Column, other: Column) -> Column:
+        weight = decay ** F.abs(other["day"] - F.col("day"))
+        return so_far + (weight if counting else weight * other["value"])
+
+    return F.aggregate(nearby, F.lit(0.0), add)

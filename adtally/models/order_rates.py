@@ -25,11 +25,14 @@ _STIRLING_FROM = 6
 
 
 def smooth_order_rates(rows: DataFrame) -> DataFrame:
-    """Each placement's ``smoothed_rate``: its own, pulled toward the overall by ``prior_weight``."""
+    """Each placement's ``smoothed_rate``: its own, pulled to the overall by ``prior_weight``."""
     placements = checkpoint(
         rows.where("impressions > 0 AND placement_id IS NOT NULL")
         .groupBy("placement_id")
-        .agg(F.sum("impressions").alias("impressions"), F.greatest(total(*ORDERS), F.lit(0)).alias("order_count"))
+        .agg(
+            F.sum("impressions").alias("impressions"),
+            F.greatest(total(*ORDERS), F.lit(0)).alias("order_count"),
+        )
     )
     overall_rate = placements.selectExpr("sum(order_count) / sum(impressions)").first()[0] or 0.0
     weight = likeliest_prior_weight(placements, overall_rate) if overall_rate else MIN_PRIOR_WEIGHT
@@ -38,12 +41,14 @@ def smooth_order_rates(rows: DataFrame) -> DataFrame:
 
 
 def likeliest_prior_weight(placements: DataFrame, overall_rate: float) -> float:
-    """Score a grid of weights in one pass over the placements, then a finer grid around the best."""
+    """Score a grid of weights in one pass over the placements, then a finer one around the best."""
     outcomes = placements.groupBy("impressions", "order_count").count()
     weight, impressions, orders = F.col("weight"), F.col("impressions"), F.col("order_count")
     shape = weight * overall_rate
     log_likelihood = (
-        log_rising_factorial(shape, orders) - shape * F.log1p(impressions / weight) - orders * F.log(weight + impressions)
+        log_rising_factorial(shape, orders)
+        - shape * F.log1p(impressions / weight)
+        - orders * F.log(weight + impressions)
     )
     low, high = MIN_PRIOR_WEIGHT, MAX_PRIOR_WEIGHT
     for _ in range(_PASSES):

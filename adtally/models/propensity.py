@@ -24,15 +24,22 @@ def predict_orders(rows: DataFrame, footprint: DataFrame, first_day: str) -> Dat
     Returns each later ``row_id`` with ``has_order`` and the ``probability`` given to it by a
     logistic regression on the row's impressions, clicks and side of the footprint.
     """
-    labelled = flag_footprint(plausible_delivery(rows), footprint).withColumn("has_order", added(*ORDERS) > 0)
+    delivery = flag_footprint(plausible_delivery(rows), footprint)
+    labelled = delivery.withColumn("has_order", added(*ORDERS) > 0)
     is_past = F.col("report_date") < first_day
     # Rows with equal inputs are one weighted example, so the iterations never see the large table.
     examples = checkpoint(
-        labelled.where(is_past).groupBy(*_INPUTS, "has_order").agg(F.count_distinct("row_id").alias("rows"))
+        labelled.where(is_past).groupBy(*_INPUTS, "has_order").agg(
+            F.count_distinct("row_id").alias("rows")
+        )
     )
     probability = 1 / (1 + F.exp(-_fit_log_odds(examples)))
     later = labelled.where(~is_past).select("row_id", "has_order", *_INPUTS).distinct()
-    return later.select("row_id", "has_order", clamp(probability, _PROBABILITY_MARGIN, 1 - _PROBABILITY_MARGIN).alias("probability"))
+    return later.select(
+        "row_id",
+        "has_order",
+        clamp(probability, _PROBABILITY_MARGIN, 1 - _PROBABILITY_MARGIN).alias("probability"),
+    )
 
 
 def _features() -> list[Column]:
@@ -42,12 +49,20 @@ def _features() -> list[Column]:
 
 
 def _fit_log_odds(examples: DataFrame) -> Column:
-    rows, ordering = examples.selectExpr("sum(rows)", "sum(if(has_order, rows, 0))").fillna(0).first()
+    counts = examples.selectExpr("sum(rows)", "sum(if(has_order, rows, 0))")
+    rows, ordering = counts.fillna(0).first()
     if ordering in (0, rows):
         return F.log(F.lit((ordering + 0.5) / (rows - ordering + 0.5)))
     features = _features()
     training = examples.select(
-        array_to_vector(F.array(*features)).alias("features"), F.col("has_order").cast("double").alias("label"), "rows"
+        array_to_vector(F.array(*features)).alias("features"),
+        F.col("has_order").cast("double").alias("label"),
+        "rows",
+    )
+    model = LogisticRegression(
+        weightCol="rows", regParam=1 / rows, tol=1e-4, family="binomial"
+    ).fit(training)
+    return sum(
+        (feature * float(weight) for feature, weight in zip(features, model.coefficients)),
+        F.lit(model.intercept),
     )
-    model = LogisticRegression(weightCol="rows", regParam=1 / rows, tol=1e-4, family="binomial").fit(training)
-    return sum((feature * float(weight) for feature, weight in zip(features, model.coefficients)), F.lit(model.intercept))

@@ -19,7 +19,9 @@ _TOLERANCE = 0.01
 _MAX_ITERATIONS = 100
 
 
-def placement_profiles(rows: DataFrame, footprint: DataFrame, min_impressions: int = 1000) -> DataFrame:
+def placement_profiles(
+    rows: DataFrame, footprint: DataFrame, min_impressions: int = 1000
+) -> DataFrame:
     """The ``FEATURES`` of each placement that has enough impressions for its rates to mean much."""
     impressions = total("impressions")
     return (
@@ -50,5 +52,7 @@ def segment_placements(profiles: DataFrame, segments: int = 6, seed: int = 0) ->
         for feature, mean, deviation in zip(FEATURES, means, deviations)
     ]
     points = profiles.withColumn("features", array_to_vector(F.array(*scores)))
-    k_means = KMeans(k=segments, seed=seed, tol=_TOLERANCE, maxIter=_MAX_ITERATIONS, predictionCol="segment")
+    k_means = KMeans(
+        k=segments, seed=seed, tol=_TOLERANCE, maxIter=_MAX_ITERATIONS, predictionCol="segment"
+    )
     return k_means.fit(points).transform(points).drop("features")

@@ -1,4 +1,4 @@
-"""Benchmarks for a campaign: the campaigns that spread their impressions over markets most alike."""
+"""Benchmarks for a campaign: those that spread their impressions over the markets most like it."""
 
 from __future__ import annotations
 
@@ -20,4 +20,6 @@ def benchmark_campaigns(rows: DataFrame, count: int = 5, reach: float = DEFAULT_
         .groupBy("campaign", without_marks("market").alias("market"))
         .agg(F.sum("impressions"))
     )
-    return cosine_neighbours(mixes, count, reach).toDF("campaign", "neighbour", "neighbour_rank", "similarity")
+    return cosine_neighbours(mixes, count, reach).toDF(
+        "campaign", "neighbour", "neighbour_rank", "similarity"
+    )

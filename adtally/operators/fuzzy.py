@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 
 def within_edit_distance(probes: DataFrame, targets: DataFrame, max_distance: int) -> DataFrame:
-    """All ``probe``, ``target`` and ``distance`` for two one-column tables. Edits count code points."""
+    """Every near ``probe`` and ``target`` of two one-column tables, with their ``distance``.
+
+    The distance is the least number of code points inserted, deleted or replaced.
+    """
     segments = max_distance + 1
 
     def each(first: Column | int, last: Column | int) -> Column:
@@ -26,7 +29,11 @@ def within_edit_distance(probes: DataFrame, targets: DataFrame, max_distance: in
     indexed = (
         targets.toDF("target")
         .distinct()
-        .select("target", F.length("target").alias("target_length"), each(0, max_distance).alias("segment_no"))
+        .select(
+            "target",
+            F.length("target").alias("target_length"),
+            each(0, max_distance).alias("segment_no"),
+        )
         .withColumn("segment", F.col("target").substr(start + 1, length))
     )
     # The edits before the intact segment explain its shift, and those after it the rest of the

@@ -11,7 +11,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.storage.scratch import checkpoint
@@ -22,13 +22,22 @@ CHUNK_ROWS_SETTING = "spark.adtally.chunkRows"
 DEFAULT_CHUNK_ROWS = 100_000
 
 _HASH_ENTRY_BYTES = 32
+_KEY_BYTES = 8
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure rows that are cheap to read again, and say whether every executor can hold them."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     size = rows.selectExpr(f"sum(octet_length(to_json(struct(*))) + {_HASH_ENTRY_BYTES})")
-    return (size.first()[0] or 0) <= limit
+    return (size.first()[0] or 0) <= _broadcast_limit(rows.sparkSession)
+
+
+def keys_fit_broadcast(spark: SparkSession, count: int) -> bool:
+    """Whether every executor can hold this many 64-bit keys."""
+    return count * (_KEY_BYTES + _HASH_ENTRY_BYTES) <= _broadcast_limit(spark)
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
 def join_strategy(rows: DataFrame) -> str:

@@ -4,20 +4,47 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from adtally.functions.measures import sums_of
-from adtally.operators.joins import join_null_safe
+from adtally.operators.joins import join_null_safe, keys_fit_broadcast
+
+
+def group_for_sorting(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """Group by the keys for aggregates over structs, which Spark computes by sorting.
+
+    The groups get an extra column ``_key``. Led by that hash, nearly all of the comparisons are
+    decided by one number.
+    """
+    return rows.groupBy(F.xxhash64(*keys).alias("_key"), *keys)
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """The row with the greatest version for each key. A hot key is reduced before the shuffle."""
-    rest = [column for column in rows.columns if column not in keys]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.struct(*version)).alias("_row"))
+    rest = [column for column in rows.columns if column not in (*keys, *version)]
+    latest = group_for_sorting(rows, keys).agg(F.max(F.struct(*version, *rest)).alias("_row"))
     return latest.select(*keys, "_row.*").select(*rows.columns)
 
 
+def upsert_latest(
+    stored: DataFrame, changes: DataFrame, keys: Sequence[str], version: Sequence[str]
+) -> DataFrame:
+    """``latest_per_key`` of both, for stored rows that have each key once.
+
+    If the changes are few enough for their keys to be broadcast, the stored rows that they do not
+    concern pass through without a shuffle.
+    """
+    if not keys_fit_broadcast(changes.sparkSession, changes.count()):
+        return latest_per_key(stored.unionByName(changes), keys, version)
+    changed_keys = F.broadcast(changes.select(F.xxhash64(*keys).alias("_key")))
+    concerned, others = (
+        stored.join(changed_keys, F.xxhash64(*keys) == F.col("_key"), how)
+        for how in ("left_semi", "left_anti")
+    )
+    return others.unionByName(latest_per_key(concerned.unionByName(changes), keys, version))
+
+
 def add_totals(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the changes to the stored totals. Every column outside the key is an amount."""
     amounts = [column for column in stored.columns if column not in keys]

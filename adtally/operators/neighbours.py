@@ -23,6 +23,7 @@ from adtally.functions.evaluation import once
 from adtally.operators import vector_blocks
 from adtally.operators.joins import broadcast_if_small
 from adtally.operators.ordering import top_per_group
+from adtally.operators.vector_blocks import Cells
 from adtally.storage.scratch import checkpoint
 
 # Finds over 95 percent of the true neighbours of market mixes.
@@ -47,8 +48,11 @@ def cosine_neighbours(
     vectors = checkpoint(_unit_vectors(entries.toDF("item", "feature", "weight")))
     items = vectors.count()
     if items < 2:
-        return vectors.limit(0).selectExpr("item", "item AS neighbour", "0 AS rank", "0D AS similarity")
-    routed = checkpoint(_route(vectors, items, count, reach, block_rows))
+        return vectors.limit(0).selectExpr(
+            "item", "item AS neighbour", "0 AS rank", "0D AS similarity"
+        )
+    housed, cells = _index(vectors, items, block_rows)
+    routed = checkpoint(_route(housed, cells, count, reach))
     matches = _search(routed, count, block_rows)
     best = top_per_group(matches, "rank", count, [F.desc("similarity"), "neighbour"], ["item"])
     return best.select("item", "neighbour", "rank", "similarity")
@@ -56,68 +60,78 @@ def cosine_neighbours(
 
 def _unit_vectors(entries: DataFrame) -> DataFrame:
     weight = F.col("weight").cast("double")
-    pairs = F.sort_array(F.collect_list(F.struct(F.xxhash64("feature").alias("feature"), weight.alias("weight"))))
-    return (
-        entries.groupBy("item")
-        .agg(pairs.alias("pairs"), F.sqrt(F.sum(weight * weight)).alias("norm"))
-        .select(
-            "item",
-            F.col("pairs.feature").alias("features"),
-            F.transform("pairs.weight", lambda value: value / F.col("norm")).alias("weights"),
-        )
+    pair = F.struct(F.xxhash64("feature").alias("feature"), weight.alias("weight"))
+    items = entries.groupBy("item").agg(
+        F.sort_array(F.collect_list(pair)).alias("pairs"),
+        F.sqrt(F.sum(weight * weight)).alias("norm"),
+    )
+    return items.select(
+        "item",
+        F.col("pairs.feature").alias("features"),
+        F.transform("pairs.weight", lambda value: value / F.col("norm")).alias("weights"),
     )
 
 
 def _project(vectors: DataFrame) -> DataFrame:
-    """Add each vector's ``point`` on the weightiest features. Leaving some out shortens distances."""
-    mass = vectors.select(F.inline(F.arrays_zip("features", "weights"))).groupBy("features").agg(
-        F.sum(F.col("weights") ** 2).alias("mass")
-    )
-    axes = [row["features"] for row in mass.orderBy(F.desc("mass"), "features").take(_MAX_AXES)]
+    """Add each vector's ``point`` on the weightiest features, where no distance is any longer."""
+    entries = vectors.select(F.inline(F.arrays_zip("features", "weights")))
+    mass = entries.groupBy("features").agg(F.sum(F.col("weights") ** 2).alias("mass"))
+    weightiest = mass.orderBy(F.desc("mass"), "features").take(_MAX_AXES)
+    axes = F.lit(np.array([row["features"] for row in weightiest]))
+    point = F.transform(axes, lambda axis: F.coalesce(F.col("by_feature")[axis], F.lit(0.0)))
     return (
         vectors.withColumn("by_feature", once(F.map_from_arrays("features", "weights")))
-        .withColumn("point", F.transform(F.lit(np.array(axes)), lambda axis: F.nvl(F.col("by_feature")[axis], F.lit(0.0))))
+        .withColumn("point", point)
         .drop("by_feature")
     )
 
 
-def _route(vectors: DataFrame, items: int, count: int, reach: float, block_rows: int) -> DataFrame:
-    """Add the ``home`` block that holds each vector, and the ``blocks`` in which it has to search."""
+def _index(vectors: DataFrame, items: int, block_rows: int) -> tuple[DataFrame, Cells]:
+    """Give each vector its ``cell`` and, within that, its ``home`` block."""
     points = _project(vectors).withColumn("position", array_to_vector("point"))
-    cells = min(math.isqrt(items) + 1, _MAX_CELLS)
-    model = KMeans(k=cells, maxIter=3, initMode="random", seed=0, featuresCol="position", predictionCol="cell").fit(points)
-    centres = np.array(model.clusterCenters())
+    model = KMeans(
+        k=min(math.isqrt(items) + 1, _MAX_CELLS),
+        maxIter=3,
+        initMode="random",
+        seed=0,
+        featuresCol="position",
+        predictionCol="cell",
+    ).fit(points)
     block_counts = np.array(model.summary.clusterSizes) // block_rows + 1
     first_blocks = np.cumsum(block_counts) - block_counts
+    within_cell = F.pmod(F.xxhash64("item"), F.get(F.lit(block_counts), "cell"))
+    home = F.get(F.lit(first_blocks), "cell") + within_cell
+    housed = model.transform(points).drop("position").withColumn("home", home)
+    return housed, Cells(np.array(model.clusterCenters()), first_blocks, block_counts)
 
-    def add_blocks(block):
-        own = block["home"].iloc[:1].to_numpy()
-        blocks = [
-            np.unique(np.concatenate([own, *(first_blocks[cell] + np.arange(block_counts[cell]) for cell in near)]))
-            for near in vector_blocks.cells_in_reach(block, centres, count, reach)
-        ]
-        return block.drop(columns=["point", "cell"]).assign(blocks=blocks)
 
-    home = F.get(F.lit(first_blocks), "cell") + F.pmod(F.xxhash64("item"), F.get(F.lit(block_counts), "cell"))
-    housed = model.transform(points).drop("position").withColumn("home", home)
+def _route(housed: DataFrame, cells: Cells, count: int, reach: float) -> DataFrame:
+    """Add the ``blocks`` in which each vector has to search."""
     schema = housed.drop("point", "cell").withColumn("blocks", F.array("home")).schema
-    return housed.groupBy("home").applyInPandas(add_blocks, schema)
+    return housed.groupBy("home").applyInPandas(
+        lambda block: vector_blocks.route(block, cells, count, reach), schema
+    )
 
 
 def _search(routed: DataFrame, count: int, block_rows: int) -> DataFrame:
-    """Each vector's best matches in each of its blocks. A popular block serves its visitors in shifts."""
+    """Each vector's best matches in each of its blocks. A popular block is visited in shifts."""
     vector = ["item", "features", "weights"]
     visits = routed.select(*vector, F.explode("blocks").alias("block"))
-    shifts = visits.groupBy("block").agg(F.ceil(F.count("*") / block_rows).alias("shifts"))
-    shifts = broadcast_if_small(shifts)
-    queries = visits.join(shifts, "block").select(*vector, "block", F.pmod(F.hash("item"), "shifts").alias("shift"))
+    shifts = broadcast_if_small(
+        visits.groupBy("block").agg(F.ceil(F.count("*") / block_rows).alias("shifts"))
+    )
+    one_shift = F.pmod(F.hash("item"), "shifts")
+    every_shift = F.explode(F.sequence(F.lit(0), F.col("shifts") - 1))
+    queries = visits.join(shifts, "block").select(*vector, "block", one_shift.alias("shift"))
     members = (
         routed.select(*vector, F.col("home").alias("block"))
         .join(shifts, "block")
-        .select(*vector, "block", F.explode(F.sequence(F.lit(0), F.col("shifts") - 1)).alias("shift"))
+        .select(*vector, "block", every_shift.alias("shift"))
     )
     # Both sides come from one table, and a cogroup needs their columns to be told apart.
     members = members.toDF(*members.columns)
     schema = routed.selectExpr("item", "item AS neighbour", "0D AS similarity").schema
     tiles = queries.groupBy("block", "shift").cogroup(members.groupBy("block", "shift"))
-    return tiles.applyInPandas(lambda left, right: vector_blocks.best_matches(left, right, count), schema)
+    return tiles.applyInPandas(
+        lambda left, right: vector_blocks.best_matches(left, right, count), schema
+    )

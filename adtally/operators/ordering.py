@@ -31,7 +31,9 @@ def with_row_number(
     return ranged.withColumn(name, number.cast(data_type)).drop(*_HELPERS)
 
 
-def with_rank(rows: DataFrame, name: str, order_by: SortKeys, data_type: str = "bigint") -> DataFrame:
+def with_rank(
+    rows: DataFrame, name: str, order_by: SortKeys, data_type: str = "bigint"
+) -> DataFrame:
     """Rank all rows from 1. Rows that tie share a rank, and the ranks after them are skipped."""
     ranged, in_range = _cut_into_ranges(rows, order_by, ())
     rank = F.col("_rows_before") + F.rank().over(in_range)
@@ -41,7 +43,7 @@ def with_rank(rows: DataFrame, name: str, order_by: SortKeys, data_type: str = "
 def with_running_total(
     rows: DataFrame, amount: str, order_by: SortKeys, partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``row_no``, the ``running_total`` of a column through the row, and its ``group_total``."""
+    """Add ``row_no``, a column's ``running_total`` through the row, and its ``group_total``."""
     ranged, in_range = _cut_into_ranges(rows, order_by, partition_by, amount)
     so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     added = {

@@ -5,6 +5,8 @@ A block is a pandas frame of unit vectors: ``item``, with the arrays ``features`
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pandas as pd
 
@@ -12,6 +14,18 @@ import pandas as pd
 _SAME_DIRECTION = 1 - 1e-12
 
 
+class Cells(NamedTuple):
+    """The index: each cell's centre, and the consecutively numbered blocks that it is cut into."""
+
+    centres: np.ndarray
+    first_blocks: np.ndarray
+    block_counts: np.ndarray
+
+    def blocks_of(self, cell: int) -> np.ndarray:
+        """The numbers of a cell's blocks."""
+        return self.first_blocks[cell] + np.arange(self.block_counts[cell])
+
+
 def best_matches(queries: pd.DataFrame, members: pd.DataFrame, count: int) -> pd.DataFrame:
     """Each query's ``count`` most similar other members, among those with any similarity."""
     similarity = _similarities(queries, members)
@@ -28,26 +42,37 @@ def best_matches(queries: pd.DataFrame, members: pd.DataFrame, count: int) -> pd
     )
 
 
-def cells_in_reach(block: pd.DataFrame, centres: np.ndarray, count: int, reach: float) -> list[np.ndarray]:
-    """For each vector of a block, the cells whose border is near enough to be worth searching.
+def route(block: pd.DataFrame, cells: Cells, count: int, reach: float) -> pd.DataFrame:
+    """Add the ``blocks`` worth searching for each vector: its ``home``, and those of near cells.
 
     The block also has each vector's ``point`` in the space of the centres, and their one ``cell``.
     """
     padded = np.pad(_similarities(block, block), ((0, 0), (0, count)))
-    to_beat = -np.partition(-padded, count - 1, axis=1)[:, count - 1]
+    to_beat = -np.partition(-padded, count - 1, axis=1)[:, count - 1, None]
     radius = np.sqrt(np.maximum(2 - 2 * to_beat, 0))
+    is_near = _border_distances(block, cells.centres) <= reach * radius
+    home = block["home"].to_numpy()[:1]
+    blocks = [
+        np.unique(np.concatenate([home, *map(cells.blocks_of, np.flatnonzero(wanted))]))
+        for wanted in is_near & (to_beat < _SAME_DIRECTION)
+    ]
+    return block.drop(columns=["point", "cell"]).assign(blocks=blocks)
+
 
-    home = block["cell"].iloc[0]
-    offsets = centres - centres[home]
+def _border_distances(block: pd.DataFrame, centres: np.ndarray) -> np.ndarray:
+    """How far each point lies from the plane halfway between its own centre and every other."""
+    own = centres[block["cell"].iloc[0]]
+    offsets = centres - own
     spacing = np.linalg.norm(offsets, axis=1)
-    along = (np.stack(block["point"]) - centres[home]) @ offsets.T / np.maximum(spacing, 1e-12)
-    wanted = (spacing / 2 - along <= reach * radius[:, None]) & (to_beat < _SAME_DIRECTION)[:, None]
-    return [np.flatnonzero(row).astype(np.int32) for row in wanted]
+    along = (np.stack(block["point"]) - own) @ offsets.T / np.maximum(spacing, 1e-12)
+    return spacing / 2 - along
 
 
 def _similarities(queries: pd.DataFrame, members: pd.DataFrame) -> np.ndarray:
     """The cosine of every query with every member, and 0 where the two are the same item."""
-    shared = np.intersect1d(*(np.concatenate(side["features"].to_list()) for side in (queries, members)))
+    shared = np.intersect1d(
+        *(np.concatenate(side["features"].to_list()) for side in (queries, members))
+    )
     similarity = _dense(queries, shared) @ _dense(members, shared).T
     own_column = pd.Index(members["item"]).get_indexer(queries["item"])
     similarity[np.flatnonzero(own_column >= 0), own_column[own_column >= 0]] = 0

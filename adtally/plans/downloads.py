@@ -47,7 +47,7 @@ FROM (SELECT file_id, unnest(range(len(titles)))::INT AS field_index, unnest(tit
 
 
 def header_drift(spark: SparkSession, warehouse: str) -> DataFrame:
-    """For every download, which of the expected fields are missing or moved, and which are extra."""
+    """For every download, which expected fields are missing or moved, and which are extra."""
     return compare_titles(downloads(spark, warehouse).lines, header(spark, warehouse))
 
 
@@ -78,7 +78,9 @@ WHERE {sql.PUBLISHER_CELL} = 'Quorvale Network, Inc.'
 
 def quarantine_report_lines(spark: SparkSession, warehouse: str) -> DataFrame:
     """Write every line that cannot be loaded to a quarantine table, with the reason."""
-    return quarantine_downloads(downloads(spark, warehouse), f"{scratch_folder(spark, 'quarantine')}/lines")
+    return quarantine_downloads(
+        downloads(spark, warehouse), f"{scratch_folder(spark, 'quarantine')}/lines"
+    )
 
 
 QUARANTINE_REPORT_LINES_SQL = f"""
@@ -92,7 +94,10 @@ def footer_reconciliation(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 _FOOTER_IMPS, _FOOTER_CLKS = (
-    sql.integer(f"replace({sql.field('cells', name)}, ',', '')", "BIGINT") for name in ("impressions", "clicks")
+    sql.integer(f"replace({sql.field('cells', name)}, ',', '')", "BIGINT") for name in (
+        "impressions",
+        "clicks",
+    )
 )
 FOOTER_RECONCILIATION_SQL = f"""
 WITH last_lines AS (
@@ -118,12 +123,14 @@ FROM bodies LEFT JOIN footers USING (file_id)
 
 def duplicate_downloads(spark: SparkSession, warehouse: str) -> DataFrame:
     """The reports that were downloaded more than once, even under another name or sort order."""
-    return find_copies(read_table(spark, warehouse, "report_files"), downloads(spark, warehouse).lines)
+    return find_copies(
+        read_table(spark, warehouse, "report_files"), downloads(spark, warehouse).lines
+    )
 
 
 DUPLICATE_DOWNLOADS_SQL = f"""
 SELECT file_id, len(body) AS body_lines, count(*) OVER (PARTITION BY body) AS copies,
-    first_value(file_id) OVER (PARTITION BY body ORDER BY downloaded_at, file_id) AS original_file_id
+    first(file_id) OVER (PARTITION BY body ORDER BY downloaded_at, file_id) AS original_file_id
 FROM (SELECT file_id, list(line ORDER BY line) AS body FROM {sql.BODY_LINES} GROUP BY file_id)
 JOIN report_files USING (file_id)
 """
@@ -136,7 +143,8 @@ def download_coverage_gaps(spark: SparkSession, warehouse: str) -> DataFrame:
 
 DOWNLOAD_COVERAGE_GAPS_SQL = f"""
 WITH periods AS (
-    SELECT account, {sql.real_date("cells[2]")} AS first_day, {sql.real_date("cells[3]")} AS last_day
+    SELECT account, {sql.real_date("cells[2]")} AS first_day,
+        {sql.real_date("cells[3]")} AS last_day
     FROM (SELECT file_id, {sql.cells("line")} AS cells FROM report_lines WHERE line_no = 6)
     JOIN {sql.ACCOUNTS} USING (file_id)
     WHERE file_id IN (SELECT file_id FROM report_lines GROUP BY file_id HAVING count(*) >= 11)),

@@ -10,7 +10,9 @@ from adtally.reports import estimates
 from adtally.storage.scratch import scratch_folder
 
 
-def stratified_campaign_sample(spark: SparkSession, warehouse: str, size: int = SAMPLE_SIZE) -> DataFrame:
+def stratified_campaign_sample(
+    spark: SparkSession, warehouse: str, size: int = SAMPLE_SIZE
+) -> DataFrame:
     """A weighted sample of every campaign's rows, in which small campaigns are not drowned."""
     rows = ad_rows(spark, warehouse).select("row_id", "campaign", "report_date", "impressions")
     return sample_per_group(rows, "campaign", "row_id", size)
@@ -22,7 +24,7 @@ def sampled_footprint_estimate(spark: SparkSession, warehouse: str) -> DataFrame
 
 
 def approx_publisher_breadth(spark: SparkSession, warehouse: str) -> DataFrame:
-    """About how many placements, and placement and market pairs, each publisher served per month."""
+    """About how many placements, and placement and market pairs, a publisher served per month."""
     return estimates.publisher_breadth(ad_rows(spark, warehouse))
 
 

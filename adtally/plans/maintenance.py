@@ -20,19 +20,21 @@ from adtally.sources.tables import read_table
 from adtally.storage.scratch import scratch_folder
 
 
-def resume_report_load(spark: SparkSession, warehouse: str, cutoff: str = "2015-01-01") -> DataFrame:
-    """Load the downloads in three runs: the second is stopped and restarted, the third finds none."""
+def resume_report_load(
+    spark: SparkSession, warehouse: str, cutoff: str = "2015-01-01"
+) -> DataFrame:
+    """Load the downloads in three runs: the second is stopped and restarted, the third is idle."""
     files, lines = read_table(spark, warehouse, "report_files"), downloads(spark, warehouse)
     early, _ = _split_at(files, "downloaded_at", cutoff)
     folder = scratch_folder(spark, "resumable-load")
-    ResumableLoad(spark, folder).run(early, lines, load_run=1)
+    ResumableLoad(spark, folder).run(early, lines)
 
     stopped = ResumableLoad(spark, folder)
     stopped.write_rows(stopped.pending(files), lines)
-    ResumableLoad(spark, folder).run(files, lines, load_run=2)
+    ResumableLoad(spark, folder).run(files, lines)
 
     load = ResumableLoad(spark, folder)
-    load.run(files, lines, load_run=3)
+    load.run(files, lines)
     return load.summary()
 
 
@@ -44,7 +46,9 @@ FROM report_files LEFT JOIN {sql.CHECKED_LINES} USING (file_id) GROUP BY ALL
 """
 
 
-def replace_redownloaded_days(spark: SparkSession, warehouse: str, cutoff: str = "2015-01-01") -> DataFrame:
+def replace_redownloaded_days(
+    spark: SparkSession, warehouse: str, cutoff: str = "2015-01-01"
+) -> DataFrame:
     """Merge overlapping downloads so that each account's day comes from its newest one only."""
     table = NewestDays(spark, scratch_folder(spark, "newest-days"))
     for files in _split_at(read_table(spark, warehouse, "report_files"), "downloaded_at", cutoff):
@@ -63,7 +67,9 @@ QUALIFY row_number() OVER (
 """
 
 
-def upsert_restated_rows(spark: SparkSession, warehouse: str, cutoff: str = "2015-01-01") -> DataFrame:
+def upsert_restated_rows(
+    spark: SparkSession, warehouse: str, cutoff: str = "2015-01-01"
+) -> DataFrame:
     """Keep a table of current facts by merging in late, repeated and restated rows."""
     table = CurrentFacts(spark, scratch_folder(spark, "current-facts"))
     for rows in _split_at(ad_rows(spark, warehouse), "loaded_at", cutoff):
@@ -71,10 +77,14 @@ def upsert_restated_rows(spark: SparkSession, warehouse: str, cutoff: str = "201
     return table.facts()
 
 
-UPSERT_RESTATED_ROWS_SQL = f"SELECT * FROM ad_rows WHERE {sql.HAS_FACT_KEY} QUALIFY {sql.IS_CURRENT}"
+UPSERT_RESTATED_ROWS_SQL = f"""
+SELECT * FROM ad_rows WHERE {sql.HAS_FACT_KEY} QUALIFY {sql.IS_CURRENT}
+"""
 
 
-def refresh_stored_snapshot(spark: SparkSession, warehouse: str, cutoff: str = "2015-02-01") -> DataFrame:
+def refresh_stored_snapshot(
+    spark: SparkSession, warehouse: str, cutoff: str = "2015-02-01"
+) -> DataFrame:
     """Bring a stored snapshot up to date; ``refreshed`` marks the months that were rewritten."""
     table = StoredSnapshot(spark, scratch_folder(spark, "stored-snapshot"))
     early, late = _split_at(ad_rows(spark, warehouse), "loaded_at", cutoff)
@@ -82,7 +92,9 @@ def refresh_stored_snapshot(spark: SparkSession, warehouse: str, cutoff: str = "
     table.add_rows(late, footprint(spark, warehouse), batch=2)
     rewritten = table.months_written_by(2)
     named = F.col("month").isin(sorted(rewritten - {None}))
-    return table.cells().withColumn("refreshed", F.when(F.isnull("month"), None in rewritten).otherwise(named))
+    return table.cells().withColumn(
+        "refreshed", F.when(F.isnull("month"), None in rewritten).otherwise(named)
+    )
 
 
 REFRESH_STORED_SNAPSHOT_SQL = f"""

@@ -1,4 +1,4 @@
-"""The models, fitted to the warehouse. Those that predict are judged on the days from a cutoff on."""
+"""The models, fitted to the warehouse. Those that predict hold out the days from a cutoff on."""
 
 from __future__ import annotations
 
@@ -37,12 +37,16 @@ def smoothed_order_rates(spark: SparkSession, warehouse: str) -> DataFrame:
     return smooth_order_rates(ad_rows(spark, warehouse))
 
 
-def click_rate_model(spark: SparkSession, warehouse: str, first_day: str = FIRST_PREDICTED_DAY) -> DataFrame:
+def click_rate_model(
+    spark: SparkSession, warehouse: str, first_day: str = FIRST_PREDICTED_DAY
+) -> DataFrame:
     """Click rates learned from past delivery and predicted for the buys that follow."""
     return predict_click_rates(ad_rows(spark, warehouse), first_day)
 
 
-def order_propensity_model(spark: SparkSession, warehouse: str, first_day: str = FIRST_PREDICTED_DAY) -> DataFrame:
+def order_propensity_model(
+    spark: SparkSession, warehouse: str, first_day: str = FIRST_PREDICTED_DAY
+) -> DataFrame:
     """The probability, from delivery alone, that a row will show an order."""
     return predict_orders(ad_rows(spark, warehouse), footprint(spark, warehouse), first_day)
 
@@ -53,7 +57,9 @@ def placement_segments(spark: SparkSession, warehouse: str, segments: int = 6) -
     return segment_placements(profiles, segments)
 
 
-def campaign_delivery_forecast(spark: SparkSession, warehouse: str, first_day: str = FIRST_PREDICTED_DAY) -> DataFrame:
+def campaign_delivery_forecast(
+    spark: SparkSession, warehouse: str, first_day: str = FIRST_PREDICTED_DAY
+) -> DataFrame:
     """Each running campaign's daily impressions for the coming week."""
     return forecast_delivery(ad_rows(spark, warehouse), first_day)
 

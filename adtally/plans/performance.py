@@ -12,7 +12,9 @@ from adtally.sources.tables import read_table
 
 def publisher_leak_ranking(spark: SparkSession, warehouse: str, top: int = 10) -> DataFrame:
     """Each month's publishers with most impressions outside the footprint, and the spend wasted."""
-    return performance.leaking_publishers(ad_rows(spark, warehouse), footprint(spark, warehouse), top)
+    return performance.leaking_publishers(
+        ad_rows(spark, warehouse), footprint(spark, warehouse), top
+    )
 
 
 PUBLISHER_LEAK_RANKING_SQL = f"""
@@ -76,7 +78,9 @@ FROM {sql.flagged()} WHERE NOT inside AND market IS NOT NULL GROUP BY 1
 
 def region_state_rollup(spark: SparkSession, warehouse: str) -> DataFrame:
     """Delivery by state and region, counting once the markets that span several service areas."""
-    return performance.regional_totals(ad_rows(spark, warehouse), read_table(spark, warehouse, "markets"))
+    return performance.regional_totals(
+        ad_rows(spark, warehouse), read_table(spark, warehouse, "markets")
+    )
 
 
 REGION_STATE_ROLLUP_SQL = f"""
@@ -93,7 +97,9 @@ GROUP BY ROLLUP (region_name, state_code) HAVING count(*) > 0
 """
 
 
-def placement_spend_concentration(spark: SparkSession, warehouse: str, percent: int = 80) -> DataFrame:
+def placement_spend_concentration(
+    spark: SparkSession, warehouse: str, percent: int = 80
+) -> DataFrame:
     """The few placements that make up most of each campaign's spend."""
     return performance.spend_concentration(ad_rows(spark, warehouse), percent)
 

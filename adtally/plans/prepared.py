@@ -50,10 +50,16 @@ def sample_report_lines(spark: SparkSession, warehouse: str, size: int = SAMPLE_
 
 
 def project_report_fields(
-    spark: SparkSession, warehouse: str, fields: Sequence[str] = ("campaign", "site_dcm", "impressions")
+    spark: SparkSession, warehouse: str, fields: Sequence[str] = (
+        "campaign",
+        "site_dcm",
+        "impressions",
+    )
 ) -> DataFrame:
     """The month and some named fields of every line, as text."""
-    return token_lines.select_fields(prepared_lines(spark, warehouse), header(spark, warehouse), fields)
+    return token_lines.select_fields(
+        prepared_lines(spark, warehouse), header(spark, warehouse), fields
+    )
 
 
 PROJECT_REPORT_FIELDS_SQL = f"""
@@ -68,7 +74,9 @@ def filter_by_field(
     spark: SparkSession, warehouse: str, field: str = "campaign", value: str = "Fiber TV Always On"
 ) -> DataFrame:
     """The lines in which a named field has a given value."""
-    return token_lines.filter_field(prepared_lines(spark, warehouse), header(spark, warehouse), field, value)
+    return token_lines.filter_field(
+        prepared_lines(spark, warehouse), header(spark, warehouse), field, value
+    )
 
 
 FILTER_BY_FIELD_SQL = f"""
@@ -79,7 +87,9 @@ WHERE {sql.field("tokens", "campaign")} = 'Fiber TV Always On'
 
 def filter_lines_by_month(spark: SparkSession, warehouse: str, month: str = "2015-01") -> DataFrame:
     """The lines whose date starts with a given month."""
-    return token_lines.filter_month(prepared_lines(spark, warehouse), header(spark, warehouse), month)
+    return token_lines.filter_month(
+        prepared_lines(spark, warehouse), header(spark, warehouse), month
+    )
 
 
 FILTER_LINES_BY_MONTH_SQL = f"""
@@ -96,7 +106,7 @@ def flag_footprint_lines(spark: SparkSession, warehouse: str) -> DataFrame:
 
 FLAG_FOOTPRINT_LINES_SQL = f"""
 SELECT file_id, line_no, line,
-    coalesce({sql.field("tokens", sql.MARKET_NAME)} IN {sql.LISTED_FOOTPRINT}, false) AS in_footprint
+    ({sql.field("tokens", sql.MARKET_NAME)} IN {sql.LISTED_FOOTPRINT}) IS TRUE AS in_footprint
 FROM {sql.TOKEN_LINES}
 """
 
@@ -107,7 +117,9 @@ def distinct_field_values(
     fields: Sequence[str] = ("campaign", "site_dcm", "placement", "placement_cost_structure"),
 ) -> DataFrame:
     """The distinct values of named fields, in the order in which they first appear."""
-    return token_lines.distinct_values(prepared_lines(spark, warehouse), header(spark, warehouse), fields)
+    return token_lines.distinct_values(
+        prepared_lines(spark, warehouse), header(spark, warehouse), fields
+    )
 
 
 DISTINCT_FIELD_VALUES_SQL = f"""
@@ -133,7 +145,9 @@ FROM {sql.TOKEN_LINES} WHERE month IS NOT NULL GROUP BY month
 def sum_report_counters(spark: SparkSession, warehouse: str) -> DataFrame:
     """Each counter's total over all lines, and how many lines could not be added to it."""
     counters = {counter: REPORT_FIELDS[counter] for counter in COUNTERS}
-    return token_lines.sum_fields(prepared_lines(spark, warehouse), header(spark, warehouse), counters)
+    return token_lines.sum_fields(
+        prepared_lines(spark, warehouse), header(spark, warehouse), counters
+    )
 
 
 SUM_REPORT_COUNTERS_SQL = f"WITH lines AS {sql.TOKEN_LINES}" + " UNION ALL ".join(
@@ -178,7 +192,9 @@ def geo_values(
 ) -> DataFrame:
     """The distinct values of named columns of the market file, in order of first appearance."""
     lines = read_table(spark, warehouse, "market_lines")
-    return market_list.distinct_areas(lines, header(spark, warehouse, MARKET_HEADER_FILE), geo_types)
+    return market_list.distinct_areas(
+        lines, header(spark, warehouse, MARKET_HEADER_FILE), geo_types
+    )
 
 
 GEO_VALUES_SQL = f"""

@@ -14,7 +14,9 @@ from adtally.sources.tables import read_table
 NAME_COLUMNS = ("campaign", "publisher", "placement", "buy_model", "market")
 
 
-def name_column_profile(spark: SparkSession, warehouse: str, columns: Sequence[str] = NAME_COLUMNS) -> DataFrame:
+def name_column_profile(
+    spark: SparkSession, warehouse: str, columns: Sequence[str] = NAME_COLUMNS
+) -> DataFrame:
     """The gaps, spelling variants, length and skew of the name columns."""
     return quality.profile_names(ad_rows(spark, warehouse), columns)
 
@@ -52,7 +54,9 @@ WHERE rule IS NOT NULL
 
 def unlisted_market_matches(spark: SparkSession, warehouse: str) -> DataFrame:
     """The market names that the list does not know, with the listed name each most likely means."""
-    return quality.suggest_markets(ad_rows(spark, warehouse), read_table(spark, warehouse, "markets"))
+    return quality.suggest_markets(
+        ad_rows(spark, warehouse), read_table(spark, warehouse, "markets")
+    )
 
 
 def publisher_identity_groups(spark: SparkSession, warehouse: str) -> DataFrame:

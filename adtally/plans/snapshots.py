@@ -97,7 +97,9 @@ def campaign_drilldown(
         .transform(filter_equal, "buy_model", buy_model)
         .transform(filter_month, month)
     )
-    return snapshot.footprint_totals(rows, footprint(spark, warehouse), ["publisher", "placement_id"])
+    return snapshot.footprint_totals(
+        rows, footprint(spark, warehouse), ["publisher", "placement_id"]
+    )
 
 
 CAMPAIGN_DRILLDOWN_SQL = f"""

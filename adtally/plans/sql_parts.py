@@ -55,10 +55,12 @@ def field(values: str, name: str) -> str:
 
 
 def checked(lines: str) -> str:
-    """A table of lines, given with ``names`` and ``cells``, with their typed fields and ``fault``."""
+    """Lines that have ``names`` and ``cells``, with their typed fields and ``fault``."""
     needed = ["date", "campaign", BUY_MODEL_NAME, MARKET_NAME, *COUNTER_NAMES.values()]
     raw = {counter: field("cells", name) for counter, name in COUNTER_NAMES.items()}
-    numbers = (integer(f"replace({cell}, ',', '')") + f" AS {counter}" for counter, cell in raw.items())
+    numbers = (
+        integer(f"replace({cell}, ',', '')") + f" AS {counter}" for counter, cell in raw.items()
+    )
     unreadable = (f"({cell} IS NOT NULL AND {counter} IS NULL)" for counter, cell in raw.items())
     return f"""(
         SELECT file_id, line_no, line,
@@ -91,12 +93,14 @@ COUNTER_NAMES = {
     "nc_vt": "consumer_order_confirmation_fiber_tv_order_nc_view_through_conversions",
 }
 COUNTERS = ", ".join(COUNTER_NAMES)
-PUBLISHER_CELL = "cells[coalesce(list_position(names, 'site_dcm'), list_position(names, 'site_dfa'))]"
+PUBLISHER_CELL = """cells[
+    coalesce(list_position(names, 'site_dcm'), list_position(names, 'site_dfa'))]"""
 
 MONTH = "strftime(report_date, '%Y-%m')"
 ORDERS = plus("am_ct", "am_vt", "nc_ct", "nc_vt")
 QUALIFICATIONS = plus("loopq_ct", "loopq_vt")
-INSIDE = f"coalesce({bare('market')} IN (SELECT {bare('dma')} FROM markets WHERE digital = 'Yes'), false)"
+FOOTPRINT = f"(SELECT {bare('dma')} FROM markets WHERE digital = 'Yes')"
+INSIDE = f"coalesce({bare('market')} IN {FOOTPRINT}, false)"
 MEASURES = ", ".join(
     f"{summed(amount)} AS total_{name}, {summed(amount, 'NOT inside')} AS out_{name}"
     for name, amount in {
@@ -115,7 +119,8 @@ HAS_FACT_KEY = "report_date IS NOT NULL AND placement_id IS NOT NULL"
 TOKENS = f"""[t FOR t IN flatten([
     if(contains(piece, '"'), [{bare("piece")}], string_split(piece, ','))
     FOR piece IN if(contains(line, '"'),
-        string_split(replace(replace(line, ',"', ',^"'), '",', '"^,'), '^'), [line])]) IF t <> '']"""
+        string_split(replace(replace(line, ',"', ',^"'), '",', '"^,'), '^'), [line])])
+    IF t <> '']"""
 TOKEN_LINES = f"(SELECT *, {TOKENS} AS tokens, {header_names()} AS names FROM prepared_lines)"
 MONTH_TOKEN = f"""nullif(regexp_extract({field("tokens", "date")}, '^.{{7}}'), '')"""
 NAMED_MARKETS = f"""(
@@ -136,7 +141,8 @@ TITLE_ROWS = f"""(
 BODY_LINES = """(
     SELECT * FROM report_lines
     QUALIFY line_no > 10 AND line_no < max(line_no) OVER (PARTITION BY file_id))"""
-BODY_CELLS = f"(SELECT *, {cells('line')} AS cells FROM {BODY_LINES} JOIN {TITLE_ROWS} USING (file_id))"
+BODY_CELLS = f"""(
+    SELECT *, {cells("line")} AS cells FROM {BODY_LINES} JOIN {TITLE_ROWS} USING (file_id))"""
 CHECKED_LINES = checked(BODY_CELLS)
 SOUND_LINES = f"(SELECT * FROM {CHECKED_LINES} WHERE fault IS NULL)"
 ACCOUNTS = f"""(

@@ -17,7 +17,9 @@ SKETCH_BITS = 13
 QUANTILE_ACCURACY = 10_000
 
 
-def sampled_impressions(rows: DataFrame, footprint: DataFrame, one_in: int = 10, seed: int = 0) -> DataFrame:
+def sampled_impressions(
+    rows: DataFrame, footprint: DataFrame, one_in: int = 10, seed: int = 0
+) -> DataFrame:
     """Monthly total and out-of-footprint impressions, scaled up from a sample of the rows."""
     dated = rows.select("report_date", "market", "impressions").dropna(subset="report_date")
     return sum_by_month(
@@ -51,25 +53,33 @@ def daily_placement_sketches(rows: DataFrame) -> DataFrame:
     return active.groupBy("buy_model", "report_date").agg(sketch.alias("sketch"))
 
 
-def trailing_active_placements(sketches: DataFrame, periods: Sequence[int] = (1, 7, 28)) -> DataFrame:
+def trailing_active_placements(
+    sketches: DataFrame, periods: Sequence[int] = (1, 7, 28)
+) -> DataFrame:
     """About how many placements were active in the periods of so many days that end on each day."""
     calendar = Window.partitionBy("buy_model").orderBy(F.unix_date("report_date"))
     counts = (
-        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(calendar.rangeBetween(1 - days, 0))).alias(f"active_{days}d")
+        F.hll_sketch_estimate(
+            F.hll_union_agg("sketch").over(calendar.rangeBetween(1 - days, 0))
+        ).alias(f"active_{days}d")
         for days in periods
     )
     return sketches.select("buy_model", "report_date", *counts)
 
 
 def active_placements_between(sketches: DataFrame, first_day: str, last_day: str) -> DataFrame:
-    """About how many placements of each buying model were ``active`` between two dates, inclusive."""
+    """About how many placements of each buying model were ``active`` from one day to another."""
     period = sketches.where(F.col("report_date").between(first_day, last_day))
-    return period.groupBy("buy_model").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("active"))
+    return period.groupBy("buy_model").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("active")
+    )
 
 
 def impression_quantiles(rows: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Percentiles of the impressions per row, for each month and buying model."""
-    quantiles = F.percentile_approx("impressions", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
+    quantiles = F.percentile_approx(
+        "impressions", [percent / 100 for percent in percents], QUANTILE_ACCURACY
+    )
     return sum_by_month(
         rows.dropna(subset="impressions"),
         ["buy_model"],

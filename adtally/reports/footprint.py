@@ -6,7 +6,7 @@ hint: Spark broadcasts it while its size is under the threshold and shuffles it
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.measures import total
@@ -18,7 +18,9 @@ from adtally.schema import BUY_KEY, ORDERS
 
 def digital_footprint(markets: DataFrame) -> DataFrame:
     """The markets that have at least one service area flagged as digital."""
-    return markets.where(F.col("digital") == DIGITAL_FLAG).select(without_marks("dma").alias("market"))
+    return markets.where(F.col("digital") == DIGITAL_FLAG).select(
+        without_marks("dma").alias("market")
+    )
 
 
 def inside(rows: DataFrame, footprint: DataFrame) -> DataFrame:
@@ -37,12 +39,13 @@ def flag_footprint(rows: DataFrame, footprint: DataFrame, name: str = "in_footpr
 
 
 def order_ratios(rows: DataFrame, footprint: DataFrame) -> DataFrame:
-    """Orders inside over orders outside, per campaign, publisher, buying model and order counter."""
+    """Orders inside over orders outside, per campaign, publisher, buying model and counter."""
     is_inside = F.col("in_footprint")
-    ratios = (
-        F.try_divide(total(counter, where=is_inside), total(counter, where=~is_inside)).alias(f"{counter}_ratio")
-        for counter in ORDERS
-    )
+
+    def ratio(counter: str) -> Column:
+        return F.try_divide(total(counter, where=is_inside), total(counter, where=~is_inside))
+
+    ratios = (ratio(counter).alias(f"{counter}_ratio") for counter in ORDERS)
     return flag_footprint(rows, footprint).groupBy(*BUY_KEY).agg(*ratios)
 
 

@@ -1,4 +1,4 @@
-"""Delivery over time. Rows are summed per day or month first, so the calendar bounds every window."""
+"""Delivery over time. Rows are summed per day or month first, so the calendar bounds a window."""
 
 from __future__ import annotations
 
@@ -17,7 +17,7 @@ def daily_delivery(rows: DataFrame) -> DataFrame:
 
 
 def monthly_change(rows: DataFrame) -> DataFrame:
-    """Each campaign's month on each publisher beside the calendar month before, if that has rows."""
+    """Each campaign's month on each publisher beside the month before, if that has rows."""
     months = (
         rows.dropna(subset="report_date")
         .groupBy("campaign", "publisher", month_start("report_date").alias("first_day"))
@@ -64,7 +64,9 @@ def flights(rows: DataFrame) -> DataFrame:
     """Each campaign's unbroken runs of days with delivery, and the pause before each run."""
     live = daily_delivery(rows.dropna(subset="campaign")).where("impressions > 0")
     # Within a run, the date and the count of live days advance together.
-    run = F.date_sub("report_date", F.row_number().over(Window.partitionBy("campaign").orderBy("report_date")))
+    run = F.date_sub(
+        "report_date", F.row_number().over(Window.partitionBy("campaign").orderBy("report_date"))
+    )
     in_order = Window.partitionBy("campaign").orderBy("start_date")
     return (
         live.withColumn("run", run)
@@ -87,19 +89,26 @@ def flights(rows: DataFrame) -> DataFrame:
     )
 
 
-def anomalies(rows: DataFrame, baseline_days: int = 28, min_days: int = 7, factor: float = 4) -> DataFrame:
+def anomalies(
+    rows: DataFrame, baseline_days: int = 28, min_days: int = 7, factor: float = 4
+) -> DataFrame:
     """The days on which a campaign delivered over ``factor`` times more, or less, than usual.
 
     Usual is the exact median of the days with rows among the ``baseline_days`` before.
     """
-    lately = Window.partitionBy("campaign").orderBy(F.unix_date("report_date")).rangeBetween(-baseline_days, -1)
+    calendar = Window.partitionBy("campaign").orderBy(F.unix_date("report_date"))
+    lately = calendar.rangeBetween(-baseline_days, -1)
     impressions, baseline = F.col("impressions"), F.col("baseline")
-    kind = F.when(impressions > baseline * factor, "spike").when(impressions < baseline / factor, "drop")
+    kind = F.when(impressions > baseline * factor, "spike").when(
+        impressions < baseline / factor, "drop"
+    )
     return (
         daily_delivery(rows.dropna(subset="campaign"))
         .withColumn("lately", F.collect_list("impressions").over(lately))
         .where(F.size("lately") >= min_days)
-        .select("campaign", "report_date", "impressions", median_of(F.col("lately")).alias("baseline"))
+        .select(
+            "campaign", "report_date", "impressions", median_of(F.col("lately")).alias("baseline")
+        )
         .withColumn("kind", kind)
         .where((baseline > 0) & F.col("kind").isNotNull())
     )

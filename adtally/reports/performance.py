@@ -26,7 +26,9 @@ def leaking_publishers(rows: DataFrame, footprint: DataFrame, top: int = 10) ->
     ).where("out_imps > 0")
     ranked = top_per_group(leaks, "leak_rank", top, [F.desc("out_imps"), "publisher"], ["month"])
     share = F.try_divide("out_imps", "total_imps").alias("out_share")
-    return ranked.select("month", "leak_rank", "publisher", "total_imps", "out_imps", "out_cost", share)
+    return ranked.select(
+        "month", "leak_rank", "publisher", "total_imps", "out_imps", "out_cost", share
+    )
 
 
 def funnel(rows: DataFrame, footprint: DataFrame) -> DataFrame:
@@ -47,7 +49,8 @@ def funnel(rows: DataFrame, footprint: DataFrame) -> DataFrame:
 
 
 def effective_prices(rows: DataFrame, footprint: DataFrame) -> DataFrame:
-    """What an impression, an impression in the footprint, a click and an order cost per buying model."""
+    """Each buying model's monthly price of impressions, those inside too, clicks and orders."""
+    reached = total("impressions", where=F.col("in_footprint"))
 
     def price(units: Column, per: int = 1) -> Column:
         return F.try_divide(total_cost().cast("double") * per, units)
@@ -57,14 +60,14 @@ def effective_prices(rows: DataFrame, footprint: DataFrame) -> DataFrame:
         ["buy_model"],
         total_cost().alias("spend"),
         price(total("impressions"), 1000).alias("cost_per_thousand"),
-        price(total("impressions", where=F.col("in_footprint")), 1000).alias("cost_per_thousand_inside"),
+        price(reached, 1000).alias("cost_per_thousand_inside"),
         price(total("clicks")).alias("cost_per_click"),
         price(total(*ORDERS)).alias("cost_per_order"),
     )
 
 
 def expansion_candidates(rows: DataFrame, footprint: DataFrame) -> DataFrame:
-    """The markets outside the footprint, ranked by their service qualifications. Ties share a rank."""
+    """The markets outside the footprint, ranked by their qualifications. Ties share a rank."""
     demand = (
         outside(rows.dropna(subset="market"), footprint)
         .groupBy(without_marks("market").alias("market"))
@@ -94,14 +97,16 @@ def regional_totals(rows: DataFrame, markets: DataFrame) -> DataFrame:
         .select("market", "home.*")
     )
     per_market = rows.groupBy("market").agg(
-        F.count("*").alias("row_count"), *sums_of("impressions", "clicks"), total(*ORDERS).alias("order_count")
+        F.count("*").alias("row_count"),
+        *sums_of("impressions", "clicks"),
+        total(*ORDERS).alias("order_count"),
     )
     located = per_market.withColumn("market", without_marks("market")).join(homes, "market", "left")
     return with_subtotals(located.drop("market"), home)
 
 
 def spend_concentration(rows: DataFrame, percent: int = 80) -> DataFrame:
-    """Each campaign's largest placements, down to the one with which they reach ``percent`` of spend."""
+    """Each campaign's largest placements, down to the one that reaches ``percent`` of its spend."""
     spends = (
         rows.dropna(subset=["campaign", "placement_id"])
         .groupBy("campaign", "placement_id")
@@ -109,7 +114,9 @@ def spend_concentration(rows: DataFrame, percent: int = 80) -> DataFrame:
         .where("spend > 0")
     )
     ranked = with_running_total(spends, "spend", [F.desc("spend"), "placement_id"], ["campaign"])
-    running, whole = (F.col(name).cast("decimal(30,2)") for name in ("running_total", "group_total"))
+    running, whole = (
+        F.col(name).cast("decimal(30,2)") for name in ("running_total", "group_total")
+    )
     return ranked.where((running - F.col("spend")) * 100 < whole * percent).select(
         "campaign",
         "placement_id",

@@ -13,12 +13,12 @@ from adtally.operators.components import connected_components
 from adtally.operators.filters import filter_not_in_list, named_column
 from adtally.operators.fuzzy import within_edit_distance
 from adtally.operators.joins import with_group_totals
-from adtally.schema import COUNTERS
+from adtally.schema import BUY_KEY, COUNTERS
 from adtally.storage.scratch import checkpoint
 
 # The rules that a single row can break, as SQL conditions.
 ROW_RULES = {
-    "missing_key": "report_date IS NULL OR campaign IS NULL OR publisher IS NULL OR buy_model IS NULL",
+    "missing_key": " OR ".join(f"{key} IS NULL" for key in ("report_date", *BUY_KEY)),
     "missing_counter": " OR ".join(f"{counter} IS NULL" for counter in COUNTERS),
     "negative_counter": " OR ".join(f"{counter} < 0" for counter in COUNTERS),
     "clicks_over_impressions": "impressions >= 0 AND clicks > impressions",
@@ -33,7 +33,8 @@ def profile_names(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     ]
     counts = rows.select(F.inline(F.array(*pairs))).groupBy("column", "value").count()
     # A count of zero for each column keeps it in the profile of an empty table.
-    zeros = rows.sparkSession.range(0, len(columns), 1, 1).selectExpr("int(id)", "string(NULL)", "0L")
+    indexes = rows.sparkSession.range(len(columns), numPartitions=1)
+    zeros = indexes.selectExpr("int(id) AS column", "string(NULL) AS value", "0L AS count")
     value = F.col("value")
     commonest = F.min(F.when(value.isNotNull(), F.struct((-F.col("count")).alias("rank"), value)))
     spellings = (
@@ -62,7 +63,9 @@ def broken_rules(rows: DataFrame) -> DataFrame:
     """One row per ``row_id`` and rule that it breaks: those of ``ROW_RULES``, and ``repeated``."""
     # One bit per rule, so that only an id and a small number are shuffled.
     flags = " + ".join(f"if({rule}, {1 << bit}, 0)" for bit, rule in enumerate(ROW_RULES.values()))
-    distinct = rows.groupBy("row_id").agg(F.max(F.expr(flags)).alias("flags"), F.count("*").alias("copies"))
+    distinct = rows.groupBy("row_id").agg(
+        F.max(F.expr(flags)).alias("flags"), F.count("*").alias("copies")
+    )
     rules = F.array(
         *(F.when(F.getbit("flags", F.lit(bit)) == 1, name) for bit, name in enumerate(ROW_RULES)),
         F.when(F.col("copies") > 1, "repeated"),
@@ -82,7 +85,9 @@ def suggest_markets(rows: DataFrame, markets: DataFrame, max_distance: int = 2)
     unlisted = checkpoint(
         filter_not_in_list(reported, F.col("market"), listed).withColumn("probe", folded("market"))
     )
-    spellings = listed.groupBy(folded("suggestion").alias("target")).agg(F.min("suggestion").alias("suggestion"))
+    spellings = listed.groupBy(folded("suggestion").alias("target")).agg(
+        F.min("suggestion").alias("suggestion")
+    )
     nearest = (
         within_edit_distance(unlisted.select("probe"), spellings.select("target"), max_distance)
         .join(spellings, "target")
@@ -95,7 +100,7 @@ def suggest_markets(rows: DataFrame, markets: DataFrame, max_distance: int = 2)
 
 
 def resolve_publishers(rows: DataFrame) -> DataFrame:
-    """Group the site ids that a chain of shared names connects, and give each group's latest name."""
+    """Group the site ids that a chain of shared names connects, under the group's latest name."""
     named = F.trim("publisher") != ""
     sightings = checkpoint(
         rows.dropna(subset="site_id")
@@ -105,8 +110,11 @@ def resolve_publishers(rows: DataFrame) -> DataFrame:
         .agg(F.max(F.when(named, F.struct("report_date", "row_id", "publisher"))).alias("latest"))
     )
     # Linking every site to the least site of its name connects them all with one edge each.
-    links = with_group_totals(sightings.dropna(subset="name"), ["name"], F.min("site_id").alias("anchor"))
-    components = connected_components(links.select("site_id", "anchor")).toDF("site_id", "component")
+    links = with_group_totals(
+        sightings.dropna(subset="name"), ["name"], F.min("site_id").alias("anchor")
+    )
+    labels = connected_components(links.select("site_id", "anchor"))
+    components = labels.withColumnRenamed("node", "site_id")
     sites = (
         sightings.groupBy("site_id")
         .agg(F.max("latest").alias("latest"))

@@ -38,15 +38,20 @@ def change_log(rows: DataFrame) -> DataFrame:
     """One row per version of a fact after its first, with what it changed."""
     keyed = rows.where(names_a_fact()).withColumn("fact", F.xxhash64(*FACT_KEY))
     # Few facts are ever restated, and their hashes are enough to find them. Only those are sorted.
-    restated = keyed.groupBy("fact").agg(F.expr("min(row_id) < max(row_id) AS restated")).where("restated")
+    is_restated = F.min("row_id") < F.max("row_id")
+    restated = keyed.groupBy("fact").agg(is_restated.alias("is_restated")).where("is_restated")
     distinct = (
         keyed.join(broadcast_if_small(restated.select("fact")), "fact", "left_semi")
-        .select(*FACT_KEY, *FACT_VERSION, *(added(*of).alias(name) for name, of in _CHANGES.items()))
+        .select(
+            *FACT_KEY, *FACT_VERSION, *(added(*of).alias(name) for name, of in _CHANGES.items())
+        )
         .distinct()
     )
     versions = with_row_number(distinct, "version_no", FACT_VERSION, FACT_KEY, "int")
     previous = versions.select(
-        *FACT_KEY, (F.col("version_no") + 1).alias("version_no"), F.struct(*FACT_VERSION, *_CHANGES).alias("previous")
+        *FACT_KEY,
+        (F.col("version_no") + 1).alias("version_no"),
+        F.struct(*FACT_VERSION, *_CHANGES).alias("previous"),
     )
     return join_null_safe(versions, previous, [*FACT_KEY, "version_no"]).select(
         "row_id",
@@ -59,7 +64,9 @@ def change_log(rows: DataFrame) -> DataFrame:
 
 def arrival_curve(rows: DataFrame) -> DataFrame:
     """For each month and delay in days, the rows that took so long and the share there by then."""
-    delayed = rows.dropna(subset="report_date").withColumn("lag_days", F.datediff("loaded_at", "report_date"))
+    delayed = rows.dropna(subset="report_date").withColumn(
+        "lag_days", F.datediff("loaded_at", "report_date")
+    )
     lags = sum_by_month(delayed, ["lag_days"], F.count_distinct("row_id").alias("row_count"))
     month = Window.partitionBy("month")
     arrived = F.sum("row_count").over(month.orderBy("lag_days"))

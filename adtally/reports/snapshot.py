@@ -1,7 +1,8 @@
 """The snapshot: total and out-of-footprint delivery by month, campaign, publisher and buying model.
 
 One row of it is a *cell*. All twelve measures come from a single pass, in which each row is flagged
-against the footprint and summed map-side. Everything else is derived from the cells.
+against the footprint and summed map-side. Everything else is derived from the cells, which are
+checkpointed where they are used twice so that the rows are not scanned again.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from adtally.operators.joins import join_null_safe, with_group_totals
 from adtally.operators.ordering import with_row_number
 from adtally.reports.footprint import flag_footprint
 from adtally.schema import BUY_KEY, MEASURE_COLUMNS, SNAPSHOT_KEY
+from adtally.storage.scratch import checkpoint
 
 PRINT_ORDER = ("month_seen", "campaign", "publisher_seen", "buy_model_seen")
 
@@ -40,6 +42,7 @@ def monthly_snapshot(rows: DataFrame, footprint: DataFrame) -> DataFrame:
 
 def lifetime_snapshot(cells: DataFrame) -> DataFrame:
     """Each campaign's sums over all months, listed under every month in which the campaign ran."""
+    cells = checkpoint(cells)
     lifetime = cells.groupBy(*BUY_KEY).agg(*sums_of(*MEASURE_COLUMNS))
     return join_null_safe(cells.select("month", "campaign").distinct(), lifetime, ["campaign"])
 
@@ -50,9 +53,14 @@ def printable_snapshot(cells: DataFrame) -> DataFrame:
     The report lists months as first seen, a month's campaigns in ascending order, and a campaign's
     publishers and their buying models as first seen. Cells need not carry any measures.
     """
+    cells = checkpoint(cells)
     measures = [column for column in cells.columns if column in MEASURE_COLUMNS]
-    buys = cells.groupBy(*BUY_KEY).agg(F.min("first_seen").alias("buy_model_seen"), *sums_of(*measures))
-    buys = with_group_totals(buys, ["campaign", "publisher"], F.min("buy_model_seen").alias("publisher_seen"))
+    buys = cells.groupBy(*BUY_KEY).agg(
+        F.min("first_seen").alias("buy_model_seen"), *sums_of(*measures)
+    )
+    buys = with_group_totals(
+        buys, ["campaign", "publisher"], F.min("buy_model_seen").alias("publisher_seen")
+    )
     months = cells.groupBy("month").agg(F.min("first_seen").alias("month_seen"))
     campaigns = join_null_safe(cells.select("month", "campaign").distinct(), months, ["month"])
     return join_null_safe(campaigns, buys, ["campaign"])

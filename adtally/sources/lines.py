@@ -9,11 +9,12 @@ thus read by many tasks; a gzip file is one split by nature.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from adtally.operators.balancing import evening_tasks, widening_tasks
 from adtally.operators.joins import join_spans
 from adtally.storage.folders import require_inputs
 from adtally.storage.scratch import checkpoint
@@ -21,7 +22,10 @@ from adtally.storage.scratch import checkpoint
 FileIdRule = Callable[[Column], Column]
 
 _SPLIT = ("uri", "split_start")
+_POSITIONS_PER_TASK = 2**33
 _MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+# Neighbouring lines resemble each other, so they combine and compress better if they stay together.
+_LINES_MOVED_TOGETHER = 1000
 
 
 @dataclass(frozen=True)
@@ -29,20 +33,30 @@ class LineSet:
     """The lines of many files.
 
     ``lines`` has ``file_id``, ``line_no`` (from 1, without gaps) and ``line``. ``files`` has
-    ``file_id`` and ``line_count`` for each file that is not empty.
+    ``file_id`` and ``line_count`` for each file that is not empty. ``better_tasks`` is set where
+    the scan divides the lines badly.
     """
 
     lines: DataFrame
     files: DataFrame
+    better_tasks: int | None = None
 
     @classmethod
     def of(cls, lines: DataFrame) -> LineSet:
-        """The line set of a table whose lines are numbered already."""
-        return cls(lines, lines.groupBy("file_id").agg(F.max("line_no").alias("line_count")))
+        """The line set of a stored table whose lines are numbered already."""
+        files = lines.groupBy("file_id").agg(F.max("line_no").alias("line_count"))
+        return cls(lines, files, widening_tasks(lines))
 
-    def only(self, files: DataFrame) -> LineSet:
-        """The same lines with ``files`` narrowed to some ids; ``join_files`` then drops the rest."""
-        return LineSet(self.lines, self.files.join(files, "file_id", "left_semi"))
+    def matching(self, files: DataFrame) -> LineSet:
+        """Join ``self.files`` to a table with one row per id. ``join_files`` drops the rest."""
+        return replace(self, files=self.files.join(files, "file_id"))
+
+    def balanced(self) -> LineSet:
+        """The same lines, divided evenly for costly work, even those of one huge gzip file."""
+        if self.better_tasks is None:
+            return self
+        stretch = F.expr(f"line_no div {_LINES_MOVED_TOGETHER}")
+        return LineSet(self.lines.repartition(self.better_tasks, "file_id", stretch), self.files)
 
     def join_files(self, files: DataFrame) -> DataFrame:
         """Every line with its row of ``files``, which is ``self.files`` plus any more columns."""
@@ -62,7 +76,7 @@ def number_in_name(path: Column) -> Column:
 
 
 def read_lines(spark: SparkSession, *sources: str, file_id: FileIdRule = whole_path) -> LineSet:
-    """Read plain and gzip text. A source is a file, a glob pattern, or a folder and all below it."""
+    """Read plain and gzip text from files, glob patterns, or folders and all below them."""
     require_inputs(spark, *sources)
     # Both passes must cut the files alike, and by default the cut follows the number of executors
     # that happen to be alive.
@@ -86,20 +100,38 @@ def number_lines(scan: DataFrame, file_id: FileIdRule = whole_path) -> LineSet:
     bounds = (F.col("first"), F.col("last"))
     keyed = scan.select(F.xxhash64(*_SPLIT).alias("split"), "position", "line")
     line_no = F.when(
-        F.col("position").between(*bounds), F.col("last_line_no") - (F.col("last") - F.col("position"))
-    ).otherwise(F.raise_error("the files, or the settings that split them, changed while being read"))
+        F.col("position").between(*bounds), F.col("last_line_no") - (
+            F.col("last") - F.col("position")
+        )
+    ).otherwise(
+        F.raise_error("the files, or the settings that split them, changed while being read")
+    )
     lines = join_spans(keyed, splits.drop("line_count"), ["split"], "position", bounds, "left")
     return LineSet(
         lines.select("file_id", line_no.alias("line_no"), "line"),
         splits.where("last_line_no = line_count").select("file_id", "line_count"),
+        _better_tasks(splits),
     )
 
 
+def _better_tasks(splits: DataFrame) -> int | None:
+    # The upper bits of a position number its task, and the lower ones its row within that task.
+    task, row = (F.expr(f"last {operator} {_POSITIONS_PER_TASK}") for operator in ("div", "%"))
+    lines, tasks, fullest = splits.agg(
+        F.sum(_split_size()), F.max(task) + 1, F.max(row) + 1
+    ).first()
+    return evening_tasks(splits.sparkSession, lines, tasks, fullest) if lines else None
+
+
+def _split_size() -> Column:
+    return F.col("last") - F.col("first") + 1
+
+
 def _count_splits(scan: DataFrame, file_id: FileIdRule) -> DataFrame:
     """One row per file split: the positions it covers and the number of its last line."""
     in_file = Window.partitionBy("uri").orderBy("split_start")
     whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    size = F.col("last") - F.col("first") + 1
+    size = _split_size()
     path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
     return (
         scan.groupBy(*_SPLIT)

@@ -1,4 +1,4 @@
-"""The metadata folder: header files that name the fields of header-less data, and the market list."""
+"""The metadata folder: the market list, and headers that name the fields of header-less files."""
 
 from __future__ import annotations
 

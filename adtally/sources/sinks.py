@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from adtally.operators.balancing import writer_tasks
 from adtally.operators.filters import named_column
+from adtally.operators.joins import broadcast_if_small, join_null_safe
 
 SUBSET = "subset"
+# Up to this many rows of one folder are written by one task, as one file.
+ROWS_PER_PART = 250_000
 
 _TSV = {
     "sep": "\t",
@@ -55,25 +57,46 @@ def folder_name(value: Column) -> Column:
 
 
 def write_text_per_file(
-    lines: DataFrame, folder: str, order_by: Sequence[str] = (), **options: str
+    lines: DataFrame, folder: str, rows_per_part: int = ROWS_PER_PART, **options: str
 ) -> None:
-    """Write the column ``line`` as text, in order, into one subfolder for each ``file_id``.
+    """Write each file's lines as text, in order, into a subfolder of its own.
 
-    A large file is written by many tasks, as part files that continue one another in name order.
+    ``lines`` has ``file_id``, ``line``, and a ``line_no`` from 1 to the file's ``line_count``. A
+    large file is dealt out to consecutive tasks, so its part files continue one another in name
+    order. Unlike a global sort, that takes no extra pass to sample the lines.
     """
-    keys = ["file", *order_by]
-    named = lines.select(folder_name(F.col("file_id")).alias("file"), *order_by, "line")
-    ordered = named.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    tasks = writer_tasks(lines.sparkSession)
+    parts = _part_count(F.col("line_count"), rows_per_part, tasks)
+    part = F.call_function("div", (F.col("line_no") - 1) * parts, F.col("line_count"))
+    first_task = F.pmod(F.hash("file_id"), tasks - parts + 1)
+    ordered = (
+        lines.repartitionById(tasks, (first_task + part).cast("int"))
+        .withColumn("file", folder_name(F.col("file_id")))
+        .sortWithinPartitions("file", "line_no")
+    )
     ordered.select("file", "line").write.partitionBy("file").options(**options).text(folder)
 
 
-def write_split(rows: DataFrame, column: str, folder: str) -> None:
-    """Write one Parquet data set per value of a column, each complete and readable by itself."""
+def write_split(
+    rows: DataFrame, column: str, folder: str, rows_per_part: int = ROWS_PER_PART
+) -> None:
+    """Write one Parquet data set per value of a column, each complete and readable by itself.
+
+    The values are counted first, so that a rare one gets one file and a common one many tasks.
+    """
     if SUBSET in rows.columns:
         raise ValueError(f"the column name {SUBSET} is needed for the folders")
-    named = rows.withColumn(SUBSET, folder_name(named_column(rows, column)))
-    # Rebalancing gives a small value one file and still spreads a large one over many tasks.
-    named.hint("rebalance", SUBSET).write.partitionBy(SUBSET).parquet(folder)
+    tasks = writer_tasks(rows.sparkSession)
+    keyed = rows.withColumn("_value", named_column(rows, column))
+    subsets = keyed.groupBy("_value").agg(
+        folder_name(F.col("_value")).alias(SUBSET),
+        _part_count(F.count("*"), rows_per_part, tasks).alias("_parts"),
+    )
+    named = join_null_safe(keyed, broadcast_if_small(subsets), ["_value"])
+    # Unlike a hash, a row's task tells its copies apart. Unlike a random draw, it survives a retry.
+    part = F.spark_partition_id() % F.col("_parts")
+    dealt = named.repartition(tasks, SUBSET, part).drop("_value", "_parts")
+    dealt.write.partitionBy(SUBSET).parquet(folder)
 
 
 def read_split(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
@@ -81,3 +104,7 @@ def read_split(spark: SparkSession, folder: str, schema: StructType | None = Non
     if schema is None:
         return spark.read.parquet(folder)
     return spark.read.schema(StructType(list(schema)).add(SUBSET, "string")).parquet(folder)
+
+
+def _part_count(rows: Column, rows_per_part: int, tasks: int) -> Column:
+    return F.least(F.ceil(rows / rows_per_part), F.lit(tasks))

@@ -30,5 +30,10 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
-    """Read a warehouse table. Its schema is declared, which saves a job to infer it."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{warehouse}/{name}.parquet")
+    """Read a warehouse table."""
+    return read_parquet(spark, f"{warehouse}/{name}.parquet", name)
+
+
+def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read rows that have a table's columns. Declaring the schema saves a job to infer it."""
+    return spark.read.schema(SCHEMAS[table]).parquet(path)

@@ -1,17 +1,19 @@
 """A Parquet table that is updated all at once or not at all.
 
 Spark's overwrite modes delete before they publish, so a job that is stopped can leave a table
-half gone. Here every write goes to a new folder, and counts only once a small commit file lists it::
+half gone. Here every write goes to a new folder, and counts only once a commit file lists it::
 
     data/write=w1f0c.../month=2015-01/part-....parquet
     commits/0000000002.json     the folders that make up the table, and the last batch applied
 
-Nothing is ever deleted, so running readers are safe. One job writes to a table at a time.
+Nothing is ever deleted, so running readers are safe; ``unused_paths`` tells a retention policy what
+it may remove. One job writes to a table at a time.
 """
 
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -34,6 +36,7 @@ class _Part(NamedTuple):
 class _Commit(NamedTuple):
     number: int = 0
     schema: dict | None = None
+    partition_by: Sequence[str] = ()
     last_batch: int | None = None
     parts: Sequence[_Part] = ()
 
@@ -43,14 +46,24 @@ class StoredTable:
 
     A *partition* is one value of the first ``partition_by`` column, which must hold text. Batches
     are numbered in rising order, and make a repeated write harmless.
+
+    Writes are rebalanced into few files for a small partition and many tasks for a large one. Turn
+    ``rebalance`` off to spare that shuffle where the rows come in well-filled tasks already.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, partition_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        partition_by: Sequence[str] = (),
+        rebalance: bool = True,
+    ):
         self._spark = spark
         self._data = f"{folder}/data"
         self._commits = f"{folder}/commits"
-        self._partition_by = tuple(partition_by)
         self._commit = self._latest_commit()
+        self._partition_by = self._commit.partition_by if self.exists else partition_by
+        self._rebalance = rebalance
 
     @property
     def exists(self) -> bool:
@@ -70,28 +83,15 @@ class StoredTable:
         """Whether the batch with this number is in the table already."""
         return batch is not None and self.last_batch is not None and batch <= self.last_batch
 
-    def paths(self, partitions: Collection[str | None] | None = None) -> list[str]:
-        """The folders in use. Any other under ``data`` is superseded or was never finished."""
-        return [
-            f"{self._data}/{part.path}"
-            for part in self._commit.parts
-            if partitions is None or part.partition in partitions
-        ]
-
     def read(self, partitions: Collection[str | None] | None = None) -> DataFrame:
         """All rows, or those of the given partitions."""
-        if not self.exists:
-            raise FileNotFoundError(f"no table has been committed in {self._commits}")
-        schema = StructType.fromJson(self._commit.schema)
-        paths = self.paths(partitions)
-        if not paths:
-            return self._spark.createDataFrame([], schema).limit(0)
-        reader = self._spark.read.schema(schema).option("basePath", self._data)
-        return reader.parquet(*paths).selectExpr(*(f"`{name}`" for name in schema.names))
+        self._require_commit()
+        wanted = self.partitions() if partitions is None else partitions
+        return self._read_parts([part for part in self._commit.parts if part.partition in wanted])
 
-    def touched_by(self, rows: DataFrame) -> list[str | None]:
-        """The partitions into which the rows fall."""
-        return [row[0] for row in rows.select(self._partition_by[0]).distinct().collect()]
+    def touched_by(self, rows: DataFrame) -> dict[str | None, int]:
+        """The partitions into which the rows fall, each with its number of them."""
+        return dict(rows.groupBy(self._partition_by[0]).count().collect())
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows. They take the place of an earlier attempt at the same batch."""
@@ -123,19 +123,57 @@ class StoredTable:
             if touched:
                 self.replace(combine(self.read(touched), changes), touched, batch)
 
+    def compact(self) -> None:
+        """Rewrite as one each partition that appends have spread over several folders.
+
+        The latest batch is left apart, because a repeat of it must still be able to take its place.
+        """
+        parts = self._commit.parts
+        settled = [part for part in parts if part.batch is None or part.batch != self.last_batch]
+        counts = Counter(part.partition for part in settled)
+        scattered = {part for part in settled if counts[part.partition] > 1}
+        if scattered:
+            kept = [part for part in parts if part not in scattered]
+            self._write(self._read_parts(scattered), kept, batch=None)
+
+    def unused_paths(self) -> list[str]:
+        """The folders that are superseded or were never finished. Ask while no job is writing."""
+        self._require_commit()
+        paths = folders.list_names(self._spark, self._data)
+        if self._partition_by:
+            paths = [path for write in paths for path in self._partition_paths(write) or [write]]
+        used = {part.path for part in self._commit.parts}
+        return [f"{self._data}/{path}" for path in paths if path not in used]
+
+    def _require_commit(self) -> None:
+        if not self.exists:
+            raise FileNotFoundError(f"no table has been committed in {self._commits}")
+
+    def _read_parts(self, parts: Collection[_Part]) -> DataFrame:
+        schema = StructType.fromJson(self._commit.schema)
+        if not parts:
+            return self._spark.createDataFrame([], schema).limit(0)
+        reader = self._spark.read.schema(schema).option("basePath", self._data)
+        rows = reader.parquet(*(f"{self._data}/{part.path}" for part in parts))
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
+
+    def _partition_paths(self, write: str) -> list[str]:
+        names = folders.list_names(self._spark, f"{self._data}/{write}")
+        return [f"{write}/{name}" for name in names]
+
     def _write(self, rows: DataFrame, kept: list[_Part], batch: int | None) -> None:
         write = f"write=w{uuid4().hex}"
-        # Few files for a small partition, yet many tasks for a large one.
-        balanced = rows.hint("rebalance", *self._partition_by)
+        balanced = rows.hint("rebalance", *self._partition_by) if self._rebalance else rows
         balanced.write.partitionBy(*self._partition_by).parquet(f"{self._data}/{write}")
         if self._partition_by:
-            names = folders.list_names(self._spark, f"{self._data}/{write}")
-            written = [_Part(f"{write}/{name}", _partition_of(name), batch) for name in names]
+            paths = self._partition_paths(write)
+            written = [_Part(path, _partition_of(path), batch) for path in paths]
         else:
             written = [_Part(write, None, batch)]
         commit = _Commit(
             number=self._commit.number + 1,
             schema=rows.schema.toNullable().jsonValue(),
+            partition_by=self._partition_by,
             last_batch=self.last_batch if batch is None else batch,
             parts=kept + written,
         )
@@ -151,6 +189,6 @@ class StoredTable:
         return _Commit(**{**fields, "parts": [_Part(*part) for part in fields["parts"]]})
 
 
-def _partition_of(folder_name: str) -> str | None:
-    value = folder_name.partition("=")[2]
+def _partition_of(path: str) -> str | None:
+    value = path.rpartition("=")[2]
     return None if value == _NULL_PARTITION else unquote(value)

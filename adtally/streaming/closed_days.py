@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,22 +28,33 @@ def start_closed_days(
     rows: DataFrame, folder: str, interval: str | None = None, open_days: int = OPEN_DAYS
 ) -> StreamingQuery:
     """Count each ``row_id`` once, apart from the rest if it was loaded over ``open_days`` late."""
-    late = F.datediff("loaded_at", "report_date") > open_days
 
     def write_batch(delivered: DataFrame, batch: int) -> None:
         spark = delivered.sparkSession
         seen = monthly_table(spark, folder, "seen_rows")
         if seen.has_applied(batch):
             return
-        repeats = recall(seen, delivered.select("row_id", "month").distinct(), F.col("row_id"))
+        repeats = recall(seen, delivered.select("row_id", "month"), F.col("row_id"))
         with cached(delivered.distinct().join(repeats, "row_id", "left_anti")) as fresh:
-            monthly_table(spark, folder, "days").merge(_sum_days(fresh, late), partial(add_totals, keys=_DAY), batch)
-            StoredTable(spark, f"{folder}/late_rows").append(fresh.where(late).drop("month"), batch)
+            days = monthly_table(spark, folder, "days")
+            days.merge(_sum_days(fresh), partial(add_totals, keys=_DAY), batch)
+            late_rows = fresh.where(F.isnotnull("late_row")).select("late_row.*")
+            StoredTable(spark, f"{folder}/late_rows").append(late_rows, batch)
             # Written last: until then, a repeat of the batch finds the same rows to be fresh.
             seen.append(fresh.select("row_id", "month"), batch)
 
-    dated = rows.dropna(subset="report_date").withColumn("month", month_of("report_date"))
-    return start_job(dated, folder, write_batch, interval)
+    # Only a late row is needed whole, so only a late row is shuffled whole.
+    is_late = F.datediff("loaded_at", "report_date") > open_days
+    narrowed = rows.dropna(subset="report_date").select(
+        "row_id",
+        month_of("report_date").alias("month"),
+        "report_date",
+        "campaign",
+        "impressions",
+        "clicks",
+        F.when(is_late, F.struct(*rows.columns)).alias("late_row"),
+    )
+    return start_job(narrowed, folder, write_batch, interval)
 
 
 def read_days(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,7 +67,8 @@ def read_late_rows(spark: SparkSession, folder: str) -> DataFrame:
     return StoredTable(spark, f"{folder}/late_rows").read()
 
 
-def _sum_days(rows: DataFrame, late: Column) -> DataFrame:
+def _sum_days(rows: DataFrame) -> DataFrame:
+    late = F.isnotnull("late_row")
     return rows.groupBy(*_DAY).agg(
         count_where(~late).alias("row_count"),
         total("impressions", where=~late).alias("impressions"),

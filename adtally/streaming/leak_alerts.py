@@ -21,7 +21,7 @@ _WINDOW = ["publisher", "window_start"]
 
 @dataclass(frozen=True)
 class LeakRule:
-    """A window of ``days`` leaks if it has enough impressions and over ``max_share`` are outside."""
+    """A window of ``days`` leaks if it has enough impressions, over ``max_share`` outside."""
 
     days: int = 7
     min_impressions: int = 10_000
@@ -30,7 +30,9 @@ class LeakRule:
     def is_broken(self) -> Column:
         """Whether a window's sums call for an alert."""
         impressions = F.col("total_imps")
-        return (impressions >= self.min_impressions) & (F.col("out_imps") > impressions * self.max_share)
+        return (impressions >= self.min_impressions) & (
+            F.col("out_imps") > impressions * self.max_share
+        )
 
 
 STANDARD_RULE = LeakRule()
@@ -59,12 +61,20 @@ def start_leak_alerts(
             before = alerts.read(months) if alerts.exists else changed.limit(0)
             raised = changed.where(rule.is_broken()).join(before, _WINDOW, "left_anti")
             withdrawn = changed.where(~rule.is_broken()).join(before, _WINDOW, "left_semi")
-            events = raised.withColumn("event", F.lit("raised")).union(withdrawn.withColumn("event", F.lit("withdrawn")))
-            StoredTable(spark, f"{folder}/events").append(events.withColumn("batch", F.lit(batch).cast("bigint")), batch)
+            events = raised.withColumn("event", F.lit("raised")).union(
+                withdrawn.withColumn("event", F.lit("withdrawn"))
+            )
+            StoredTable(spark, f"{folder}/events").append(
+                events.withColumn("batch", F.lit(batch).cast("bigint")), batch
+            )
             # Written last: until then, a repeat of the batch finds the same events.
-            alerts.replace(overwrite_keys(before, changed, _WINDOW).where(rule.is_broken()), months, batch)
+            alerts.replace(
+                overwrite_keys(before, changed, _WINDOW).where(rule.is_broken()), months, batch
+            )
 
-    return start_job(_sliding_sums(rows, footprint, rule.days), folder, write_batch, interval, "update")
+    return start_job(
+        _sliding_sums(rows, footprint, rule.days), folder, write_batch, interval, "update"
+    )
 
 
 def read_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,5 +98,11 @@ def _sliding_sums(rows: DataFrame, footprint: DataFrame, days: int) -> DataFrame
             total("impressions").alias("total_imps"),
             total("impressions", where=~F.col("in_footprint")).alias("out_imps"),
         )
-        .select("publisher", start.alias("window_start"), "total_imps", "out_imps", month_of(start).alias("month"))
+        .select(
+            "publisher",
+            start.alias("window_start"),
+            "total_imps",
+            "out_imps",
+            month_of(start).alias("month"),
+        )
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adtally.functions.values import month_of
+from adtally.reports.restatements import names_a_fact
 from adtally.storage.scratch import cached
 from adtally.streaming.runner import monthly_table, start_job
 
@@ -33,16 +34,23 @@ def start_placement_runs(
                 reach = runs.agg(month_of(F.date_sub(F.min("start_date"), max_step))).first()[0]
                 reopened = [month for month in table.partitions() if reach and month >= reach]
                 runs = runs.unionByName(table.read(reopened).drop("month"))
-            table.replace(_join_runs(runs, max_step).withColumn("month", month_of("end_date")), reopened, batch)
+            table.replace(
+                _join_runs(runs, max_step).withColumn("month", month_of("end_date")),
+                reopened,
+                batch,
+            )
 
-    delivering = rows.select("placement_id", "report_date", "impressions").where("impressions > 0").dropna()
-    return start_job(delivering, folder, write_batch, interval)
+    delivering = rows.where(names_a_fact()).where("impressions > 0")
+    narrowed = delivering.select("placement_id", "report_date", "impressions")
+    return start_job(narrowed, folder, write_batch, interval)
 
 
 def read_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Each run so far, with its number of days that had delivery and its impressions."""
     runs = monthly_table(spark, folder, "runs").read()
-    return runs.select("placement_id", "start_date", "end_date", F.size("days").alias("active_days"), "impressions")
+    return runs.select(
+        "placement_id", "start_date", "end_date", F.size("days").alias("active_days"), "impressions"
+    )
 
 
 def _one_day_runs(rows: DataFrame) -> DataFrame:
@@ -52,7 +60,7 @@ def _one_day_runs(rows: DataFrame) -> DataFrame:
 
 
 def _join_runs(runs: DataFrame, max_step: int) -> DataFrame:
-    """Merge runs that overlap or lie close. A placement has at most two of them per calendar day."""
+    """Merge runs that overlap or lie close. A placement has at most two per calendar day."""
     in_order = Window.partitionBy("placement_id").orderBy("start_date")
     reached = F.max("end_date").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (

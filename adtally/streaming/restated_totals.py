@@ -8,9 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adtally.functions.measures import added
 from adtally.functions.values import month_of
-from adtally.operators.joins import join_null_safe
-from adtally.operators.merging import add_totals
-from adtally.reports.restatements import current_versions
+from adtally.operators.merging import add_totals, group_for_sorting
+from adtally.reports.restatements import names_a_fact
 from adtally.schema import FACT_KEY, FACT_VERSION, ORDERS
 from adtally.storage.scratch import cached
 from adtally.streaming.runner import monthly_table, recall, start_job
@@ -19,7 +18,9 @@ _TOTAL_KEY = ("month", "campaign")
 _AMOUNTS = {"impressions": ("impressions",), "clicks": ("clicks",), "order_count": ORDERS}
 
 
-def start_restated_totals(rows: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+def start_restated_totals(
+    rows: DataFrame, folder: str, interval: str | None = None
+) -> StreamingQuery:
     """Add each fact's newest version to the totals, and take the one it replaces back out."""
 
     def write_batch(delivered: DataFrame, batch: int) -> None:
@@ -27,15 +28,20 @@ def start_restated_totals(rows: DataFrame, folder: str, interval: str | None = N
         versions = monthly_table(spark, folder, "versions")
         if versions.has_applied(batch):
             return
-        with cached(current_versions(delivered).withColumn("month", month_of("report_date"))) as incoming:
-            known = current_versions(recall(versions, incoming, F.xxhash64(*FACT_KEY)))
-            with cached(_newer_than_known(incoming, known)) as accepted:
-                monthly_table(spark, folder, "totals").merge(_changes(accepted), _apply_changes, batch)
-                # Written last: until then, a repeat of the batch finds the same versions to be newer.
-                versions.append(accepted.drop("replaced"), batch)
-
-    amounts = (added(*counters).alias(name) for name, counters in _AMOUNTS.items())
-    return start_job(rows.select(*FACT_KEY, *FACT_VERSION, "campaign", *amounts), folder, write_batch, interval)
+        known = recall(versions, delivered, F.xxhash64(*FACT_KEY))
+        with cached(_changed_facts(known, delivered)) as facts:
+            monthly_table(spark, folder, "totals").merge(_changes(facts), _apply_changes, batch)
+            # Written last: until then, a repeat of the batch finds the same versions to be newer.
+            versions.append(facts.select(*FACT_KEY, "month", "current.*"), batch)
+
+    narrowed = rows.where(names_a_fact()).select(
+        *FACT_KEY,
+        month_of("report_date").alias("month"),
+        *FACT_VERSION,
+        "campaign",
+        *(added(*counters).alias(name) for name, counters in _AMOUNTS.items()),
+    )
+    return start_job(narrowed, folder, write_batch, interval)
 
 
 def read_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,19 +49,24 @@ def read_totals(spark: SparkSession, folder: str) -> DataFrame:
     return monthly_table(spark, folder, "totals").read()
 
 
-def _newer_than_known(incoming: DataFrame, known: DataFrame) -> DataFrame:
-    """The incoming versions that become current, each with the ``replaced`` one, if there is one."""
-    replaced = known.select(*FACT_KEY, F.struct(*FACT_VERSION, "campaign", *_AMOUNTS).alias("replaced"))
-    is_newer = F.struct(*FACT_VERSION) > F.struct(*(f"replaced.{column}" for column in FACT_VERSION))
-    return join_null_safe(incoming, replaced, FACT_KEY, "left").where(F.isnull("replaced") | is_newer)
+def _changed_facts(known: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The facts with a new ``current`` version, and the version ``replaced``, if there was one."""
+    version = F.struct(*FACT_VERSION, "campaign", *_AMOUNTS)
+    both = known.withColumn("known", F.lit(True)).unionByName(delivered, allowMissingColumns=True)
+    facts = group_for_sorting(both, [*FACT_KEY, "month"]).agg(
+        F.max(version).alias("current"), F.max(F.when(F.col("known"), version)).alias("replaced")
+    )
+    return facts.where("current.row_id IS DISTINCT FROM replaced.row_id")
 
 
-def _changes(accepted: DataFrame) -> DataFrame:
-    entering = accepted.select(*_TOTAL_KEY, *_AMOUNTS, F.lit(1).alias("sign"))
-    leaving = accepted.where("replaced IS NOT NULL").select("month", "replaced.*", F.lit(-1).alias("sign"))
+def _changes(facts: DataFrame) -> DataFrame:
+    entries = (
+        facts.selectExpr("month", "stack(2, 1, current, -1, replaced) AS (sign, version)")
+        .where("version IS NOT NULL")
+        .select("month", "sign", "version.*")
+    )
     sums = (F.sum(F.col("sign") * F.col(name)).alias(name) for name in _AMOUNTS)
-    both = entering.unionByName(leaving.drop(*FACT_VERSION))
-    return both.groupBy(*_TOTAL_KEY).agg(F.sum("sign").alias("fact_count"), *sums)
+    return entries.groupBy(*_TOTAL_KEY).agg(F.sum("sign").alias("fact_count"), *sums)
 
 
 def _apply_changes(totals: DataFrame, changes: DataFrame) -> DataFrame:

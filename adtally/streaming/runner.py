@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adtally.operators.joins import broadcast_if_small
+from adtally.operators.joins import keys_fit_broadcast
 from adtally.sources.tables import SCHEMAS
 from adtally.storage.stored_table import StoredTable
 
@@ -23,7 +23,9 @@ def watch_ad_rows(spark: SparkSession, landing_folder: str, **options: str) -> D
 
     The options are those of Spark's file source, such as ``maxBytesPerTrigger``.
     """
-    reader = spark.readStream.schema(SCHEMAS["ad_rows"]).options(recursiveFileLookup=True, **options)
+    reader = spark.readStream.schema(SCHEMAS["ad_rows"]).options(
+        recursiveFileLookup=True, **options
+    )
     return reader.parquet(landing_folder)
 
 
@@ -54,13 +56,17 @@ def monthly_table(spark: SparkSession, folder: str, name: str) -> StoredTable:
 
 
 def recall(table: StoredTable, batch: DataFrame, key: Column) -> DataFrame:
-    """The rows of a table that share a key with a batch of the same columns.
+    """At least those rows of a table that share a 64-bit key with a batch of the same columns.
 
     State with an entry for every row ever seen would outgrow the executors' state stores, and no
     watermark may expire it. It is kept in a table instead. A batch reads only its own partitions
-    of that table, and shuffles none of them as long as the batch's keys can be broadcast.
+    of that table, and picks its rows out during the scan as long as its keys can be broadcast.
     """
     if not table.exists:
         return batch.limit(0)
-    keys = broadcast_if_small(batch.select(key.alias("_key")))
-    return table.read(table.touched_by(batch)).join(keys, key == F.col("_key"), "left_semi")
+    touched = table.touched_by(batch)
+    stored = table.read(touched)
+    if not keys_fit_broadcast(batch.sparkSession, sum(touched.values())):
+        return stored
+    keys = F.broadcast(batch.select(key.alias("_key")))
+    return stored.join(keys, key == F.col("_key"), "left_semi")
