@@ -12,19 +12,14 @@ from pyspark.sql import functions as F
 # A value without inner quotes or carets: plain, or quoted and with no comma next to either quote.
 _SIMPLE_VALUE = r'(?:[^,"^]++|"(?!,)[^"^]++(?<!,)")'
 
-
-def keeps_its_places(line: Column) -> Column:
-    """A quick test that most lines pass: true only if each of the line's cells gives one token."""
-    return line.rlike(rf"\A{_SIMPLE_VALUE}(?:,{_SIMPLE_VALUE})*+\z")
-
-
-def _drop_inner_commas(stretch: Column) -> Column:
-    """Text between two quotes that touches either of them is part of a single token."""
-    opens, closes = stretch.startswith(","), stretch.endswith(",")
-    flattened = F.concat_ws(
-        "", F.when(opens, ","), F.replace(stretch, F.lit(",")), F.when(closes, ",")
+# Replacing each match by its group deletes the quotes, and the commas that separate nothing.
+_MARKS = r"""(?x)
+    "                     # A quote goes. After it stays
+    ( ,[^"]*+(?<=,)       # all text up to the next quote, if it starts and ends with a comma,
+    | ,?                  # or else only a comma that touches the quote.
     )
-    return F.when(opens & closes, stretch).otherwise(flattened)
+    | ,(?=[^"])           # Any other comma goes, unless it touches the next quote.
+"""
 
 
 def split_tokens(line: Column) -> Column:
@@ -34,7 +29,12 @@ def split_tokens(line: Column) -> Column:
     quote, and at every caret. A piece that holds a quote is one token, less its commas and quotes;
     other pieces are split at commas.
     """
-    # A caret separates pieces exactly as an empty quoted value does.
-    padded = F.concat(F.lit(","), F.replace(line, F.lit("^"), F.lit(',"",')), F.lit(","))
-    unquoted = F.array_join(F.transform(F.split(padded, '"'), _drop_inner_commas), "")
-    return F.array_remove(F.split(F.when(line.contains('"'), unquoted).otherwise(line), ","), "")
+    # A caret separates pieces exactly as an empty quoted value does, and so do the line's ends.
+    padded = F.concat(F.lit('",'), F.replace(line, F.lit("^"), F.lit(',"",')), F.lit(","))
+    unquoted = F.when(line.contains('"'), F.regexp_replace(padded, _MARKS, "$1")).otherwise(line)
+    return F.array_remove(F.split(unquoted, ","), "")
+
+
+def keeps_its_places(line: Column) -> Column:
+    """A quick test that most lines pass: true only if each of the line's cells gives one token."""
+    return line.rlike(rf"\A{_SIMPLE_VALUE}(?:,{_SIMPLE_VALUE})*+\z")

@@ -40,9 +40,8 @@ def reconcile_footers(downloads: LineSet, fields: FieldNames = REPORT_FIELDS) ->
     is_footer = text_at(F.col("last_cells"), 0) == FOOTER_LABEL
 
     def stated(counter: str) -> Column:
-        return F.max(
-            F.when(is_footer, cell_integer(F.get("last_cells", positions[counter]), "bigint"))
-        )
+        number = cell_integer(F.get("last_cells", positions[counter]), "bigint")
+        return F.max(F.when(is_footer, number))
 
     status = (
         F.when(F.col("footers") == 0, "no_footer")

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from adtally.operators.ordering import with_running_total
 from adtally.sources.lines import LineSet
+from adtally.storage.scratch import checkpoint
 
-MAX_FETCHED_LINES = 100_000
+MAX_FETCHED_LINES = 10_000
 
 
 def with_line_index(data: LineSet) -> DataFrame:
@@ -24,22 +25,32 @@ def with_line_index(data: LineSet) -> DataFrame:
 
 
 def nth_lines(data: LineSet, numbers: Iterable[int]) -> DataFrame:
-    """The lines with these numbers ``n``, counted from 1. A number out of range gives no row."""
+    """The lines with these numbers ``n``, counted from 1. A number out of range gives no row.
+
+    The places of the lines are worked out first and given to the scan as a filter, so that it
+    skips all text but the few blocks that hold them.
+    """
     wanted = sorted(set(numbers))
     if len(wanted) > MAX_FETCHED_LINES:
         raise ValueError(f"for more than {MAX_FETCHED_LINES} lines, join them to with_line_index")
+    # There is one place per wanted number at most, few enough to collect and to broadcast.
+    places = checkpoint(_places(data.files, wanted))
+    file_ids, line_nos = places.agg(F.collect_set("file_id"), F.collect_set("line_no")).first()
+    nearby = data.lines.where(F.col("file_id").isin(file_ids) & F.col("line_no").isin(line_nos))
+    found = nearby.join(F.broadcast(places), ["file_id", "line_no"])
+    return found.select("n", "file_id", "line_no", "line")
+
+
+def _places(files: DataFrame, numbers: list[int]) -> DataFrame:
     before = F.col("lines_before")
     in_file = F.filter(
-        F.lit(wanted).cast("array<bigint>"), lambda n: (n - before).between(1, F.col("line_count"))
+        F.lit(numbers).cast("array<bigint>"), lambda n: (n - before).between(1, F.col("line_count"))
     )
-    places = (
-        _with_lines_before(data.files)
+    return (
+        _with_lines_before(files)
         .withColumn("n", F.explode(in_file))
         .select("n", "file_id", (F.col("n") - before).alias("line_no"))
     )
-    # There is one place per wanted number at most.
-    found = data.lines.join(F.broadcast(places), ["file_id", "line_no"])
-    return found.select("n", "file_id", "line_no", "line")
 
 
 def _with_lines_before(files: DataFrame) -> DataFrame:

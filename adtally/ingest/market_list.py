@@ -70,9 +70,8 @@ def distinct_areas(lines: DataFrame, header: Header, geo_types: Sequence[str]) -
         )
         for name in geo_types
     ]
-    values = _with_cells(lines, header).where("well_formed").select(
-        "line_no", F.inline(F.array(*pairs))
-    )
+    areas = _with_cells(lines, header).where("well_formed")
+    values = areas.select("line_no", F.inline(F.array(*pairs)))
     return _in_order_seen(values.dropna(), "geo_value", ["geo_type"])
 
 

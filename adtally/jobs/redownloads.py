@@ -35,12 +35,10 @@ class NewestDays:
 
     def merge(self, files: DataFrame, downloads: LineSet) -> None:
         """Merge in the listed ``files``, given by ``file_id`` and ``downloaded_at``."""
-        described = downloads.matching(files.select(*_DOWNLOAD)).matching(accounts(downloads.lines))
-        checked = check_downloads(described, self._fields)
-        sound = checked.where(is_sound()).drop("line", "fault").withColumn(
-            "month", month_of("report_date")
-        )
-        with cached(sound) as rows:
+        listed = downloads.only(files.select(*_DOWNLOAD))
+        checked = check_downloads(listed.matching(accounts(listed.lines)), self._fields)
+        sound = checked.where(is_sound()).drop("line", "fault")
+        with cached(sound.withColumn("month", month_of("report_date"))) as rows:
             self._rows.merge(rows, _keep_newest_days)
             offers = rows.groupBy("month", *_DAY, "file_id").agg(F.count("*").alias("lines"))
             self._offers.merge(offers, partial(overwrite_keys, keys=[*_DAY, "file_id"]))
@@ -61,9 +59,8 @@ class NewestDays:
 
 def _keep_newest_days(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Choose among downloads, not rows. A download that is merged again replaces its own rows."""
-    rows = stored.withColumn("incoming", F.lit(False)).unionByName(
-        incoming.withColumn("incoming", F.lit(True))
-    )
+    marked = incoming.withColumn("incoming", F.lit(True))
+    rows = stored.withColumn("incoming", F.lit(False)).unionByName(marked)
     version = [*_DOWNLOAD, "incoming"]
     newest = latest_per_key(rows.select(*_DAY, *version).distinct(), _DAY, version)
     kept = rows.join(broadcast_if_small(newest), newest.columns, "left_semi")

@@ -42,7 +42,7 @@ class ResumableLoad:
 
     def write_rows(self, pending: DataFrame, downloads: LineSet) -> None:
         """First step of a run: store the lines of the pending files."""
-        checked = check_downloads(downloads.matching(pending), self._fields)
+        checked = check_downloads(downloads.only(pending), self._fields)
         self.store.append(checked, self._next_run())
 
     def record(self, pending: DataFrame) -> None:

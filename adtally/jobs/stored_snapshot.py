@@ -25,9 +25,8 @@ class StoredSnapshot:
             self._table.merge(cells, partial(add_totals, keys=SNAPSHOT_KEY), batch)
 
     def put_cells(self, cells: DataFrame, batch: int) -> None:
-        """Store cells whose sums are complete, in the place of their earlier values."""
-        with cached(cells):
-            self._table.merge(cells, partial(overwrite_keys, keys=SNAPSHOT_KEY), batch)
+        """Store cached cells whose sums are complete, in the place of their earlier values."""
+        self._table.merge(cells, partial(overwrite_keys, keys=SNAPSHOT_KEY), batch)
 
     def months_written_by(self, batch: int) -> set[str | None]:
         """The months whose files come from this batch."""

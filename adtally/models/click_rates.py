@@ -71,8 +71,7 @@ def predict_click_rates(rows: DataFrame, first_day: str) -> DataFrame:
     for _ in range(_PREDICTION_SWEEPS):
         model.sweep()
 
-    predicted = model.predict(
-        cells.where("NOT is_past").withColumn("exposure", F.lit(overall_rate))
-    )
+    one_impression = cells.where("NOT is_past").withColumn("exposure", F.lit(overall_rate))
+    predicted = model.predict(one_impression)
     rate = clamp(F.col("expected"), _RATE_MARGIN, 1 - _RATE_MARGIN)
     return predicted.select(*NAME_FIELDS, "impressions", "clicks", rate.alias("predicted_rate"))

@@ -7,9 +7,8 @@ other, so a dimension may have any number of values.
 
 from __future__ import annotations
 
-import operator
+import math
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,9 +50,8 @@ class FactorModel:
         """Add ``<dimension>_factor``, null for an unseen value, and the ``expected`` events."""
         for dimension, factors in self._factors.items():
             cells = join_null_safe(cells, factors, [dimension], "left")
-        return cells.withColumn(
-            "expected", reduce(operator.mul, map(_factor, self._factors), F.col("exposure"))
-        )
+        expected = math.prod(map(_factor, self._factors), start=F.col("exposure"))
+        return cells.withColumn("expected", expected)
 
     def is_balanced(self, dimension: str, relative: float, absolute: float) -> bool:
         """Whether each value's expected events are within one of the tolerances of its events."""

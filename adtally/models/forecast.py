@@ -29,14 +29,11 @@ def forecast_delivery(rows: DataFrame, first_day: str, days: int = WEEK) -> Data
     A campaign is running if it has a row in the 28 days before. Only earlier rows shape a forecast.
     """
     origin = F.lit(first_day).cast("date")
+    earliest, latest = F.date_sub(origin, RHYTHM_DAYS), F.date_add(origin, days - 1)
     offset = F.col("offset")
     daily = checkpoint(
         daily_delivery(rows.dropna(subset="campaign"))
-        .where(
-            F.col("report_date").between(
-                F.date_sub(origin, RHYTHM_DAYS), F.date_add(origin, days - 1)
-            )
-        )
+        .where(F.col("report_date").between(earliest, latest))
         .select("campaign", F.datediff("report_date", origin).alias("offset"), "impressions")
     )
     factors = F.lit(_weekday_factors(daily.where(offset < 0)))
@@ -49,9 +46,8 @@ def forecast_delivery(rows: DataFrame, first_day: str, days: int = WEEK) -> Data
 
     calendar = F.collect_list(F.struct("offset", "impressions"))
     last_days = F.sequence(F.lit(-LEVEL_DAYS), F.lit(-1))
-    level = F.greatest(
-        median_of(F.transform(last_days, lambda day: delivered(day) / factor(day))), F.lit(0.0)
-    )
+    without_rhythm = F.transform(last_days, lambda day: delivered(day) / factor(day))
+    level = F.greatest(median_of(without_rhythm), F.lit(0.0))
     return (
         daily.groupBy("campaign")
         .agg(

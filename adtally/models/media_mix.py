@@ -64,8 +64,13 @@ def attribute_orders(
     """
     delivery = checkpoint(flag_footprint(_channel_days(rows), footprint))
     curves = _fit_curves(delivery)
+    reported = delivery.groupBy("channel").agg(
+        F.sum("impressions").alias("impressions"),
+        F.sum("spend").cast("decimal(22,2)").alias("spend"),
+        F.sum("orders").alias("reported_orders"),
+    )
     cost = F.try_divide(F.col("spend").cast("double"), "caused_orders")
-    return _fit_lifts(delivery, curves, tolerance, max_passes).select(
+    return reported.join(_fit_lifts(delivery, curves, tolerance, max_passes), "channel").select(
         "channel.*",
         "impressions",
         "spend",
@@ -176,9 +181,6 @@ def _refit_lifts(valued: DataFrame) -> DataFrame:
     due = F.sum(F.col("exposure") * F.col("due"))
     lift = (caused + _PRIOR_ORDERS) / (due + _PRIOR_ORDERS)
     return valued.groupBy("channel").agg(
-        F.sum("impressions").alias("impressions"),
-        F.sum("spend").cast("decimal(22,2)").alias("spend"),
-        F.sum("orders").alias("reported_orders"),
         caused.alias("caused_orders"),
         (F.abs(lift - F.max("trial")) * due).alias("moved"),
         (lift * (lift / F.max("lift")) ** _MOMENTUM).alias("trial"),

@@ -29,9 +29,9 @@ def predict_orders(rows: DataFrame, footprint: DataFrame, first_day: str) -> Dat
     is_past = F.col("report_date") < first_day
     # Rows with equal inputs are one weighted example, so the iterations never see the large table.
     examples = checkpoint(
-        labelled.where(is_past).groupBy(*_INPUTS, "has_order").agg(
-            F.count_distinct("row_id").alias("rows")
-        )
+        labelled.where(is_past)
+        .groupBy(*_INPUTS, "has_order")
+        .agg(F.count_distinct("row_id").alias("rows"))
     )
     probability = 1 / (1 + F.exp(-_fit_log_odds(examples)))
     later = labelled.where(~is_past).select("row_id", "has_order", *_INPUTS).distinct()
@@ -59,10 +59,7 @@ def _fit_log_odds(examples: DataFrame) -> Column:
         F.col("has_order").cast("double").alias("label"),
         "rows",
     )
-    model = LogisticRegression(
-        weightCol="rows", regParam=1 / rows, tol=1e-4, family="binomial"
-    ).fit(training)
-    return sum(
-        (feature * float(weight) for feature, weight in zip(features, model.coefficients)),
-        F.lit(model.intercept),
-    )
+    estimator = LogisticRegression(weightCol="rows", regParam=1 / rows, tol=1e-4, family="binomial")
+    model = estimator.fit(training)
+    terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients))
+    return sum(terms, F.lit(model.intercept))

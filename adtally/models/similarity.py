@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.names import without_marks
-from adtally.operators.neighbours import DEFAULT_REACH, cosine_neighbours
+from adtally.operators.neighbours import BLOCK_ROWS, DEFAULT_REACH, cosine_neighbours
 
 
-def benchmark_campaigns(rows: DataFrame, count: int = 5, reach: float = DEFAULT_REACH) -> DataFrame:
+def benchmark_campaigns(
+    rows: DataFrame, count: int = 5, reach: float = DEFAULT_REACH, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """Each campaign's ``count`` nearest by the cosine of their impressions per market.
 
     Pass ``reach=1`` for a search that misses none of them, at a higher cost.
@@ -20,6 +22,5 @@ def benchmark_campaigns(rows: DataFrame, count: int = 5, reach: float = DEFAULT_
         .groupBy("campaign", without_marks("market").alias("market"))
         .agg(F.sum("impressions"))
     )
-    return cosine_neighbours(mixes, count, reach).toDF(
-        "campaign", "neighbour", "neighbour_rank", "similarity"
-    )
+    nearest = cosine_neighbours(mixes, count, reach, block_rows)
+    return nearest.withColumnsRenamed({"item": "campaign", "rank": "neighbour_rank"})

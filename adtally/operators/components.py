@@ -38,10 +38,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
-    proper = edges.where("node <> neighbour")
-    return proper.selectExpr(
-        "stack(2, node, neighbour, neighbour, node) AS (node, neighbour)"
-    ).distinct()
+    return (
+        edges.where("node <> neighbour")
+        .selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
+        .distinct()
+    )
 
 
 def _merge_into_least_neighbour(edges: DataFrame, seed: int) -> DataFrame:

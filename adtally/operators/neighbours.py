@@ -1,6 +1,6 @@
 """Nearest neighbours by cosine, through an inverted-file index instead of all pairs.
 
-1. K-means cuts the vectors into about sqrt(n) cells, and a crowded cell is cut into blocks.
+1. K-means cuts the vectors into cells of about a thousand, and a crowded cell is cut into blocks.
 2. A vector's own block tells how far away its neighbours are at most.
 3. It then also visits the cells whose border lies within ``reach`` times that distance.
 
@@ -33,6 +33,8 @@ BLOCK_ROWS = 2000
 # These two bound the centres, which every task receives, at 8 MB.
 _MAX_CELLS = 4096
 _MAX_AXES = 256
+# Rough centres do: they decide what a search costs, and hardly what it finds.
+_TRAINING_PASSES = 3
 
 # Executors need not have this package installed.
 cloudpickle.register_pickle_by_value(vector_blocks)
@@ -47,12 +49,11 @@ def cosine_neighbours(
     """
     vectors = checkpoint(_unit_vectors(entries.toDF("item", "feature", "weight")))
     items = vectors.count()
-    if items < 2:
-        return vectors.limit(0).selectExpr(
-            "item", "item AS neighbour", "0 AS rank", "0D AS similarity"
-        )
-    housed, cells = _index(vectors, items, block_rows)
-    routed = checkpoint(_route(housed, cells, count, reach))
+    if items <= block_rows:
+        routed = vectors.withColumns({"home": F.lit(0), "blocks": F.lit([0])})
+    else:
+        housed, cells = _index(vectors, items, block_rows)
+        routed = checkpoint(_route(housed, cells, count, reach))
     matches = _search(routed, count, block_rows)
     best = top_per_group(matches, "rank", count, [F.desc("similarity"), "neighbour"], ["item"])
     return best.select("item", "neighbour", "rank", "similarity")
@@ -88,21 +89,24 @@ def _project(vectors: DataFrame) -> DataFrame:
 
 def _index(vectors: DataFrame, items: int, block_rows: int) -> tuple[DataFrame, Cells]:
     """Give each vector its ``cell`` and, within that, its ``home`` block."""
-    points = _project(vectors).withColumn("position", array_to_vector("point"))
-    model = KMeans(
-        k=min(math.isqrt(items) + 1, _MAX_CELLS),
-        maxIter=3,
+    points = checkpoint(_project(vectors)).withColumn("position", array_to_vector("point"))
+    wanted_cells = min(math.ceil(2 * items / block_rows), _MAX_CELLS)
+    k_means = KMeans(
+        k=wanted_cells,
+        maxIter=_TRAINING_PASSES,
         initMode="random",
         seed=0,
         featuresCol="position",
         predictionCol="cell",
-    ).fit(points)
+    )
+    model = k_means.fit(points)
+    centres = np.array(model.clusterCenters())
     block_counts = np.array(model.summary.clusterSizes) // block_rows + 1
     first_blocks = np.cumsum(block_counts) - block_counts
     within_cell = F.pmod(F.xxhash64("item"), F.get(F.lit(block_counts), "cell"))
     home = F.get(F.lit(first_blocks), "cell") + within_cell
     housed = model.transform(points).drop("position").withColumn("home", home)
-    return housed, Cells(np.array(model.clusterCenters()), first_blocks, block_counts)
+    return housed, Cells(centres, first_blocks, block_counts)
 
 
 def _route(housed: DataFrame, cells: Cells, count: int, reach: float) -> DataFrame:

@@ -29,7 +29,7 @@ class Cells(NamedTuple):
 def best_matches(queries: pd.DataFrame, members: pd.DataFrame, count: int) -> pd.DataFrame:
     """Each query's ``count`` most similar other members, among those with any similarity."""
     similarity = _similarities(queries, members)
-    columns = np.argsort(-similarity, axis=1, kind="stable")[:, :count]
+    columns = np.argpartition(-similarity, min(count, len(members)) - 1, axis=1)[:, :count]
     rows = np.broadcast_to(np.arange(len(queries))[:, None], columns.shape)
     found = similarity[rows, columns] > 0
     rows, columns = rows[found], columns[found]

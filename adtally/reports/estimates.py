@@ -58,12 +58,12 @@ def trailing_active_placements(
 ) -> DataFrame:
     """About how many placements were active in the periods of so many days that end on each day."""
     calendar = Window.partitionBy("buy_model").orderBy(F.unix_date("report_date"))
-    counts = (
-        F.hll_sketch_estimate(
-            F.hll_union_agg("sketch").over(calendar.rangeBetween(1 - days, 0))
-        ).alias(f"active_{days}d")
-        for days in periods
-    )
+
+    def active(days: int) -> Column:
+        period = calendar.rangeBetween(1 - days, 0)
+        return F.hll_sketch_estimate(F.hll_union_agg("sketch").over(period))
+
+    counts = (active(days).alias(f"active_{days}d") for days in periods)
     return sketches.select("buy_model", "report_date", *counts)
 
 

@@ -18,9 +18,8 @@ from adtally.schema import BUY_KEY, ORDERS
 
 def digital_footprint(markets: DataFrame) -> DataFrame:
     """The markets that have at least one service area flagged as digital."""
-    return markets.where(F.col("digital") == DIGITAL_FLAG).select(
-        without_marks("dma").alias("market")
-    )
+    digital = markets.where(F.col("digital") == DIGITAL_FLAG)
+    return digital.select(without_marks("dma").alias("market"))
 
 
 def inside(rows: DataFrame, footprint: DataFrame) -> DataFrame:

@@ -64,9 +64,8 @@ def flights(rows: DataFrame) -> DataFrame:
     """Each campaign's unbroken runs of days with delivery, and the pause before each run."""
     live = daily_delivery(rows.dropna(subset="campaign")).where("impressions > 0")
     # Within a run, the date and the count of live days advance together.
-    run = F.date_sub(
-        "report_date", F.row_number().over(Window.partitionBy("campaign").orderBy("report_date"))
-    )
+    live_days = F.row_number().over(Window.partitionBy("campaign").orderBy("report_date"))
+    run = F.date_sub("report_date", live_days)
     in_order = Window.partitionBy("campaign").orderBy("start_date")
     return (
         live.withColumn("run", run)
@@ -99,9 +98,7 @@ def anomalies(
     calendar = Window.partitionBy("campaign").orderBy(F.unix_date("report_date"))
     lately = calendar.rangeBetween(-baseline_days, -1)
     impressions, baseline = F.col("impressions"), F.col("baseline")
-    kind = F.when(impressions > baseline * factor, "spike").when(
-        impressions < baseline / factor, "drop"
-    )
+    is_spike, is_drop = impressions > baseline * factor, impressions < baseline / factor
     return (
         daily_delivery(rows.dropna(subset="campaign"))
         .withColumn("lately", F.collect_list("impressions").over(lately))
@@ -109,6 +106,6 @@ def anomalies(
         .select(
             "campaign", "report_date", "impressions", median_of(F.col("lately")).alias("baseline")
         )
-        .withColumn("kind", kind)
+        .withColumn("kind", F.when(is_spike, "spike").when(is_drop, "drop"))
         .where((baseline > 0) & F.col("kind").isNotNull())
     )

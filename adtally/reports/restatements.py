@@ -40,11 +40,10 @@ def change_log(rows: DataFrame) -> DataFrame:
     # Few facts are ever restated, and their hashes are enough to find them. Only those are sorted.
     is_restated = F.min("row_id") < F.max("row_id")
     restated = keyed.groupBy("fact").agg(is_restated.alias("is_restated")).where("is_restated")
+    amounts = (added(*counters).alias(name) for name, counters in _CHANGES.items())
     distinct = (
         keyed.join(broadcast_if_small(restated.select("fact")), "fact", "left_semi")
-        .select(
-            *FACT_KEY, *FACT_VERSION, *(added(*of).alias(name) for name, of in _CHANGES.items())
-        )
+        .select(*FACT_KEY, *FACT_VERSION, *amounts)
         .distinct()
     )
     versions = with_row_number(distinct, "version_no", FACT_VERSION, FACT_KEY, "int")
@@ -64,9 +63,8 @@ def change_log(rows: DataFrame) -> DataFrame:
 
 def arrival_curve(rows: DataFrame) -> DataFrame:
     """For each month and delay in days, the rows that took so long and the share there by then."""
-    delayed = rows.dropna(subset="report_date").withColumn(
-        "lag_days", F.datediff("loaded_at", "report_date")
-    )
+    dated = rows.dropna(subset="report_date")
+    delayed = dated.withColumn("lag_days", F.datediff("loaded_at", "report_date"))
     lags = sum_by_month(delayed, ["lag_days"], F.count_distinct("row_id").alias("row_count"))
     month = Window.partitionBy("month")
     arrived = F.sum("row_count").over(month.orderBy("lag_days"))

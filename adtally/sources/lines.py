@@ -51,6 +51,13 @@ class LineSet:
         """Join ``self.files`` to a table with one row per id. ``join_files`` drops the rest."""
         return replace(self, files=self.files.join(files, "file_id"))
 
+    def only(self, files: DataFrame) -> LineSet:
+        """``matching`` for a few files among many: the scan skips the ids outside their range."""
+        least, greatest = files.agg(F.min("file_id"), F.max("file_id")).first()
+        in_range = F.col("file_id").between(F.lit(least), F.lit(greatest))
+        narrowed = replace(self, lines=self.lines.where(in_range), files=self.files.where(in_range))
+        return narrowed.matching(files)
+
     def balanced(self) -> LineSet:
         """The same lines, divided evenly for costly work, even those of one huge gzip file."""
         if self.better_tasks is None:

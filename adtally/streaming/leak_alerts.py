@@ -12,9 +12,8 @@ from adtally.functions.measures import total
 from adtally.functions.values import month_of
 from adtally.operators.merging import overwrite_keys
 from adtally.reports.footprint import flag_footprint
-from adtally.storage.scratch import cached
 from adtally.storage.stored_table import StoredTable
-from adtally.streaming.runner import monthly_table, start_job
+from adtally.streaming.runner import monthly_table, start_aggregation
 
 _WINDOW = ["publisher", "window_start"]
 
@@ -30,9 +29,8 @@ class LeakRule:
     def is_broken(self) -> Column:
         """Whether a window's sums call for an alert."""
         impressions = F.col("total_imps")
-        return (impressions >= self.min_impressions) & (
-            F.col("out_imps") > impressions * self.max_share
-        )
+        leaks = F.col("out_imps") > impressions * self.max_share
+        return leaks & (impressions >= self.min_impressions)
 
 
 STANDARD_RULE = LeakRule()
@@ -47,34 +45,25 @@ def start_leak_alerts(
 ) -> StreamingQuery:
     """Keep the open alerts, and a log of each one that is raised or withdrawn.
 
-    The state is one entry per publisher and day. There is no watermark, because a row may undo an
-    alert however late it is.
+    The state is one entry per publisher and window. There is no watermark, because a row may undo
+    an alert however late it is.
     """
 
     def write_batch(changed: DataFrame, batch: int) -> None:
         spark = changed.sparkSession
         alerts = monthly_table(spark, folder, "alerts")
-        with cached(changed):
-            months = alerts.touched_by(changed)
-            if alerts.has_applied(batch):
-                return
-            before = alerts.read(months) if alerts.exists else changed.limit(0)
-            raised = changed.where(rule.is_broken()).join(before, _WINDOW, "left_anti")
-            withdrawn = changed.where(~rule.is_broken()).join(before, _WINDOW, "left_semi")
-            events = raised.withColumn("event", F.lit("raised")).union(
-                withdrawn.withColumn("event", F.lit("withdrawn"))
-            )
-            StoredTable(spark, f"{folder}/events").append(
-                events.withColumn("batch", F.lit(batch).cast("bigint")), batch
-            )
-            # Written last: until then, a repeat of the batch finds the same events.
-            alerts.replace(
-                overwrite_keys(before, changed, _WINDOW).where(rule.is_broken()), months, batch
-            )
-
-    return start_job(
-        _sliding_sums(rows, footprint, rule.days), folder, write_batch, interval, "update"
-    )
+        if alerts.has_applied(batch):
+            return
+        months = alerts.touched_by(changed)
+        before = alerts.read(months) if alerts.exists else changed.limit(0)
+        events = _events(before, changed, rule).withColumn("batch", F.lit(batch).cast("bigint"))
+        StoredTable(spark, f"{folder}/events").append(events, batch)
+        # Written last: until then, a repeat of the batch finds the same events.
+        after = overwrite_keys(before, changed, _WINDOW).where(rule.is_broken())
+        alerts.replace(after, months, batch)
+
+    windows = _sliding_sums(rows, footprint, rule.days)
+    return start_aggregation(windows, folder, write_batch, interval)
 
 
 def read_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,6 +77,17 @@ def read_alert_events(spark: SparkSession, folder: str) -> DataFrame:
     return StoredTable(spark, f"{folder}/events").read().drop("month")
 
 
+def _events(alerts: DataFrame, changed: DataFrame, rule: LeakRule) -> DataFrame:
+    """The changed windows that leak without an open alert, or have one and no longer leak."""
+    open_alerts = alerts.select(*_WINDOW, F.lit(True).alias("was_open"))
+    return (
+        changed.join(open_alerts, _WINDOW, "left")
+        .where(rule.is_broken() != F.isnotnull("was_open"))
+        .withColumn("event", F.when(rule.is_broken(), "raised").otherwise("withdrawn"))
+        .drop("was_open")
+    )
+
+
 def _sliding_sums(rows: DataFrame, footprint: DataFrame, days: int) -> DataFrame:
     window = F.window(F.col("report_date").cast("timestamp_ntz"), f"{days} days", "1 day")
     start = F.col("window.start").cast("date")

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from adtally.functions.values import month_of
 from adtally.reports.restatements import names_a_fact
 from adtally.storage.scratch import cached
+from adtally.storage.stored_table import StoredTable
 from adtally.streaming.runner import monthly_table, start_job
 
 MAX_STEP_DAYS = 2
@@ -29,16 +30,10 @@ def start_placement_runs(
         if table.has_applied(batch):
             return
         with cached(_one_day_runs(delivered)) as runs:
-            reopened = []
-            if table.exists:
-                reach = runs.agg(month_of(F.date_sub(F.min("start_date"), max_step))).first()[0]
-                reopened = [month for month in table.partitions() if reach and month >= reach]
-                runs = runs.unionByName(table.read(reopened).drop("month"))
-            table.replace(
-                _join_runs(runs, max_step).withColumn("month", month_of("end_date")),
-                reopened,
-                batch,
-            )
+            reopened = _months_in_reach(table, runs, max_step)
+            stored = table.read(reopened).drop("month") if reopened else runs.limit(0)
+            joined = _join_runs(runs.unionByName(stored), max_step)
+            table.replace(joined.withColumn("month", month_of("end_date")), reopened, batch)
 
     delivering = rows.where(names_a_fact()).where("impressions > 0")
     narrowed = delivering.select("placement_id", "report_date", "impressions")
@@ -59,6 +54,14 @@ def _one_day_runs(rows: DataFrame) -> DataFrame:
     return summed.withColumns({"end_date": F.col("start_date"), "days": F.array("start_date")})
 
 
+def _months_in_reach(table: StoredTable, runs: DataFrame, max_step: int) -> list[str]:
+    """The stored months in which a run may end that one of these runs joins."""
+    if not table.exists:
+        return []
+    earliest = runs.agg(month_of(F.date_sub(F.min("start_date"), max_step))).first()[0]
+    return [month for month in table.partitions() if earliest and month >= earliest]
+
+
 def _join_runs(runs: DataFrame, max_step: int) -> DataFrame:
     """Merge runs that overlap or lie close. A placement has at most two per calendar day."""
     in_order = Window.partitionBy("placement_id").orderBy("start_date")

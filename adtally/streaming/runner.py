@@ -15,8 +15,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adtally.operators.joins import keys_fit_broadcast
 from adtally.sources.tables import SCHEMAS
+from adtally.storage.scratch import cached
 from adtally.storage.stored_table import StoredTable
 
+BatchWriter = Callable[[DataFrame, int], None]
+
 
 def watch_ad_rows(spark: SparkSession, landing_folder: str, **options: str) -> DataFrame:
     """The ad rows of the Parquet files that land in a folder or below it.
@@ -32,7 +35,7 @@ def watch_ad_rows(spark: SparkSession, landing_folder: str, **options: str) -> D
 def start_job(
     stream: DataFrame,
     folder: str,
-    write_batch: Callable[[DataFrame, int], None],
+    write_batch: BatchWriter,
     interval: str | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
@@ -50,6 +53,20 @@ def start_job(
     )
 
 
+def start_aggregation(
+    groups: DataFrame, folder: str, write_batch: BatchWriter, interval: str | None
+) -> StreamingQuery:
+    """``start_job`` for a streaming aggregation. Each batch holds the groups that changed."""
+
+    def write_cached(changed: DataFrame, batch: int) -> None:
+        with cached(changed):
+            # Computing all of a batch is what saves its state, so even a repeat is computed.
+            changed.count()
+            write_batch(changed, batch)
+
+    return start_job(groups, folder, write_cached, interval, "update")
+
+
 def monthly_table(spark: SparkSession, folder: str, name: str) -> StoredTable:
     """One of a job's tables, stored by ``month``."""
     return StoredTable(spark, f"{folder}/{name}", partition_by=["month"])

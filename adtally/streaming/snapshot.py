@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adtally.jobs.stored_snapshot import StoredSnapshot
 from adtally.reports.snapshot import monthly_snapshot
-from adtally.streaming.runner import start_job
+from adtally.streaming.runner import start_aggregation
 
 
 def start_snapshot(
@@ -21,7 +21,7 @@ def start_snapshot(
     def write_batch(cells: DataFrame, batch: int) -> None:
         StoredSnapshot(cells.sparkSession, f"{folder}/snapshot").put_cells(cells, batch)
 
-    return start_job(monthly_snapshot(rows, footprint), folder, write_batch, interval, "update")
+    return start_aggregation(monthly_snapshot(rows, footprint), folder, write_batch, interval)
 
 
 def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:

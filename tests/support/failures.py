@@ -9,15 +9,17 @@ from adtally.storage import folders
 
 
 @contextmanager
-def stopped_before_commit(table):
-    """Expect the block to fail: its rows for the named table get written, but never committed."""
+def stopped(when, table):
+    """Expect the block to fail just ``before`` or ``after`` it commits to the named table."""
     publish = folders.publish_small_text
 
-    def publish_unless_stopped(spark, folder, name, text):
-        if folder.endswith(f"/{table}/commits"):
+    def publish_or_stop(spark, folder, name, text):
+        is_target = folder.endswith(f"/{table}/commits")
+        if when == "after" or not is_target:
+            publish(spark, folder, name, text)
+        if is_target:
             raise OSError("stopped by the test")
-        publish(spark, folder, name, text)
 
-    with patch.object(folders, "publish_small_text", publish_unless_stopped):
+    with patch.object(folders, "publish_small_text", publish_or_stop):
         with pytest.raises(Exception, match="stopped by the test"):
             yield

@@ -14,8 +14,12 @@ from tests.support.builders import FIELD_NAMES, TITLES, download, numbered
 
 INT_MAX = 2**31 - 1
 
-# The last two sort one way by code point and the other way by UTF-16 unit.
-ODD_NAMES = [None, "", " ", "null", "a/b=c%d", "tab\there", 'say "hi", ok', "～", "\U0001f4fa"]
+ODD_NAMES = [
+    *(None, "", " ", "null", "a/b=c%d", "tab\there", 'say "hi", ok', "$1 back\\"),
+    *("\0zero", "\N{BYTE ORDER MARK}marked", "next\x85line\N{LINE SEPARATOR}"),
+    # These two sort one way by code point and the other way by UTF-16 unit.
+    *("\N{FULLWIDTH TILDE}", "\N{TELEVISION}"),
+]
 CAMPAIGNS = ["Fiber TV Always On", "fiber tv always on", "Fiber TV Always On ", "Été", "x" * 400]
 PUBLISHERS = ["Quorvale Network, Inc.", "QUORVALE NETWORK, INC. ", "Télé", "TÉLÉ", "Up^Down"]
 BUY_MODELS = ["CPM", "cpm", "CPC"]

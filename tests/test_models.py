@@ -1,11 +1,11 @@
 """The models: their accuracy on held-out days, and the conditions that a finished fit must meet."""
 
 import math
+from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import product
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +14,7 @@ from adtally.models.click_rates import predict_click_rates
 from adtally.models.forecast import forecast_delivery
 from adtally.models.media_mix import attribute_orders
 from adtally.models.order_rates import log_rising_factorial
+from adtally.models.similarity import benchmark_campaigns
 from adtally.plans import inputs, models
 from adtally.plans import sql_parts as sql
 from tests.support.builders import ad_rows, footprint_of
@@ -32,6 +33,11 @@ def log_loss(events, trials, rate):
     return -np.sum(events * np.log(rate) + (trials - events) * np.log1p(-rate))
 
 
+def cosine(left, right):
+    lengths = math.hypot(*left.values()) * math.hypot(*right.values())
+    return sum(weight * right[feature] for feature, weight in left.items()) / lengths
+
+
 def with_future_zeroed(rows, counter):
     return rows.withColumn(counter, F.expr(f"if(report_date < '{FIRST_DAY}', {counter}, 0)"))
 
@@ -154,20 +160,28 @@ def test_the_forecast_does_not_see_the_days_that_it_forecasts(spark, awkward_war
     assert 0 <= min(forecasts) and max(forecasts) < math.inf
 
 
-def test_similar_campaigns_are_nearly_all_those_of_an_exhaustive_search(spark, tables):
+@pytest.mark.parametrize("block_rows", [10, 1000])
+def test_benchmarks_are_nearly_all_those_of_an_exhaustive_search(spark, tables, block_rows):
     mixes = run_sql(
         tables,
         f"""SELECT campaign, {sql.bare("market")} AS name, sum(impressions)::DOUBLE AS imps
         FROM ad_rows WHERE impressions > 0 AND campaign || market IS NOT NULL GROUP BY ALL""",
     )
-    vectors = pd.DataFrame(mixes).pivot(index="campaign", columns="name", values="imps").fillna(0)
-    unit = vectors.div(np.linalg.norm(vectors, axis=1), axis=0)
-    cosine = unit @ unit.T - np.eye(len(unit))
+    vectors = defaultdict(Counter)
+    for mix in mixes:
+        vectors[mix["campaign"]][mix["name"]] = mix["imps"]
+    others = {
+        campaign: {other: cosine(vector, vectors[other]) for other in vectors if other != campaign}
+        for campaign, vector in vectors.items()
+    }
+    found = benchmark_campaigns(inputs.ad_rows(spark, tables), block_rows=block_rows)
     right = 0
-    for campaign, neighbour, _, similarity in rows_of(models.similar_campaigns(spark, tables)):
-        assert similarity == pytest.approx(cosine.loc[campaign, neighbour])
-        right += (cosine[campaign] > similarity + 1e-9).sum() < 5
-    assert right >= 0.9 * (cosine > 1e-12).sum().clip(upper=5).sum()
+    for campaign, neighbour, _, similarity in rows_of(found):
+        assert similarity == pytest.approx(others[campaign][neighbour])
+        right += sum(other > similarity + 1e-9 for other in others[campaign].values()) < 5
+    assert right >= 0.9 * sum(
+        min(np.count_nonzero([*near.values()]), 5) for near in others.values()
+    )
 
 
 def test_every_budget_step_keeps_the_spend_and_loses_no_orders(spark, tables):

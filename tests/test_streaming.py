@@ -1,4 +1,4 @@
-"""The streaming jobs, over several deliveries and with a stop in the middle of a batch."""
+"""The streaming jobs, over several deliveries and stopped around a batch's last commit."""
 
 from datetime import date
 from functools import partial
@@ -21,7 +21,9 @@ from adtally.streaming.runner import watch_ad_rows
 from adtally.streaming.snapshot import read_snapshot, start_snapshot
 from tests.support.builders import ad_rows, download, footprint_of, report_line, write_files
 from tests.support.compare import rows_of
-from tests.support.failures import stopped_before_commit
+from tests.support.failures import stopped
+
+pytestmark = pytest.mark.parametrize("when", ["before", "after"])
 
 
 @pytest.fixture
@@ -46,7 +48,7 @@ def january(day):
     return date(2015, 1, day)
 
 
-def test_each_download_is_loaded_once(spark, tmp_path, job):
+def test_each_download_is_loaded_once(spark, tmp_path, job, when):
     def land_and_run(files):
         landing = write_files(tmp_path / "landing", files)
         start_ingest(
@@ -54,7 +56,7 @@ def test_each_download_is_loaded_once(spark, tmp_path, job):
         ).awaitTermination()
 
     land_and_run({"2.csv": download([report_line(), report_line(), "not a row"])})
-    with stopped_before_commit("lines"):
+    with stopped(when, "lines"):
         land_and_run({"later/1.csv.gz": download([report_line(impressions=9)])})
     land_and_run({})
     assert rows_of(ingested_days(spark, job)) == [
@@ -64,48 +66,50 @@ def test_each_download_is_loaded_once(spark, tmp_path, job):
     assert rows_of(ingested_lines(spark, job).quarantine()) == [(2, 13, "width", "not a row")]
 
 
-def test_the_streamed_snapshot_equals_the_batch_one(spark, deliver, job):
+def test_the_streamed_snapshot_equals_the_batch_one(spark, deliver, job, when):
     footprint = footprint_of(spark, "Alpha")
     start = partial(start_snapshot, footprint=footprint)
     first = [{"impressions": 5}, {"campaign": None, "clicks": 1}, {"report_date": None, "am_ct": 1}]
     second = [{"market": None, "impressions": 2}, {"report_date": None, "nc_ct": 1}]
     deliver(start, *first)
-    with stopped_before_commit("snapshot"):
+    with stopped(when, "snapshot"):
         deliver(start, *second)
     deliver(start)
     expected = monthly_snapshot(ad_rows(spark, *first, *second), footprint)
     assert rows_of(read_snapshot(spark, job)) == rows_of(expected)
 
 
-def test_redelivered_rows_count_once_and_late_ones_apart(spark, deliver, job, either_size):
+def test_redelivered_rows_count_once_and_late_ones_apart(spark, deliver, job, when, either_size):
     in_time = {"row_id": 1, "loaded_at": "2015-01-08 23:59:59", "impressions": 10}
     late = {"row_id": 2, "loaded_at": "2015-01-09", "impressions": 3}
     deliver(start_closed_days, in_time, in_time, {"row_id": 9, "report_date": None})
-    with stopped_before_commit("seen_rows"):
+    with stopped(when, "seen_rows"):
         deliver(start_closed_days, in_time, late, late, {"row_id": 3, "clicks": 1})
     deliver(start_closed_days, late)
     assert rows_of(read_days(spark, job)) == [(january(1), "C", 2, 10, 1, 1, 3)]
     assert rows_of(read_late_rows(spark, job)) == rows_of(ad_rows(spark, late))
 
 
-def test_a_restated_row_takes_the_place_of_its_earlier_version(spark, deliver, job, either_size):
+def test_a_restated_row_takes_the_place_of_its_earlier_version(
+    spark, deliver, job, when, either_size
+):
     original = {"row_id": 5, "market": None, "campaign": "Old", "impressions": 10}
     restated = {"row_id": 6, "market": None, "campaign": None, "impressions": 4, "am_vt": 1}
     outdated = {"row_id": 9, "market": None, "loaded_at": "2015-01-01", "impressions": 99}
     deliver(start_restated_totals, original, {"row_id": 1, "clicks": 2})
-    with stopped_before_commit("versions"):
+    with stopped(when, "versions"):
         deliver(start_restated_totals, restated, restated)
     deliver(start_restated_totals, outdated, original, restated)
     expected = [("2015-01", None, 1, 4, 0, 1), ("2015-01", "C", 1, 0, 2, 0)]
     assert rows_of(read_totals(spark, job)) == expected
 
 
-def test_alerts_are_raised_and_withdrawn(spark, deliver, job):
+def test_alerts_are_raised_and_withdrawn(spark, deliver, job, when):
     rule = LeakRule(days=2, min_impressions=100)
     start = partial(start_leak_alerts, footprint=footprint_of(spark, "Alpha"), rule=rule)
     too_small = {"publisher": "Small", "market": "Far", "impressions": 99}
     deliver(start, {"market": "Far", "impressions": 100}, too_small)
-    with stopped_before_commit("alerts"):
+    with stopped(when, "alerts"):
         deliver(start, {"report_date": "2015-01-02", "impressions": 100})
     deliver(start)
 
@@ -115,13 +119,13 @@ def test_alerts_are_raised_and_withdrawn(spark, deliver, job):
     assert events == [(0, eve, "raised"), (0, january(1), "raised"), (1, january(1), "withdrawn")]
 
 
-def test_a_late_row_joins_two_runs(spark, deliver, job):
+def test_a_late_row_joins_two_runs(spark, deliver, job, when):
     def on(*days, impressions=1):
         return [{"report_date": day, "impressions": impressions} for day in days]
 
     deliver(start_placement_runs, *on("2014-11-01", "2014-12-30", "2015-01-03", "2015-01-06"))
     assert read_runs(spark, job).count() == 4
-    with stopped_before_commit("runs"):
+    with stopped(when, "runs"):
         deliver(start_placement_runs, *on("2015-01-01", "2015-01-03"))
     deliver(start_placement_runs, *on("2015-01-05", impressions=0))
     assert rows_of(read_runs(spark, job)) == [

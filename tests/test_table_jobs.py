@@ -22,7 +22,7 @@ from tests.support.builders import (
     write_files,
 )
 from tests.support.compare import plan_of, rows_of, values_of
-from tests.support.failures import stopped_before_commit
+from tests.support.failures import stopped
 
 
 def listed(spark, *file_ids):
@@ -72,7 +72,7 @@ def test_a_stopped_load_neither_loses_nor_doubles_rows(spark, tmp_path, unfinish
         ResumableLoad(spark, str(tmp_path)).run(listed(spark, *file_ids), lines)
 
     run(1)
-    with stopped_before_commit(unfinished):
+    with stopped("before", unfinished):
         run(1, 2)
     run(1, 2, 3, 4)
     finished = set(tmp_path.rglob("*"))
@@ -107,7 +107,7 @@ def test_a_stopped_merge_leaves_the_earlier_facts_and_can_be_run_again(spark, tm
 
     table().merge(ad_rows(spark, {"clicks": 1}, {"report_date": "2014-12-31"}))
     later = ad_rows(spark, {"row_id": 3, "clicks": None}, {"row_id": 4, "placement_id": None})
-    with stopped_before_commit("facts"):
+    with stopped("before", "facts"):
         table().merge(later)
     assert values_of(table().facts(), "row_id") == [1, 2]
 
