@@ -27,6 +27,7 @@ from adtally.session import build_session
 from adtally.sources.lines import read_lines
 from adtally.sources.sinks import write_tsv
 from adtally.sources.tables import read_parquet, read_table
+from adtally.storage.folders import require_inputs, require_unused
 from adtally.storage.stored_table import StoredTable
 from adtally.streaming.closed_days import start_closed_days
 from adtally.streaming.ingest import start_ingest, watch_downloads
@@ -39,6 +40,7 @@ from adtally.streaming.snapshot import start_snapshot
 Command = Callable[[SparkSession, Namespace], None]
 
 PREVIEW_ROWS = 50
+BATCH_BYTES = 100 << 30
 
 _ROW_STREAMS = {
     "closed-days": start_closed_days,
@@ -47,7 +49,7 @@ _ROW_STREAMS = {
 }
 _FOOTPRINT_STREAMS = {"snapshot": start_snapshot, "leak-alerts": start_leak_alerts}
 
-_PLACES = {
+_INPUTS = {
     "data": "folder of prepared report files, plain or gzip",
     "metadata": "folder with fields.csv and markets.csv",
     "downloads": "downloaded reports: a file, a folder or a glob pattern",
@@ -55,6 +57,9 @@ _PLACES = {
     "rows": "Parquet file or folder of ad rows",
     "warehouse": "folder of <table>.parquet files",
     "landing": "folder in which new files appear",
+}
+_PLACES = {
+    **_INPUTS,
     "table": "folder in which the job keeps its tables",
     "output": "folder to write to; nothing in it is overwritten",
 }
@@ -63,8 +68,11 @@ _PLACES = {
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. A missing input, a taken output or an unknown field gives status 1."""
     args = _parser().parse_args(argv)
+    spark = build_session()
+    given = vars(args)
     try:
-        args.command(build_session(), args)
+        require_inputs(spark, *(given[name] for name in _INPUTS if given.get(name)))
+        args.command(spark, args)
     except (FileNotFoundError, FileExistsError, ValueError) as error:
         print(f"adtally: {error}", file=sys.stderr)
         return 1
@@ -84,7 +92,7 @@ def monthly(spark: SparkSession, args: Namespace) -> None:
 
 def prepare(spark: SparkSession, args: Namespace) -> None:
     """Strip preamble and footer from downloads, sample them and compress them."""
-    prepare_downloads(spark, args.downloads, args.output, args.sample_output, args.sample_size)
+    prepare_downloads(spark, args.sources, args.output, args.sample_output, args.sample_size)
 
 
 def headers(spark: SparkSession, args: Namespace) -> None:
@@ -135,13 +143,13 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
 
 def stream_downloads(spark: SparkSession, args: Namespace) -> None:
     """Load raw downloads as they land in a folder, each exactly once."""
-    arriving = watch_downloads(spark, args.landing)
+    arriving = watch_downloads(spark, args.landing, maxBytesPerTrigger=args.batch_bytes)
     start_ingest(arriving, args.table, args.interval, _fields(args)).awaitTermination()
 
 
 def stream_rows(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current as Parquet files of ad rows land in a folder."""
-    rows = watch_ad_rows(spark, args.landing)
+    rows = watch_ad_rows(spark, args.landing, maxBytesPerTrigger=args.batch_bytes)
     if args.job in _ROW_STREAMS:
         query = _ROW_STREAMS[args.job](rows, args.table, args.interval)
     elif args.markets is None:
@@ -153,7 +161,7 @@ def stream_rows(spark: SparkSession, args: Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Gather a stored table's appends into few files, and print the folders no longer in use."""
+    """Gather a stored table's appends into few files, and print the paths no longer in use."""
     table = StoredTable(spark, args.stored_table)
     table.compact()
     for path in table.unused_paths():
@@ -166,6 +174,8 @@ def report(spark: SparkSession, args: Namespace) -> None:
     known = list(inspect.signature(plan).parameters)[2:]
     if not parameters.keys() <= set(known):
         raise ValueError(f"{args.name} takes these parameters: {', '.join(known) or 'none'}")
+    if args.output is not None:
+        require_unused(spark, args.output)
     rows = plan(spark, args.warehouse, **parameters)
     if args.output is None:
         _preview(rows)
@@ -195,7 +205,7 @@ def _parser() -> ArgumentParser:
     add(monthly, "downloads", "markets", "output", parses_reports=True)
 
     options = add(prepare)
-    options.add_argument("downloads", nargs="+", help=_PLACES["downloads"])
+    options.add_argument("sources", nargs="+", metavar="downloads", help=_PLACES["downloads"])
     options.add_argument("--output", default=DEFAULT_OUTPUT, help="default: %(default)s")
     options.add_argument("--sample-output", help="default: the output's name with _sample added")
     options.add_argument("--sample-size", type=int, default=SAMPLE_SIZE, help="lines per file")
@@ -210,14 +220,12 @@ def _parser() -> ArgumentParser:
     options = add(refresh, "rows", "markets", "table")
     options.add_argument("batch", type=int, help="rising number; a repeated batch is skipped")
 
-    interval = "such as '5 minutes'; without it, the job takes what has arrived and stops"
-    options = add(stream_downloads, "landing", "table", parses_reports=True)
-    options.add_argument("--interval", help=interval)
+    _add_pace(add(stream_downloads, "landing", "table", parses_reports=True))
 
     options = add(stream_rows, "landing", "table")
-    options.add_argument("job", choices=[*_FOOTPRINT_STREAMS, *_ROW_STREAMS])
+    options.add_argument("--job", required=True, choices=[*_FOOTPRINT_STREAMS, *_ROW_STREAMS])
     options.add_argument("--markets", help=_PLACES["markets"])
-    options.add_argument("--interval", help=interval)
+    _add_pace(options)
 
     add(compact).add_argument("stored_table", help="folder that holds data/ and commits/")
 
@@ -236,6 +244,18 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _add_pace(options: ArgumentParser) -> None:
+    options.add_argument(
+        "--interval", help="such as '5 minutes'; without it, the job catches up and stops"
+    )
+    options.add_argument(
+        "--batch-bytes",
+        type=int,
+        default=BATCH_BYTES,
+        help="a backlog is worked off in batches of about this size",
+    )
+
+
 def _parameter(text: str) -> tuple[str, object]:
     key, has_value, value = text.partition("=")
     if not has_value:

@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from adtally.functions.names import without_marks
+from adtally.functions.values import is_one_byte
 
 # After a comma comes a quoted cell that closes properly, a quote that does not, or a plain cell.
 # Possessive quantifiers keep matching linear and off the stack, however long the line is.
@@ -45,7 +46,8 @@ def cell_text(cell: Column) -> Column:
 
 def cell_integer(cell: Column, data_type: str = "int") -> Column:
     """A cell's whole number, thousands commas allowed; null if it has none that fits the type."""
-    return F.when(cell.rlike(_INTEGER_CELL), without_marks(cell).try_cast(data_type))
+    digits = F.when(is_one_byte(cell), cell).when(cell.rlike(_INTEGER_CELL), without_marks(cell))
+    return digits.try_cast(data_type)
 
 
 def text_at(cells: Column, position: Column | int) -> Column:

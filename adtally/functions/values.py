@@ -15,9 +15,14 @@ _INTEGER = r"\A[+-]?[0-9]++\z"
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
+def is_one_byte(text: Column) -> Column:
+    """True for most counters, which are one digit. A cast of one byte is strict by itself."""
+    return F.octet_length(text) == 1
+
+
 def strict_integer(text: Column) -> Column:
     """An optional sign and ASCII digits as a 32-bit integer; null for anything else."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("int"))
+    return F.when(is_one_byte(text) | text.rlike(_INTEGER), text.try_cast("int"))
 
 
 def strict_date(text: Column) -> Column:

@@ -67,6 +67,7 @@ def prepare_headers(downloads: LineSet, output: str | None = None) -> DataFrame:
     headers = clean_headers(downloads.lines)
     if output is None:
         return headers
+    require_unused(headers.sparkSession, output)
     headers = checkpoint(headers)
     lines = headers.dropna().selectExpr(
         "file_id", "fields AS line", "1 AS line_no", "1 AS line_count"

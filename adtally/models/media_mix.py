@@ -190,7 +190,9 @@ def _refit_lifts(valued: DataFrame) -> DataFrame:
 
 def _market_days(delivery: DataFrame, pressure: Column) -> DataFrame:
     orders = F.greatest(F.sum("orders"), F.lit(0))
-    return delivery.groupBy(*_MARKET_DAY, "in_footprint").agg(orders.alias("orders"), pressure)
+    days = delivery.groupBy(*_MARKET_DAY, "in_footprint").agg(orders.alias("orders"), pressure)
+    # These rows are few but their windows are costly, so sizing tasks by bytes would idle cores.
+    return days.repartition(delivery.sparkSession.sparkContext.defaultParallelism, "market")
 
 
 def _saturated(half_saturation: float) -> Column:

@@ -9,27 +9,30 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 1_000_000
 
 # A shuffle pays off once one task has this many times a core's fair share of the rows,
 _STRAGGLER_SHARE = 2
-# or once there are this many times more tasks, and so output files, than the rows call for.
+# unless it has so few that it is done before a shuffle would be.
+_FEW_ROWS = 20_000
+# It also pays off with this many times more tasks, and so output files, than the rows call for.
 _SURPLUS_TASKS = 3
 
 
-def evening_tasks(spark: SparkSession, rows: int, scan_tasks: int, fullest_task: int) -> int | None:
-    """The number of tasks to shuffle a measured scan to; ``None`` if it is good as it is."""
-    cores = spark.sparkContext.defaultParallelism
-    suitable = max(cores, math.ceil(rows / ROWS_PER_TASK))
-    has_straggler = fullest_task > _STRAGGLER_SHARE * rows / cores
-    return suitable if has_straggler or scan_tasks > _SURPLUS_TASKS * suitable else None
+def rows_per_task(scan: DataFrame) -> DataFrame:
+    """The ``rows`` of each task. For Parquet, that takes only the files' own statistics."""
+    return scan.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"))
 
 
-def widening_tasks(scan: DataFrame) -> int | None:
-    """The number of tasks to shuffle a table scan to; ``None`` unless it leaves most cores idle."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return cores if _STRAGGLER_SHARE * scan.rdd.getNumPartitions() < cores else None
+def better_task_count(tasks: DataFrame) -> int | None:
+    """Given each task's ``rows``, how many tasks to shuffle them to; ``None`` if all is well."""
+    rows, fullest, count = tasks.agg(F.sum("rows"), F.max("rows"), F.count("*")).fillna(0).first()
+    cores = tasks.sparkSession.sparkContext.defaultParallelism
+    suitable = max(cores, math.ceil(rows / ROWS_PER_TASK))
+    has_straggler = fullest > max(_STRAGGLER_SHARE * rows / cores, _FEW_ROWS)
+    return suitable if has_straggler or count > _SURPLUS_TASKS * suitable else None
 
 
 def writer_tasks(spark: SparkSession) -> int:

@@ -1,4 +1,4 @@
-"""Row numbers, ranks and running totals over groups of any size, the whole table included.
+"""Row numbers, ranks, running totals and predecessors in groups of any size, or a whole table.
 
 A window sorts each group in one task. Here the rows are cut into ranges of the sort order, every
 range is worked on by itself, and only one row per range is accumulated across a group.
@@ -15,7 +15,8 @@ from adtally.storage.scratch import checkpoint
 
 SortKeys = Sequence[Column | str]
 
-_HELPERS = ("_group", "_range", "_rows_before", "_amount_before", "_amount_total")
+_RANGE_KEY = ["_group", "_range"]
+_HELPERS = (*_RANGE_KEY, "_rows_before", "_carried")
 
 
 def with_row_number(
@@ -26,30 +27,44 @@ def with_row_number(
     data_type: str = "bigint",
 ) -> DataFrame:
     """Number each group's rows from 1, without gaps, in the given order."""
-    ranged, in_range = _cut_into_ranges(rows, order_by, partition_by)
-    number = F.col("_rows_before") + F.row_number().over(in_range)
-    return ranged.withColumn(name, number.cast(data_type)).drop(*_HELPERS)
+    ranged = _cut_into_ranges(rows, order_by, partition_by)
+    return ranged.withColumn(name, _row_number(order_by).cast(data_type)).drop(*_HELPERS)
 
 
 def with_rank(
     rows: DataFrame, name: str, order_by: SortKeys, data_type: str = "bigint"
 ) -> DataFrame:
     """Rank all rows from 1. Rows that tie share a rank, and the ranks after them are skipped."""
-    ranged, in_range = _cut_into_ranges(rows, order_by, ())
-    rank = F.col("_rows_before") + F.rank().over(in_range)
-    return ranged.withColumn(name, rank.cast(data_type)).drop(*_HELPERS)
+    rank = F.col("_rows_before") + F.rank().over(_in_range(order_by))
+    return _cut_into_ranges(rows, order_by).withColumn(name, rank.cast(data_type)).drop(*_HELPERS)
 
 
 def with_running_total(
     rows: DataFrame, amount: str, order_by: SortKeys, partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``row_no``, a column's ``running_total`` through the row, and its ``group_total``."""
-    ranged, in_range = _cut_into_ranges(rows, order_by, partition_by, amount)
-    so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranged = _cut_into_ranges(
+        rows,
+        order_by,
+        partition_by,
+        _sum_of_earlier_ranges(F.sum(amount)).alias("_carried"),
+        F.sum(F.sum(amount)).over(Window.partitionBy("_group")).alias("group_total"),
+    )
+    so_far = _in_range(order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     added = {
-        "row_no": F.col("_rows_before") + F.row_number().over(in_range),
-        "running_total": F.col("_amount_before") + F.sum(amount).over(so_far),
-        "group_total": F.col("_amount_total"),
+        "row_no": _row_number(order_by),
+        "running_total": F.col("_carried") + F.sum(amount).over(so_far),
+    }
+    return ranged.withColumns(added).drop(*_HELPERS)
+
+
+def with_previous(rows: DataFrame, column: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Order each group by a column, and add ``row_no`` and the column's ``previous`` value."""
+    last_of_range_before = F.lag(F.max(column)).over(_ranges_of_group())
+    ranged = _cut_into_ranges(rows, [column], partition_by, last_of_range_before.alias("_carried"))
+    added = {
+        "row_no": _row_number([column]),
+        "previous": F.coalesce(F.lag(column).over(_in_range([column])), "_carried"),
     }
     return ranged.withColumns(added).drop(*_HELPERS)
 
@@ -59,36 +74,40 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``size`` rows of each group, numbered from 1 in the column ``name``.
 
-    Spark applies a rank filter of this form before the shuffle as well, so a task sends on no more
-    than ``size`` rows of any group.
+    For sizes up to 1000, Spark applies a rank filter of this form before the shuffle as well, so a
+    task sends on no more than ``size`` rows of any group.
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
     return rows.withColumn(name, rank).where(F.col(name) <= size)
 
 
 def _cut_into_ranges(
-    rows: DataFrame, order_by: SortKeys, partition_by: Sequence[str], amount: str | None = None
-) -> tuple[DataFrame, WindowSpec]:
-    """The rows with what precedes their range in their group, and the window over one range."""
+    rows: DataFrame, order_by: SortKeys, partition_by: Sequence[str] = (), *summaries: Column
+) -> DataFrame:
+    """The rows with their range, the number of their group's rows before it, and its summaries."""
     # Range bounds come from a sample, so a checkpoint fixes them before they are used twice.
     ranged = checkpoint(
         rows.repartitionByRange(*partition_by, *order_by).withColumns(
             {"_range": F.spark_partition_id(), "_group": F.struct(F.lit(0), *partition_by)}
         )
     )
-    group = Window.partitionBy("_group").orderBy("_range")
-    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        ranged.groupBy("_group", "_range")
-        .agg(F.count("*").alias("rows"), F.sum(amount or F.lit(0)).alias("amount"))
-        .select(
-            "_group",
-            "_range",
-            F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("_rows_before"),
-            F.coalesce(F.sum("amount").over(earlier), F.lit(0)).alias("_amount_before"),
-            F.sum("amount").over(whole).alias("_amount_total"),
-        )
-    )
-    in_range = Window.partitionBy("_group", "_range").orderBy(*order_by)
-    return ranged.join(offsets.hint("shuffle_hash"), ["_group", "_range"]), in_range
+    rows_before = _sum_of_earlier_ranges(F.count("*")).alias("_rows_before")
+    ranges = ranged.groupBy(*_RANGE_KEY).agg(rows_before, *summaries)
+    return ranged.join(ranges.hint("shuffle_hash"), _RANGE_KEY)
+
+
+def _ranges_of_group() -> WindowSpec:
+    return Window.partitionBy("_group").orderBy("_range")
+
+
+def _sum_of_earlier_ranges(aggregate: Column) -> Column:
+    earlier = _ranges_of_group().rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(aggregate).over(earlier), F.lit(0))
+
+
+def _in_range(order_by: SortKeys) -> WindowSpec:
+    return Window.partitionBy(*_RANGE_KEY).orderBy(*order_by)
+
+
+def _row_number(order_by: SortKeys) -> Column:
+    return F.col("_rows_before") + F.row_number().over(_in_range(order_by))

@@ -99,4 +99,5 @@ def heavy_pairs(rows: DataFrame, one_in: int = 500) -> DataFrame:
         .groupBy("publisher", "market")
         .agg(F.sum("impressions").alias("est_imps"))
     )
-    return pairs.where(F.col("est_imps") * one_in >= pairs.agg(F.sum("est_imps")).scalar())
+    least_heavy = pairs.agg(F.ceil(F.sum("est_imps").cast("decimal(19,0)") / one_in))
+    return pairs.where(F.col("est_imps") >= least_heavy.scalar())

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from adtally.functions.measures import added
 from adtally.functions.values import moment
-from adtally.operators.joins import broadcast_if_small, join_null_safe
+from adtally.operators.joins import broadcast_if_small
 from adtally.operators.merging import latest_per_key
-from adtally.operators.ordering import with_row_number
+from adtally.operators.ordering import with_previous
 from adtally.reports.snapshot import monthly_snapshot, sum_by_month
 from adtally.schema import COUNTERS, FACT_KEY, FACT_VERSION, ORDERS
 
@@ -36,31 +36,27 @@ def snapshot_known_before(rows: DataFrame, footprint: DataFrame, cutoff: str) ->
 
 def change_log(rows: DataFrame) -> DataFrame:
     """One row per version of a fact after its first, with what it changed."""
-    keyed = rows.where(names_a_fact()).withColumn("fact", F.xxhash64(*FACT_KEY))
-    # Few facts are ever restated, and their hashes are enough to find them. Only those are sorted.
-    is_restated = F.min("row_id") < F.max("row_id")
-    restated = keyed.groupBy("fact").agg(is_restated.alias("is_restated")).where("is_restated")
     amounts = (added(*counters).alias(name) for name, counters in _CHANGES.items())
-    distinct = (
-        keyed.join(broadcast_if_small(restated.select("fact")), "fact", "left_semi")
-        .select(*FACT_KEY, *FACT_VERSION, *amounts)
-        .distinct()
-    )
-    versions = with_row_number(distinct, "version_no", FACT_VERSION, FACT_KEY, "int")
-    previous = versions.select(
-        *FACT_KEY,
-        (F.col("version_no") + 1).alias("version_no"),
-        F.struct(*FACT_VERSION, *_CHANGES).alias("previous"),
-    )
-    return join_null_safe(versions, previous, [*FACT_KEY, "version_no"]).select(
-        "row_id",
-        "version_no",
+    version = F.struct(*FACT_VERSION, *amounts).alias("version")
+    versions = _of_restated_facts(rows).select("fact", *FACT_KEY, version).distinct()
+    later = with_previous(versions, "version", ["fact", *FACT_KEY]).where("row_no > 1")
+    return later.select(
+        "version.row_id",
+        F.col("row_no").cast("int").alias("version_no"),
         F.col("previous.row_id").alias("previous_row_id"),
-        F.datediff("loaded_at", "previous.loaded_at").alias("days_later"),
-        *((F.col(name) - F.col(f"previous.{name}")).alias(name) for name in _CHANGES),
+        F.datediff("version.loaded_at", "previous.loaded_at").alias("days_later"),
+        *(F.expr(f"version.{name} - previous.{name}").alias(name) for name in _CHANGES),
     )
 
 
+def _of_restated_facts(rows: DataFrame) -> DataFrame:
+    """Few facts are ever restated, and the hash ``fact`` is enough to leave the others unsorted."""
+    keyed = rows.where(names_a_fact()).withColumn("fact", F.xxhash64(*FACT_KEY))
+    is_restated = F.min("row_id") < F.max("row_id")
+    restated = keyed.groupBy("fact").agg(is_restated.alias("is_restated")).where("is_restated")
+    return keyed.join(broadcast_if_small(restated.select("fact")), "fact", "left_semi")
+
+
 def arrival_curve(rows: DataFrame) -> DataFrame:
     """For each month and delay in days, the rows that took so long and the share there by then."""
     dated = rows.dropna(subset="report_date")

@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adtally.operators.balancing import evening_tasks, widening_tasks
+from adtally.operators.balancing import better_task_count, rows_per_task
 from adtally.operators.joins import join_spans
 from adtally.storage.folders import require_inputs
 from adtally.storage.scratch import checkpoint
@@ -22,6 +22,7 @@ from adtally.storage.scratch import checkpoint
 FileIdRule = Callable[[Column], Column]
 
 _SPLIT = ("uri", "split_start")
+# The upper bits of a row's position number its task.
 _POSITIONS_PER_TASK = 2**33
 _MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 # Neighbouring lines resemble each other, so they combine and compress better if they stay together.
@@ -33,19 +34,19 @@ class LineSet:
     """The lines of many files.
 
     ``lines`` has ``file_id``, ``line_no`` (from 1, without gaps) and ``line``. ``files`` has
-    ``file_id`` and ``line_count`` for each file that is not empty. ``better_tasks`` is set where
-    the scan divides the lines badly.
+    ``file_id`` and ``line_count`` for each file that is not empty. ``tasks`` has the ``rows`` that
+    each task of the scan reads.
     """
 
     lines: DataFrame
     files: DataFrame
-    better_tasks: int | None = None
+    tasks: DataFrame
 
     @classmethod
     def of(cls, lines: DataFrame) -> LineSet:
         """The line set of a stored table whose lines are numbered already."""
         files = lines.groupBy("file_id").agg(F.max("line_no").alias("line_count"))
-        return cls(lines, files, widening_tasks(lines))
+        return cls(lines, files, rows_per_task(lines))
 
     def matching(self, files: DataFrame) -> LineSet:
         """Join ``self.files`` to a table with one row per id. ``join_files`` drops the rest."""
@@ -60,10 +61,11 @@ class LineSet:
 
     def balanced(self) -> LineSet:
         """The same lines, divided evenly for costly work, even those of one huge gzip file."""
-        if self.better_tasks is None:
+        count = better_task_count(self.tasks)
+        if count is None:
             return self
         stretch = F.expr(f"line_no div {_LINES_MOVED_TOGETHER}")
-        return LineSet(self.lines.repartition(self.better_tasks, "file_id", stretch), self.files)
+        return replace(self, lines=self.lines.repartition(count, "file_id", stretch))
 
     def join_files(self, files: DataFrame) -> DataFrame:
         """Every line with its row of ``files``, which is ``self.files`` plus any more columns."""
@@ -106,30 +108,18 @@ def number_lines(scan: DataFrame, file_id: FileIdRule = whole_path) -> LineSet:
     splits = checkpoint(_count_splits(scan, file_id))
     bounds = (F.col("first"), F.col("last"))
     keyed = scan.select(F.xxhash64(*_SPLIT).alias("split"), "position", "line")
-    line_no = F.when(
-        F.col("position").between(*bounds), F.col("last_line_no") - (
-            F.col("last") - F.col("position")
-        )
-    ).otherwise(
-        F.raise_error("the files, or the settings that split them, changed while being read")
-    )
     lines = join_spans(keyed, splits.drop("line_count"), ["split"], "position", bounds, "left")
+    counted_back = F.col("last_line_no") - (F.col("last") - F.col("position"))
+    changed = F.raise_error("the files, or the settings that split them, changed while being read")
+    line_no = F.when(F.col("position").between(*bounds), counted_back).otherwise(changed)
+    task = F.expr(f"last div {_POSITIONS_PER_TASK}")
     return LineSet(
         lines.select("file_id", line_no.alias("line_no"), "line"),
         splits.where("last_line_no = line_count").select("file_id", "line_count"),
-        _better_tasks(splits),
+        splits.groupBy(task).agg(F.sum(_split_size()).alias("rows")),
     )
 
 
-def _better_tasks(splits: DataFrame) -> int | None:
-    # The upper bits of a position number its task, and the lower ones its row within that task.
-    task, row = (F.expr(f"last {operator} {_POSITIONS_PER_TASK}") for operator in ("div", "%"))
-    lines, tasks, fullest = splits.agg(
-        F.sum(_split_size()), F.max(task) + 1, F.max(row) + 1
-    ).first()
-    return evening_tasks(splits.sparkSession, lines, tasks, fullest) if lines else None
-
-
 def _split_size() -> Column:
     return F.col("last") - F.col("first") + 1
 

@@ -95,7 +95,8 @@ def write_split(
     named = join_null_safe(keyed, broadcast_if_small(subsets), ["_value"])
     # Unlike a hash, a row's task tells its copies apart. Unlike a random draw, it survives a retry.
     part = F.spark_partition_id() % F.col("_parts")
-    dealt = named.repartition(tasks, SUBSET, part).drop("_value", "_parts")
+    task = F.pmod(F.hash(SUBSET) + part, tasks).cast("int")
+    dealt = named.repartitionById(tasks, task).drop("_value", "_parts")
     dealt.write.partitionBy(SUBSET).parquet(folder)
 
 

@@ -24,6 +24,8 @@ from pyspark.sql.types import StructType
 
 from adtally.storage import folders
 
+MAX_LOOSE_BATCHES = 64
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -94,9 +96,15 @@ class StoredTable:
         return dict(rows.groupBy(self._partition_by[0]).count().collect())
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add rows. They take the place of an earlier attempt at the same batch."""
+        """Add rows. They take the place of an earlier attempt at the same batch.
+
+        Once many batches have piled up they are gathered into one folder, each of them only once,
+        so that a stream can run for months without slowing its table down.
+        """
         kept = [part for part in self._commit.parts if batch is None or part.batch != batch]
         self._write(rows, kept, batch)
+        loose = [part for part in self._commit.parts if part.batch is not None]
+        self._gather(loose, more_than=MAX_LOOSE_BATCHES)
 
     def replace(
         self,
@@ -124,26 +132,30 @@ class StoredTable:
                 self.replace(combine(self.read(touched), changes), touched, batch)
 
     def compact(self) -> None:
-        """Rewrite as one each partition that appends have spread over several folders.
-
-        The latest batch is left apart, because a repeat of it must still be able to take its place.
-        """
-        parts = self._commit.parts
-        settled = [part for part in parts if part.batch is None or part.batch != self.last_batch]
-        counts = Counter(part.partition for part in settled)
-        scattered = {part for part in settled if counts[part.partition] > 1}
-        if scattered:
-            kept = [part for part in parts if part not in scattered]
-            self._write(self._read_parts(scattered), kept, batch=None)
+        """Rewrite as one each partition that appends have spread over several folders."""
+        self._gather(self._commit.parts, more_than=1)
 
     def unused_paths(self) -> list[str]:
-        """The folders that are superseded or were never finished. Ask while no job is writing."""
+        """What is superseded or was never finished. Ask while no job is writing."""
         self._require_commit()
         paths = folders.list_names(self._spark, self._data)
         if self._partition_by:
             paths = [path for write in paths for path in self._partition_paths(write) or [write]]
         used = {part.path for part in self._commit.parts}
-        return [f"{self._data}/{path}" for path in paths if path not in used]
+        *earlier_commits, _ = folders.list_names(self._spark, self._commits)
+        return [
+            *(f"{self._data}/{path}" for path in paths if path not in used),
+            *(f"{self._commits}/{name}" for name in earlier_commits),
+        ]
+
+    def _gather(self, parts: Sequence[_Part], more_than: int) -> None:
+        # The latest batch stays apart, because a repeat of it must be able to take its place.
+        settled = [part for part in parts if part.batch is None or part.batch != self.last_batch]
+        counts = Counter(part.partition for part in settled)
+        scattered = {part for part in settled if counts[part.partition] > more_than}
+        if scattered:
+            kept = [part for part in self._commit.parts if part not in scattered]
+            self._write(self._read_parts(scattered), kept, batch=None)
 
     def _require_commit(self) -> None:
         if not self.exists:

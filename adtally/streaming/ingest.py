@@ -14,7 +14,7 @@ from adtally.sources.lines import FileIdRule, number_lines, whole_path, with_ori
 from adtally.streaming.runner import start_job
 
 
-def watch_downloads(spark: SparkSession, landing_folder: str, **options: str) -> DataFrame:
+def watch_downloads(spark: SparkSession, landing_folder: str, **options: str | int) -> DataFrame:
     """The lines of the text files that land in a folder or below it. Files must appear whole."""
     return with_origin(
         spark.readStream.options(recursiveFileLookup=True, **options).text(landing_folder)

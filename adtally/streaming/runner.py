@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adtally.operators.joins import keys_fit_broadcast
+from adtally.session import overridden
 from adtally.sources.tables import SCHEMAS
 from adtally.storage.scratch import cached
 from adtally.storage.stored_table import StoredTable
@@ -21,7 +22,7 @@ from adtally.storage.stored_table import StoredTable
 BatchWriter = Callable[[DataFrame, int], None]
 
 
-def watch_ad_rows(spark: SparkSession, landing_folder: str, **options: str) -> DataFrame:
+def watch_ad_rows(spark: SparkSession, landing_folder: str, **options: str | int) -> DataFrame:
     """The ad rows of the Parquet files that land in a folder or below it.
 
     The options are those of Spark's file source, such as ``maxBytesPerTrigger``.
@@ -62,7 +63,10 @@ def start_aggregation(
         with cached(changed):
             # Computing all of a batch is what saves its state, so even a repeat is computed.
             changed.count()
-            write_batch(changed, batch)
+            # Spark turns adaptive execution off in a stateful query's own copy of the session. What
+            # is left is batch work, which needs it to split hot keys and to size its files.
+            with overridden(changed.sparkSession, {"spark.sql.adaptive.enabled": True}):
+                write_batch(changed, batch)
 
     return start_job(groups, folder, write_cached, interval, "update")
 

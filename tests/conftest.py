@@ -1,11 +1,12 @@
 """The session and the warehouses that the tests share."""
 
 import os
+from contextlib import ExitStack
 
 import pytest
 
 from adtally.operators.joins import BROADCAST_BYTES_SETTING, CHUNK_ROWS_SETTING
-from adtally.session import build_session
+from adtally.session import build_session, overridden
 from tests.support.warehouses import write_awkward_warehouse, write_empty_warehouse
 
 
@@ -27,19 +28,8 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
-    before = {}
-
-    def change(settings):
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(overridden(spark, settings))
 
 
 @pytest.fixture

@@ -1,4 +1,4 @@
-"""Whole warehouses for the tests. All names are made up, and the text is corrupted on purpose."""
+"""Whole warehouses. Everything in them is made up for the tests, and corrupted on purpose."""
 
 import random
 from datetime import date, datetime, time, timedelta
@@ -25,7 +25,10 @@ PUBLISHERS = ["Quorvale Network, Inc.", "QUORVALE NETWORK, INC. ", "Télé", "T
 BUY_MODELS = ["CPM", "cpm", "CPC"]
 MARKETS = ["Alpha, AA", "Alpha AA", '"Alpha, AA"', "ALPHA AA", "Beta", "Betta", "Gamma", "Far Away"]
 NUMBER_CELLS = ["", "+5", "-3", "007", " 1", "1 ", "1.0", "1e3", "-", "٣", "2147483648", '",1,"']
-DATE_CELLS = ["", "2015-02-30", "2015-1-5", "2015", "01/05/2015", "2015-01-05 10:00", "2015-01-057"]
+DATE_CELLS = [
+    *("", "2015-02-30", "2015-1-5", "2015", "01/05/2015"),
+    *("2015-01-05 10:00", "2015-01-057", "0001-01-01", "1582-10-10", "9999-12-31"),
+]
 
 HEADER_FILES = [
     ("fields.csv", ",".join(["placement", *reversed(FIELD_NAMES)]) + "\r"),

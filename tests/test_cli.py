@@ -4,6 +4,8 @@ import pytest
 
 from adtally.cli import main
 from adtally.jobs.current_facts import CurrentFacts
+from adtally.jobs.redownloads import NewestDays
+from adtally.jobs.resumable_load import ResumableLoad
 from adtally.jobs.stored_snapshot import StoredSnapshot
 from adtally.streaming.ingest import ingested_lines
 from adtally.streaming.snapshot import read_snapshot
@@ -55,7 +57,7 @@ def test_keeping_tables_of_ad_rows(spark, run, tmp_path):
     ad_rows(spark, {"impressions": 3}, {"impressions": 4}).write.parquet(rows)
     assert run("upsert", rows, tmp_path / "facts") == 0
     assert run("refresh", rows, markets, tmp_path / "cells", 1) == 0
-    assert run("stream-rows", rows, tmp_path / "job", "snapshot", "--markets", markets) == 0
+    assert run("stream-rows", rows, tmp_path / "job", "--job=snapshot", "--markets", markets) == 0
 
     assert values_of(CurrentFacts(spark, f"{tmp_path}/facts").facts(), "impressions") == [4]
     cells = StoredSnapshot(spark, f"{tmp_path}/cells").cells()
@@ -63,6 +65,14 @@ def test_keeping_tables_of_ad_rows(spark, run, tmp_path):
     assert rows_of(read_snapshot(spark, f"{tmp_path}/job")) == rows_of(cells)
 
 
+def test_loading_and_merging_the_downloads_of_a_warehouse(spark, run, awkward_warehouse, tmp_path):
+    assert run("load-new", awkward_warehouse, tmp_path / "all") == 0
+    assert run("merge-days", awkward_warehouse, tmp_path / "newest") == 0
+    loaded = rows_of(ResumableLoad(spark, f"{tmp_path}/all").store.facts(), "file_id", "line_no")
+    newest = rows_of(NewestDays(spark, f"{tmp_path}/newest").rows(), "file_id", "line_no")
+    assert newest and set(newest) < set(loaded)
+
+
 def test_a_standard_report_takes_parameters(spark, run, warehouse, tmp_path):
     output = ["--output", tmp_path / "out"]
     assert run("report", warehouse, "publisher_leak_ranking", "--set", "top=2", *output) == 0
@@ -72,7 +82,11 @@ def test_a_standard_report_takes_parameters(spark, run, warehouse, tmp_path):
 def test_mistakes_are_explained_without_a_traceback(run, warehouse, tmp_path, capsys):
     assert run("snapshot", tmp_path / "absent", tmp_path, tmp_path / "out") == 1
     assert run("report", warehouse, "filter_by_month", "--set", "year=2015") == 1
+    assert run("report", warehouse, "filter_by_month", "--output", tmp_path) == 1
+    assert run("stream-rows", tmp_path, tmp_path / "job", "--job=leak-alerts") == 1
     assert capsys.readouterr().err.splitlines() == [
         f"adtally: input not found: {tmp_path}/absent",
         "adtally: filter_by_month takes these parameters: month",
+        f"adtally: output exists already: {tmp_path}",
+        "adtally: the job leak-alerts needs --markets",
     ]

@@ -1,4 +1,7 @@
-"""The readings of report text: tokens, cells, names, numbers and dates."""
+"""The readings of report text: tokens, cells, names, numbers and dates.
+
+All text here, the malformed text too, is made up for the tests.
+"""
 
 import csv
 from datetime import date
@@ -105,7 +108,21 @@ def test_field_names(apply):
 
 
 def test_integers_are_a_sign_and_ascii_digits_within_32_bits(apply):
-    refused = ["", " 1", "1 ", "1\n", "1.0", "1e3", "+", "--1", "٣", "2147483648", "1,000"]
+    refused = [
+        "",
+        " 1",
+        "1 ",
+        "1\n",
+        "1.0",
+        "1e3",
+        "+",
+        " ",
+        ".",
+        "--1",
+        "٣",
+        "2147483648",
+        "1,000",
+    ]
     expected = {"+5": 5, "007": 7, "-2147483648": -(2**31), **dict.fromkeys(refused)}
     assert apply(strict_integer, expected) == expected
     expected |= {'"1,000"': 1000, '"-,1"': -1, '","': None, '"1""0"': None, '1"0': None}

@@ -47,7 +47,8 @@ def test_effects_balance_every_publisher_and_market(spark, tables):
     product_of_factors = pairs.impressions * pairs.publisher_factor * pairs.market_factor
     np.testing.assert_allclose(pairs.expected_clicks, product_of_factors)
     for dimension in ("publisher", "market"):
-        groups = pairs.groupby(dimension)
+        # pandas compares text only up to a zero byte.
+        groups = pairs.groupby(pairs[dimension].map(str.encode))
         assert (groups[f"{dimension}_factor"].nunique() == 1).all()
         clicks, expected = groups.clicks.sum(), groups.expected_clicks.sum()
         assert ((expected - clicks).abs() <= np.maximum(clicks * 0.001, 0.1)).all()

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adtally.operators import filters, joins, merging, ordering, sampling
-from adtally.operators.balancing import evening_tasks
+from adtally.operators.balancing import better_task_count
 from adtally.operators.components import connected_components
 from adtally.operators.fuzzy import within_edit_distance
 from adtally.operators.neighbours import cosine_neighbours
@@ -80,13 +80,15 @@ class TestJoins:
 
 class TestBalancing:
     def test_a_well_divided_scan_is_left_alone(self, spark):
-        assert evening_tasks(spark, rows=10**9, scan_tasks=900, fullest_task=10**7) is None
+        tasks = spark.range(900).selectExpr("if(id = 0, 10000000, 1000000) AS rows")
+        assert better_task_count(tasks) is None
 
     def test_a_straggler_calls_for_a_shuffle(self, spark):
-        assert evening_tasks(spark, rows=10**9, scan_tasks=900, fullest_task=6 * 10**8) == 1000
+        tasks = spark.range(401).selectExpr("if(id = 0, 600000000, 1000000) AS rows")
+        assert better_task_count(tasks) == 1000
 
     def test_a_host_of_nearly_empty_tasks_calls_for_a_shuffle(self, spark):
-        assert evening_tasks(spark, rows=10**9, scan_tasks=10**5, fullest_task=10**5) == 1000
+        assert better_task_count(spark.range(100_000).selectExpr("10000 AS rows")) == 1000
 
 
 class TestOrdering:
@@ -101,6 +103,14 @@ class TestOrdering:
         totals = ordering.with_running_total(skewed_rows, "amount", [F.desc("id")], ["group"])
         assert rows_of(totals, "id", "row_no", "running_total", "group_total") == sorted(expected)
 
+    def test_predecessors_are_found_across_ranges(self, skewed, skewed_rows, as_if_huge):
+        expected = []
+        for group in {row[0] for row in skewed}:
+            ids = sorted(id_ for name, id_, _ in skewed if name == group)
+            expected += zip(ids, [None, *ids])
+        paired = ordering.with_previous(skewed_rows, "id", ["group"])
+        assert rows_of(paired, "id", "previous") == sorted(expected)
+
     def test_a_whole_table_is_numbered_in_several_tasks(self, skewed, skewed_rows, as_if_huge):
         numbered = ordering.with_row_number(skewed_rows, "n", ["id"])
         ids = sorted(id_ for _, id_, _ in skewed)

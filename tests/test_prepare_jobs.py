@@ -53,6 +53,7 @@ def test_without_any_input_nothing_is_written(spark, tmp_path):
 
 
 def test_a_header_file_is_one_line_that_ends_in_a_carriage_return(spark, tmp_path):
+    # Untidy and broken title rows, made up for the test.
     files = {
         "1.csv": download([], ['"Cost, Net (%)"', "", "Site (DCM)", "SITE (DCM) \t"]),
         "2.csv": download([], ['"never closed', "Date"]),

@@ -26,7 +26,7 @@ JANUARY = [
     '2015-01-03,C1,P1,CPM,"Alpha, AA",100,5,1,2,1,0,1,0',
     "2015-01-04,C1,P1,CPM,Gamma,50,2,0,1,0,1,0,1",
 ]
-# Lines damaged for the test.
+# Damaged lines, made up for the test.
 DAMAGED = [
     "2015-01-05,C1,P1",
     "Jan,C1,P1,CPM,Gamma,1,1,1,1,1,1,1,1",

@@ -48,6 +48,11 @@ def test_files_are_known_by_their_paths_by_default(spark, folder):
     assert [path.split(folder)[1] for path in paths] == ["/2.csv", "/30.csv", "/a b+c%20/10.csv.gz"]
 
 
+def test_a_file_that_two_sources_name_is_read_once(spark, folder):
+    data = read_lines(spark, folder, f"{folder}/2.csv", f"{folder}/*.csv", file_id=number_in_name)
+    assert rows_of(data.lines) == numbered(FILES)
+
+
 def test_lines_are_indexed_and_fetched_across_files(spark, folder):
     data = read_lines(spark, folder, file_id=number_in_name)
     expected = [(index, *row) for index, row in enumerate(numbered(FILES))]
@@ -91,6 +96,7 @@ def test_the_market_file_is_read_under_its_header(spark, tmp_path):
     assert rows_of(every_market) == [("Alpha AA", 1), ("Beta", 2)]
 
 
+# Values made up for the tests, to upset quoting and folder names.
 ODD_VALUES = [None, "", " ", "a", "A", "a ", "null", "007", "7", "../x=%2F", "é" * 400, "#a\\"]
 ODD_VALUES += [
     "tab\there",

@@ -72,9 +72,22 @@ def test_compaction_keeps_the_rows_and_the_last_batch_repeatable(open_table, row
     table = open_table()
     assert values_of(table.read(), "n") == [0, 1, 2, 33]
     in_use, unused = table.read().inputFiles(), table.unused_paths()
-    assert (len(in_use), len(unused)) == (2, 4)
-    assert not any(folder in file for folder in unused for file in in_use)
-    assert all(Path(folder).exists() for folder in unused)
+    assert len(in_use) == 2
+    assert [Path(path).stem for path in unused] == [
+        *["month=2015-01"] * 4,
+        *(f"{number:010d}" for number in range(1, 6)),
+    ]
+    assert not any(path in file for path in unused for file in in_use)
+    assert all(Path(path).exists() for path in unused)
+
+
+def test_piled_up_batches_are_gathered_unasked_and_only_once(open_table, rows, monkeypatch):
+    monkeypatch.setattr("adtally.storage.stored_table.MAX_LOOSE_BATCHES", 2)
+    for batch in range(7):
+        open_table().append(rows(("2015-01", batch)), batch)
+    files = open_table().read().groupBy(F.input_file_name())
+    contents = files.agg(F.sort_array(F.collect_list("n")).alias("batches"))
+    assert values_of(contents, "batches") == [[0, 1, 2], [3, 4, 5], [6]]
 
 
 def test_a_table_that_was_never_written_cannot_be_read(open_table):

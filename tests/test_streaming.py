@@ -77,6 +77,7 @@ def test_the_streamed_snapshot_equals_the_batch_one(spark, deliver, job, when):
     deliver(start)
     expected = monthly_snapshot(ad_rows(spark, *first, *second), footprint)
     assert rows_of(read_snapshot(spark, job)) == rows_of(expected)
+    assert len(read_snapshot(spark, job).inputFiles()) == 2, "one file for each month"
 
 
 def test_redelivered_rows_count_once_and_late_ones_apart(spark, deliver, job, when, either_size):

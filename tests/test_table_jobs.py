@@ -32,7 +32,7 @@ def listed(spark, *file_ids):
 
 
 def test_every_body_line_is_loaded_or_quarantined_once(spark, tmp_path):
-    # Lines damaged for the test, each under the fault that it should be given.
+    # Damaged lines made up for the test, each under the fault that it should be given.
     damaged = {
         "quoting": report_line(campaign='"open'),
         "width": "",
