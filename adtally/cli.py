@@ -16,7 +16,7 @@ from adtally.jobs.load import LineStore, load_downloads, load_prepared
 from adtally.jobs.prepare import DEFAULT_OUTPUT, prepare_downloads, prepare_headers
 from adtally.jobs.redownloads import NewestDays
 from adtally.jobs.resumable_load import ResumableLoad
-from adtally.jobs.snapshot_report import run_monthly_report, run_snapshot_report
+from adtally.jobs.snapshot_report import read_quarantine, run_monthly_report, run_snapshot_report
 from adtally.jobs.stored_snapshot import StoredSnapshot
 from adtally.operators.sampling import SAMPLE_SIZE
 from adtally.plans import inputs
@@ -80,14 +80,17 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def snapshot(spark: SparkSession, args: Namespace) -> None:
-    """Write the lifetime snapshot of prepared files as tab-separated text."""
-    run_snapshot_report(spark, args.data, args.metadata, args.output, _fields(args))
+    """Write the snapshot of prepared files as tab-separated text."""
+    folders = (args.data, args.metadata, args.output)
+    run_snapshot_report(spark, *folders, _fields(args), per_month=args.per_month)
+    _print_faults(read_quarantine(spark, args.output))
 
 
 def monthly(spark: SparkSession, args: Namespace) -> None:
     """Write the snapshot of raw downloads, with each month's own sums."""
     markets = _markets(spark, args.markets)
     run_monthly_report(spark, args.downloads, markets, args.output, _fields(args))
+    _print_faults(read_quarantine(spark, args.output))
 
 
 def prepare(spark: SparkSession, args: Namespace) -> None:
@@ -201,7 +204,9 @@ def _parser() -> ArgumentParser:
             activities.add_argument("--order-activity", default=ORDER_ACTIVITY)
         return options
 
-    add(snapshot, "data", "metadata", "output", parses_reports=True)
+    options = add(snapshot, "data", "metadata", "output", parses_reports=True)
+    options.add_argument("--per-month", action="store_true", help="sum months, not lifetimes")
+
     add(monthly, "downloads", "markets", "output", parses_reports=True)
 
     options = add(prepare)
@@ -277,7 +282,13 @@ def _markets(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _print_counts(store: LineStore) -> None:
-    print(f"{store.facts().count()} lines loaded, {store.quarantine().count()} in quarantine")
+    print(f"lines loaded: {store.facts().count()}")
+    _print_faults(store.quarantine())
+
+
+def _print_faults(quarantine: DataFrame) -> None:
+    for fault, count in sorted(quarantine.groupBy("fault").count().collect()):
+        print(f"lines quarantined for their {fault}: {count}")
 
 
 def _preview(rows: DataFrame) -> None:

@@ -37,11 +37,13 @@ def run_snapshot_report(
     output_folder: str,
     fields: FieldNames = REPORT_FIELDS,
     file_id: FileIdRule = whole_path,
+    per_month: bool = False,
 ) -> DataFrame:
-    """Write the lifetime snapshot of prepared files, in print order, and return it as written.
+    """Write the snapshot of prepared files, and return it as written.
 
     Lines are read as tokens under the metadata folder's ``fields.csv``, and the footprint comes
-    from its ``markets.csv``. "First seen" follows the order of the files' ids.
+    from its ``markets.csv``. Rows have lifetime sums and come in print order, where "first seen"
+    follows the files' ids. With ``per_month`` they have their month's sums and are sorted by key.
     """
     require_inputs(spark, data_folder, metadata_folder)
     _require_unused_outputs(spark, output_folder)
@@ -57,6 +59,8 @@ def run_snapshot_report(
     )
     first_seen = F.min(F.struct("file_id", "line_no")).alias("first_seen")
     cells = cells_per_file.groupBy(*SNAPSHOT_KEY).agg(first_seen, *sums_of(*MEASURE_COLUMNS))
+    if per_month:
+        return _publish(cells.orderBy(*SNAPSHOT_KEY), output_folder)
     return _publish(printable_snapshot(cells).orderBy(*PRINT_ORDER), output_folder)
 
 
@@ -85,6 +89,11 @@ def run_monthly_report(
     )
 
 
+def read_quarantine(spark: SparkSession, output_folder: str) -> DataFrame:
+    """The lines that either job left out, unchanged, with their source and ``fault``."""
+    return spark.read.parquet(f"{output_folder}/{QUARANTINE_FOLDER}")
+
+
 def _require_unused_outputs(spark: SparkSession, output_folder: str) -> None:
     require_unused(
         spark, f"{output_folder}/{REPORT_FOLDER}", f"{output_folder}/{QUARANTINE_FOLDER}"

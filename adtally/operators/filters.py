@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +24,9 @@ def filter_equal(rows: DataFrame, column: str, value: object) -> DataFrame:
 
 def filter_month(rows: DataFrame, month: str, column: str = "report_date") -> DataFrame:
     """The rows dated in a month given as YYYY-MM, by a range that reaches the Parquet scan."""
-    first_day = F.lit(datetime.strptime(month, "%Y-%m").date().isoformat()).cast("date")
+    if not re.fullmatch(r"[0-9]{4}-(0[1-9]|1[0-2])", str(month)):
+        raise ValueError(f"a month is written as YYYY-MM, not as {month}")
+    first_day = F.lit(f"{month}-01").cast("date")
     return rows.where(named_column(rows, column).between(first_day, F.last_day(first_day)))
 
 

@@ -35,7 +35,7 @@ def publisher_breadth(rows: DataFrame) -> DataFrame:
     complete = F.col("placement_id").isNotNull() & F.col("market").isNotNull()
 
     def distinct(value: Column) -> Column:
-        return F.hll_sketch_estimate(F.hll_sketch_agg(value, SKETCH_BITS))
+        return _distinct_count(F.hll_sketch_agg(value, SKETCH_BITS))
 
     return sum_by_month(
         rows,
@@ -61,7 +61,7 @@ def trailing_active_placements(
 
     def active(days: int) -> Column:
         period = calendar.rangeBetween(1 - days, 0)
-        return F.hll_sketch_estimate(F.hll_union_agg("sketch").over(period))
+        return _distinct_count(F.hll_union_agg("sketch").over(period))
 
     counts = (active(days).alias(f"active_{days}d") for days in periods)
     return sketches.select("buy_model", "report_date", *counts)
@@ -70,9 +70,8 @@ def trailing_active_placements(
 def active_placements_between(sketches: DataFrame, first_day: str, last_day: str) -> DataFrame:
     """About how many placements of each buying model were ``active`` from one day to another."""
     period = sketches.where(F.col("report_date").between(first_day, last_day))
-    return period.groupBy("buy_model").agg(
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("active")
-    )
+    active = _distinct_count(F.hll_union_agg("sketch"))
+    return period.groupBy("buy_model").agg(active.alias("active"))
 
 
 def impression_quantiles(rows: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
@@ -101,3 +100,8 @@ def heavy_pairs(rows: DataFrame, one_in: int = 500) -> DataFrame:
     )
     least_heavy = pairs.agg(F.ceil(F.sum("est_imps").cast("decimal(19,0)") / one_in))
     return pairs.where(F.col("est_imps") >= least_heavy.scalar())
+
+
+def _distinct_count(sketch: Column) -> Column:
+    """A sketch's estimate. Without a merge, it would depend on the order of the rows."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

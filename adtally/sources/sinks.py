@@ -27,9 +27,11 @@ _LABEL_LENGTH = 60
 def write_tsv(rows: DataFrame, folder: str) -> None:
     """Write tab-separated text under a header, quoting values that hold tabs or quotes.
 
-    Sorted rows stay sorted: the part files, taken by name, continue one another.
+    Sorted rows stay sorted: the part files, taken by name, continue one another. Arrays are written
+    as JSON text.
     """
-    rows.write.options(**_TSV).csv(folder)
+    arrays = {name: F.to_json(name) for name, kind in rows.dtypes if kind.startswith("array")}
+    rows.withColumns(arrays).write.options(**_TSV).csv(folder)
 
 
 def read_tsv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
@@ -39,20 +41,20 @@ def read_tsv(spark: SparkSession, folder: str, schema: StructType | str) -> Data
     return spark.read.schema(schema).options(**options).csv(folder)
 
 
-def folder_name(value: Column) -> Column:
+def folder_name(value: Column, label: Column | None = None) -> Column:
     """A folder name that stands for exactly one value on every file system.
 
     Spark's own partition folders merge null with empty text, fail on long values, and collide where
     the file system ignores case. A whole number names its folder as it is; any other value gives a
-    readable label followed by a digest of the complete value.
+    readable form of itself, or of ``label``, followed by a digest of the complete value.
     """
     text = value.cast("string")
-    label = F.right(F.regexp_replace(text, "[^A-Za-z0-9]+", "-"), F.lit(_LABEL_LENGTH))
+    readable = F.regexp_replace(text if label is None else label, "[^A-Za-z0-9]+", "-")
     digest = F.substring(F.sha2(text, 256), 1, 32)
     return (
         F.when(text.isNull(), "null")
         .when(text.rlike(r"\A[0-9]{1,19}\z"), text)
-        .otherwise(F.concat_ws("_", label, digest))
+        .otherwise(F.concat_ws("_", F.substring(readable, 1, _LABEL_LENGTH), digest))
     )
 
 
@@ -69,9 +71,10 @@ def write_text_per_file(
     parts = _part_count(F.col("line_count"), rows_per_part, tasks)
     part = F.call_function("div", (F.col("line_no") - 1) * parts, F.col("line_count"))
     first_task = F.pmod(F.hash("file_id"), tasks - parts + 1)
+    base_name = F.substring_index(F.col("file_id").cast("string"), "/", -1)
     ordered = (
         lines.repartitionById(tasks, (first_task + part).cast("int"))
-        .withColumn("file", folder_name(F.col("file_id")))
+        .withColumn("file", folder_name(F.col("file_id"), base_name))
         .sortWithinPartitions("file", "line_no")
     )
     ordered.select("file", "line").write.partitionBy("file").options(**options).text(folder)

@@ -64,6 +64,12 @@ def awkward_warehouse(tmp_path_factory):
     return write_awkward_warehouse(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(params=["warehouse", "awkward_warehouse"])
+def tables(request):
+    """Run a test once on the realistic warehouse and once on the awkward one."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def empty_warehouse(tmp_path_factory):
     """The header files, and no other rows."""

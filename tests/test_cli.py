@@ -33,7 +33,7 @@ def test_from_another_advertisers_download_to_the_snapshot(run, tmp_path):
 
     assert run("prepare", downloads, "--output", tmp_path / "data") == 0
     assert run("headers", downloads, "--output", tmp_path / "headers") == 0
-    (header,) = (tmp_path / "headers").glob("*/part-*")
+    (header,) = (tmp_path / "headers").glob("file=my-report-csv_*/part-*")
     (tmp_path / "metadata" / "fields.csv").write_bytes(header.read_bytes())
     assert run("snapshot", tmp_path / "data", metadata, tmp_path / "in_steps", *activity) == 0
     assert run("monthly", downloads, metadata, tmp_path / "at_once", *activity) == 0
@@ -47,7 +47,7 @@ def test_loading_downloads_at_once_and_as_a_stream(spark, run, tmp_path, capsys)
     downloads = write_files(tmp_path / "downloads", {"a.csv": download([report_line(), "", ""])})
     assert run("load", downloads, tmp_path / "table") == 0
     assert run("compact", tmp_path / "table") == 0
-    assert capsys.readouterr().out == "1 lines loaded, 2 in quarantine\n"
+    assert capsys.readouterr().out == "lines loaded: 1\nlines quarantined for their width: 2\n"
     assert run("stream-downloads", downloads, tmp_path / "job") == 0
     assert ingested_lines(spark, f"{tmp_path}/job").facts().count() == 1
 

@@ -4,16 +4,17 @@ import pytest
 
 from adtally.plans import estimates
 from adtally.plans import sql_parts as sql
-from adtally.reports.estimates import active_placements_between, daily_placement_sketches
+from adtally.reports.estimates import (
+    active_placements_between,
+    daily_placement_sketches,
+    publisher_breadth,
+    trailing_active_placements,
+)
+from adtally.schema import NAME_FIELDS
 from tests.support.builders import ad_rows
 from tests.support.compare import rows_of, run_sql
 
 
-@pytest.fixture(params=["warehouse", "awkward_warehouse"])
-def tables(request):
-    return request.getfixturevalue(request.param)
-
-
 def paired(frame, exact, *key):
     """Each estimated row with its exact one. Both must have the same keys."""
     estimated = {tuple(row[column] for column in key): row for row in frame.collect()}
@@ -60,6 +61,24 @@ def test_active_placements(spark, tables):
             assert row[f"active_{length}d"] == close_to(len(active))
 
 
+def test_estimates_depend_neither_on_repeats_nor_on_the_order_of_rows(spark):
+    rows = spark.range(0, 20_000, 1, 1).selectExpr(
+        "id AS placement_id",
+        "date_add('2015-01-01', int(id % 3)) AS report_date",
+        "1 AS impressions",
+        *(f"'any' AS {name}" for name in NAME_FIELDS),
+    )
+    shuffled = rows.union(rows.where("placement_id < 7000")).repartition(3)
+
+    def estimated(given):
+        active = trailing_active_placements(daily_placement_sketches(given))
+        return rows_of(publisher_breadth(given).drop("row_count")), rows_of(active)
+
+    breadth, active = estimated(rows)
+    assert breadth[0][-1] == close_to(20_000) and active[-1][-1] == close_to(20_000)
+    assert estimated(shuffled) == (breadth, active)
+
+
 def test_active_placements_of_any_period(spark):
     deliveries = [(1, 1), (2, 1), (2, 2), (3, 2), (3, 3), (4, 4)]
     rows = ad_rows(

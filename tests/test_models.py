@@ -17,6 +17,7 @@ from adtally.models.order_rates import log_rising_factorial
 from adtally.models.similarity import benchmark_campaigns
 from adtally.plans import inputs, models
 from adtally.plans import sql_parts as sql
+from tests.support.brute_force import cosine
 from tests.support.builders import ad_rows, footprint_of
 from tests.support.compare import rows_of, run_sql
 
@@ -24,20 +25,10 @@ FIRST_DAY = models.FIRST_PREDICTED_DAY
 TRAINING = f"report_date < '{FIRST_DAY}' AND impressions > 0 AND clicks BETWEEN 0 AND impressions"
 
 
-@pytest.fixture(params=["warehouse", "awkward_warehouse"])
-def tables(request):
-    return request.getfixturevalue(request.param)
-
-
 def log_loss(events, trials, rate):
     return -np.sum(events * np.log(rate) + (trials - events) * np.log1p(-rate))
 
 
-def cosine(left, right):
-    lengths = math.hypot(*left.values()) * math.hypot(*right.values())
-    return sum(weight * right[feature] for feature, weight in left.items()) / lengths
-
-
 def with_future_zeroed(rows, counter):
     return rows.withColumn(counter, F.expr(f"if(report_date < '{FIRST_DAY}', {counter}, 0)"))
 

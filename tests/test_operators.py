@@ -3,7 +3,6 @@
 import random
 from collections import Counter
 from decimal import Decimal
-from functools import cache
 from itertools import accumulate, product
 
 import numpy as np
@@ -16,6 +15,7 @@ from adtally.operators.components import connected_components
 from adtally.operators.fuzzy import within_edit_distance
 from adtally.operators.neighbours import cosine_neighbours
 from adtally.schema import UnknownFieldError
+from tests.support.brute_force import edit_distance
 from tests.support.builders import ad_rows
 from tests.support.compare import plan_of, rows_of, values_of
 
@@ -53,6 +53,11 @@ class TestFilters:
         rows = ad_rows(spark, *({"report_date": day} for day in days))
         assert values_of(filters.filter_month(rows, "2016-02"), "row_id") == [2, 3]
 
+    @pytest.mark.parametrize("month", ["January", "2015-13", "2015-1", 2015])
+    def test_a_badly_written_month_is_refused(self, skewed_rows, month):
+        with pytest.raises(ValueError, match="YYYY-MM"):
+            filters.filter_month(skewed_rows, month)
+
     def test_an_unknown_column_is_refused(self, skewed_rows):
         with pytest.raises(UnknownFieldError, match="GROUP"):
             filters.filter_equal(skewed_rows, "GROUP", "hot")
@@ -199,17 +204,6 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     assert values_of(members, "nodes") == [list(range(100)), list(range(500, 560)), [700, 701]]
 
 
-@cache
-def edit_distance(left, right):
-    if not left or not right:
-        return len(left + right)
-    return min(
-        edit_distance(left[1:], right[1:]) + (left[0] != right[0]),
-        edit_distance(left[1:], right) + 1,
-        edit_distance(left, right[1:]) + 1,
-    )
-
-
 @pytest.mark.parametrize("limit", [0, 1, 2])
 def test_the_fuzzy_join_finds_exactly_the_near_pairs(spark, limit):
     texts = ["".join(text) for length in range(7) for text in product("a\U0001f4fa", repeat=length)]

@@ -4,11 +4,13 @@ import re
 
 import pytest
 
-from adtally.plans import prepared, selections, snapshots
+from adtally.plans import prepared, quality, selections, snapshots
+from adtally.plans import sql_parts as sql
 from adtally.reports.quality import resolve_publishers, suggest_markets
 from adtally.schema import UnknownFieldError
+from tests.support.brute_force import edit_distance
 from tests.support.builders import ad_rows
-from tests.support.compare import plan_of, rows_of
+from tests.support.compare import plan_of, rows_of, run_sql
 
 
 def test_an_unlisted_market_gets_the_nearest_listed_name(spark):
@@ -25,6 +27,20 @@ def test_an_unlisted_market_gets_the_nearest_listed_name(spark):
     ]
 
 
+def test_market_suggestions_equal_those_of_comparing_all_pairs(spark, tables):
+    def names(column, table):
+        rows = run_sql(tables, f"SELECT DISTINCT {sql.bare(column)} AS name FROM {table}")
+        return {row["name"] for row in rows} - {None}
+
+    listed, expected = names("dma", "markets"), []
+    for market in sorted(names("market", "ad_rows") - listed):
+        folded = market.strip(" ").lower()
+        nearest = min((edit_distance(folded, name.strip(" ").lower()), name) for name in listed)
+        expected.append((market, *nearest) if nearest[0] <= 2 else (market, None, None))
+    found = quality.unlisted_market_matches(spark, tables)
+    assert rows_of(found, "market", "distance", "suggestion") == expected
+
+
 def test_sites_are_linked_through_chains_of_names_but_not_blank_ones(spark):
     sightings = [
         (4, "Old"),

@@ -3,7 +3,7 @@
 import pytest
 
 from adtally.ingest.market_list import read_market_table
-from adtally.jobs.snapshot_report import run_monthly_report, run_snapshot_report
+from adtally.jobs.snapshot_report import read_quarantine, run_monthly_report, run_snapshot_report
 from adtally.schema import MEASURE_COLUMNS, SNAPSHOT_KEY, UnknownFieldError, report_fields
 from tests.support.builders import FIELD_NAMES, TITLES, download, read_parts, write_files
 from tests.support.compare import rows_of
@@ -26,6 +26,12 @@ JANUARY = [
     '2015-01-03,C1,P1,CPM,"Alpha, AA",100,5,1,2,1,0,1,0',
     "2015-01-04,C1,P1,CPM,Gamma,50,2,0,1,0,1,0,1",
 ]
+MONTHLY_ROWS = [
+    "2015-01 C1 P1 CPM 150 50 7 2 1 0 3 1 2 0 2 2",
+    "2015-02 C1 P1 CPM 10 0 1 0 1 0 0 0 0 0 1 0",
+    "2015-02 C1 P2 CPC 1000 1000 20 20 3 3 4 4 3 3 3 3",
+    "2015-02 C2 P1 CPM 7 0 0 0 0 0 0 0 0 0 0 0",
+]
 # Damaged lines, made up for the test.
 DAMAGED = [
     "2015-01-05,C1,P1",
@@ -52,7 +58,7 @@ def written_rows(output):
 
 
 def quarantined(spark, output):
-    rows = rows_of(spark.read.parquet(f"{output}/quarantine"), "line_no", "fault", "line")
+    rows = rows_of(read_quarantine(spark, str(output)), "line_no", "fault", "line")
     return [row[1:] for row in rows]
 
 
@@ -72,6 +78,11 @@ def test_the_lifetime_snapshot_is_written_in_print_order(
     assert quarantined(spark, tmp_path) == list(zip(["width", "date", "number"], DAMAGED))
 
 
+def test_prepared_files_can_be_summed_per_month_too(spark, data, metadata, tmp_path):
+    run_snapshot_report(spark, data, metadata, str(tmp_path), per_month=True)
+    assert written_rows(tmp_path) == MONTHLY_ROWS
+
+
 def test_the_monthly_snapshot_reads_each_download_under_its_own_titles(spark, metadata, tmp_path):
     older_titles = ["Row", *(title.replace("DCM", "DFA").upper() for title in TITLES)]
     downloads = {
@@ -81,12 +92,7 @@ def test_the_monthly_snapshot_reads_each_download_under_its_own_titles(spark, me
     }
     folder = write_files(tmp_path / "downloads", downloads)
     run_monthly_report(spark, folder, read_market_table(spark, metadata), str(tmp_path))
-    assert written_rows(tmp_path) == [
-        "2015-01 C1 P1 CPM 150 50 7 2 1 0 3 1 2 0 2 2",
-        "2015-02 C1 P1 CPM 10 0 1 0 1 0 0 0 0 0 1 0",
-        "2015-02 C1 P2 CPC 1000 1000 20 20 3 3 4 4 3 3 3 3",
-        "2015-02 C2 P1 CPM 7 0 0 0 0 0 0 0 0 0 0 0",
-    ]
+    assert written_rows(tmp_path) == MONTHLY_ROWS
     assert quarantined(spark, tmp_path) == list(zip(["width", "date", "number"], DAMAGED))
 
 

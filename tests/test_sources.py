@@ -116,6 +116,11 @@ def test_tab_separated_text_reads_back_exactly(spark, tmp_path):
     assert rows_of(sinks.read_tsv(spark, f"{tmp_path}/out", rows.schema)) == rows_of(rows)
 
 
+def test_arrays_go_into_tab_separated_text_as_json(spark, tmp_path):
+    sinks.write_tsv(spark.sql("SELECT array('a', 'b') AS tokens"), f"{tmp_path}/out")
+    assert rows_of(sinks.read_tsv(spark, f"{tmp_path}/out", "tokens string")) == [('["a","b"]',)]
+
+
 def test_every_value_gets_a_folder_of_its_own(spark, tmp_path, either_size):
     rows = spark.createDataFrame([(value, 1) for value in ODD_VALUES * 2], "name string, n int")
     sinks.write_split(rows, "name", f"{tmp_path}/out")
