@@ -40,9 +40,13 @@ def month_token(header: Header) -> Column:
 def select_fields(lines: DataFrame, header: Header, names: Sequence[str]) -> DataFrame:
     """Each line's source and ``month``, and the named fields as text."""
     fields = (token(header, name).alias(name) for name in names)
-    return with_tokens(lines).select(
-        "file_id", "line_no", month_token(header).alias("month"), *fields
-    )
+    month = month_token(header).alias("month")
+    return with_tokens(lines).select("file_id", "line_no", month, *fields)
+
+
+def with_field(lines: DataFrame, header: Header, name: str) -> DataFrame:
+    """The unchanged lines, with a named field's text in a column of that name."""
+    return with_tokens(lines).withColumn(name, token(header, name)).drop("tokens")
 
 
 def filter_field(lines: DataFrame, header: Header, name: str, value: str) -> DataFrame:

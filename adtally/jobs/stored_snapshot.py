@@ -14,7 +14,10 @@ from adtally.storage.stored_table import StoredTable
 
 
 class StoredSnapshot:
-    """Snapshot cells stored by month. An update rewrites only the months that it touches."""
+    """Snapshot cells stored by month. An update rewrites only the months that it touches.
+
+    Rows are judged by the footprint given with them. To apply a new one to old rows, start anew.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._table = StoredTable(spark, folder, partition_by=["month"])

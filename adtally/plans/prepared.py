@@ -9,13 +9,18 @@ from pyspark.sql import functions as F
 
 from adtally.ingest import market_list, token_lines
 from adtally.ingest.line_numbers import nth_lines
+from adtally.ingest.validation import is_sound
+from adtally.operators.filters import named_column
 from adtally.operators.sampling import SAMPLE_SIZE, sample_exact
 from adtally.plans import sql_parts as sql
 from adtally.plans.inputs import header, prepared_lines
+from adtally.reports.snapshot import footprint_totals
 from adtally.schema import COUNTERS, REPORT_FIELDS
 from adtally.sources.lines import LineSet
 from adtally.sources.metadata import MARKET_HEADER_FILE
+from adtally.sources.sinks import SUBSET, read_split, write_split
 from adtally.sources.tables import read_table
+from adtally.storage.scratch import scratch_folder
 
 
 def tokenize_report_lines(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -111,6 +116,40 @@ FROM {sql.TOKEN_LINES}
 """
 
 
+def line_footprint_metrics(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The twelve headline figures of the lines that the snapshot report job can use."""
+    listed = market_list.listed_footprint(read_table(spark, warehouse, "market_lines"))
+    positions = header(spark, warehouse).positions()
+    checked = token_lines.check_tokens(prepared_lines(spark, warehouse), positions)
+    return footprint_totals(checked.where(is_sound()), listed)
+
+
+LINE_FOOTPRINT_METRICS_SQL = f"SELECT {sql.MEASURES} FROM {sql.USABLE_TOKEN_LINES}"
+
+
+def split_lines_by_field(
+    spark: SparkSession, warehouse: str, field: str = "placement_cost_structure"
+) -> DataFrame:
+    """Write the lines as one data set per value of a field, and describe each as it reads back."""
+    lines = token_lines.with_field(
+        prepared_lines(spark, warehouse), header(spark, warehouse), field
+    )
+    folder = f"{scratch_folder(spark, 'split-lines')}/subsets"
+    write_split(lines, field, folder)
+    value = named_column(lines, field).alias("field_value")
+    subsets = read_split(spark, folder, lines.schema).groupBy(SUBSET, value)
+    return subsets.agg(
+        F.count("*").alias("line_count"), F.count_distinct("file_id").alias("file_count")
+    ).drop(SUBSET)
+
+
+SPLIT_LINES_BY_FIELD_SQL = f"""
+SELECT {sql.field("tokens", sql.BUY_MODEL_NAME)} AS field_value, count(*) AS line_count,
+    count(DISTINCT file_id) AS file_count
+FROM {sql.TOKEN_LINES} GROUP BY field_value
+"""
+
+
 def distinct_field_values(
     spark: SparkSession,
     warehouse: str,

@@ -127,6 +127,17 @@ NAMED_MARKETS = f"""(
     SELECT line_no, tokens[if(len(tokens) = 8, 5, 4)] AS market, tokens[-1] = 'Yes' AS is_digital
     FROM (SELECT line_no, {TOKENS} AS tokens FROM market_lines) WHERE len(tokens) >= 4)"""
 LISTED_FOOTPRINT = f"(SELECT market FROM {NAMED_MARKETS} WHERE is_digital)"
+_COUNTER_TOKENS = ", ".join(
+    f"{integer(field('tokens', name))} AS {counter}" for counter, name in COUNTER_NAMES.items()
+)
+USABLE_TOKEN_LINES = f"""(
+    SELECT *, market IN {LISTED_FOOTPRINT} AS inside
+    FROM (SELECT {MONTH_TOKEN} AS month, {field("tokens", "campaign")} AS campaign,
+              {field("tokens", "site_dcm")} AS publisher,
+              {field("tokens", BUY_MODEL_NAME)} AS buy_model,
+              {field("tokens", MARKET_NAME)} AS market, {_COUNTER_TOKENS}
+          FROM {TOKEN_LINES})
+    WHERE COLUMNS(*) IS NOT NULL)"""
 
 _WHITE_SPACE = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
 TITLE_ROWS = f"""(

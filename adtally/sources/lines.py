@@ -120,25 +120,27 @@ def number_lines(scan: DataFrame, file_id: FileIdRule = whole_path) -> LineSet:
     )
 
 
-def _split_size() -> Column:
-    return F.col("last") - F.col("first") + 1
-
-
 def _count_splits(scan: DataFrame, file_id: FileIdRule) -> DataFrame:
     """One row per file split: the positions it covers and the number of its last line."""
-    in_file = Window.partitionBy("uri").orderBy("split_start")
-    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    size = _split_size()
     path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
+    whole_file = Window.partitionBy("file_id")
+    has_own_id = F.min("uri").over(whole_file) == F.max("uri").over(whole_file)
+    shared_id = F.raise_error(F.concat(F.lit("another file has the same id as "), path))
+    line_count = F.when(has_own_id, F.sum(_split_size()).over(whole_file)).otherwise(shared_id)
     return (
         scan.groupBy(*_SPLIT)
         .agg(F.min("position").alias("first"), F.max("position").alias("last"))
+        .withColumn("file_id", file_id(path))
         .select(
             F.xxhash64(*_SPLIT).alias("split"),
-            file_id(path).alias("file_id"),
+            "file_id",
             "first",
             "last",
-            F.sum(size).over(in_file).alias("last_line_no"),
-            F.sum(size).over(whole_file).alias("line_count"),
+            F.sum(_split_size()).over(whole_file.orderBy("split_start")).alias("last_line_no"),
+            line_count.alias("line_count"),
         )
     )
+
+
+def _split_size() -> Column:
+    return F.col("last") - F.col("first") + 1

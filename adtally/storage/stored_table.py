@@ -13,6 +13,7 @@ it may remove. One job writes to a table at a time.
 from __future__ import annotations
 
 import json
+import logging
 from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
@@ -28,6 +29,8 @@ MAX_LOOSE_BATCHES = 64
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+logger = logging.getLogger(__name__)
+
 
 class _Part(NamedTuple):
     path: str
@@ -126,10 +129,10 @@ class StoredTable:
         """Rewrite the partitions that ``changes`` touch as ``combine(stored rows, changes)``."""
         if not self.exists:
             self.replace(combine(changes.limit(0), changes), batch=batch)
-        elif not self.has_applied(batch):
-            touched = self.touched_by(changes)
-            if touched:
-                self.replace(combine(self.read(touched), changes), touched, batch)
+        elif self.has_applied(batch):
+            logger.warning("batch %s skipped: %s is at %s", batch, self._data, self.last_batch)
+        elif touched := self.touched_by(changes):
+            self.replace(combine(self.read(touched), changes), touched, batch)
 
     def compact(self) -> None:
         """Rewrite as one each partition that appends have spread over several folders."""

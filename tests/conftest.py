@@ -19,7 +19,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("adtally-tests", "local[4]", settings)
+    # Four cores, and two attempts per task.
+    session = build_session("adtally-tests", "local[4,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -63,6 +63,7 @@ def test_sites_are_linked_through_chains_of_names_but_not_blank_ones(spark):
         (prepared.distinct_field_values, ["absent"]),
         (prepared.geo_values, ["absent"]),
         (prepared.filter_by_field, "absent"),
+        (prepared.split_lines_by_field, "absent"),
         (selections.split_by_campaign, "absent"),
     ],
 )

@@ -1,6 +1,7 @@
 """Reading numbered lines and metadata, and writing text and subsets."""
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -53,6 +54,22 @@ def test_a_file_that_two_sources_name_is_read_once(spark, folder):
     assert rows_of(data.lines) == numbered(FILES)
 
 
+def test_two_files_cannot_share_an_id(spark, tmp_path):
+    folder = write_files(tmp_path, {"7.csv": ["line"], "7.csv.gz": ["line"]})
+    with pytest.raises(PySparkException, match="same id"):
+        read_lines(spark, folder, file_id=number_in_name)
+
+
+def test_a_retried_task_numbers_its_lines_as_before(spark, folder):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost by the test")
+
+    lines = read_lines(spark, folder, file_id=number_in_name).lines
+    assert rows_of(lines.mapInArrow(fail_at_first, lines.schema)) == numbered(FILES)
+
+
 def test_lines_are_indexed_and_fetched_across_files(spark, folder):
     data = read_lines(spark, folder, file_id=number_in_name)
     expected = [(index, *row) for index, row in enumerate(numbered(FILES))]
