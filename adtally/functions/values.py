@@ -35,6 +35,11 @@ def month_of(day: Column | str) -> Column:
     return F.date_format(day, "yyyy-MM")
 
 
+def day_of(day: Column | str) -> Column:
+    """A date as YYYY-MM-DD."""
+    return F.date_format(day, "yyyy-MM-dd")
+
+
 def month_start(day: Column | str) -> Column:
     """The first day of a date's month: a cheaper grouping key than the text of ``month_of``."""
     return F.trunc(day, "month")

@@ -45,8 +45,8 @@ def select_fields(lines: DataFrame, header: Header, names: Sequence[str]) -> Dat
 
 
 def with_field(lines: DataFrame, header: Header, name: str) -> DataFrame:
-    """The unchanged lines, with a named field's text in a column of that name."""
-    return with_tokens(lines).withColumn(name, token(header, name)).drop("tokens")
+    """The unchanged lines, with a named field's text as ``field_value``."""
+    return with_tokens(lines).withColumn("field_value", token(header, name)).drop("tokens")
 
 
 def filter_field(lines: DataFrame, header: Header, name: str, value: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.measures import sums_of
-from adtally.functions.values import month_of
+from adtally.functions.values import day_of, month_of
 from adtally.ingest.downloads import accounts, check_downloads
 from adtally.ingest.validation import is_sound
 from adtally.operators.joins import broadcast_if_small
@@ -23,13 +23,14 @@ _DOWNLOAD = ("downloaded_at", "file_id")
 
 
 class NewestDays:
-    """Typed rows stored by month, and a log of how many lines each download had for each day.
+    """Typed rows stored by day, and a log of how many lines each download had for each day.
 
-    The table is the same whatever the order in which downloads are merged, and however often.
+    The table is the same whatever the order in which downloads are merged, and however often. A
+    merge leaves the files of all days alone for which it has no lines.
     """
 
     def __init__(self, spark: SparkSession, folder: str, fields: FieldNames = REPORT_FIELDS):
-        self._rows = StoredTable(spark, f"{folder}/rows", partition_by=["month"], rebalance=False)
+        self._rows = StoredTable(spark, f"{folder}/rows", partition_by=["day"])
         self._offers = StoredTable(spark, f"{folder}/offers", partition_by=["month"])
         self._fields = fields
 
@@ -38,14 +39,15 @@ class NewestDays:
         listed = downloads.only(files.select(*_DOWNLOAD))
         checked = check_downloads(listed.matching(accounts(listed.lines)), self._fields)
         sound = checked.where(is_sound()).drop("line", "fault")
-        with cached(sound.withColumn("month", month_of("report_date"))) as rows:
+        with cached(sound.withColumn("day", day_of("report_date"))) as rows:
             self._rows.merge(rows, _keep_newest_days)
-            offers = rows.groupBy("month", *_DAY, "file_id").agg(F.count("*").alias("lines"))
+            month = month_of("report_date").alias("month")
+            offers = rows.groupBy(month, *_DAY, "file_id").agg(F.count("*").alias("lines"))
             self._offers.merge(offers, partial(overwrite_keys, keys=[*_DAY, "file_id"]))
 
     def rows(self) -> DataFrame:
         """The rows that are kept."""
-        return self._rows.read()
+        return self._rows.read().drop("day")
 
     def summary(self) -> DataFrame:
         """Per account and day: the kept file, its lines and sums, and the lines it replaced."""

@@ -20,6 +20,9 @@ from adtally.storage.scratch import checkpoint
 
 # A publisher's own order rate and its campaign's weigh the same once this many orders were due.
 _PRIOR_ORDERS = 5.0
+# Even a campaign without orders is due a fraction of one, so that it too shuns leaking publishers.
+_MIN_CAMPAIGN_ORDERS = 0.5
+_MONEY = "decimal(22,2)"
 
 
 def reallocate_budget(
@@ -36,32 +39,49 @@ def reallocate_budget(
     """
     if not 0 < elasticity < 1:
         raise ValueError("elasticity lies between 0 and 1: more spend buys more, but ever less")
-    buys = with_group_totals(
-        checkpoint(_expected_orders(rows, footprint)),
-        ["campaign"],
-        (F.sum("orders") / F.sum("current_spend")).alias("campaign_yield"),
+    if steps < 1:
+        raise ValueError("a plan has at least one step")
+    tilt = clamp(F.col("relative_yield") ** (1 / (1 - elasticity)), 1 / max_tilt, max_tilt)
+    weighted = (
+        _with_relative_yield(_expected_orders(rows, footprint))
+        .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(steps))))
+        .withColumn("weight", F.col("current_spend") * tilt ** (F.col("step") / steps))
     )
-    relative_yield = F.coalesce(
-        F.try_divide(F.col("orders") / F.col("current_spend"), "campaign_yield"), F.lit(1.0)
-    )
-    tilt = clamp(relative_yield ** (1 / (1 - elasticity)), 1 / max_tilt, max_tilt)
-    weighted = buys.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(steps)))).withColumn(
-        "weight", F.col("current_spend") * tilt ** (F.col("step") / steps)
-    )
-    balanced = with_group_totals(
-        weighted, ["campaign", "step"], (F.sum("current_spend") / F.sum("weight")).alias("scale")
-    )
-    spend = F.col("weight") * F.col("scale")
-    return balanced.select(
+    growth = F.col("planned_spend").cast("double") / F.col("current_spend")
+    return _share_out_budget(weighted).select(
         "campaign",
         "publisher",
         "step",
         "out_share",
-        relative_yield.alias("relative_yield"),
+        "relative_yield",
         "current_spend",
-        spend.alias("planned_spend"),
-        (F.col("orders") * (spend / F.col("current_spend")) ** elasticity).alias("expected_orders"),
+        "planned_spend",
+        (F.col("orders") * growth**elasticity).alias("expected_orders"),
+    )
+
+
+def _with_relative_yield(buys: DataFrame) -> DataFrame:
+    """Compare each publisher's orders for the money with those of its whole campaign."""
+    campaign_yield = (F.sum("orders") / F.sum("current_spend")).alias("campaign_yield")
+    relative = F.try_divide(F.col("orders") / F.col("current_spend"), "campaign_yield")
+    compared = with_group_totals(checkpoint(buys), ["campaign"], campaign_yield)
+    return compared.withColumn("relative_yield", F.coalesce(relative, F.lit(1.0)))
+
+
+def _share_out_budget(weighted: DataFrame) -> DataFrame:
+    """Divide each step's budget by ``weight``, in cents. The largest share evens it out."""
+    step = ["campaign", "step"]
+    scale = (F.sum("current_spend") / F.sum("weight")).alias("scale")
+    share = (F.col("weight") * F.col("scale")).cast(_MONEY)
+    shares = checkpoint(with_group_totals(weighted, step, scale).withColumn("share", share))
+    settled = with_group_totals(
+        shares,
+        step,
+        F.sum(F.col("current_spend") - F.col("share")).alias("rounding"),
+        F.max_by("publisher", F.struct("share", "publisher")).alias("largest"),
     )
+    extra = F.when(F.col("publisher") == F.col("largest"), F.col("rounding")).otherwise(0)
+    return settled.withColumn("planned_spend", (F.col("share") + extra).cast(_MONEY))
 
 
 def _expected_orders(rows: DataFrame, footprint: DataFrame) -> DataFrame:
@@ -72,14 +92,15 @@ def _expected_orders(rows: DataFrame, footprint: DataFrame) -> DataFrame:
         flag_footprint(rows.dropna(subset=["campaign", "publisher"]), footprint)
         .groupBy("campaign", "publisher")
         .agg(
-            total_cost().cast("double").alias("current_spend"),
+            total_cost().alias("current_spend"),
             F.greatest(total("impressions", where=inside), F.lit(0)).alias("reach"),
             F.greatest(total(*ORDERS, where=inside), F.lit(0)).alias("observed"),
             out_share.alias("out_share"),
         )
         .where("current_spend > 0")
     )
-    rate = F.coalesce(F.try_divide(F.sum("observed"), F.sum("reach")), F.lit(0.0))
+    campaign_orders = F.greatest(F.sum("observed"), F.lit(_MIN_CAMPAIGN_ORDERS))
+    rate = F.coalesce(F.try_divide(campaign_orders, F.sum("reach")), F.lit(0.0))
     due = F.col("reach") * F.col("campaign_rate")
     orders = due * (F.col("observed") + _PRIOR_ORDERS) / (due + _PRIOR_ORDERS)
     rated = with_group_totals(buys, ["campaign"], rate.alias("campaign_rate"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.operators.joins import join_null_safe, join_strategy
-from adtally.storage.scratch import checkpoint
+from adtally.storage.scratch import scratch_table
 
 
 class FactorModel:
@@ -36,11 +36,9 @@ class FactorModel:
         for dimension in self._dimensions:
             self._factors.pop(dimension, None)
             factor = F.try_divide(F.sum("events") + self._prior, F.sum("expected") + self._prior)
-            fitted = checkpoint(
-                self.predict(self._cells)
-                .groupBy(dimension)
-                .agg(F.coalesce(factor, F.lit(0.0)).alias(f"{dimension}_factor"))
-            )
+            named = F.coalesce(factor, F.lit(0.0)).alias(f"{dimension}_factor")
+            values = self.predict(self._cells).groupBy(dimension)
+            fitted = scratch_table(values.agg(named), "factors")
             # A dimension has the same values in every sweep, so one measurement holds for all.
             if dimension not in self._strategies:
                 self._strategies[dimension] = join_strategy(fitted)

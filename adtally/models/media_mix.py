@@ -26,7 +26,7 @@ from adtally.functions.names import without_marks
 from adtally.operators.joins import join_strategy
 from adtally.reports.footprint import flag_footprint
 from adtally.schema import ORDERS
-from adtally.storage.scratch import checkpoint
+from adtally.storage.scratch import checkpoint, scratch_table
 
 CARRY_OVER_DAYS = 7
 # The candidate curves: the share of an effect that is left a day later, and the daily impressions
@@ -141,7 +141,7 @@ def _fit_lifts(delivery: DataFrame, curves: Curves, tolerance: float, max_passes
         lifts = channels.select("channel", "lift", "trial")
         lifted = exposures.join(lifts.hint(by_channel), "channel")
         valued = lifted.join(_value_pressure(lifted, curves).hint(by_day), _MARKET_DAY)
-        channels = checkpoint(_refit_lifts(valued))
+        channels = scratch_table(_refit_lifts(valued), "lifts")
         is_moving = channels.agg(F.sum("moved") > F.sum("caused_orders") * tolerance).first()[0]
         if not is_moving:
             return channels

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.storage.scratch import checkpoint
+from adtally.storage.scratch import checkpoint, scratch_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = edges.toDF("node", "component").limit(0)
     merges = []
     while not (edges := checkpoint(_both_ways(edges))).isEmpty():
-        merged = checkpoint(_merge_into_least_neighbour(edges, seed=len(merges)))
+        merged = scratch_table(_merge_into_least_neighbour(edges, seed=len(merges)), "merges")
         merges.append(merged)
         edges = (
             edges.join(merged, "node")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adtally.operators.sampling import SAMPLE_SIZE, sample_per_group
 from adtally.plans.inputs import ad_rows, footprint
 from adtally.reports import estimates
-from adtally.storage.scratch import scratch_folder
+from adtally.storage.scratch import scratch_table
 
 
 def stratified_campaign_sample(
@@ -31,9 +31,7 @@ def approx_publisher_breadth(spark: SparkSession, warehouse: str) -> DataFrame:
 def approx_active_placements(spark: SparkSession, warehouse: str) -> DataFrame:
     """Store a sketch per day, and estimate from those alone the placements active in any period."""
     sketches = estimates.daily_placement_sketches(ad_rows(spark, warehouse))
-    folder = f"{scratch_folder(spark, 'placement-sketches')}/days"
-    sketches.write.parquet(folder)
-    return estimates.trailing_active_placements(spark.read.schema(sketches.schema).parquet(folder))
+    return estimates.trailing_active_placements(scratch_table(sketches, "placement-sketches"))
 
 
 def approx_impression_quantiles(spark: SparkSession, warehouse: str) -> DataFrame:

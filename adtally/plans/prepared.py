@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from adtally.ingest import market_list, token_lines
 from adtally.ingest.line_numbers import nth_lines
 from adtally.ingest.validation import is_sound
-from adtally.operators.filters import named_column
 from adtally.operators.sampling import SAMPLE_SIZE, sample_exact
 from adtally.plans import sql_parts as sql
 from adtally.plans.inputs import header, prepared_lines
@@ -131,13 +130,11 @@ def split_lines_by_field(
     spark: SparkSession, warehouse: str, field: str = "placement_cost_structure"
 ) -> DataFrame:
     """Write the lines as one data set per value of a field, and describe each as it reads back."""
-    lines = token_lines.with_field(
-        prepared_lines(spark, warehouse), header(spark, warehouse), field
-    )
+    names = header(spark, warehouse)
+    lines = token_lines.with_field(prepared_lines(spark, warehouse), names, field)
     folder = f"{scratch_folder(spark, 'split-lines')}/subsets"
-    write_split(lines, field, folder)
-    value = named_column(lines, field).alias("field_value")
-    subsets = read_split(spark, folder, lines.schema).groupBy(SUBSET, value)
+    write_split(lines, "field_value", folder)
+    subsets = read_split(spark, folder, lines.schema).groupBy(SUBSET, "field_value")
     return subsets.agg(
         F.count("*").alias("line_count"), F.count_distinct("file_id").alias("file_count")
     ).drop(SUBSET)

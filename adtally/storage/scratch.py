@@ -40,6 +40,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame, label: str) -> DataFrame:
+    """Write the rows to shared scratch space as Parquet, and read them back.
+
+    Loops need this in place of ``checkpoint``, which hands on Spark's estimate of the size. Joins
+    multiply estimates, and after a dozen passes the planner is busy with millions of digits.
+    """
+    spark = rows.sparkSession
+    folder = f"{scratch_folder(spark, label)}/rows"
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. They keep their lineage, so lost blocks come back."""

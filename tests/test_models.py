@@ -180,14 +180,15 @@ def test_every_budget_step_keeps_the_spend_and_loses_no_orders(spark, tables):
     plan = models.budget_reallocation(spark, tables).toPandas()
     amounts = ["current_spend", "planned_spend", "expected_orders"]
     steps = plan.groupby(["campaign", "step"])[amounts].sum()
-    np.testing.assert_allclose(steps.planned_spend, steps.current_spend)
+    assert (steps.planned_spend == steps.current_spend).all()
     gains = steps.groupby("campaign").expected_orders.diff().dropna()
     assert gains.min() > -1e-6 and gains.sum() > 0
     assert (plan.planned_spend > 0).all()
 
 
-def test_budget_leaves_leaking_and_costly_publishers(spark):
-    delivery = {"impressions": 10_000, "am_ct": 50, "media_cost": 100}
+@pytest.mark.parametrize("orders", [0, 50])
+def test_budget_leaves_leaking_and_costly_publishers(spark, orders):
+    delivery = {"impressions": 10_000, "am_ct": orders, "media_cost": 100}
     rows = ad_rows(
         spark,
         {**delivery, "publisher": "Good"},

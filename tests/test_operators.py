@@ -204,6 +204,11 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     assert values_of(members, "nodes") == [list(range(100)), list(range(500, 560)), [700, 701]]
 
 
+def test_a_chain_that_takes_many_passes_does_not_overwhelm_the_planner(spark):
+    labels = connected_components(spark.range(50_000).selectExpr("id", "id + 1"))
+    assert values_of(labels.groupBy("component").count(), "count") == [50_001]
+
+
 @pytest.mark.parametrize("limit", [0, 1, 2])
 def test_the_fuzzy_join_finds_exactly_the_near_pairs(spark, limit):
     texts = ["".join(text) for length in range(7) for text in product("a\U0001f4fa", repeat=length)]

@@ -101,6 +101,15 @@ def test_a_day_comes_whole_from_its_newest_download(spark, tmp_path, merges):
     ]
 
 
+def test_a_new_download_leaves_the_files_of_other_days_alone(spark, tmp_path):
+    files = {day: download([report_line(f"2015-01-0{day}")]) for day in (1, 2)}
+    lines, table = LineSet.of(line_table(spark, files)), NewestDays(spark, str(tmp_path))
+    table.merge(listed(spark, 1), lines)
+    files_before = set(table.rows().inputFiles())
+    table.merge(listed(spark, 2), lines)
+    assert files_before < set(table.rows().inputFiles())
+
+
 def test_a_stopped_merge_leaves_the_earlier_facts_and_can_be_run_again(spark, tmp_path):
     def table():
         return CurrentFacts(spark, str(tmp_path))
@@ -111,7 +120,10 @@ def test_a_stopped_merge_leaves_the_earlier_facts_and_can_be_run_again(spark, tm
         table().merge(later)
     assert values_of(table().facts(), "row_id") == [1, 2]
 
+    files_before = set(table().facts().inputFiles())
     table().merge(later)
+    (untouched,) = files_before & set(table().facts().inputFiles())
+    assert "month=2014-12" in untouched
     assert rows_of(table().facts(), "row_id", "clicks") == [(2, 0), (3, None)]
     assert values_of(table().quarantine(), "row_id") == [4]
 
