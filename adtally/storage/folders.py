@@ -65,15 +65,23 @@ def read_small_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def publish_small_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
-    """Create a new file that readers see either whole or not at all."""
-    file_system, draft = _locate(spark, f"{folder}/.{name}.{uuid4().hex}")
-    _, final = _locate(spark, f"{folder}/{name}")
-    stream = file_system.create(draft, False)
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
+    """Create a new file, and return its full address."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
+    return file_system.makeQualified(location).toUri().toString()
+
+
+def publish_small_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Create a new file that readers see either whole or not at all."""
+    draft_path = f"{folder}/.{name}.{uuid4().hex}"
+    write_bytes(spark, draft_path, text.encode())
+    file_system, draft = _locate(spark, draft_path)
+    _, final = _locate(spark, f"{folder}/{name}")
     if file_system.exists(final) or not file_system.rename(draft, final):
         raise FileExistsError(f"{folder}/{name} was written by another job")
 

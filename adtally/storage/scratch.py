@@ -1,7 +1,7 @@
 """Intermediate results, kept where they outlive any executor.
 
 The cluster names a shared folder in ``spark.checkpoint.dir``. Only a local session may leave it
-unset, and then gets a temporary folder.
+unset, and then gets a temporary folder that goes when the application ends.
 """
 
 from __future__ import annotations
@@ -12,8 +12,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adtally.session import overridden
 from adtally.storage.folders import make_temporary_folder
 
+_RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's shared scratch folder, which afterwards also takes its checkpoints."""
@@ -23,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="adtally-")
+        folder = make_temporary_folder(spark, tempfile.gettempdir(), "adtally")
     if not in_use:
         context.setCheckpointDir(folder)
     return folder
@@ -45,10 +48,12 @@ def scratch_table(rows: DataFrame, label: str) -> DataFrame:
 
     Loops need this in place of ``checkpoint``, which hands on Spark's estimate of the size. Joins
     multiply estimates, and after a dozen passes the planner is busy with millions of digits.
+    Nothing can need the shuffle files behind a written table, so they are released at once.
     """
     spark = rows.sparkSession
     folder = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(folder)
+    with overridden(spark, _RELEASE_SHUFFLE_FILES):
+        rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
