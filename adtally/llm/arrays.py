@@ -47,9 +47,9 @@ def least_in_run(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 
 def combine(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """A well-mixed 64-bit hash of each ordered pair of integers."""
-    mixed = first.astype(np.uint64, copy=False) * _GOLDEN
-    mixed += second.astype(np.uint64, copy=False)
+    """A well-mixed 64-bit hash of each ordered pair of 64-bit integers."""
+    mixed = first.view(np.uint64) * _GOLDEN
+    mixed += second.view(np.uint64)
     mixed ^= mixed >> np.uint64(30)
     mixed *= _MIX_A
     mixed ^= mixed >> np.uint64(27)

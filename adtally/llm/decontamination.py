@@ -22,7 +22,7 @@ from adtally.llm.arrays import bounds_of, list_array, owners, ranges, struct_arr
 from adtally.llm.rows import DOC_KEY, doc_key, enclose, join_findings, release
 from adtally.llm.spans import SPANS_TYPE, cut_spans, merge_spans, spans_array
 from adtally.llm.tasks import text_function
-from adtally.llm.words import NORMALISED_WORDS, Words, slide
+from adtally.llm.words import NORMALISED_WORDS, Words, window_hashes
 from adtally.operators.ordering import with_running_total
 from adtally.storage.scratch import scratch_table
 
@@ -144,8 +144,8 @@ class _WindowSet:
 
     def __init__(self, words: Words, length: int, items: np.ndarray, starts: np.ndarray):
         self.length = length
-        self._spellings = words.spellings
-        hashes = slide(words.hashes, length)[starts]
+        self._spellings = words.spell()
+        hashes = window_hashes(words.hashes, length)[starts]
         order = np.argsort(hashes)
         items, starts, hashes = items[order], starts[order], hashes[order]
         firsts, self._items = np.unique([words.first_copies(starts, hashes, length), items], axis=1)
@@ -158,7 +158,7 @@ class _WindowSet:
 
     def occurrences(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The text, the first word and the entry of this set, for each window that is in it."""
-        hashes = slide(words.hashes, self.length)
+        hashes = window_hashes(words.hashes, self.length)
         starts = np.flatnonzero(self._is_taken[self._slots(hashes)])
         low = np.searchsorted(self._hashes, hashes[starts], "left")
         counts = np.searchsorted(self._hashes, hashes[starts], "right") - low
@@ -166,7 +166,7 @@ class _WindowSet:
         rows = np.searchsorted(words.bounds, starts, "right") - 1
         is_real = starts + self.length <= words.bounds[rows + 1]
         for offset in range(self.length):
-            found = words.spellings.take(starts + offset)
+            found = words.spell(starts + offset)
             expected = self._spellings.take(self._starts[entries] + offset)
             is_real &= pc.equal(found, expected).to_numpy(zero_copy_only=False)
         return rows[is_real], starts[is_real], entries[is_real]

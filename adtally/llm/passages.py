@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 from adtally.llm.arrays import bounds_of, combine, least_in_run, owners, ranges
-from adtally.llm.words import FOLDED_WORDS, Words, slide
+from adtally.llm.words import FOLDED_WORDS, Words, window_hashes
 
 PASSAGE_WORDS = 64
 
@@ -87,7 +87,7 @@ def _repetitions(words: Words, word_counts: np.ndarray) -> list[np.ndarray]:
     stutters[1:] = in_passage[1:] == in_passage[:-1]
     text, starts = words.windows(_PHRASE_WORDS)
     echoes = np.zeros(len(in_passage), bool)
-    echoes[starts] = _seen_before(combine(slide(words.hashes, _PHRASE_WORDS)[starts], text))
+    echoes[starts] = _seen_before(combine(window_hashes(words.hashes, _PHRASE_WORDS)[starts], text))
     return [stutters, _seen_before(in_passage), echoes]
 
 

@@ -28,12 +28,12 @@ from adtally.llm.arrays import bounds_of, combine, runs
 from adtally.llm.rows import DOC_KEY, doc_key, join_findings, release
 from adtally.llm.spans import cut_spans
 from adtally.llm.tasks import map_slices
-from adtally.llm.words import EXACT_WORDS, Words, slide
+from adtally.llm.words import EXACT_WORDS, Words, concatenated, window_hashes, window_minima
 from adtally.operators.balancing import writer_tasks
 from adtally.storage.scratch import scratch_table
 
 # The share of the corpus that one bucket is responsible for.
-BUCKET_BYTES = 3 << 20
+BUCKET_BYTES = 2 << 20
 
 _MINIMISER_WORDS = 4
 _BUCKETS_PER_TASK = 4
@@ -46,6 +46,7 @@ _SIFT_AT = 5
 # be a repeat.
 _HEAD = [*DOC_KEY, "start", "windows"]
 _REPEATS_SCHEMA = ", ".join(f"{name} bigint" for name in _HEAD)
+_PARCELS = pa.schema({"bucket": pa.int64(), "heads": pa.binary(), "strings": pa.binary()})
 
 
 def remove_repeated_passages(
@@ -95,7 +96,7 @@ class _Router:
 
     def by_minimiser(self, words: Words, starts: np.ndarray) -> np.ndarray:
         length = min(_MINIMISER_WORDS, self.window)
-        minimisers = slide(slide(words.hashes, length), self.window - length + 1, np.minimum)
+        minimisers = window_minima(window_hashes(words.hashes, length), self.window - length + 1)
         return self.by_hash(minimisers[starts])
 
     def by_hash(self, hashes: np.ndarray) -> np.ndarray:
@@ -121,7 +122,7 @@ class _Windows:
         self.words = Words(stretches["text"])
         self._stretch, self.starts = self.words.windows(length)
         self._shift = stretches["start"].to_numpy() - self.words.bounds[:-1]
-        self.hashes = slide(self.words.hashes, length)[self.starts]
+        self.hashes = window_hashes(self.words.hashes, length)[self.starts]
         first = self.words.first_copies(self.starts, self.hashes, length)
         is_first = first == np.arange(len(first))
         self.firsts, copies = np.flatnonzero(is_first), np.flatnonzero(~is_first)
@@ -197,18 +198,16 @@ def _find_repeats(
 def _pack(stretches: pa.RecordBatch, buckets: np.ndarray) -> pa.RecordBatch:
     order = np.argsort(buckets, kind="stable")
     stretches, buckets = stretches.take(order), buckets[order]
-    strings = stretches["text"].to_pylist()
-    sizes = np.fromiter(map(len, strings), np.int64, len(strings))
-    heads = np.stack([*(stretches[name].to_numpy() for name in _HEAD), sizes])
+    strings, bounds = concatenated(stretches["text"])
+    heads = np.stack([*(stretches[name].to_numpy() for name in _HEAD), np.diff(bounds)])
     opens, counts = runs(buckets)
-    parcels = [slice(low, low + count) for low, count in zip(opens, counts)]
-    compress = ZstdCompressor(level=1).compress
+    compress, parcels = ZstdCompressor(level=1).compress, list(zip(opens, opens + counts))
     columns = {
         "bucket": buckets[opens],
-        "heads": pa.array([compress(heads[:, rows].tobytes()) for rows in parcels], pa.binary()),
-        "strings": pa.array([compress(b"".join(strings[rows])) for rows in parcels], pa.binary()),
+        "heads": [compress(heads[:, low:high].tobytes()) for low, high in parcels],
+        "strings": [compress(strings[bounds[low] : bounds[high]]) for low, high in parcels],
     }
-    return pa.record_batch(columns)
+    return pa.record_batch(columns, schema=_PARCELS)
 
 
 def _unpack(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Callable
+from collections.abc import Iterator
 from functools import cached_property
 from typing import NamedTuple
 
@@ -13,6 +13,10 @@ from xxhash import xxh3_64_intdigest
 
 from adtally.llm.arrays import bounds_of, combine, least_in_run, owners, ranges
 
+_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+# Any large odd number with well-mixed bits will do.
+_BASE = 0xD1342543DE82EF95
+
 
 class WordRule(NamedTuple):
     """The ASCII characters that separate words, and whether A to Z count as lower case."""
@@ -35,40 +39,50 @@ class Words:
     """
 
     def __init__(self, texts: pa.Array, rule: WordRule = EXACT_WORDS):
-        self.data, self.text_bounds = _concatenated(texts)
+        self.data, self.text_bounds = concatenated(texts)
         self._rule = rule
         classes = bytes(byte not in rule.separators for byte in range(256))
-        self._inside = np.frombuffer(self.data.translate(classes), bool)
+        inside = np.frombuffer(self.data.translate(classes), bool)
         continues = np.zeros(len(self.data) + 1, bool)
-        continues[1:-1] = self._inside[1:] & self._inside[:-1]
+        continues[1:-1] = inside[1:] & inside[:-1]
         continues[self.text_bounds] = False
-        self.starts = np.flatnonzero(self._inside & ~continues[:-1])
-        self.ends = np.flatnonzero(self._inside & ~continues[1:]) + 1
+        self.starts = np.flatnonzero(inside > continues[:-1])
+        self.ends = np.flatnonzero(inside > continues[1:]) + 1
         self.bounds = np.searchsorted(self.starts, self.text_bounds)
         self.counts = np.diff(self.bounds)
 
     @cached_property
-    def spellings(self) -> pa.LargeBinaryArray:
-        """Every word as it is compared."""
-        data = self.data.lower() if self._rule.fold_case else self.data
-        letters = np.frombuffer(data, np.uint8)[self._inside]
-        buffers = [None, pa.py_buffer(bounds_of(self.ends - self.starts)), pa.py_buffer(letters)]
-        return pa.Array.from_buffers(pa.large_binary(), len(self.starts), buffers)
+    def _compared(self) -> bytes:
+        """The bytes as they are compared, padded so that eight can be read from any place."""
+        return (self.data.lower() if self._rule.fold_case else self.data) + bytes(8)
 
     @cached_property
-    def _encoded(self) -> pa.DictionaryArray:
-        return self.spellings.dictionary_encode()
+    def _words_and_gaps(self) -> pa.LargeBinaryArray:
+        edges = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
+        buffers = [None, pa.py_buffer(edges), pa.py_buffer(self._compared)]
+        return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
 
-    @property
-    def ids(self) -> np.ndarray:
-        """Numbers that are equal exactly for equal words of these texts."""
-        return self._encoded.indices.to_numpy()
+    def spell(self, words: np.ndarray | None = None) -> pa.LargeBinaryArray:
+        """The given words, or all, as they are compared."""
+        return self._words_and_gaps.take(2 * (np.arange(self.bounds[-1]) if words is None else words))
 
     @cached_property
     def hashes(self) -> np.ndarray:
-        """Every word's 64-bit hash, which is the same in all tasks."""
-        vocabulary = self._encoded.dictionary.to_pylist()
-        return np.fromiter(map(xxh3_64_intdigest, vocabulary), np.uint64, len(vocabulary))[self.ids]
+        """Every word's 64-bit hash, from its length and all its bytes, eight at a time."""
+        eight_from = np.ndarray(len(self.data), "<u8", self._compared, strides=1)
+
+        def hash_chunks(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+            remaining = ends - starts
+            return combine(eight_from[starts] & _LOW_BYTES.take(remaining, mode="clip"), remaining)
+
+        hashes = hash_chunks(self.starts, self.ends)
+        long = np.flatnonzero(self.ends - self.starts > 8)
+        starts, ends = self.starts[long], self.ends[long]
+        further = (ends - starts - 1) >> 3
+        word, offsets = owners(further), 8 * ranges(np.ones_like(further), further)
+        tails = hash_chunks(starts[word] + offsets, ends[word])
+        hashes[long] = combine(hashes[long], np.add.reduceat(tails, bounds_of(further)[:-1]))
+        return hashes
 
     def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """The text and the first word of every window of ``length`` words within one text."""
@@ -83,12 +97,12 @@ class Words:
         """
         first = np.arange(len(starts))
         pending = np.argsort(hashes)
-        ids = self.ids
         while len(pending):
             leaders = least_in_run(hashes[pending], pending)
             follows = pending != leaders
             pending, leaders = pending[follows], leaders[follows]
             own, other = starts[pending], starts[leaders]
+            ids = self._number_words(np.concatenate([own, other]), length)
             same = np.ones(len(pending), bool)
             for offset in range(length):
                 same &= ids[offset:][own] == ids[offset:][other]
@@ -96,21 +110,41 @@ class Words:
             pending = pending[~same]
         return first
 
+    def _number_words(self, starts: np.ndarray, length: int) -> np.ndarray:
+        """A number for each word in the given windows, equal exactly for equal words."""
+        opens = np.zeros(self.bounds[-1] + length - 1, bool)
+        opens[starts + length - 1] = True
+        covered = np.flatnonzero(~window_minima(~opens, length))
+        ids = np.empty(self.bounds[-1], np.int32)
+        ids[covered] = self.spell(covered).dictionary_encode().indices
+        return ids
 
-def slide(values: np.ndarray, length: int, merge: Callable = combine) -> np.ndarray:
-    """Fold every ``length`` consecutive values into one, by default into their hash.
 
-    Spans double from step to step and may overlap, which suits hashes and minima but not sums.
-    """
+def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
+    """A polynomial hash of every ``length`` consecutive word hashes."""
+    for step in _doubling_steps(length):
+        longer = hashes[:-step] * np.uint64(pow(_BASE, step, 1 << 64))
+        hashes = np.add(longer, hashes[step:], out=longer)
+    return hashes
+
+
+def window_minima(values: np.ndarray, length: int) -> np.ndarray:
+    """The least of every ``length`` consecutive values."""
+    for step in _doubling_steps(length):
+        values = np.minimum(values[:-step], values[step:])
+    return values
+
+
+def _doubling_steps(length: int) -> Iterator[int]:
+    """The shifts by which windows grow from one value to ``length``. The last may make them overlap."""
     span = 1
     while span < length:
-        step = min(span, length - span)
-        values = merge(values[:-step], values[step:])
+        yield (step := min(span, length - span))
         span += step
-    return values
 
 
-def _concatenated(texts: pa.Array) -> tuple[bytes, np.ndarray]:
+def concatenated(texts: pa.Array) -> tuple[bytes, np.ndarray]:
+    """The bytes of all the texts, and each one's bounds in them."""
     if not len(texts):
         return b"", np.zeros(1, np.int64)
     texts = texts.cast(pa.large_binary()).fill_null(b"")

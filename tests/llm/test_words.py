@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from adtally.llm.spans import SPANS_TYPE, cut_spans
-from adtally.llm.words import EXACT_WORDS, NORMALISED_WORDS, Words, slide
+from adtally.llm.words import EXACT_WORDS, NORMALISED_WORDS, Words, window_minima
 
 TEXTS = st.lists(st.none() | st.text("aB é \t\n\x0b\x1c_-9😀", max_size=12), max_size=6)
 
@@ -26,14 +26,21 @@ def test_words_are_those_of_the_patterns(texts):
         expected = [re.findall(pattern, text.lower() if rule.fold_case else text) for text in raw]
         words = Words(sliced, rule)
         assert words.counts.tolist() == list(map(len, expected))
-        assert words.spellings.to_pylist() == sum(expected, [])
+        assert words.spell().to_pylist() == sum(expected, [])
+
+
+def test_hashes_tell_words_apart_by_any_byte_and_ignore_their_surroundings():
+    spelt = [f"{'a' * before}{mark}{'a' * after}" for before in range(20) for after in range(20) for mark in "ab\0"]
+    words = Words(pa.array([" ".join(spelt), "\n".join(reversed(spelt))]))
+    pairs = set(zip(words.spell().to_pylist(), words.hashes))
+    assert len(pairs) == len(set(spelt)) == len(set(words.hashes))
 
 
 def test_sliding_minima():
     values = np.random.default_rng(0).integers(100, size=40)
     for length in (1, 2, 7, 16, 40, 41):
         expected = [values[at : at + length].min() for at in range(41 - length)]
-        assert slide(values, length, np.minimum).tolist() == expected
+        assert window_minima(values, length).tolist() == expected
 
 
 def test_copies_are_exact_even_if_all_hashes_collide():
