@@ -12,7 +12,8 @@ import json
 import math
 from array import array
 from functools import cache, lru_cache
-from itertools import accumulate, pairwise
+from itertools import accumulate, compress
+from operator import sub
 
 import ahocorasick
 import numpy as np
@@ -24,14 +25,17 @@ _PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 # A text that stops within one of these is cut into other pieces than the whole text is.
 _UNSTABLE = regex.compile(r"\s{2,}|'(?:re|ve|ll)")
 # Below the first unassigned code point, all editions of Unicode agree on what is a letter.
-_BEYOND_LATIN = regex.compile(r"[^\x00-ͷ]")
+_BEYOND_LATIN = regex.compile(r"[^\x00-\u0377]")
 
 # Bytes that stand for themselves in a vocabulary. The others are numbered on from U+0100.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _UNPRINTABLE = sorted(set(range(256)) - set(_PRINTABLE))
-_SYMBOL_OF_BYTE = {byte: 0x100 + number for number, byte in enumerate(_UNPRINTABLE)}
+_SYMBOLS = "".join(chr(b if b in _PRINTABLE else 0x100 + _UNPRINTABLE.index(b)) for b in range(256))
+_OPENS_CHARACTER = bytes(byte & 0xC0 != 0x80 for byte in range(256))
 
-_CACHED_PIECES = 1 << 20
+# Each cache takes a few tens of megabytes.
+_CACHED_PIECES = 300_000
+_CACHED_PAIRS = 100_000
 _LONGEST_CACHED = 64
 
 
@@ -108,7 +112,7 @@ class _PieceSteps(dict):
     def __init__(self, merges: list):
         pairs = [tuple(merge.split(" ") if isinstance(merge, str) else merge) for merge in merges]
         self._rank_of_pair = {pair: rank for rank, pair in enumerate(pairs)}
-        self._made_by = {chr(_SYMBOL_OF_BYTE.get(b, b)): (-1, None, None) for b in range(256)}
+        self._made_by = dict.fromkeys(_SYMBOLS, (-1, None, None))
         for rank, (left, right) in enumerate(pairs):
             if {left, right} <= self._made_by.keys() and self._stay_apart(left, right, rank):
                 self._made_by[left + right] = (rank, left, right)
@@ -116,26 +120,31 @@ class _PieceSteps(dict):
         for token in self._made_by:
             self._tokens.add_word(token, token)
         self._tokens.make_automaton()
+        self._may_follow = lru_cache(_CACHED_PAIRS)(self._stay_apart)
 
     def __missing__(self, piece: str) -> bytes:
-        counts = self._counts_by_byte(piece.encode())
-        if not piece.isascii():
-            counts = [counts[at] for at in accumulate((len(c.encode()) for c in piece), initial=0)]
-        steps = array("h", [after - before for before, after in pairwise(counts)]).tobytes()
+        data = piece.encode()
+        counts = self._counts_by_byte(data)
+        if len(data) > len(piece):
+            counts = [*compress(counts, data.translate(_OPENS_CHARACTER)), counts[-1]]
+        steps = array("h", map(sub, counts[1:], counts)).tobytes()
         if len(self) >= _CACHED_PIECES:
-            self.clear()
+            # Frequent pieces are met early, so the later half makes room.
+            for _ in range(_CACHED_PIECES // 2):
+                self.popitem()
         if len(piece) <= _LONGEST_CACHED:
             self[piece] = steps
         return steps
 
     def _counts_by_byte(self, data: bytes) -> list[int]:
-        counts, last_tokens = [0], [None]
-        for at, token in self._tokens.iter(data.decode("latin-1").translate(_SYMBOL_OF_BYTE)):
-            start = at + 1 - len(token)
-            is_open = len(counts) == at + 1
-            if is_open and (start == 0 or self._stay_apart(last_tokens[start], token)):
-                counts.append(counts[start] + 1)
-                last_tokens.append(token)
+        counts, last_tokens, done = [0], [None], 0
+        for at, token in self._tokens.iter(data.decode("latin-1").translate(_SYMBOLS)):
+            if at == done:
+                start = at + 1 - len(token)
+                if start == 0 or self._may_follow(last_tokens[start], token):
+                    counts.append(counts[start] + 1)
+                    last_tokens.append(token)
+                    done += 1
         return counts
 
     def _stay_apart(self, left: str, right: str, until: float = math.inf) -> bool:
