@@ -37,6 +37,23 @@ def with_fingerprints(docs: DataFrame) -> DataFrame:
     return release(trees, fingerprint=F.col("tree.root"), tree=F.col("tree"))
 
 
+def compare_versions(docs: DataFrame, *versions: str) -> DataFrame:
+    """Add the ``fingerprint`` of ``text``, and compare it with the texts in other columns.
+
+    A column ``x`` brings ``x_fingerprint``, the likeness ``near_x``, and ``changed_in_x``: the
+    paragraphs of that version that are new. Nulls count as empty texts.
+    """
+    trees = enclose(docs, once(merkle_tree("text")).alias("tree"))
+    results = {"fingerprint": F.col("tree.root")}
+    for number, version in enumerate(versions):
+        trees = trees.withColumn(f"tree_{number}", once(merkle_tree(F.col("row")[version])))
+        own, other = F.col("tree"), F.col(f"tree_{number}")
+        results[f"{version}_fingerprint"] = other["root"]
+        results[f"near_{version}"] = likeness(own, other)
+        results[f"changed_in_{version}"] = changed_paragraphs(other, own)
+    return release(trees, **results)
+
+
 def merkle_tree(text: Column | str) -> Column:
     """The tree of a text."""
     paragraphs = F.transform(F.split(or_empty(text), "\n"), _paragraph)

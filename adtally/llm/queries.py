@@ -1,4 +1,4 @@
-"""The operators applied to a folder of corpus tables, each giving one slim row per input row.
+"""The operators applied to a folder of corpus tables, each giving one row per input row.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality),
 ``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and ``conversations`` (conv_id, turn,
@@ -17,12 +17,17 @@ from pyspark.sql import functions as F
 from adtally.llm.attention import AttentionNetwork
 from adtally.llm.decontamination import find_contamination
 from adtally.llm.expressions import or_empty
+from adtally.llm.jaccard_join import near_duplicate_groups
+from adtally.llm.line_dedup import remove_repeated_lines
 from adtally.llm.main_text import extract_main_text
+from adtally.llm.mixing import MIX_KEY, cyclic_weights, plan_mix
 from adtally.llm.quality import fit_quality_model, score_quality
 from adtally.llm.substring_dedup import remove_repeated_passages
 from adtally.llm.token_counts import with_prefix_counts
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
+# The sources take these weights in turn, in the order of their names.
+SOURCE_WEIGHTS = (1, 2, 3)
 
 _WORD_SQL = r"'[^\x20\x09-\x0D]+'"
 _FOLDED_SQL = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
@@ -62,6 +67,62 @@ def page_articles(spark: SparkSession, folder: str) -> DataFrame:
     return pages.select("page_id", "url", "text", "n_chars")
 
 
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the later copies of repeated runs of lines, and what it lost."""
+    docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
+    n_removed = F.size("removed_lines").cast("bigint").alias("n_removed")
+    return remove_repeated_lines(docs).select("doc_id", "n_lines", n_removed, "removed_lines", "text")
+
+
+DEDUPLICATED_LINES_SQL = r"""
+WITH lines AS (
+    SELECT doc_id, unnest(range(1, len(parts) + 1)) AS line_no, unnest(parts) AS line
+    FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents WHERE text <> '')
+), filled AS (
+    SELECT *, lead(content) OVER (PARTITION BY doc_id ORDER BY line_no) AS following
+    FROM (SELECT *, regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS content
+          FROM lines)
+    WHERE content <> ''
+), repeats AS (
+    SELECT doc_id, line_no,
+           length(content) >= 40
+               AND row_number() OVER (PARTITION BY content ORDER BY doc_id, line_no) > 1 AS alone,
+           following IS NOT NULL AND row_number()
+               OVER (PARTITION BY content, following ORDER BY doc_id, line_no) > 1 AS paired
+    FROM filled
+), marked AS (
+    SELECT doc_id, line_no,
+           alone OR bool_or(paired) OVER (PARTITION BY doc_id ORDER BY line_no ROWS 1 PRECEDING) AS gone
+    FROM repeats
+), kept AS (
+    SELECT doc_id, count(*) AS n_lines, list(line_no ORDER BY line_no) FILTER (gone) AS removed,
+           coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (gone IS NOT true), '') AS rest
+    FROM lines LEFT JOIN marked USING (doc_id, line_no) GROUP BY doc_id
+)
+SELECT doc_id, coalesce(n_lines, 0) AS n_lines, coalesce(len(removed), 0) AS n_removed,
+       coalesce(removed, []) AS removed_lines, coalesce(rest, text) AS text
+FROM documents LEFT JOIN kept USING (doc_id)
+"""
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mix by ``SOURCE_WEIGHTS`` takes from every document, and into which shards."""
+    docs = read_corpus_table(spark, folder, "documents")
+    plan = plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS))
+    uses = plan.draws.groupBy(*MIX_KEY).agg(
+        F.sum("taken").alias("taken"), F.sort_array(F.collect_list("shard")).alias("shards")
+    )
+    return plan.documents.join(uses, MIX_KEY, "left").select(
+        "doc_id",
+        "size",
+        "source_size",
+        "target",
+        F.coalesce("taken", F.lit(0)).alias("taken"),
+        "source",
+        F.coalesce("shards", F.array()).alias("shards"),
+    )
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document are benchmark text, and a digest of the items concerned."""
     docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
@@ -147,3 +208,34 @@ def token_counts(
         "n_tokens",
         (F.col("n_tokens") > limit).alias("over_limit"),
     )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group and number of links, by 3-word shingles that are 90 percent alike."""
+    docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
+    groups = near_duplicate_groups(docs, shingle_words=3, threshold=0.9)
+    return groups.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+SIMILAR_DOCUMENTS_SQL = rf"""
+WITH RECURSIVE shingles AS (
+    SELECT DISTINCT doc_id, unnest([array_to_string(words[i:i + 2], ' ')
+                                    FOR i IN range(1, greatest(len(words) - 1, 2))]) AS shingle
+    FROM (SELECT doc_id, regexp_extract_all({_FOLDED_SQL}, {_WORD_SQL}) AS words FROM documents)
+    WHERE len(words) > 0
+), sized AS (
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles
+), links AS (
+    SELECT a.doc_id, b.doc_id AS other, a.size
+    FROM sized a JOIN sized b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size
+    HAVING 100 * count(*) >= 90 * (a.size + b.size - count(*))
+), reached AS (
+    SELECT doc_id, doc_id AS origin FROM documents
+    UNION SELECT other, origin FROM reached JOIN links USING (doc_id)
+)
+SELECT doc_id, coalesce(min(size), 0) AS n_shingles, min(origin) AS component_id,
+       count(*) FILTER (other <> doc_id) AS n_links
+FROM (SELECT doc_id, min(origin) AS origin FROM reached GROUP BY doc_id)
+LEFT JOIN links USING (doc_id) GROUP BY doc_id
+"""

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
 from adtally.llm.arrays import runs
@@ -17,6 +19,8 @@ from adtally.storage.shipping import ship_package
 # A slice holds this much text, plus the rest of its last text.
 SLICE_BYTES = 2 << 20
 
+_ROWS_AT_ONCE = 64
+
 
 def text_function(
     spark: SparkSession, work: Callable[..., pa.Array], result_type: DataType | str
@@ -48,6 +52,26 @@ def map_slices(
     return rows.mapInArrow(by_slice, schema)
 
 
+def map_rows(
+    rows: DataFrame, work: Callable[[Iterator[dict]], Iterator[tuple]], schema: str
+) -> DataFrame:
+    """Stream each partition's rows, in order, through a generator of other rows."""
+    ship_package(rows.sparkSession)
+    arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
+
+    def records(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            for start in range(0, len(batch), _ROWS_AT_ONCE):
+                yield from batch.slice(start, _ROWS_AT_ONCE).to_pylist()
+
+    def stream(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = work(records(batches))
+        while some := list(islice(results, _ROWS_AT_ONCE)):
+            yield pa.record_batch(list(map(list, zip(*some))), schema=arrow_schema)
+
+    return rows.mapInArrow(stream, schema)
+
+
 def strings_of(texts: pa.Array) -> list[str]:
     """Python strings: empty for null, and with U+FFFD for bytes that are not UTF-8."""
     raw = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()

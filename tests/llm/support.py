@@ -61,4 +61,4 @@ def assert_matches_corpus_sql(frame, folder, sql):
             connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
         result = connection.execute(sql)
         assert frame.columns == [column[0] for column in result.description]
-        assert Counter(map(tuple, frame.collect())) == Counter(result.fetchall())
+        assert sorted(map(tuple, frame.collect())) == sorted(result.fetchall())
