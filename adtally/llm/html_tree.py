@@ -17,7 +17,7 @@ _INLINE = frozenset(
     "picture q rp rt ruby s samp small source span strike strong sub sup time tt u var wbr".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Elements whose content is no text for a reader. All but the last few cannot hold markup either.
+# Elements whose content is no text for a reader. That of the raw ones is no markup either.
 _RAW = ("script", "style", "title", "textarea", "iframe", "noscript", "noframes")
 _UNSEEN = frozenset((*_RAW, *"template svg canvas object video audio select button".split()))
 # The open elements that a start tag ends, beside a paragraph or a heading.
@@ -79,7 +79,7 @@ class _Reader(HTMLParser):
         is_unseen = tag in _UNSEEN or (bool(attributes) and _is_hidden(attributes))
         if tag in _VOID:
             if tag in ("br", "hr"):
-                self.handle_data(" ")
+                self.end_block()
         elif tag in ("html", "head", "body"):
             self.end_block()
         elif is_unseen or tag not in _INLINE:

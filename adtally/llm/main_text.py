@@ -9,37 +9,44 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Callable, Iterable
 from functools import lru_cache
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.llm.html_tree import PARAGRAPHS, Element, read_page
+from adtally.llm.html_tree import HEADINGS, PARAGRAPHS, Block, Element, read_page
 from adtally.llm.rows import enclose, release
 from adtally.llm.tasks import strings_of, text_function
 
 # Furniture is what surrounds an article. It is known by its tag, or by a word in its names.
 _FURNITURE_TAGS = frozenset("nav aside header footer form menu dialog search".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs "
-    "comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog "
-    "disclaimer discussion disqus foot footer gdpr header login masthead menu menubar modal nav "
-    "navbar navigation newsletter notice outbrain overlay pager pagination popup promo recommended "
-    "related replies reply respond share sharing side sidebar signup skip social sponsor sponsored "
-    "subscribe taboola toolbar topbar widget".split()
+_COMMENT_WORDS = frozenset("comment commentlist comments discussion replies reply respond".split())
+_FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
+    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs "
+    "complementary consent contentinfo cookie cookies copyright dialog disclaimer foot footer gdpr "
+    "header login masthead menu menubar modal nav navbar navigation newsletter notice overlay "
+    "pager pagination popup promo recommended related share sharing side sidebar signup skip "
+    "social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _ARTICLE_WORDS = frozenset("article blog body content entry main post story text".split())
 # A name with one of these before its last word describes the page or its topic, not the element.
 _MODIFIERS = frozenset("category has is no tag with without".split())
 _WORD_IN_NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_PROSE_TAGS = PARAGRAPHS | {"blockquote", "dl", "figure", "ol", "ul"}
 _COMMAS = ",،、，"
 
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _FULL_PARAGRAPH_CHARS = 25
 _ARTICLE_FACTOR = 3
-_HEADLINE_FACTOR = 2
-_SIBLING_SHARE = 0.2
+# The first paragraph of this length after a headline is likely to open the article.
+_LEAD_CHARS = 50
+_LEAD_FACTOR = 2
+# The share of the best score that a sibling needs, if it is named alike and if it is not.
+_TWIN_SHARE = 0.2
+_SIBLING_SHARE = 0.5
 _PROSE_LINK_DENSITY = 0.25
 _MENU_LINK_DENSITY = 0.5
 
@@ -48,8 +55,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """Add the article in each page's ``html`` as ``text``, and its length as ``n_chars``.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, hidden elements and reader
-    comments are left out. Character references are decoded, ASCII white space becomes one space, and
-    blocks are joined in page order by one space. Every row is read by itself, to any length and
+    comments are left out. Character references are decoded, ASCII white space becomes one space,
+    and blocks are joined in page order by one space. Every row is read by itself, to any length and
     depth. A null page, or one without an article, gives the empty text.
     """
 
@@ -70,14 +77,13 @@ class _Page:
     """A page without its furniture, with the score of every container."""
 
     def __init__(self, html: str):
-        self._elements, blocks = read_page(html)
-        self._blocks = blocks
+        self._elements, self._blocks = read_page(html)
         furniture = self._furniture()
-        self._blocks = [block for block in blocks if block.element not in furniture]
+        self._blocks = [block for block in self._blocks if block.element not in furniture]
         self._chars = self._per_subtree(lambda block: len(block.text))
         self._link_chars = self._per_subtree(lambda block: block.link_chars)
-        self._headlines = self._per_subtree(lambda block: block.element.tag == "h1")
-        self._scores = {element: self._score(element, n) for element, n in self._points().items()}
+        self._headed = _with_ancestors(b.element for b in self._blocks if b.element.tag == "h1")
+        self._scores = self._score_containers()
 
     def article(self) -> list[str]:
         best = max(self._scores, key=self._scores.get, default=None)
@@ -97,25 +103,28 @@ class _Page:
     def _furniture(self) -> set[Element]:
         """The elements in furniture. What wraps the article is none, whatever it is called."""
         chars = self._per_subtree(lambda block: len(block.text))
-        headlines = self._per_subtree(lambda block: block.element.tag == "h1")
-        page_chars = chars[self._elements[0]]
-        around_main, in_article, furniture = set(), set(), set()
-        for element in reversed(self._elements):
-            if element.tag == "main" or element in around_main:
-                around_main.update((element, element.parent))
-        for element in self._elements:
+        visible = [element for element in self._elements if element in chars]
+        around_main = _with_ancestors(element for element in visible if element.tag == "main")
+        headed = _with_ancestors(element for element in visible if element.tag == "h1")
+        around_article = _with_ancestors(filter(_is_named_as_article, visible))
+        in_article, furniture = set(), set()
+
+        def is_wrapper(element: Element) -> bool:
+            is_bulk = 2 * chars[element] > chars[visible[0]] and element.tag in ("div", "form")
+            if element in headed:
+                return is_bulk or element in in_article or element in around_main
+            may_wrap = is_bulk and _COMMENT_WORDS.isdisjoint(_words_in(element.names))
+            return element in around_main or (may_wrap and element in around_article)
+
+        for element in visible:
             if element.tag == "article" or element.parent in in_article:
                 in_article.add(element)
-            is_bulk = 2 * chars[element] > page_chars and element.tag not in ("header", "nav")
-            is_wrapper = element in around_main or (
-                headlines[element] and (is_bulk or element.parent in in_article)
-            )
             is_named = element.tag in _FURNITURE_TAGS or _words_in(element.names) & _FURNITURE_WORDS
-            if element.parent in furniture or (is_named and not is_wrapper):
+            if element.parent in furniture or (is_named and not is_wrapper(element)):
                 furniture.add(element)
         return furniture
 
-    def _per_subtree(self, measure) -> Counter:
+    def _per_subtree(self, measure: Callable[[Block], int]) -> Counter:
         sums = Counter()
         for block in self._blocks:
             sums[block.element] += measure(block)
@@ -124,25 +133,38 @@ class _Page:
                 sums[element.parent] += sums[element]
         return sums
 
-    def _points(self) -> Counter:
-        points = Counter()
+    def _score_containers(self) -> Counter:
+        points, leads, seeks_lead = Counter(), set(), False
+        paragraph_divs = self._divs_used_as_paragraphs()
         for element, text, link_chars in self._blocks:
-            chars = len(text) - link_chars
+            is_paragraph = element.tag in PARAGRAPHS or element in paragraph_divs
+            ancestor, chars = element.parent if is_paragraph else element, len(text) - link_chars
+            if element.tag in HEADINGS:
+                seeks_lead |= element.tag == "h1"
+            elif seeks_lead and chars >= _LEAD_CHARS:
+                seeks_lead = False
+                leads.add(ancestor)
             earned = min(chars / _FULL_PARAGRAPH_CHARS, 1) + min(chars / 100, 3)
             earned += sum(map(text.count, _COMMAS))
-            ancestor = element.parent if element.tag in PARAGRAPHS else element
             for share in _ANCESTOR_SHARES:
                 if ancestor:
                     points[ancestor] += share * earned
                     ancestor = ancestor.parent
+        for element in points:
+            points[element] *= 1 - self._link_density(element)
+            points[element] *= _ARTICLE_FACTOR if _is_named_as_article(element) else 1
+            points[element] *= _LEAD_FACTOR if element in leads else 1
         return points
 
-    def _score(self, element: Element, points: float) -> float:
-        if element.tag in ("article", "main") or _words_in(element.names) & _ARTICLE_WORDS:
-            points *= _ARTICLE_FACTOR
-        if self._headlines[element]:
-            points *= _HEADLINE_FACTOR
-        return points * (1 - self._link_density(element))
+    def _divs_used_as_paragraphs(self) -> set[Element]:
+        """Neighbouring divisions that are named alike and hold one block each."""
+        found = set()
+        for pair in pairwise(self._blocks):
+            one, other = (block.element for block in pair)
+            is_row = one.tag == "div" and one.parent is other.parent and _are_alike(one, other)
+            if is_row and all(len(block.text) == self._chars[block.element] for block in pair):
+                found.update((one, other))
+        return found
 
     def _link_density(self, element: Element) -> float:
         return self._link_chars[element] / (self._chars[element] or 1)
@@ -163,15 +185,35 @@ class _Page:
         """Whether a sibling of the best container belongs to the same article."""
         if self._link_density(sibling) >= _PROSE_LINK_DENSITY:
             return False
-        is_alike = (sibling.tag, sibling.names) == (best.tag, best.names)
-        is_weighty = self._scores.get(sibling, 0) >= _SIBLING_SHARE * self._scores.get(best, 0)
+        is_twin = _are_alike(best, sibling)
+        needed = (_TWIN_SHARE if is_twin else _SIBLING_SHARE) * self._scores[best]
+        is_weighty = self._scores[sibling] >= needed
         if best.tag in ("article", "main"):
-            return sibling.tag == "h1" or (is_alike and is_weighty)
-        is_part = is_alike and (bool(best.names) or best.tag == "section")
-        is_prose = sibling.tag in PARAGRAPHS and not self._headlines[best]
+            return sibling.tag == "h1" or (is_twin and is_weighty)
+        is_part = is_twin and (bool(best.names) or best.tag == "section")
+        is_prose = sibling.tag in _PROSE_TAGS and best not in self._headed
         return is_weighty or is_part or is_prose
 
 
+def _with_ancestors(elements: Iterable[Element]) -> set[Element]:
+    found = set()
+    for element in elements:
+        while element and element not in found:
+            found.add(element)
+            element = element.parent
+    return found
+
+
+def _are_alike(one: Element, other: Element) -> bool:
+    return (one.tag, one.names) == (other.tag, other.names)
+
+
+def _is_named_as_article(element: Element) -> bool:
+    words = _words_in(element.names)
+    is_named = element.tag in ("article", "main") or bool(words & _ARTICLE_WORDS)
+    return is_named and words.isdisjoint(_FURNITURE_WORDS)
+
+
 @lru_cache(maxsize=4096)
 def _words_in(names: str) -> frozenset[str]:
     found = set()

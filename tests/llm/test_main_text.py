@@ -24,7 +24,7 @@ LAYOUTS = {
     f"<aside>{CHATTER}</aside><footer>Filed by us</footer></article></main><footer>{CHATTER}",
     "class names": f'<div id="topMenu">{MENU}</div><div class="post-body">{STORY}</div>'
     f'<div class="cookie_notice"><p>{CHATTER}</div><div id="comments"><p>{CHATTER}<p>{CHATTER}',
-    "no hints": f"<div><ul>{MENU}</ul></div><div><div>{STORY}</div></div><div>All rights kept</div>",
+    "no hints": f"<div><ul>{MENU}</ul></div><div><div>{STORY}</div></div><div>All rights kept",
     "a table": f"<table><tr><td><ul>{MENU}</ul><td>{FIRST}<br><br>Yes.<br>{SECOND}<td>Buy</table>",
     "siblings": f'<div class="x"><p>{FIRST}<p>Yes.</div><div class="y"><a href="/">Offers</a></div>'
     f'<div class="x"><p>{SECOND}</div>',
@@ -34,6 +34,9 @@ LAYOUTS = {
     f'</span><form><p>Your mail<input></form><script>x="</p>"</script><p>{SECOND}</div>',
     "wrappers": f'<body class="sidebar"><form><div class="has-sidebar"><main>{STORY}</main></div>',
     "comments as articles": f'<article>{STORY}<ol class="comment-list"><li><article><p>{CHATTER}',
+    "divisions as paragraphs": f"<div><div>{FIRST}</div><div>Yes.</div><div>{SECOND}</div></div>"
+    f"<ul>{MENU}</ul>",
+    "a layout named after its sidebar": f'<div class="sidebar-left"><div id="story">{STORY}</div>',
     "a bare body": f"<title>Not this</title>{STORY}<!-- nor this --><![if odd]><![",
 }
 
@@ -43,6 +46,12 @@ def test_the_article_is_found_in_every_layout(layout):
     assert main_text(LAYOUTS[layout]) == f"{FIRST} Yes. {SECOND}"
 
 
+def test_unnamed_comments_lose_to_the_text_under_the_headline():
+    comments = f'<div><b>Sam</b><p>{CHATTER[:80]}</p><a href="/">Reply</a></div>' * 2
+    page = f'<div><h1>Ferry</h1><div class="q1">{STORY}</div><div class="q2">{comments}</div></div>'
+    assert main_text(page) == f"Ferry {FIRST} Yes. {SECOND}"
+
+
 def test_references_inline_markup_and_white_space():
     page = "<article><header><h1> A &amp; B </h1></header><p>un<b>bro</b>ken\n\t&lt;p&gt; &#233;"
     assert main_text(f'{page} <a href="/">link</a><li>&amp;lt;<li>R&D') == (
