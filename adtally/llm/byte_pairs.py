@@ -21,7 +21,9 @@ import regex
 from tokenizers.pre_tokenizers import ByteLevel
 
 # How byte-level vocabularies cut a text into the pieces that no token crosses.
-_PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_PIECE = regex.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+)
 # A text that stops within one of these is cut into other pieces than the whole text is.
 _UNSTABLE = regex.compile(r"\s{2,}|'(?:re|ve|ll)")
 # Below the first unassigned code point, all editions of Unicode agree on what is a letter.
@@ -56,7 +58,7 @@ def check_vocabulary(definition: str) -> None:
 
 
 class PrefixCounter:
-    """Counts tokens as the tokenizer with the given JSON definition would, special ones included."""
+    """Counts tokens, special ones too, as the tokenizer with the given JSON definition would."""
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
@@ -65,7 +67,7 @@ class PrefixCounter:
         self._special = regex.compile(f"({'|'.join(map(regex.escape, specials[::-1])) or '(?!)'})")
 
     def prefix_counts(self, text: str) -> np.ndarray:
-        """At index ``n``, the number of tokens of the first ``n`` characters encoded on their own."""
+        """At index ``n``, the number of tokens of the first ``n`` characters encoded alone."""
         counts = np.zeros(len(text) + 1, np.int32)
         start = 0
         for special in self._special.finditer(text):

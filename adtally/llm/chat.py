@@ -14,7 +14,6 @@ from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -89,12 +88,12 @@ def format_conversations(
     """Per ``conv_id``: ``n_turns``, the rendered ``text``, its ``input_ids`` and the ``loss_mask``.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. Every row
-    is a turn, repeated or not. They are ordered by ``turn`` with nulls last, then by role and text. A
-    null role or text is empty, and the rows with a null ``conv_id`` are one conversation.
+    is a turn, repeated or not. They are ordered by ``turn`` with nulls last, then by role and text.
+    A null role or text is empty, and the rows with a null ``conv_id`` are one conversation.
 
-    A conversation is one row, with ``is_whole``, unless it is too large for one task: it goes on in a
-    new row at every multiple of ``block_turns`` and once a row has ``part_chars`` characters. Such
-    rows are ordered by ``block`` and ``part``. No turn is ever cut or left out.
+    A conversation is one row, with ``is_whole``, unless it is too large for one task: it goes on in
+    a new row at every multiple of ``block_turns`` and once a row has ``part_chars`` characters.
+    Such rows are ordered by ``block`` and ``part``. No turn is ever cut or left out.
     """
     rows = turns.select(
         "conv_id",
@@ -104,7 +103,9 @@ def format_conversations(
     )
     key = ["conv_id", "block"]
     # Each block of a conversation that has several is told so by one row that sorts first.
-    blocks = with_group_totals(rows.select(key).distinct(), ["conv_id"], F.count("*").alias("count"))
+    blocks = with_group_totals(
+        rows.select(key).distinct(), ["conv_id"], F.count("*").alias("count")
+    )
     notices = blocks.where("count > 1").select(*key, F.lit(True).alias("is_notice"))
     ordered = (
         rows.unionByName(notices, allowMissingColumns=True)

@@ -1,4 +1,4 @@
-"""Read formatted conversations back from their tokens, to show what a model would really be given."""
+"""Read formatted conversations back from their tokens, to show what a model is really given."""
 
 from __future__ import annotations
 
@@ -22,8 +22,8 @@ def digest_conversations(formatted: DataFrame, encoder: ChatEncoder) -> DataFram
 
     ``turns_sha256`` digests each of the ``n_turns`` as role, line feed, text, line feed.
     ``loss_sha256`` and ``loss_chars`` describe the unescaped text under the mask, and
-    ``formatted_chars`` all that was rendered. The text of a conversation is shuffled only if it came
-    in several rows, which are then streamed through the digests one at a time.
+    ``formatted_chars`` all that was rendered. The text of a conversation is shuffled only if it
+    came in several rows, which are then streamed through the digests one at a time.
     """
     shared = formatted.sparkSession.sparkContext.broadcast(encoder)
     conv_id = f"conv_id {formatted.schema['conv_id'].dataType.simpleString()}"

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
 from itertools import chain, permutations
@@ -27,8 +27,9 @@ class Turn(NamedTuple):
 class ChatTemplate:
     """A conversation is ``begin``, then each turn's text between the two markers of its role.
 
-    Any other role is spelt out between the first two of ``other_role``, and the third ends its text.
-    ``reserved`` lists further strings that a text must not hold, such as a tokenizer's special ones.
+    Any other role is spelt out between the first two of ``other_role``, and the third ends its
+    text. ``reserved`` lists further strings that a text must not hold, such as a tokenizer's
+    special ones.
 
     A control string in a text gets a backslash after its first character, and one that has
     backslashes there already gets one more. That can be undone, and changes no other text.

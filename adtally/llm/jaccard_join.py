@@ -2,8 +2,9 @@
 
 Equal sets are collapsed first. The distinct ones are then joined in metric space, by
 ``voronoi_join``. Pivots cannot tell unrelated texts apart, since all are equally far from each, so
-the recursion does not start from the whole corpus but from its *islands*: the groups of sets that are
-connected by shared signatures. Any two similar sets share one, so no link crosses between islands.
+the recursion does not start from the whole corpus but from its *islands*: the groups of sets that
+are connected by shared signatures. Any two similar sets share one, so no link crosses between
+islands.
 """
 
 from __future__ import annotations
@@ -41,10 +42,11 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """Link all documents whose shingle sets have at least the given similarity, and group them.
 
-    Words are runs of characters other than white space, with A to Z in lower case. A text with fewer
-    words than a shingle is one shingle. Adds ``n_shingles``, ``component_id`` (the least ``doc_id``
-    that links lead to), ``is_first`` (for that earliest document) and, if asked for, ``n_links``.
-    Counting links compares all near copies of a text with each other, which grouping mostly need not.
+    Words are runs of characters other than white space, with A to Z in lower case. A text with
+    fewer words than a shingle is one shingle. Adds ``n_shingles``, ``component_id`` (the least
+    ``doc_id`` that links lead to), ``is_first`` (for that earliest document) and, if asked for,
+    ``n_links``. Counting links compares all near copies of a text with each other, which grouping
+    mostly need not.
 
     Every row is returned. A null text, or one without words, is linked with nothing. A repeated row
     is the same document again, and is counted once. A null ``doc_id`` comes last.
@@ -75,7 +77,7 @@ def _is_first() -> Column:
 def _findings(
     docs: DataFrame, shingle_words: int, threshold: float, count_links: bool, region_shingles: int
 ) -> DataFrame:
-    """Each document's ``n_shingles``, and if it has links, their number and its group's ``leader``."""
+    """Each document's ``n_shingles``, and if it has links, ``n_links`` and its ``leader``."""
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles need at least one word, and a threshold above 0 and up to 1")
     exact = Fraction(threshold).limit_denominator(1_000_000)
@@ -129,7 +131,9 @@ def _sign(shingle_words: int, threshold: Fraction, docs: pa.RecordBatch) -> pa.R
 def _with_shingles(sets: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
     """Fetch the shingles of the chosen sets from their first documents."""
     shingles = text_function(
-        docs.sparkSession, lambda texts: ShingleSets(texts, shingle_words).as_lists(), "array<bigint>"
+        docs.sparkSession,
+        lambda texts: ShingleSets(texts, shingle_words).as_lists(),
+        "array<bigint>",
     )
     chosen = sets.select("first.*", "region", "set_id", "copies")
     return (

@@ -1,9 +1,10 @@
 """Delete later copies of repeated runs of lines, found with a suffix array over line ids.
 
-A line that occurs once can be in no repeat, so such lines cut each document into stretches, and only
-the stretches of repeated lines are indexed. Suffixes that share a long enough prefix are neighbours
-in the array. Their interval is a repeated run, as long as its least common prefix; the earliest
-occurrence stays and the others go. No Python runs in tasks, and the texts are shuffled once.
+A line that occurs once can be in no repeat, so such lines cut each document into stretches, and
+only the stretches of repeated lines are indexed. Suffixes that share a long enough prefix are
+neighbours in the array. Their interval is a repeated run, as long as its least common prefix; the
+earliest occurrence stays and the others go. No Python runs in tasks, and the texts are shuffled
+once.
 """
 
 from __future__ import annotations
@@ -30,15 +31,15 @@ def remove_repeated_lines(
 ) -> DataFrame:
     """Delete from ``text`` every run of lines that also starts at an earlier place.
 
-    A run has at least ``min_lines`` lines, or is one line of at least ``long_line_chars``; so a short
-    line such as a closing brace goes only as part of a longer repeat. Lines are compared without the
-    white space around them. Blank lines are looked past and never deleted. A place is earlier in an
-    earlier document or further up in the same one, so the first occurrence of any line stays. Adds
-    ``n_lines`` (before deletion), ``removed_lines`` (numbered from 1) and ``is_emptied`` (if only blank
-    ones are left).
+    A run has at least ``min_lines`` lines, or is one line of at least ``long_line_chars``; so a
+    short line such as a closing brace goes only as part of a longer repeat. Lines are compared
+    without the white space around them. Blank lines are looked past and never deleted. A place is
+    earlier in an earlier document or further up in the same one, so the first occurrence of any
+    line stays. Adds ``n_lines`` (before deletion), ``removed_lines`` (numbered from 1) and
+    ``is_emptied`` (if only blank ones are left).
 
-    Every row is returned, and a null text stays null. A repeated row is the same document again, and
-    so no repeat of itself. A null ``doc_id`` comes last.
+    Every row is returned, and a null text stays null. A repeated row is the same document again,
+    and so no repeat of itself. A null ``doc_id`` comes last.
     """
     newly_covered = F.sequence(F.greatest("ordinal", "covered_until"), F.col("until") - 1)
     deletions = (

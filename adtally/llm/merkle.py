@@ -1,8 +1,8 @@
 """Fingerprint texts as Merkle trees, in Spark's own expressions and without a shuffle.
 
-A *paragraph* is a line. A *section* is a run of paragraphs that ends at a blank one, or at one whose
-digest happens to begin in a certain way. Since the content decides that, a paragraph put in or taken
-out leaves the other sections as they were. A tree is a struct::
+A *paragraph* is a line. A *section* is a run of paragraphs that ends at a blank one, or at one
+whose digest happens to begin in a certain way. Since the content decides that, a paragraph put in
+or taken out leaves the other sections as they were. A tree is a struct::
 
     root        SHA-256 of the sections' digests
     sections    each with the SHA-256 of its paragraphs' digests, and those paragraphs

@@ -37,8 +37,8 @@ class Recipe(NamedTuple):
     """How much to take and how to lay it out.
 
     ``words`` is the size of the mix, by default that of the corpus. No source gives more than
-    ``max_epochs`` times its size. By default there are 1024 ``shards``, or enough to keep each within
-    8192 blocks.
+    ``max_epochs`` times its size. By default there are 1024 ``shards``, or enough to keep each
+    within 8192 blocks.
     """
 
     words: int | None = None
@@ -60,8 +60,10 @@ class MixPlan(NamedTuple):
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """A ``weight`` for each ``source``, from a repeating list, in code point order with null last."""
-    sources = with_row_number(docs.select("source").distinct(), "rank", [F.asc_nulls_last("source")])
+    """A ``weight`` per ``source`` from a repeating list, in code point order with null last."""
+    sources = with_row_number(
+        docs.select("source").distinct(), "rank", [F.asc_nulls_last("source")]
+    )
     turn = ((F.col("rank") - 1) % len(cycle)).cast("int")
     return sources.select("source", F.get(F.lit(list(cycle)), turn).alias("weight"))
 
@@ -71,10 +73,11 @@ def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe())
 
     ``weights`` has a ``weight`` per ``source``. Sources share the mix by weight, and what a source
     cannot give is shared among the others. Each gives its target to the word, so at most one of its
-    documents is cut short. Rows come shard by shard in order, and the same input gives the same mix.
+    documents is cut short. Rows come shard by shard in order, and the same input gives the same
+    mix.
 
-    Null is a source like any other; one without a positive weight gives nothing. Texts without words
-    are never drawn. Rows equal in ``doc_id``, ``text`` and ``source`` count as one document.
+    Null is a source like any other; one without a positive weight gives nothing. Texts without
+    words are never drawn. Rows equal in ``doc_id``, ``text`` and ``source`` count as one document.
     """
     draws = plan_mix(docs, weights, recipe).draws
     in_order = Window.partitionBy("shard").orderBy("position")
@@ -99,7 +102,9 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
     sources = scratch_table(_with_blocks(_with_targets(sized, weights, recipe), recipe), "quotas")
     order = [F.xxhash64(F.lit(recipe.seed), *DOC_KEY), *DOC_KEY]
     by_source = sources.hint(join_strategy(sources))
-    streams = join_null_safe(with_running_total(sized, "size", order, ["source"]), by_source, ["source"])
+    streams = join_null_safe(
+        with_running_total(sized, "size", order, ["source"]), by_source, ["source"]
+    )
     documents = join_null_safe(sized, by_source, ["source"])
     return MixPlan(
         documents.select(*sized.columns, "source_size", "target"),
@@ -128,7 +133,9 @@ def _with_targets(sized: DataFrame, weights: DataFrame, recipe: Recipe) -> DataF
         from_full, open_weight = sums.first()
         if open_weight:
             higher = (words - (from_full or 0)) / open_weight
-    return sources.select("source", "source_size", F.least(capacity, level * weight).alias("target"))
+    return sources.select(
+        "source", "source_size", F.least(capacity, level * weight).alias("target")
+    )
 
 
 def _with_blocks(sources: DataFrame, recipe: Recipe) -> DataFrame:

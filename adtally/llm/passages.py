@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import string
+from string import ascii_lowercase, ascii_uppercase, digits, punctuation
 from typing import NamedTuple
 
 import numpy as np
@@ -15,8 +15,7 @@ PASSAGE_WORDS = 64
 
 # The kinds of bytes that are counted. All others, control characters and those beyond ASCII among
 # them, form one more kind.
-_BYTE_KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, " ", "\t", "\r\n",
-               *string.punctuation)
+_BYTE_KINDS = (ascii_lowercase, ascii_uppercase, digits, " ", "\t", "\r\n", *punctuation)
 _KIND_OF_BYTE = bytes(
     next((kind for kind, members in enumerate(_BYTE_KINDS, 1) if chr(byte) in members), 0)
     for byte in range(256)
@@ -29,7 +28,7 @@ FEATURE_COUNT = len(_BYTE_KINDS) + 1 + _LONGEST_WORD + _WORD_BUCKETS + 4
 
 
 class Bags(NamedTuple):
-    """Texts as bags of passages: a row of ``features`` per passage, and each text's passage count."""
+    """Texts as bags of passages: a row of ``features`` per passage, and the size of each bag."""
 
     features: np.ndarray
     sizes: np.ndarray
@@ -43,8 +42,8 @@ class Bags(NamedTuple):
 def measure_passages(texts: pa.Array) -> Bags:
     """Cut each text evenly into passages of up to ``PASSAGE_WORDS`` words, and measure them all.
 
-    The measurements lie between 0 and 1: the mix of characters, of word lengths and of hashed words,
-    three kinds of repetition, and the length. A text without words is one passage.
+    The measurements lie between 0 and 1: the mix of characters, of word lengths and of hashed
+    words, three kinds of repetition, and the length. A text without words is one passage.
     """
     words = Words(texts, FOLDED_WORDS)
     sizes = np.maximum(-(-words.counts // PASSAGE_WORDS), 1)
@@ -81,7 +80,7 @@ def _shares(counts: np.ndarray, kinds: np.ndarray, kind_count: int) -> np.ndarra
 
 
 def _repetitions(words: Words, word_counts: np.ndarray) -> list[np.ndarray]:
-    """Whether a word repeats the one before, any of its passage, or opens a phrase of its text anew."""
+    """Whether a word repeats its neighbour, a word of its passage, or a phrase of its text."""
     in_passage = combine(words.hashes, owners(word_counts))
     stutters = np.zeros(len(in_passage), bool)
     stutters[1:] = in_passage[1:] == in_passage[:-1]

@@ -71,7 +71,9 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the later copies of repeated runs of lines, and what it lost."""
     docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
     n_removed = F.size("removed_lines").cast("bigint").alias("n_removed")
-    return remove_repeated_lines(docs).select("doc_id", "n_lines", n_removed, "removed_lines", "text")
+    return remove_repeated_lines(docs).select(
+        "doc_id", "n_lines", n_removed, "removed_lines", "text"
+    )
 
 
 DEDUPLICATED_LINES_SQL = r"""
@@ -92,11 +94,13 @@ WITH lines AS (
     FROM filled
 ), marked AS (
     SELECT doc_id, line_no,
-           alone OR bool_or(paired) OVER (PARTITION BY doc_id ORDER BY line_no ROWS 1 PRECEDING) AS gone
+           alone OR bool_or(paired)
+               OVER (PARTITION BY doc_id ORDER BY line_no ROWS 1 PRECEDING) AS gone
     FROM repeats
 ), kept AS (
     SELECT doc_id, count(*) AS n_lines, list(line_no ORDER BY line_no) FILTER (gone) AS removed,
-           coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (gone IS NOT true), '') AS rest
+           coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (gone IS NOT true), '')
+               AS rest
     FROM lines LEFT JOIN marked USING (doc_id, line_no) GROUP BY doc_id
 )
 SELECT doc_id, coalesce(n_lines, 0) AS n_lines, coalesce(len(removed), 0) AS n_removed,
@@ -106,7 +110,7 @@ FROM documents LEFT JOIN kept USING (doc_id)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words a mix by ``SOURCE_WEIGHTS`` takes from every document, and into which shards."""
+    """How many words a mix by ``SOURCE_WEIGHTS`` takes from every document, and its shards."""
     docs = read_corpus_table(spark, folder, "documents")
     plan = plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS))
     uses = plan.draws.groupBy(*MIX_KEY).agg(

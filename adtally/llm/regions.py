@@ -5,9 +5,9 @@ Every link of a resident leads to a target of its region. To split a region, a f
 pivots. Each resident moves to its nearest pivot, and each target is copied to all the pivots whose
 residents it could be linked with by the triangle inequality.
 
-Unrelated texts are all at distance 1 from each other, and would be copied everywhere. So there is one
-more, imaginary pivot at distance one half from everything, which breaks no triangle and takes in the
-sets that are far from all real pivots.
+Unrelated texts are all at distance 1 from each other, and would be copied everywhere. So there is
+one more, imaginary pivot at distance one half from everything, which breaks no triangle and takes
+in the sets that are far from all real pivots.
 """
 
 from __future__ import annotations
@@ -29,8 +29,8 @@ _ROUNDING = 1e-9
 class SetSpace:
     """Exact Jaccard distances among some sets.
 
-    Each set is stored as its departures from what most of them hold. That keeps all differences, and
-    makes near copies of one text cheap to compare however long it is.
+    Each set is stored as its departures from what most of them hold. That keeps all differences,
+    and makes near copies of one text cheap to compare however long it is.
     """
 
     def __init__(self, sets: pa.ListArray, threshold: Fraction):
@@ -64,7 +64,7 @@ class SetSpace:
         return differences / unions, whole * (unions - differences) >= shared * unions
 
     def place(self, distances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each set's nearest pivot, and the pivots in whose window it lies. The imaginary is last."""
+        """Each set's nearest pivot, and those in whose window it lies. The imaginary is last."""
         reach = float(1 - self._threshold) + _ROUNDING
         nearest_real = distances.min(axis=1, keepdims=True, initial=1)
         # Residents of a real pivot are within one half of it, and all others are further from each.
@@ -81,8 +81,8 @@ def join_region(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The summed weight of each resident's partners, and for every set the least one it is tied to.
 
-    Splits again and again. A pivot has been compared with all targets and is finished, so no pair is
-    looked at twice and none is stored.
+    Splits again and again. A pivot has been compared with all targets and is finished, so no pair
+    is looked at twice and none is stored.
     """
     links, roots = np.zeros(len(weights), np.int64), np.arange(len(weights))
     regions = [(residents, targets)]
@@ -108,7 +108,7 @@ def _split(
     pivots: np.ndarray,
     target_distances: np.ndarray,
 ) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The pivots' regions, or the region as it is if their windows overlap too much to save work."""
+    """The pivots' regions, or the region as it is if their windows overlap too much to help."""
     homes, _ = space.place(space.compare(residents, pivots)[0])
     _, windows = space.place(target_distances)
     children = [(residents[homes == home], targets[windows[:, home]]) for home in np.unique(homes)]

@@ -20,14 +20,15 @@ _SPARE_PARTS = 1.25
 
 
 class ShingleSets:
-    """Each text's distinct runs of ``length`` words. A shorter text is one shingle, if not empty."""
+    """Each text's distinct runs of ``length`` words. Fewer words, if any, are one shingle."""
 
     def __init__(self, texts: pa.Array, length: int):
         words = Words(texts, FOLDED_WORDS)
         counts = np.where(words.counts < length, words.counts > 0, words.counts - length + 1)
         text, bounds = owners(counts), bounds_of(counts)
         values = np.empty(bounds[-1], np.uint64)
-        values[(words.counts >= length)[text]] = window_hashes(words.hashes, length)[words.windows(length)[1]]
+        _, starts = words.windows(length)
+        values[(words.counts >= length)[text]] = window_hashes(words.hashes, length)[starts]
         for count in range(1, length):
             short = np.flatnonzero(words.counts == count)
             their_words = words.hashes[ranges(words.bounds[short], words.counts[short])]
@@ -41,26 +42,30 @@ class ShingleSets:
 
     def as_lists(self) -> pa.ListArray:
         """Each set's shingles."""
-        return list_array(owners(self.sizes), pa.array(self._values.view(np.int64)), len(self.sizes))
+        return list_array(
+            owners(self.sizes), pa.array(self._values.view(np.int64)), len(self.sizes)
+        )
 
     def identify(self) -> tuple[list[bytes], np.ndarray]:
-        """Each set's id, and half of it as a number, for steps in which a collision does no harm."""
+        """Each set's id, and half of it as a number for steps in which collisions do no harm."""
         ids = [xxh3_128_digest(self._values[low:high]) for low, high in pairwise(self._bounds)]
         return ids, np.frombuffer(b"".join(ids), np.int64)[::2]
 
     def signatures(self, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a text and a signature, such that sets at least this similar share a signature.
 
-        The shingles are dealt by hash into parts, and a signature is the hash of one part's content.
-        Sets that differ in ``d`` shingles differ in ``d`` parts at most, so they agree in one of their
-        ``d + 1`` fullest (Deng and others, "An efficient partition based method for exact set
-        similarity joins", 2015). The number of parts follows the size class of the smaller set, and a
-        set signs for every class in which it can have a smaller partner.
+        The shingles are dealt by hash into parts, and a signature is the hash of one part's
+        content. Sets that differ in ``d`` shingles differ in ``d`` parts at most, so they agree in
+        one of their ``d + 1`` fullest (Deng and others, "An efficient partition based method for
+        exact set similarity joins", 2015). The number of parts follows the size class of the
+        smaller set, and a set signs for every class in which it can have a smaller partner.
         """
         filled = np.flatnonzero(self.sizes)
         smallest_partner = -(-self.sizes[filled] * threshold.numerator // threshold.denominator)
         lowest, highest = _size_class(smallest_partner), _size_class(self.sizes[filled])
-        text, size_class = filled[owners(highest - lowest + 1)], ranges(lowest, highest - lowest + 1)
+        text, size_class = filled[owners(highest - lowest + 1)], ranges(
+            lowest, highest - lowest + 1
+        )
         sizes, class_top = self.sizes[text], (1 << size_class) - 1
         needed = _most_differences(sizes, class_top, threshold) + 1
         most_needed = _most_differences(class_top, class_top, threshold) + 1
@@ -82,7 +87,7 @@ def _size_class(sizes: np.ndarray) -> np.ndarray:
 
 
 def _most_differences(sizes: np.ndarray, class_top: np.ndarray, threshold: Fraction) -> np.ndarray:
-    """In how many shingles a set can differ from a partner, if the smaller is in the given class."""
+    """In how many shingles a set can differ from a partner, given the smaller one's class."""
     shared, whole = threshold.as_integer_ratio()
     largest_partner = np.where(sizes <= class_top, sizes * whole // shared, class_top)
     return (sizes + largest_partner) * (whole - shared) // (whole + shared)

@@ -22,8 +22,8 @@ _CUT_TYPE = f"struct<text: string, n_words: bigint, n_cut: bigint, spans: {SPANS
 def cut_spans(spark: SparkSession, text: Column, spans: Column, rule: WordRule) -> Column:
     """A struct of the remaining ``text``, ``n_words`` before, ``n_cut`` and the merged ``spans``.
 
-    The given spans may overlap and come in any order. Each takes along the separators up to the next
-    word, or at the end of a text those before it. All other bytes stay, and null stays null.
+    The given spans may overlap and come in any order. Each takes along the separators up to the
+    next word, or at the end of a text those before it. All other bytes stay, and null stays null.
     """
     return text_function(spark, partial(_cut, rule), _CUT_TYPE)(text, spans)
 

@@ -2,8 +2,8 @@
 
 The root of a binary tree holds all shards and each kind's exact number of blocks. A node gives its
 left half the blocks that those shards are due, drawn without replacement: a multivariate
-hypergeometric draw (Sanders and others, "Efficient parallel random sampling", 2018). All chance comes
-from hashes, so a task that is run again draws the same.
+hypergeometric draw (Sanders and others, "Efficient parallel random sampling", 2018). All chance
+comes from hashes, so a task that is run again draws the same.
 """
 
 from __future__ import annotations
@@ -76,7 +76,8 @@ def permute(index: Column, size: Column, key: Column) -> Column:
 
     def swap_or_not(place: Column, step: Column) -> Column:
         partner = F.pmod(F.pmod(F.xxhash64(key, step), size) - place, size)
-        return F.when(F.xxhash64(key, step, F.greatest(place, partner)) < 0, partner).otherwise(place)
+        swaps = F.xxhash64(key, step, F.greatest(place, partner)) < 0
+        return F.when(swaps, partner).otherwise(place)
 
     return F.aggregate(F.sequence(F.lit(1), F.lit(_SWAP_ROUNDS)), index.cast("bigint"), swap_or_not)
 

@@ -54,9 +54,9 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Cut from ``text`` each word under a window of words that also starts at an earlier place.
 
-    Words are runs of characters other than white space, and are compared exactly. A place is earlier
-    in an earlier document or further up in the same one. Windows are judged on the input, not on
-    what remains. Adds ``n_words``, ``n_removed`` and ``removed_spans``, in words from 0.
+    Words are runs of characters other than white space, and are compared exactly. A place is
+    earlier in an earlier document or further up in the same one. Windows are judged on the input,
+    not on what remains. Adds ``n_words``, ``n_removed`` and ``removed_spans``, in words from 0.
 
     Every row is returned. Null texts, and those shorter than a window, stay as they are. A repeated
     row is the same document again, and so no repeat of itself. A null ``doc_id`` comes last.
@@ -133,7 +133,7 @@ class _Windows:
         return pa.record_batch([*self._places(opens), counts], _HEAD)
 
     def first_stretches(self, *labels: np.ndarray) -> tuple[np.ndarray, pa.RecordBatch]:
-        """The first windows with their text, cut wherever a label changes, and each cut's window."""
+        """The stretches of first windows with equal labels: where each opens, and its row."""
         opens, counts = self._stretches_of(self.firsts, *labels)
         first_words, data = self.starts[opens], self.words.data
         lows = self.words.starts[first_words].tolist()

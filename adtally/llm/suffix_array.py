@@ -4,9 +4,9 @@ Sequences come as one row per element: its ``symbol`` (not negative), its ``posi
 ``first`` position and the ``end`` of its sequence. Positions are unique, and consecutive within a
 sequence. No step holds more than one sequence in a group, however frequent a symbol is.
 
-*Prefix doubling* (Manber and Myers, 1993) names the first 1, 2, 4, ... symbols of every suffix, each
-time by ranking the pairs of names of the two halves. A sequence leaves once its suffixes are named
-whole. Sorting suffixes by their lists of names then sorts them by their symbols.
+*Prefix doubling* (Manber and Myers, 1993) names the first 1, 2, 4, ... symbols of every suffix,
+each time by ranking the pairs of names of the two halves. A sequence leaves once its suffixes are
+named whole. Sorting suffixes by their lists of names then sorts them by their symbols.
 """
 
 from __future__ import annotations
@@ -35,7 +35,9 @@ def suffix_array(symbols: DataFrame) -> DataFrame:
         .agg(names.alias("names"), F.min_by("name_before", "span").alias("symbol_before"))
         .select(F.struct("names", "position", "end", "symbol_before").alias("suffix"))
     )
-    return _with_lcp(scratch_table(_lcp_bounds(with_previous(suffixes, "suffix")), "sorted"), symbols)
+    return _with_lcp(
+        scratch_table(_lcp_bounds(with_previous(suffixes, "suffix")), "sorted"), symbols
+    )
 
 
 def lcp_intervals(suffixes: DataFrame, depths: Column) -> DataFrame:
@@ -46,7 +48,9 @@ def lcp_intervals(suffixes: DataFrame, depths: Column) -> DataFrame:
     """
     at_depth = suffixes.withColumn("depth", F.explode(depths))
     opens = F.col("lcp") < F.col("depth")
-    marked = at_depth.withColumns({"opens": opens.cast("int"), "shared": F.when(~opens, F.col("lcp"))})
+    marked = at_depth.withColumns(
+        {"opens": opens.cast("int"), "shared": F.when(~opens, F.col("lcp"))}
+    )
     numbered = with_running_total(marked, "opens", ["depth", "index"])
     return numbered.select(*suffixes.columns, "shared", F.col("running_total").alias("interval"))
 

@@ -1,8 +1,8 @@
 """Exact token counts of texts and of all their prefixes.
 
 Cutting a text changes how its end is tokenised, so counting the tokens before the cut is not enough
-to keep a budget. ``with_prefix_counts`` stores the true count at every cut. The other functions here
-answer questions from that column in Spark's own expressions, with no tokenizer.
+to keep a budget. ``with_prefix_counts`` stores the true count at every cut. The other functions
+here answer questions from that column in Spark's own expressions, with no tokenizer.
 """
 
 from __future__ import annotations
@@ -59,7 +59,7 @@ def longest_prefix_within(budget: Column | int, counts: Column | str = "prefix_c
 
 
 def truncate_to_budget(counted: DataFrame, budget: int) -> DataFrame:
-    """Cut each ``text`` of counted rows to its longest prefix within the budget, with its counts."""
+    """Cut each ``text`` of counted rows, and its counts, to the longest prefix in the budget."""
     if budget < 0:
         raise ValueError("a budget cannot be negative")
     kept = F.col("kept")

@@ -2,9 +2,9 @@
 
 After Silva and Reed, "Exploiting MapReduce-based similarity joins", 2012. Spark splits the regions
 that are too large for a task, level by level, and tasks split the rest in the same way (see
-``regions``). A crowd of near copies is too tight for any window to separate, so it is cut into tiles
-of some residents by some targets, which many tasks join. Links are counted and merged where they are
-found, and never written out as pairs.
+``regions``). A crowd of near copies is too tight for any window to separate, so it is cut into
+tiles of some residents by some targets, which many tasks join. Links are counted and merged where
+they are found, and never written out as pairs.
 """
 
 from __future__ import annotations
@@ -50,8 +50,9 @@ def voronoi_join(
     """Find all links within each ``region`` of distinct sets: ``set_id``, ``copies``, ``shingles``.
 
     A linked set gets one row or several. Each ties it to a ``root`` in its component, and their
-    ``n_links`` add up to the copies of its partners. Without ``count_links`` those sums mean nothing,
-    and the sets of a crowd that are all linked to one pivot are not compared with each other.
+    ``n_links`` add up to the copies of its partners. Without ``count_links`` those sums mean
+    nothing, and the sets of a crowd that are all linked to one pivot are not compared with each
+    other.
     """
     ship_package(sets.sparkSession)
     everyone = {"is_resident": F.lit(True), "is_target": F.lit(True)}
@@ -72,7 +73,8 @@ def voronoi_join(
                 crowds, core_ties = _excuse_cores(crowds)
                 ties.append(core_ties)
             regions.append(splitter.tiles(crowds))
-    found = reduce(DataFrame.unionByName, regions).groupBy("region").applyInArrow(join, _FOUND_SCHEMA)
+    by_region = reduce(DataFrame.unionByName, regions).groupBy("region")
+    found = by_region.applyInArrow(join, _FOUND_SCHEMA)
     return reduce(DataFrame.unionByName, ties, found)
 
 
@@ -127,7 +129,7 @@ class _Splitter:
         )
 
     def _shed(self, members: DataFrame) -> DataFrame:
-        """Leave out the sets with more shingles of their own, in their region, than a link allows."""
+        """Leave out the sets with more shingles unique in their region than a link allows."""
         private = (
             members.select("region", "set_id", F.explode("shingles").alias("shingle"))
             .groupBy("region", "shingle")

@@ -9,7 +9,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from xxhash import xxh3_64_intdigest
 
 from adtally.llm.arrays import bounds_of, combine, least_in_run, owners, ranges
 
@@ -64,7 +63,9 @@ class Words:
 
     def spell(self, words: np.ndarray | None = None) -> pa.LargeBinaryArray:
         """The given words, or all, as they are compared."""
-        return self._words_and_gaps.take(2 * (np.arange(self.bounds[-1]) if words is None else words))
+        return self._words_and_gaps.take(
+            2 * (np.arange(self.bounds[-1]) if words is None else words)
+        )
 
     @cached_property
     def hashes(self) -> np.ndarray:
@@ -136,7 +137,7 @@ def window_minima(values: np.ndarray, length: int) -> np.ndarray:
 
 
 def _doubling_steps(length: int) -> Iterator[int]:
-    """The shifts by which windows grow from one value to ``length``. The last may make them overlap."""
+    """The shifts by which windows grow from one value to ``length``. The last may overlap."""
     span = 1
     while span < length:
         yield (step := min(span, length - span))

@@ -10,8 +10,8 @@ DOCS = "doc_id bigint, text string"
 
 # Names that the operators use for their own working columns, and some awkward ones.
 CLASHING_NAMES = (
-    "row", "doc_order", "text_hash", "found", "cut", "spans", "reading", "size", "position", "count",
-    "kept", "draw", "node", "block", "a.b", "with `ticks`",
+    "row", "doc_order", "text_hash", "found", "cut", "spans", "reading", "size", "position",
+    "count", "kept", "draw", "node", "block", "a.b", "with `ticks`",
 )
 
 

@@ -26,7 +26,8 @@ def encoder(tokenizer_file):
 def digests(turns):
     learned = "".join(text for role, text in turns if role == "assistant")
     transcript = "".join(f"{role}\n{text}\n" for role, text in turns)
-    return len(turns), *(sha256(t.encode()).hexdigest() for t in (transcript, learned)), len(learned)
+    hashes = (sha256(text.encode()).hexdigest() for text in (transcript, learned))
+    return len(turns), *hashes, len(learned)
 
 
 def read_back(formatted, encoder):
@@ -88,5 +89,7 @@ def test_a_huge_conversation_is_spread_over_rows_and_loses_nothing(spark, encode
 def test_other_columns_and_no_rows(spark, encoder):
     turns = documents(spark, [(1, 0, "user", "hi")], 1, TURNS)
     cluttered = turns.select("*", *(F.lit("x").alias(name) for name in CLASHING_NAMES))
-    assert read_back(format_conversations(cluttered, encoder), encoder) == {1: digests([("user", "hi")])}
+    assert read_back(format_conversations(cluttered, encoder), encoder) == {
+        1: digests([("user", "hi")])
+    }
     assert read_back(format_conversations(turns.limit(0), encoder), encoder) == {}

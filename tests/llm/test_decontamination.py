@@ -55,7 +55,9 @@ def test_case_and_punctuation_do_not_hide_an_item(spark):
 
 def test_nulls_repeats_and_a_very_long_text(spark):
     items = benchmark(spark, [(None, "x y"), (7, "a b"), (7, "a b"), (8, None), (9, "?!")])
-    rows = [(None, "a b"), (1, None), (2, ""), (3, "x y"), (3, "x y"), (4, "z " * 2_000_000 + "a b")]
+    rows = [
+        (None, "a b"), (1, None), (2, ""), (3, "x y"), (3, "x y"), (4, "z " * 2_000_000 + "a b")
+    ]
     found = find_contamination(documents(spark, rows), items)
     assert rows_of(found, "doc_id", "n_words", "n_hit", "item_ids", "contaminated") == [
         (None, 2, 2, [7], True),

@@ -25,7 +25,9 @@ from tests.support.compare import rows_of, values_of
 
 def shingles(text, length):
     words = text.split()
-    return {tuple(words[at : at + length]) for at in range(max(len(words) - length + 1, bool(words)))}
+    return {
+        tuple(words[at : at + length]) for at in range(max(len(words) - length + 1, bool(words)))
+    }
 
 
 def links_of(texts, length, threshold):
@@ -96,13 +98,17 @@ def test_regions_and_crowds_too_large_for_a_task(spark, monkeypatch, count_links
     random.Random(0).shuffle(texts)
     splits, children = [], voronoi_join._children
     monkeypatch.setattr(voronoi_join, "_children", lambda rows: splits.append(1) or children(rows))
-    groups = near_duplicate_groups(documents(spark, texts), 2, 0.8, count_links, region_shingles=1500)
+    groups = near_duplicate_groups(
+        documents(spark, texts), 2, 0.8, count_links, region_shingles=1500
+    )
     expected = brute_force(texts, 2, Fraction(4, 5))
     assert splits
     if count_links:
         assert by_id(groups, "component_id", "n_links") == expected
     else:
-        assert by_id(groups, "component_id") == {doc_id: pair[0] for doc_id, pair in expected.items()}
+        assert by_id(groups, "component_id") == {
+            doc_id: pair[0] for doc_id, pair in expected.items()
+        }
 
 
 def test_a_similarity_exactly_at_the_threshold_links(spark):

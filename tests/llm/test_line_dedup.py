@@ -48,7 +48,9 @@ def test_the_suffix_array_and_its_lcp_match_a_plain_sort(spark, as_if_huge):
     suffixes.sort()
     expected = {
         position: (index, len(commonprefix([suffix, before])))
-        for index, ((suffix, position), (before, _)) in enumerate(zip(suffixes, [([], 0), *suffixes]), 1)
+        for index, ((suffix, position), (before, _)) in enumerate(
+            zip(suffixes, [([], 0), *suffixes]), 1
+        )
     }
     symbols = spark.createDataFrame(rows, "position long, first long, end long, symbol long")
     assert by_id(suffix_array(symbols), "index", "lcp", key="position") == expected
@@ -62,7 +64,9 @@ def test_matches_brute_force(spark, as_if_huge, min_lines):
         "\n".join(draw.choice([*pool, f"own {draw.random()}"]) for _ in range(number % 9))
         for number in range(90)
     ]
-    result = by_id(remove_repeated_lines(documents(spark, texts), min_lines), "removed_lines", "text")
+    result = by_id(
+        remove_repeated_lines(documents(spark, texts), min_lines), "removed_lines", "text"
+    )
     for doc_id, removed in brute_force(texts, min_lines, 40).items():
         lines = enumerate(texts[doc_id].split("\n"), 1)
         assert result[doc_id] == (removed, "\n".join(line for n, line in lines if n not in removed))

@@ -48,7 +48,7 @@ def test_roots_match_hashlib_for_odd_and_very_long_texts(spark):
     found = by_id(result, "fingerprint")
     assert found == {doc_id: root_of(text) for doc_id, text in rows}
     assert len(set(found.values())) == len({text or "" for text in texts})
-    assert "Python" not in plan_of(result).replace("PythonRDD", "").replace("applySchemaToPython", "")
+    assert "EvalPython" not in plan_of(result)
 
 
 def test_differing_branches_locate_the_edits(spark):

@@ -47,7 +47,9 @@ def test_every_slot_goes_to_one_shard_and_shards_are_even(spark):
 
 def test_the_permutation_is_one(spark):
     for size in (1, 2, 1000):
-        images = spark.range(size).select(permute(F.col("id"), F.lit(size), F.lit(7)).alias("image"))
+        images = spark.range(size).select(
+            permute(F.col("id"), F.lit(size), F.lit(7)).alias("image")
+        )
         assert values_of(images, "image") == list(range(size))
     assert abs(images.withColumn("id", F.monotonically_increasing_id()).corr("id", "image")) < 0.1
 
@@ -55,7 +57,9 @@ def test_the_permutation_is_one(spark):
 def test_the_excess_of_full_sources_is_shared_again_and_again(spark, as_if_huge):
     sizes = {"a": 170, "b": 20, None: 10}
     rows = [(source, "w " * 10) for source, size in sizes.items() for _ in range(size // 10)]
-    docs = documents(spark, [(n, text, source) for n, (source, text) in enumerate(rows)], 3, SOURCED)
+    docs = documents(
+        spark, [(n, text, source) for n, (source, text) in enumerate(rows)], 3, SOURCED
+    )
     assert rows_of(cyclic_weights(docs, (1, 2, 3))) == [(None, 3), ("a", 1), ("b", 2)]
     plan = plan_mix(docs, weights(spark, ("a", 1), ("b", 1), (None, 3)), Recipe(block_words=16))
     targets = plan.documents.select("source", "source_size", "target").distinct()
@@ -72,7 +76,9 @@ def test_a_mix_of_very_many_sources_is_exact_shuffled_and_repeatable(spark):
     for row in mixed:
         assert row["text"].split() == rows[row["doc_id"]][1].split()[: row["taken"]]
         taken[row["source"]] += row["taken"]
-    assert taken == {"hot": round(words * 2 / 3), **{f"s{n}": round(words / 600) for n in range(200)}}
+    assert taken == {
+        "hot": round(words * 2 / 3), **{f"s{n}": round(words / 600) for n in range(200)}
+    }
     assert len({(row["doc_id"], row["epoch"]) for row in mixed}) == len(mixed)
     for shard in range(6):
         members = [row for row in mixed if row["shard"] == shard]

@@ -76,7 +76,7 @@ def test_odd_rows_get_scores_and_copies_tie(spark, model):
     assert len(found[6][1]) == 640_000 // PASSAGE_WORDS
 
 
-def test_null_and_repeated_rows_and_the_partitioning_do_not_change_the_model(spark, training, model):
+def test_nulls_repeats_and_the_partitioning_do_not_change_the_model(spark, training, model):
     docs, labels = training
     noise = spark.createDataFrame([(None, 1), (3, None), (999, 0)], LABELS)
     again = fit_quality_model(docs.union(docs).repartition(5), labels.union(noise), steps=300)

@@ -71,7 +71,8 @@ def test_other_columns_and_no_rows(spark, tokenizer_file):
 
 def test_the_query_agrees_with_the_tokenizer(spark, corpus, tokenizer):
     expected = {}
-    for doc_id, text in by_id(queries.read_corpus_table(spark, corpus, "documents"), "text").items():
+    docs = queries.read_corpus_table(spark, corpus, "documents")
+    for doc_id, text in by_id(docs, "text").items():
         count = encoded_length(tokenizer, text)
         expected[doc_id] = (len(text.encode()), count, count > 512)
     counts = queries.token_counts(spark, corpus)

@@ -30,7 +30,8 @@ def test_words_are_those_of_the_patterns(texts):
 
 
 def test_hashes_tell_words_apart_by_any_byte_and_ignore_their_surroundings():
-    spelt = [f"{'a' * before}{mark}{'a' * after}" for before in range(20) for after in range(20) for mark in "ab\0"]
+    fills = ["a" * length for length in range(20)]
+    spelt = [before + mark + after for before in fills for after in fills for mark in "ab\0"]
     words = Words(pa.array([" ".join(spelt), "\n".join(reversed(spelt))]))
     pairs = set(zip(words.spell().to_pylist(), words.hashes))
     assert len(pairs) == len(set(spelt)) == len(set(words.hashes))
