@@ -14,9 +14,8 @@ from adtally.storage.scratch import checkpoint
 
 MAX_SWEEPS = 1000
 
-# The pull toward the overall rate, in clicks, and the sweeps after which predictions hardly move.
+# The pull toward the overall rate, in clicks.
 _PRIOR_CLICKS = 5.0
-_PREDICTION_SWEEPS = 3
 _RATE_MARGIN = 1e-9
 
 
@@ -49,11 +48,12 @@ def separate_effects(rows: DataFrame, relative: float = 0.001, absolute: float =
     raise RuntimeError(f"the factors did not settle in {MAX_SWEEPS} sweeps")
 
 
-def predict_click_rates(rows: DataFrame, first_day: str) -> DataFrame:
+def predict_click_rates(rows: DataFrame, first_day: str, tolerance: float = 0.01) -> DataFrame:
     """Learn from the rows dated before ``first_day`` and predict the buys from that day on.
 
     Returns each later combination of campaign, publisher, buying model and market with its actual
-    ``impressions`` and ``clicks``, and its ``predicted_rate``. An unseen name has no effect.
+    ``impressions`` and ``clicks``, and its ``predicted_rate``. An unseen name has no effect. The
+    fit ends when a sweep moves less than the share ``tolerance`` of the expected clicks.
     """
     cells = checkpoint(
         plausible_delivery(rows)
@@ -68,8 +68,7 @@ def predict_click_rates(rows: DataFrame, first_day: str) -> DataFrame:
         {"events": F.col("clicks"), "exposure": F.col("impressions") * overall_rate}
     )
     model = FactorModel(training, ["buy_model", "publisher", "campaign", "market"], _PRIOR_CLICKS)
-    for _ in range(_PREDICTION_SWEEPS):
-        model.sweep()
+    model.settle(tolerance, MAX_SWEEPS)
 
     one_impression = cells.where("NOT is_past").withColumn("exposure", F.lit(overall_rate))
     predicted = model.predict(one_impression)

@@ -44,6 +44,18 @@ class FactorModel:
                 self._strategies[dimension] = join_strategy(fitted)
             self._factors[dimension] = fitted.hint(self._strategies[dimension])
 
+    def settle(self, tolerance: float, max_sweeps: int) -> None:
+        """Sweep until less than a share of the expected events moves; else ``RuntimeError``."""
+        moved = F.sum(F.abs(F.col("expected") - F.col("before")))
+        for _ in range(max_sweeps):
+            before = self.predict(self._cells).selectExpr(
+                *self._cells.columns, "expected AS before"
+            )
+            self.sweep()
+            if not self.predict(before).agg(moved > tolerance * F.sum("expected")).first()[0]:
+                return
+        raise RuntimeError(f"the factors did not settle in {max_sweeps} sweeps")
+
     def predict(self, cells: DataFrame) -> DataFrame:
         """Add ``<dimension>_factor``, null for an unseen value, and the ``expected`` events."""
         for dimension, factors in self._factors.items():

@@ -16,7 +16,8 @@ from adtally.storage.scratch import checkpoint
 
 WEEK = 7
 RUNNING_DAYS = 28
-RHYTHM_DAYS = 56
+# The weekly rhythm is learned from all earlier days, whose weight halves in this many.
+RHYTHM_HALF_LIFE_DAYS = 28
 LEVEL_DAYS = 3
 
 # Keeps a weekday that is nearly always dark from blowing a stray delivery up into a level.
@@ -29,11 +30,10 @@ def forecast_delivery(rows: DataFrame, first_day: str, days: int = WEEK) -> Data
     A campaign is running if it has a row in the 28 days before. Only earlier rows shape a forecast.
     """
     origin = F.lit(first_day).cast("date")
-    earliest, latest = F.date_sub(origin, RHYTHM_DAYS), F.date_add(origin, days - 1)
     offset = F.col("offset")
     daily = checkpoint(
         daily_delivery(rows.dropna(subset="campaign"))
-        .where(F.col("report_date").between(earliest, latest))
+        .where(F.col("report_date") < F.date_add(origin, days))
         .select("campaign", F.datediff("report_date", origin).alias("offset"), "impressions")
     )
     factors = F.lit(_weekday_factors(daily.where(offset < 0)))
@@ -49,7 +49,8 @@ def forecast_delivery(rows: DataFrame, first_day: str, days: int = WEEK) -> Data
     without_rhythm = F.transform(last_days, lambda day: delivered(day) / factor(day))
     level = F.greatest(median_of(without_rhythm), F.lit(0.0))
     return (
-        daily.groupBy("campaign")
+        daily.where(offset >= -RUNNING_DAYS)
+        .groupBy("campaign")
         .agg(
             F.map_from_entries(calendar).alias("by_offset"),
             F.bool_or(offset.between(-RUNNING_DAYS, -1)).alias("is_running"),
@@ -68,9 +69,10 @@ def forecast_delivery(rows: DataFrame, first_day: str, days: int = WEEK) -> Data
 
 def _weekday_factors(history: DataFrame) -> list[float]:
     """Each weekday's delivery relative to an average day, starting with the first day forecast."""
-    weekdays = history.groupBy(F.pmod("offset", WEEK)).agg(
-        F.sum("impressions") / F.count_distinct("offset")
-    )
+    days = history.groupBy("offset").agg(F.sum("impressions").alias("impressions"))
+    weight = F.pow(2, F.col("offset") / RHYTHM_HALF_LIFE_DAYS)
+    usual = F.try_divide(F.sum(weight * F.col("impressions")), F.sum(weight))
+    weekdays = days.groupBy(F.pmod("offset", WEEK)).agg(usual).dropna()
     per_day = dict(weekdays.collect())
     average = sum(per_day.values()) / max(len(per_day), 1)
     if average <= 0:

@@ -16,7 +16,7 @@ FEATURES = ("log_imps", "click_rate", "qualification_rate", "out_share")
 
 # The fit stops once no centre moves by more than this many standard deviations.
 _TOLERANCE = 0.01
-_MAX_ITERATIONS = 100
+MAX_ITERATIONS = 1000
 
 
 def placement_profiles(
@@ -53,6 +53,9 @@ def segment_placements(profiles: DataFrame, segments: int = 6, seed: int = 0) ->
     ]
     points = profiles.withColumn("features", array_to_vector(F.array(*scores)))
     k_means = KMeans(
-        k=segments, seed=seed, tol=_TOLERANCE, maxIter=_MAX_ITERATIONS, predictionCol="segment"
+        k=segments, seed=seed, tol=_TOLERANCE, maxIter=MAX_ITERATIONS, predictionCol="segment"
     )
-    return k_means.fit(points).transform(points).drop("features")
+    model = k_means.fit(points)
+    if model.summary.numIter >= MAX_ITERATIONS:
+        raise RuntimeError(f"the segments did not settle in {MAX_ITERATIONS} iterations")
+    return model.transform(points).drop("features")

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.names import without_marks
-from adtally.operators.neighbours import BLOCK_ROWS, DEFAULT_REACH, cosine_neighbours
+from adtally.operators.neighbours import BLOCK_ROWS, LOSSLESS_REACH, cosine_neighbours
 
 
 def benchmark_campaigns(
-    rows: DataFrame, count: int = 5, reach: float = DEFAULT_REACH, block_rows: int = BLOCK_ROWS
+    rows: DataFrame, count: int = 5, reach: float = LOSSLESS_REACH, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """Each campaign's ``count`` nearest by the cosine of their impressions per market.
 
-    Pass ``reach=1`` for a search that misses none of them, at a higher cost.
+    None is missed, unless a ``reach`` below 1 trades some for speed.
     """
     mixes = (
         rows.where("impressions > 0")

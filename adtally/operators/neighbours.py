@@ -1,11 +1,12 @@
 """Nearest neighbours by cosine, through an inverted-file index instead of all pairs.
 
-1. K-means cuts the vectors into cells of about a thousand, and a crowded cell is cut into blocks.
+1. Of ``n`` vectors, the square root of ``n`` are drawn as centres. Each vector joins the cell of
+   its nearest centre, and a crowded cell is cut into blocks.
 2. A vector's own block tells how far away its neighbours are at most.
 3. It then also visits the cells whose border lies within ``reach`` times that distance.
 
-With ``reach=1`` no neighbour can be missed. A smaller reach skips the cells that only a sliver of
-the search radius touches. Similarities are always exact, and no task holds more than two blocks.
+With the default reach no neighbour can be missed. A smaller one skips the cells that only a sliver
+of the search radius touches. Similarities are always exact, and no task holds more than two blocks.
 """
 
 from __future__ import annotations
@@ -13,47 +14,31 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark import cloudpickle
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.functions.evaluation import once
 from adtally.operators import vector_blocks
 from adtally.operators.joins import broadcast_if_small
 from adtally.operators.ordering import top_per_group
+from adtally.operators.sampling import sample_exact
 from adtally.operators.vector_blocks import Cells
 from adtally.storage.scratch import checkpoint
+from adtally.storage.shipping import ship_package
 
-# Finds over 95 percent of the true neighbours of market mixes.
-DEFAULT_REACH = 0.45
+LOSSLESS_REACH = 1.0
 BLOCK_ROWS = 2000
 
-# These two bound the centres, which every task receives, at 8 MB.
-_MAX_CELLS = 4096
-_MAX_AXES = 256
-# Rough centres do: they decide what a search costs, and hardly what it finds.
-_TRAINING_PASSES = 3
-
-# Executors need not have this package installed.
-cloudpickle.register_pickle_by_value(vector_blocks)
-
 
 def cosine_neighbours(
-    entries: DataFrame, count: int, reach: float = DEFAULT_REACH, block_rows: int = BLOCK_ROWS
+    entries: DataFrame, count: int, reach: float = LOSSLESS_REACH, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """The ``count`` nearest other items, as ``item``, ``neighbour``, ``rank`` and ``similarity``.
 
     ``entries`` has one row per item and feature, in three columns: item, feature, positive weight.
     """
+    ship_package(entries.sparkSession)
     vectors = checkpoint(_unit_vectors(entries.toDF("item", "feature", "weight")))
-    items = vectors.count()
-    if items <= block_rows:
-        routed = vectors.withColumns({"home": F.lit(0), "blocks": F.lit([0])})
-    else:
-        housed, cells = _index(vectors, items, block_rows)
-        routed = checkpoint(_route(housed, cells, count, reach))
+    routed = checkpoint(_route(*_index(vectors, block_rows), count, reach))
     matches = _search(routed, count, block_rows)
     best = top_per_group(matches, "rank", count, [F.desc("similarity"), "neighbour"], ["item"])
     return best.select("item", "neighbour", "rank", "similarity")
@@ -73,45 +58,31 @@ def _unit_vectors(entries: DataFrame) -> DataFrame:
     )
 
 
-def _project(vectors: DataFrame) -> DataFrame:
-    """Add each vector's ``point`` on the weightiest features, where no distance is any longer."""
-    entries = vectors.select(F.inline(F.arrays_zip("features", "weights")))
-    mass = entries.groupBy("features").agg(F.sum(F.col("weights") ** 2).alias("mass"))
-    weightiest = mass.orderBy(F.desc("mass"), "features").take(_MAX_AXES)
-    axes = F.lit(np.array([row["features"] for row in weightiest]))
-    point = F.transform(axes, lambda axis: F.coalesce(F.col("by_feature")[axis], F.lit(0.0)))
-    return (
-        vectors.withColumn("by_feature", once(F.map_from_arrays("features", "weights")))
-        .withColumn("point", point)
-        .drop("by_feature")
-    )
+def _index(vectors: DataFrame, block_rows: int) -> tuple[DataFrame, Cells]:
+    """Give each vector its ``cell`` and, within that, its ``home`` block.
 
-
-def _index(vectors: DataFrame, items: int, block_rows: int) -> tuple[DataFrame, Cells]:
-    """Give each vector its ``cell`` and, within that, its ``home`` block."""
-    points = checkpoint(_project(vectors)).withColumn("position", array_to_vector("point"))
-    wanted_cells = min(math.ceil(2 * items / block_rows), _MAX_CELLS)
-    k_means = KMeans(
-        k=wanted_cells,
-        maxIter=_TRAINING_PASSES,
-        initMode="random",
-        seed=0,
-        featuresCol="position",
-        predictionCol="cell",
+    A centre takes 4 kB, so those of a hundred million vectors take 40 MB.
+    """
+    drawn = sample_exact(vectors, ["item"], math.isqrt(vectors.count()) + 1)
+    centres = vector_blocks.points(drawn.toArrow().to_pandas())
+    placed = checkpoint(
+        vectors.mapInPandas(
+            lambda blocks: (vector_blocks.with_cell(block, centres) for block in blocks),
+            vectors.withColumn("cell", F.lit(0)).schema,
+        )
     )
-    model = k_means.fit(points)
-    centres = np.array(model.clusterCenters())
-    block_counts = np.array(model.summary.clusterSizes) // block_rows + 1
+    block_counts = np.zeros(len(centres), np.int64)
+    for cell, size in placed.groupBy("cell").count().collect():
+        block_counts[cell] = math.ceil(size / block_rows)
     first_blocks = np.cumsum(block_counts) - block_counts
     within_cell = F.pmod(F.xxhash64("item"), F.get(F.lit(block_counts), "cell"))
     home = F.get(F.lit(first_blocks), "cell") + within_cell
-    housed = model.transform(points).drop("position").withColumn("home", home)
-    return housed, Cells(centres, first_blocks, block_counts)
+    return placed.withColumn("home", home), Cells(centres, first_blocks, block_counts)
 
 
 def _route(housed: DataFrame, cells: Cells, count: int, reach: float) -> DataFrame:
     """Add the ``blocks`` in which each vector has to search."""
-    schema = housed.drop("point", "cell").withColumn("blocks", F.array("home")).schema
+    schema = housed.drop("cell").withColumn("blocks", F.array("home")).schema
     return housed.groupBy("home").applyInPandas(
         lambda block: vector_blocks.route(block, cells, count, reach), schema
     )

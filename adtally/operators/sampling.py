@@ -12,16 +12,19 @@ from adtally.operators.ordering import top_per_group
 
 SAMPLE_SIZE = 750
 
-_MAX_PARTIAL_SAMPLES = 4096
+_MERGE_TASKS = 1024
 
 
 def sample_exact(
     rows: DataFrame, key: Sequence[str], size: int = SAMPLE_SIZE, seed: int = 0
 ) -> DataFrame:
     """A uniform sample of ``size`` rows, or all of them if there are fewer. ``key`` is unique."""
-    # Each task keeps its own lowest draws, so the number of tasks bounds what is merged at the end.
-    tasks = rows.coalesce(_MAX_PARTIAL_SAMPLES)
-    return tasks.orderBy(F.xxhash64(F.lit(seed), *key), *key).limit(size)
+    draws = [F.xxhash64(F.lit(seed), *key), *key]
+    # Each task keeps its own lowest draws. They are merged in two levels, so that no task has to
+    # take in those of all the others.
+    dealt = rows.withColumn("_merger", F.spark_partition_id() % _MERGE_TASKS)
+    merged = top_per_group(dealt, "_rank", size, draws, ["_merger"]).drop("_merger", "_rank")
+    return merged.orderBy(*draws).limit(size)
 
 
 def sample_per_group(

@@ -12,6 +12,8 @@ import pandas as pd
 
 # Vectors this close are the same but for floating-point error.
 _SAME_DIRECTION = 1 - 1e-12
+_AXES = 512
+_POINTS_AT_ONCE = 1000
 
 
 class Cells(NamedTuple):
@@ -26,6 +28,27 @@ class Cells(NamedTuple):
         return self.first_blocks[cell] + np.arange(self.block_counts[cell])
 
 
+def points(block: pd.DataFrame) -> np.ndarray:
+    """The vectors with all their features folded onto a fixed number of axes.
+
+    An axis holds the length of its features' part of the vector, so no distance gets any longer.
+    """
+    squares = np.zeros((len(block), _AXES))
+    if len(block):
+        rows = np.repeat(np.arange(len(block)), block["features"].map(len))
+        features, weights = (np.concatenate(block[n].to_list()) for n in ("features", "weights"))
+        np.add.at(squares, (rows, features % _AXES), weights**2)
+    return np.sqrt(squares)
+
+
+def with_cell(block: pd.DataFrame, centres: np.ndarray) -> pd.DataFrame:
+    """Add the number of each vector's nearest centre as its ``cell``."""
+    batches = np.array_split(points(block), len(block) // _POINTS_AT_ONCE + 1)
+    return block.assign(
+        cell=np.concatenate([(some @ centres.T).argmax(axis=1) for some in batches])
+    )
+
+
 def best_matches(queries: pd.DataFrame, members: pd.DataFrame, count: int) -> pd.DataFrame:
     """Each query's ``count`` most similar other members, among those with any similarity."""
     similarity = _similarities(queries, members)
@@ -45,7 +68,7 @@ def best_matches(queries: pd.DataFrame, members: pd.DataFrame, count: int) -> pd
 def route(block: pd.DataFrame, cells: Cells, count: int, reach: float) -> pd.DataFrame:
     """Add the ``blocks`` worth searching for each vector: its ``home``, and those of near cells.
 
-    The block also has each vector's ``point`` in the space of the centres, and their one ``cell``.
+    All vectors of the block are in the same ``cell``.
     """
     padded = np.pad(_similarities(block, block), ((0, 0), (0, count)))
     to_beat = -np.partition(-padded, count - 1, axis=1)[:, count - 1, None]
@@ -56,7 +79,7 @@ def route(block: pd.DataFrame, cells: Cells, count: int, reach: float) -> pd.Dat
         np.unique(np.concatenate([home, *map(cells.blocks_of, np.flatnonzero(wanted))]))
         for wanted in is_near & (to_beat < _SAME_DIRECTION)
     ]
-    return block.drop(columns=["point", "cell"]).assign(blocks=blocks)
+    return block.drop(columns="cell").assign(blocks=blocks)
 
 
 def _border_distances(block: pd.DataFrame, centres: np.ndarray) -> np.ndarray:
@@ -64,7 +87,7 @@ def _border_distances(block: pd.DataFrame, centres: np.ndarray) -> np.ndarray:
     own = centres[block["cell"].iloc[0]]
     offsets = centres - own
     spacing = np.linalg.norm(offsets, axis=1)
-    along = (np.stack(block["point"]) - own) @ offsets.T / np.maximum(spacing, 1e-12)
+    along = (points(block) - own) @ offsets.T / np.maximum(spacing, 1e-12)
     return spacing / 2 - along
 
 
