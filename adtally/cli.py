@@ -2,32 +2,39 @@
 
 from __future__ import annotations
 
-import inspect
-import json
 import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adtally.ingest.market_list import read_market_table
+from adtally.ingest import token_lines
+from adtally.ingest.downloads import read_downloads
+from adtally.ingest.headers import TITLE_LINE
+from adtally.ingest.market_list import Exclusions, read_market_table
+from adtally.ingest.questions import Question, ask_folder
+from adtally.jobs.conform import conform_downloads
 from adtally.jobs.current_facts import CurrentFacts
+from adtally.jobs.folder_tables import FolderTables
 from adtally.jobs.load import LineStore, load_downloads, load_prepared
 from adtally.jobs.prepare import DEFAULT_OUTPUT, prepare_downloads, prepare_headers
 from adtally.jobs.redownloads import NewestDays
 from adtally.jobs.resumable_load import ResumableLoad
 from adtally.jobs.snapshot_report import read_quarantine, run_monthly_report, run_snapshot_report
 from adtally.jobs.stored_snapshot import StoredSnapshot
+from adtally.jobs.warehouse import build_warehouse
 from adtally.operators.sampling import SAMPLE_SIZE
 from adtally.plans import inputs
-from adtally.plans.catalog import standard_reports
+from adtally.plans.catalog import parse_parameters, standard_reports
+from adtally.reports.estimates import active_placements_between
 from adtally.reports.footprint import digital_footprint
 from adtally.schema import ORDER_ACTIVITY, QUALIFICATION_ACTIVITY, FieldNames, report_fields
 from adtally.session import build_session
-from adtally.sources.lines import read_lines
-from adtally.sources.sinks import write_tsv
+from adtally.sources.lines import LineSet, file_times, read_lines, read_text
+from adtally.sources.metadata import read_header
+from adtally.sources.sinks import write_halves, write_split, write_tsv
 from adtally.sources.tables import read_parquet, read_table
-from adtally.storage.folders import require_inputs, require_unused
+from adtally.storage.folders import exists, require_inputs, require_unused
 from adtally.storage.stored_table import StoredTable
 from adtally.streaming.closed_days import start_closed_days
 from adtally.streaming.ingest import start_ingest, watch_downloads
@@ -55,7 +62,11 @@ _INPUTS = {
     "downloads": "downloaded reports: a file, a folder or a glob pattern",
     "markets": "the market list: a .parquet table, or a metadata folder",
     "rows": "Parquet file or folder of ad rows",
-    "warehouse": "folder of <table>.parquet files",
+    "warehouse": "folder of <table>.parquet files; with --metadata, text files or a loaded table",
+    "archive": "a folder of downloads, or a warehouse that holds them",
+    "titles": "file that holds only a title row",
+    "list": "text file with one value per line",
+    "sketches": "folder that the report approx_active_placements wrote",
     "landing": "folder in which new files appear",
 }
 _PLACES = {
@@ -82,7 +93,10 @@ def main(argv: Sequence[str] | None = None) -> int:
 def snapshot(spark: SparkSession, args: Namespace) -> None:
     """Write the snapshot of prepared files as tab-separated text."""
     folders = (args.data, args.metadata, args.output)
-    run_snapshot_report(spark, *folders, _fields(args), per_month=args.per_month)
+    left_out = Exclusions(args.exclude_market, args.exclude_state)
+    run_snapshot_report(
+        spark, *folders, _fields(args), per_month=args.per_month, exclusions=left_out
+    )
     _print_faults(read_quarantine(spark, args.output))
 
 
@@ -100,9 +114,49 @@ def prepare(spark: SparkSession, args: Namespace) -> None:
 
 def headers(spark: SparkSession, args: Namespace) -> None:
     """Turn title rows into import-safe names: write header files, or else preview them."""
-    names = prepare_headers(read_lines(spark, args.downloads), args.output)
+    found = read_lines(spark, args.downloads)
+    names = prepare_headers(found, args.output, args.title_line)
+    if short := found.files.where(f"line_count < {args.title_line}").count():
+        print(f"files without a line {args.title_line}: {short}; see --title-line")
     if args.output is None:
-        _preview(names.orderBy("file_id"))
+        names.orderBy("file_id").show(args.preview, truncate=False)
+
+
+def conform(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite downloads of differing layouts into that of one title row, for the snapshot job."""
+    conform_downloads(spark, args.downloads, args.titles, args.output, _fields(args))
+    _print_faults(read_quarantine(spark, args.output))
+
+
+def warehouse(spark: SparkSession, args: Namespace) -> None:
+    """Build the warehouse that the standard reports read, from raw downloads."""
+    _print_faults(
+        build_warehouse(spark, args.downloads, args.metadata, args.output, fields=_fields(args))
+    )
+
+
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Filter, group, count and add up prepared files by the names of their fields."""
+    question = Question(args.month, args.where, args.group_by, args.count, args.total)
+    _deliver(spark, args, lambda: ask_folder(spark, args.data, args.metadata, question))
+
+
+def split(spark: SparkSession, args: Namespace) -> None:
+    """Write prepared lines as one data set per value of a field, or as listed and unlisted ones."""
+    require_unused(spark, args.output)
+    lines, header = read_lines(spark, args.data).lines, read_header(spark, args.metadata)
+    if args.list is None:
+        write_split(token_lines.with_field(lines, header, args.field), "field_value", args.output)
+    else:
+        listed = read_text(spark, args.list)
+        flagged = token_lines.flag_listed(lines, header, args.field, listed, "listed")
+        write_halves(flagged, "listed", args.output)
+
+
+def active_placements(spark: SparkSession, args: Namespace) -> None:
+    """Estimate the placements active in a period from stored sketches alone."""
+    sketches = spark.read.parquet(args.sketches)
+    _deliver(spark, args, lambda: active_placements_between(sketches, *args.period))
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
@@ -116,20 +170,15 @@ def convert(spark: SparkSession, args: Namespace) -> None:
 
 
 def load_new(spark: SparkSession, args: Namespace) -> None:
-    """Load those of a warehouse's downloads that earlier runs have not finished."""
+    """Load those downloads that earlier runs have not finished."""
     job = ResumableLoad(spark, args.table, _fields(args))
-    job.run(
-        read_table(spark, args.warehouse, "report_files"), inputs.downloads(spark, args.warehouse)
-    )
+    job.run(*_archive(spark, args.archive))
     _print_counts(job.store)
 
 
 def merge_days(spark: SparkSession, args: Namespace) -> None:
-    """Merge a warehouse's downloads so that each account's day comes from the newest."""
-    files = read_table(spark, args.warehouse, "report_files")
-    NewestDays(spark, args.table, _fields(args)).merge(
-        files, inputs.downloads(spark, args.warehouse)
-    )
+    """Merge downloads so that each account's day comes from the newest."""
+    NewestDays(spark, args.table, _fields(args)).merge(*_archive(spark, args.archive))
 
 
 def upsert(spark: SparkSession, args: Namespace) -> None:
@@ -172,20 +221,11 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 
 def report(spark: SparkSession, args: Namespace) -> None:
-    """Run a standard report over a warehouse: write it, or else preview it."""
-    plan, parameters = standard_reports()[args.name], dict(args.set)
-    known = list(inspect.signature(plan).parameters)[2:]
-    if not parameters.keys() <= set(known):
-        raise ValueError(f"{args.name} takes these parameters: {', '.join(known) or 'none'}")
-    if args.output is not None:
-        require_unused(spark, args.output)
-    rows = plan(spark, args.warehouse, **parameters)
-    if args.output is None:
-        _preview(rows)
-    elif args.format == "tsv":
-        write_tsv(rows, args.output)
-    else:
-        rows.write.parquet(args.output)
+    """Run a standard report over a warehouse or plain folders: write it, or else preview it."""
+    plan = standard_reports()[args.name]
+    parameters = parse_parameters(plan, dict(args.set))
+    tables = FolderTables(args.warehouse, args.metadata) if args.metadata else args.warehouse
+    _deliver(spark, args, lambda: plan(spark, tables, **parameters))
 
 
 def _parser() -> ArgumentParser:
@@ -206,6 +246,10 @@ def _parser() -> ArgumentParser:
 
     options = add(snapshot, "data", "metadata", "output", parses_reports=True)
     options.add_argument("--per-month", action="store_true", help="sum months, not lifetimes")
+    for part in ("market", "state"):
+        _add_repeated(
+            options, f"--exclude-{part}", "TEXT", f"leave out areas whose {part} holds it"
+        )
 
     add(monthly, "downloads", "markets", "output", parses_reports=True)
 
@@ -215,15 +259,37 @@ def _parser() -> ArgumentParser:
     options.add_argument("--sample-output", help="default: the output's name with _sample added")
     options.add_argument("--sample-size", type=int, default=SAMPLE_SIZE, help="lines per file")
 
-    add(headers, "downloads").add_argument("--output", help=_PLACES["output"])
+    options = add(headers, "downloads")
+    options.add_argument("--title-line", type=int, default=TITLE_LINE, help="default: %(default)s")
+    _add_output(options)
+
+    add(conform, "downloads", "titles", "output", parses_reports=True)
+    add(warehouse, "downloads", "metadata", "output", parses_reports=True)
+
+    options = add(query, "data", "metadata")
+    options.add_argument("--month", help="as YYYY-MM")
+    _add_repeated(options, "--where", "FIELD=TEXT", "keep the lines with this value", _parameter)
+    _add_repeated(options, "--group-by", "FIELD", "give a row for each value")
+    _add_repeated(options, "--count", "FIELD", "count its distinct values")
+    _add_repeated(options, "--total", "FIELD", "add up its integers")
+    _add_output(options, "parquet", "tsv")
+
+    options = add(split, "data", "metadata", "output")
+    options.add_argument("field", help="a name in fields.csv")
+    options.add_argument("--list", help=_PLACES["list"])
+
+    options = add(active_placements, "sketches")
+    options.add_argument("period", nargs=2, metavar="day", help="the first and the last day")
+    _add_output(options, "parquet", "tsv")
+
     add(load, "downloads", "table", parses_reports=True)
     add(convert, "data", "metadata", "table", parses_reports=True)
-    add(load_new, "warehouse", "table", parses_reports=True)
-    add(merge_days, "warehouse", "table", parses_reports=True)
+    add(load_new, "archive", "table", parses_reports=True)
+    add(merge_days, "archive", "table", parses_reports=True)
     add(upsert, "rows", "table")
 
     options = add(refresh, "rows", "markets", "table")
-    options.add_argument("batch", type=int, help="rising number; a repeated batch is skipped")
+    options.add_argument("batch", type=int, help="the rows' own number; a repeat is skipped")
 
     _add_pace(add(stream_downloads, "landing", "table", parses_reports=True))
 
@@ -236,19 +302,25 @@ def _parser() -> ArgumentParser:
 
     options = add(report, "warehouse")
     options.add_argument("name", choices=standard_reports(), metavar="name", help="%(choices)s")
-    options.add_argument("--output", help=_PLACES["output"])
-    options.add_argument("--format", choices=["parquet", "tsv"], default="parquet")
-    options.add_argument(
-        "--set",
-        type=_parameter,
-        action="append",
-        default=[],
-        metavar="KEY=VALUE",
-        help="a parameter of the report, as text or JSON",
-    )
+    options.add_argument("--metadata", help=_PLACES["metadata"])
+    _add_repeated(options, "--set", "KEY=VALUE", "a parameter; a list is given as JSON", _parameter)
+    _add_output(options, "parquet", "tsv")
     return parser
 
 
+def _add_repeated(
+    options: ArgumentParser, flag: str, value: str, purpose: str, parse: Callable = str
+) -> None:
+    options.add_argument(flag, type=parse, action="append", default=[], metavar=value, help=purpose)
+
+
+def _add_output(options: ArgumentParser, *formats: str) -> None:
+    options.add_argument("--output", help=_PLACES["output"])
+    options.add_argument("--preview", type=int, default=PREVIEW_ROWS, help="rows to show instead")
+    if formats:
+        options.add_argument("--format", choices=formats, default=formats[0])
+
+
 def _add_pace(options: ArgumentParser) -> None:
     options.add_argument(
         "--interval", help="such as '5 minutes'; without it, the job catches up and stops"
@@ -261,14 +333,18 @@ def _add_pace(options: ArgumentParser) -> None:
     )
 
 
-def _parameter(text: str) -> tuple[str, object]:
+def _parameter(text: str) -> tuple[str, str]:
     key, has_value, value = text.partition("=")
     if not has_value:
         raise ArgumentTypeError(f"expected KEY=VALUE, got {text}")
-    try:
-        return key, json.loads(value)
-    except json.JSONDecodeError:
-        return key, value
+    return key, value
+
+
+def _archive(spark: SparkSession, folder: str) -> tuple[DataFrame, LineSet]:
+    """The files and the lines of a warehouse's downloads, or of the text files in a folder."""
+    if exists(spark, f"{folder}/report_lines.parquet"):
+        return read_table(spark, folder, "report_files"), inputs.downloads(spark, folder)
+    return file_times(spark, folder), read_downloads(spark, folder)
 
 
 def _fields(args: Namespace) -> FieldNames:
@@ -291,5 +367,13 @@ def _print_faults(quarantine: DataFrame) -> None:
         print(f"lines quarantined for their {fault}: {count}")
 
 
-def _preview(rows: DataFrame) -> None:
-    rows.show(PREVIEW_ROWS, truncate=False)
+def _deliver(spark: SparkSession, args: Namespace, compute: Callable[[], DataFrame]) -> None:
+    """Write a result, once its place is known to be free, or else preview it."""
+    if args.output is None:
+        compute().show(args.preview, truncate=False)
+        return
+    require_unused(spark, args.output)
+    if args.format == "tsv":
+        write_tsv(compute(), args.output)
+    else:
+        compute().write.parquet(args.output)

@@ -34,7 +34,8 @@ def reconcile_footers(downloads: LineSet, fields: FieldNames = REPORT_FIELDS) ->
     ``status`` is ``no_footer`` for a file that was cut off, else ``match`` or ``mismatch``.
     """
     positions = field_positions(fields)
-    described = downloads.balanced().join_files(layouts(downloads, fields))
+    files = downloads.files.join(layouts(downloads.lines, fields), "file_id")
+    described = downloads.balanced().join_files(files)
     below_titles = described.where(F.col("line_no") > TITLE_LINE)
     loadable = is_body() & is_sound()
     is_footer = text_at(F.col("last_cells"), 0) == FOOTER_LABEL

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.cells import split_cells, text_at
@@ -12,44 +14,55 @@ from adtally.functions.evaluation import once
 from adtally.ingest.headers import TITLE_LINE, first_position, title_rows
 from adtally.ingest.validation import check_lines
 from adtally.schema import REPORT_FIELDS, FieldNames
-from adtally.sources.lines import LineSet
+from adtally.sources.lines import FileIdRule, LineSet, read_lines, whole_path
 
 ACCOUNT_LINE = 4
 PERIOD_LINE = 6
 
+_IN_EVERY_TITLE_ROW = ("clicks", "impressions", "campaign", "date")
+
+
+def may_be_titles() -> Column:
+    """True for every line that could be a complete title row, and for hardly any other."""
+    # A name loses its title's case and brackets.
+    patterns = ("(?iu)" + "[()]*".join(name) for name in _IN_EVERY_TITLE_ROW)
+    return reduce(operator.and_, map(F.col("line").rlike, patterns))
+
+
+def read_downloads(spark: SparkSession, *sources: str, file_id: FileIdRule = whole_path) -> LineSet:
+    """Read downloads for ``check_downloads``, picking up their title rows while counting lines."""
+    return read_lines(spark, *sources, file_id=file_id, note=may_be_titles())
+
 
 def is_body() -> Column:
     """Whether a line, joined to its file's ``line_count``, lies between title row and footer."""
     return (F.col("line_no") > TITLE_LINE) & (F.col("line_no") < F.col("line_count"))
 
 
-def body_size() -> Column:
-    """The number of body lines of a file with the given ``line_count``."""
-    return F.greatest(F.col("line_count") - (TITLE_LINE + 1), F.lit(0))
-
-
 def body_lines(downloads: LineSet) -> DataFrame:
     """The lines without preamble, title row and footer, each with its file's ``line_count``."""
     return downloads.join_files(downloads.files).where(is_body())
 
 
-def layouts(downloads: LineSet, fields: FieldNames = REPORT_FIELDS) -> DataFrame:
-    """The files that have a title row, with the fields' ``positions`` and the row's ``width``.
+def layouts(
+    lines: DataFrame, fields: FieldNames = REPORT_FIELDS, optional: FieldNames | None = None
+) -> DataFrame:
+    """For each title row among the lines, the fields' ``positions`` and the row's ``width``.
 
-    ``positions`` follows the order of ``fields`` and holds null for a missing one. ``width`` is
-    null unless the title row is unbroken and complete.
+    ``positions`` follows the order of ``fields``, then ``optional``, and holds null for a missing
+    one. ``width`` is null unless the title row is unbroken and has all of ``fields``.
     """
 
     def position(names: Sequence[str]) -> Column:
         return F.coalesce(*(F.nullif(first_position("names", name), F.lit(-1)) for name in names))
 
-    complete = F.forall("positions", lambda position: position.isNotNull())
-    described = (
-        title_rows(downloads.lines)
-        .withColumn("positions", F.array(*map(position, fields.values())))
+    required = F.slice("positions", 1, len(fields))
+    complete = F.forall(required, lambda position: position.isNotNull())
+    return (
+        title_rows(lines)
+        .withColumn("positions", F.array(*map(position, {**fields, **(optional or {})}.values())))
         .select("file_id", "positions", F.when(complete, F.size("names")).alias("width"))
     )
-    return downloads.files.join(described, "file_id")
 
 
 def field_positions(fields: FieldNames = REPORT_FIELDS) -> dict[str, Column]:
@@ -57,10 +70,16 @@ def field_positions(fields: FieldNames = REPORT_FIELDS) -> dict[str, Column]:
     return {field: F.get("positions", index) for index, field in enumerate(fields)}
 
 
-def check_downloads(downloads: LineSet, fields: FieldNames = REPORT_FIELDS) -> DataFrame:
-    """Every body line, typed under its own file's title row, with its ``fault`` if it has one."""
-    body = downloads.balanced().join_files(layouts(downloads, fields)).where(is_body())
-    checked = check_lines(body, field_positions(fields), F.col("width"))
+def check_downloads(
+    downloads: LineSet, fields: FieldNames = REPORT_FIELDS, optional: FieldNames | None = None
+) -> DataFrame:
+    """Every body line, typed under its own file's title row, with its ``fault`` if it has one.
+
+    ``optional`` fields are read as text, and are null in a file that lacks them.
+    """
+    files = downloads.files.join(layouts(downloads.noted, fields, optional), "file_id", "left")
+    body = downloads.balanced().join_files(files).where(is_body())
+    checked = check_lines(body, field_positions({**fields, **(optional or {})}), F.col("width"))
     return checked.drop("positions", "width", "line_count")
 
 
@@ -82,8 +101,9 @@ def filter_downloads(downloads: LineSet, names: Sequence[str], value: str) -> Da
     # cheaper than splitting, and reaches the scan.
     part = max(value.split('"'), key=len)
     cell = text_at(F.col("cells"), F.get("positions", 0))
+    files = downloads.files.join(layouts(downloads.lines, {"wanted": names}), "file_id")
     return (
-        downloads.join_files(layouts(downloads, {"wanted": names}))
+        downloads.join_files(files)
         .where(is_body() & F.col("line").contains(part))
         .withColumn("cells", once(split_cells(F.col("line"))))
         .where(cell == value)

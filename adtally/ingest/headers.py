@@ -13,7 +13,7 @@ from adtally.sources.metadata import Header
 TITLE_LINE = 10
 
 
-def title_rows(lines: DataFrame) -> DataFrame:
+def title_rows(lines: DataFrame, title_line: int = TITLE_LINE) -> DataFrame:
     """Each file's ``titles`` and their ``names``, by cell position.
 
     An empty title is a null entry. Both arrays are null if the title row is broken CSV.
@@ -21,7 +21,7 @@ def title_rows(lines: DataFrame) -> DataFrame:
     cells = F.col("cells")
     row = F.rtrim("line", F.lit(ASCII_WHITE_SPACE))
     return (
-        lines.where(F.col("line_no") == TITLE_LINE)
+        lines.where(F.col("line_no") == title_line)
         .select("file_id", once(split_cells(row)).alias("cells"))
         .select("file_id", F.when(~is_broken(cells), F.transform(cells, cell_text)).alias("titles"))
         .withColumn("names", once(F.transform("titles", field_name)))
@@ -33,9 +33,9 @@ def first_position(names: Column | str, name: Column | str) -> Column:
     return (F.array_position(names, name) - 1).cast("int")
 
 
-def clean_headers(lines: DataFrame) -> DataFrame:
+def clean_headers(lines: DataFrame, title_line: int = TITLE_LINE) -> DataFrame:
     """Each file's header line: ``field_count`` and the comma-joined ``fields``, null if broken."""
-    return _non_empty_titles(lines).select(
+    return _non_empty_titles(lines, title_line).select(
         "file_id",
         F.array_size("names").alias("field_count"),
         F.array_join("names", ",").alias("fields"),
@@ -81,7 +81,7 @@ def compare_titles(lines: DataFrame, expected: Header) -> DataFrame:
     )
 
 
-def _non_empty_titles(lines: DataFrame) -> DataFrame:
-    return title_rows(lines).withColumns(
+def _non_empty_titles(lines: DataFrame, title_line: int = TITLE_LINE) -> DataFrame:
+    return title_rows(lines, title_line).withColumns(
         {name: F.array_compact(name) for name in ("titles", "names")}
     )

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adtally.operators.filters import scan_filter
+from adtally.operators.joins import join_strategy
 from adtally.operators.ordering import with_running_total
 from adtally.sources.lines import LineSet
 from adtally.storage.scratch import checkpoint
 
-MAX_FETCHED_LINES = 10_000
+_BUCKET_LINES = 100_000
 
 
 def with_line_index(data: LineSet) -> DataFrame:
@@ -20,40 +23,42 @@ def with_line_index(data: LineSet) -> DataFrame:
     Only the files are sorted. A line adds its own number to the lines of the files before its own.
     """
     index = F.col("lines_before") + F.col("line_no") - 1
-    indexed = data.join_files(_with_lines_before(data.files))
+    indexed = data.join_files(with_lines_before(data.files))
     return indexed.select("file_id", "line_no", index.alias("line_index"), "line")
 
 
-def nth_lines(data: LineSet, numbers: Iterable[int]) -> DataFrame:
+def nth_lines(data: LineSet, numbers: DataFrame | Iterable[int]) -> DataFrame:
     """The lines with these numbers ``n``, counted from 1. A number out of range gives no row.
 
-    The places of the lines are worked out first and given to the scan as a filter, so that it
-    skips all text but the few blocks that hold them.
+    Any count of numbers may be given, as a list or a table. Their places are worked out first
+    and given to the scan as a filter, so that it skips the blocks of text that hold none of them.
     """
-    wanted = sorted(set(numbers))
-    if len(wanted) > MAX_FETCHED_LINES:
-        raise ValueError(f"for more than {MAX_FETCHED_LINES} lines, join them to with_line_index")
-    # There is one place per wanted number at most, few enough to collect and to broadcast.
-    places = checkpoint(_places(data.files, wanted))
-    file_ids, line_nos = places.agg(F.collect_set("file_id"), F.collect_set("line_no")).first()
-    nearby = data.lines.where(F.col("file_id").isin(file_ids) & F.col("line_no").isin(line_nos))
-    found = nearby.join(F.broadcast(places), ["file_id", "line_no"])
+    if not isinstance(numbers, DataFrame):
+        listed = pa.table({"n": pa.array(numbers, pa.int64())})
+        numbers = data.lines.sparkSession.createDataFrame(listed)
+    places = checkpoint(_places(data.files, numbers.toDF("n").distinct()))
+    nearby = data.lines.where(scan_filter(places, "file_id") & scan_filter(places, "line_no"))
+    found = nearby.join(places.hint(join_strategy(places)), ["file_id", "line_no"])
     return found.select("n", "file_id", "line_no", "line")
 
 
-def _places(files: DataFrame, numbers: list[int]) -> DataFrame:
-    before = F.col("lines_before")
-    in_file = F.filter(
-        F.lit(numbers).cast("array<bigint>"), lambda n: (n - before).between(1, F.col("line_count"))
-    )
+def _places(files: DataFrame, numbers: DataFrame) -> DataFrame:
+    def bucket(number: Column) -> Column:
+        return F.call_function("div", number, F.lit(_BUCKET_LINES))
+
+    before, count = F.col("lines_before"), F.col("line_count")
     return (
-        _with_lines_before(files)
-        .withColumn("n", F.explode(in_file))
-        .select("n", "file_id", (F.col("n") - before).alias("line_no"))
+        with_lines_before(files)
+        .withColumn("bucket", F.explode(F.sequence(bucket(before + 1), bucket(before + count))))
+        .join(numbers.withColumn("bucket", bucket(F.col("n"))), "bucket")
+        .withColumn("line_no", F.col("n") - before)
+        .where(F.col("line_no").between(1, count))
+        .select("n", "file_id", "line_no")
     )
 
 
-def _with_lines_before(files: DataFrame) -> DataFrame:
+def with_lines_before(files: DataFrame) -> DataFrame:
+    """Each file's ``line_count``, and as ``lines_before`` that of all files with smaller ids."""
     before = F.col("running_total") - F.col("line_count")
     counted = with_running_total(files, "line_count", ["file_id"])
     return counted.select("file_id", "line_count", before.alias("lines_before"))

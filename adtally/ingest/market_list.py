@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.functions.cells import cell_text, is_broken, split_cells
+from adtally.functions.cells import cell_text, is_broken, split_cells, text_at
 from adtally.functions.evaluation import once
 from adtally.ingest.token_lines import with_tokens
 from adtally.operators.ordering import with_row_number
@@ -39,6 +40,32 @@ COMPLETE_LINE_TOKENS = 8
 MARKET_TOKEN = 4
 
 
+class Exclusions(NamedTuple):
+    """A service area is left out if its market or its state contains one of these texts exactly."""
+
+    markets: Sequence[str] = ()
+    states: Sequence[str] = ()
+
+
+def read_footprint(
+    spark: SparkSession, metadata_folder: str, exclusions: Exclusions = Exclusions()
+) -> DataFrame:
+    """A metadata folder's ``listed_footprint``, less the markets whose areas are all left out."""
+    header = read_header(spark, metadata_folder, MARKET_HEADER_FILE) if exclusions.states else None
+    areas = _mark_excluded(read_market_text(spark, metadata_folder), header, exclusions)
+    return areas.where("NOT is_excluded").select("market")
+
+
+def count_exclusions(lines: DataFrame, header: Header, exclusions: Exclusions) -> DataFrame:
+    """Each digital market's ``areas`` and ``excluded_areas``, and if it stays ``in_footprint``."""
+    markets = _mark_excluded(lines, header, exclusions).groupBy("market")
+    return markets.agg(
+        F.count("*").alias("areas"),
+        F.count_if("is_excluded").alias("excluded_areas"),
+        (~F.bool_and("is_excluded")).alias("in_footprint"),
+    )
+
+
 def read_market_table(spark: SparkSession, metadata_folder: str) -> DataFrame:
     """The well-formed lines of a metadata folder's market file, fit to join to rows or a stream."""
     header = read_header(spark, metadata_folder, MARKET_HEADER_FILE)
@@ -95,6 +122,20 @@ def markets_in_order(lines: DataFrame, digital_only: bool = True) -> DataFrame:
     return _in_order_seen(named_markets(lines, digital_only), "market")
 
 
+def _mark_excluded(lines: DataFrame, header: Header | None, exclusions: Exclusions) -> DataFrame:
+    def holds_any(value: Column, texts: Sequence[str]) -> Column:
+        found = F.exists(
+            F.lit(list(texts)).cast("array<string>"), lambda text: value.contains(text)
+        )
+        return F.coalesce(found, F.lit(False))
+
+    is_excluded = holds_any(F.col("market"), exclusions.markets)
+    if exclusions.states:
+        state = text_at(split_cells(F.col("line")), header.position(*MARKET_FIELDS["state_code"]))
+        is_excluded |= holds_any(state, exclusions.states)
+    return named_markets(lines).withColumn("is_excluded", is_excluded)
+
+
 def _with_cells(lines: DataFrame, header: Header) -> DataFrame:
     well_formed = ~is_broken(F.col("cells")) & (F.size("cells") == len(header.names))
     split = lines.withColumn("cells", once(split_cells(F.col("line"))))

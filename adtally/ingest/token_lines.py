@@ -17,6 +17,7 @@ from adtally.functions.names import without_marks
 from adtally.functions.tokens import keeps_its_places, split_tokens
 from adtally.functions.values import month_of_text, strict_integer
 from adtally.operators.filters import flag_in_list
+from adtally.operators.joins import broadcast_if_small
 from adtally.operators.ordering import with_row_number
 from adtally.schema import COUNTERS, NAME_FIELDS, FieldNames
 from adtally.sources.metadata import Header
@@ -50,8 +51,8 @@ def with_field(lines: DataFrame, header: Header, name: str) -> DataFrame:
 
 
 def filter_field(lines: DataFrame, header: Header, name: str, value: str) -> DataFrame:
-    """The lines in which a named field has exactly this value."""
-    return _holding(lines, value).where(token(header, name) == value).drop("tokens")
+    """The lines in which a named field has exactly this value, compared as text."""
+    return _holding(lines, str(value)).where(token(header, name) == str(value)).drop("tokens")
 
 
 def filter_month(lines: DataFrame, header: Header, month: str) -> DataFrame:
@@ -63,7 +64,9 @@ def flag_listed(
     lines: DataFrame, header: Header, name: str, listed: DataFrame, flag: str
 ) -> DataFrame:
     """All lines, with a column ``flag`` that says whether a named field's value is in a list."""
-    return flag_in_list(with_tokens(lines), flag, token(header, name), listed).drop("tokens")
+    value = token(header, name)
+    entries = broadcast_if_small(listed.toDF("value").distinct())
+    return flag_in_list(with_tokens(lines), flag, value, entries).drop("tokens")
 
 
 def distinct_values(lines: DataFrame, header: Header, names: Sequence[str]) -> DataFrame:

@@ -6,38 +6,37 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adtally.functions.values import month_of
+from adtally.functions.values import day_of
 from adtally.operators.merging import upsert_latest
 from adtally.reports.restatements import names_a_fact
 from adtally.schema import FACT_KEY, FACT_VERSION
+from adtally.storage.scratch import cached
 from adtally.storage.stored_table import StoredTable
 
 
 class CurrentFacts:
-    """Facts stored by month, and a quarantine for the rows that name no fact.
+    """Facts stored by day, and a quarantine for the rows that name no fact.
 
     Taking the greatest version does not depend on order, batching or repetition, so a batch may be
     merged again at any time. A merge that is stopped leaves the earlier state in place.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._facts = StoredTable(spark, f"{folder}/facts", partition_by=["month"], rebalance=False)
+        self._facts = StoredTable(spark, f"{folder}/facts", partition_by=["day"])
         self._quarantine = StoredTable(spark, f"{folder}/quarantine")
 
     def merge(self, rows: DataFrame) -> None:
-        """Insert new facts and replace restated ones, rewriting only the months they fall in."""
+        """Insert new facts and replace restated ones, rewriting only the days they fall in."""
         keyless = rows.where(~names_a_fact()).distinct()
         if self._quarantine.exists:
             keyless = keyless.join(self.quarantine(), "row_id", "left_anti")
         self._quarantine.append(keyless)
-        self._facts.merge(
-            rows.where(names_a_fact()).withColumn("month", month_of("report_date")),
-            partial(upsert_latest, keys=FACT_KEY, version=FACT_VERSION),
-        )
+        with cached(rows.where(names_a_fact()).withColumn("day", day_of("report_date"))) as changes:
+            self._facts.merge(changes, partial(upsert_latest, keys=FACT_KEY, version=FACT_VERSION))
 
     def facts(self) -> DataFrame:
         """One row per fact, with the columns of the rows that were merged."""
-        return self._facts.read().drop("month")
+        return self._facts.read().drop("day")
 
     def quarantine(self) -> DataFrame:
         """The distinct rows without a report date or a placement."""

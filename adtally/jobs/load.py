@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from adtally.functions.measures import count_where, sums_of
 from adtally.functions.values import month_of
-from adtally.ingest.downloads import check_downloads
+from adtally.ingest.downloads import check_downloads, read_downloads
 from adtally.ingest.validation import QUARANTINE_COLUMNS, check_under_header, is_sound
 from adtally.schema import COUNTERS, REPORT_FIELDS, FieldNames
+from adtally.session import steady_splits
 from adtally.sources.lines import FileIdRule, LineSet, read_lines, whole_path
 from adtally.sources.metadata import read_header
 from adtally.storage.stored_table import StoredTable
@@ -59,6 +60,7 @@ class LineStore:
         )
 
 
+@steady_splits
 def load_downloads(
     spark: SparkSession,
     download_folder: str,
@@ -68,10 +70,11 @@ def load_downloads(
 ) -> LineStore:
     """Load raw downloads, each under its own title row. A second run leaves the same table."""
     store = LineStore(spark, table_folder)
-    store.replace(check_downloads(read_lines(spark, download_folder, file_id=file_id), fields))
+    store.replace(check_downloads(read_downloads(spark, download_folder, file_id=file_id), fields))
     return store
 
 
+@steady_splits
 def load_prepared(
     spark: SparkSession,
     data_folder: str,

@@ -8,11 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.ingest.downloads import body_lines, body_size
+from adtally.ingest.downloads import body_lines
 from adtally.ingest.headers import TITLE_LINE, clean_headers
 from adtally.operators.sampling import SAMPLE_SIZE, is_sampled
+from adtally.session import steady_splits
 from adtally.sources.lines import FileIdRule, LineSet, read_lines, whole_path
-from adtally.sources.sinks import write_text_per_file
+from adtally.sources.sinks import read_text_per_file, write_text_per_file
 from adtally.storage.folders import missing_inputs, require_inputs, require_unused
 from adtally.storage.scratch import checkpoint
 
@@ -22,6 +23,7 @@ SAMPLE_SUFFIX = "_sample"
 logger = logging.getLogger(__name__)
 
 
+@steady_splits
 def prepare_downloads(
     spark: SparkSession,
     downloads: str | Sequence[str],
@@ -34,8 +36,8 @@ def prepare_downloads(
     """Write each download's body lines as gzip text, and add a sample of them to a text folder.
 
     ``output`` must be new, while ``sample_output`` keeps the samples of earlier runs. A missing
-    input is logged and skipped; if all are missing, nothing is written and ``FileNotFoundError``
-    is raised. Returns ``file_id``, ``body_no``, ``line`` and ``sampled`` for every line written.
+    input is logged and skipped; if all are missing, nothing is written and ``FileNotFoundError`` is
+    raised. Returns ``file_id``, ``body_no``, ``line`` and ``sampled``, read from what was written.
     """
     sources = [downloads] if isinstance(downloads, str) else list(downloads)
     missing = missing_inputs(spark, *sources)
@@ -48,23 +50,24 @@ def prepare_downloads(
     found = read_lines(
         spark, *(source for source in sources if source not in missing), file_id=file_id
     )
-    body_no = F.col("line_no") - TITLE_LINE
-    sampled = is_sampled(F.col("file_id"), body_no, body_size(), sample_size, seed)
-    body = body_lines(found)
+    write_text_per_file(body_lines(found), output, compression="gzip")
 
-    write_text_per_file(body, output, compression="gzip")
-    sample = body.where(sampled).select("line").hint("rebalance")
+    written = read_text_per_file(found.files, output).withColumnRenamed("line_no", "body_no")
+    sampled = is_sampled(F.col("file_id"), F.col("body_no"), F.col("line_count"), sample_size, seed)
+    sample = written.where(sampled).select("line").hint("rebalance")
     sample.write.mode("append").text(sample_output or output.rstrip("/") + SAMPLE_SUFFIX)
-    return body.select("file_id", body_no.alias("body_no"), "line", sampled.alias("sampled"))
+    return written.select("file_id", "body_no", "line", sampled.alias("sampled"))
 
 
-def prepare_headers(downloads: LineSet, output: str | None = None) -> DataFrame:
+def prepare_headers(
+    downloads: LineSet, output: str | None = None, title_line: int = TITLE_LINE
+) -> DataFrame:
     """Return each download's clean field names and, given an output folder, write its header file.
 
     A header file is one comma-separated line that ends in a carriage return. A download whose
-    title row is broken gets none.
+    title row is broken gets none. For files that hold only a title row, ``title_line`` is 1.
     """
-    headers = clean_headers(downloads.lines)
+    headers = clean_headers(downloads.lines, title_line)
     if output is None:
         return headers
     require_unused(headers.sparkSession, output)

@@ -13,15 +13,16 @@ from pyspark.sql import functions as F
 
 from adtally.functions.measures import footprint_sums, sums_of
 from adtally.functions.values import month_of, month_start
-from adtally.ingest.downloads import check_downloads
-from adtally.ingest.market_list import listed_footprint
+from adtally.ingest.downloads import check_downloads, read_downloads
+from adtally.ingest.market_list import Exclusions, read_footprint
 from adtally.ingest.token_lines import check_tokens
 from adtally.ingest.validation import QUARANTINE_COLUMNS, is_sound
 from adtally.reports.footprint import digital_footprint, flag_footprint
 from adtally.reports.snapshot import PRINT_ORDER, printable_snapshot
 from adtally.schema import BUY_KEY, MEASURE_COLUMNS, REPORT_FIELDS, SNAPSHOT_KEY, FieldNames
+from adtally.session import steady_splits
 from adtally.sources.lines import FileIdRule, read_lines, whole_path
-from adtally.sources.metadata import read_header, read_market_text
+from adtally.sources.metadata import read_header
 from adtally.sources.sinks import read_tsv, write_tsv
 from adtally.storage.folders import require_inputs, require_unused
 from adtally.storage.scratch import checkpoint
@@ -30,6 +31,7 @@ REPORT_FOLDER = "report"
 QUARANTINE_FOLDER = "quarantine"
 
 
+@steady_splits
 def run_snapshot_report(
     spark: SparkSession,
     data_folder: str,
@@ -38,17 +40,19 @@ def run_snapshot_report(
     fields: FieldNames = REPORT_FIELDS,
     file_id: FileIdRule = whole_path,
     per_month: bool = False,
+    exclusions: Exclusions = Exclusions(),
 ) -> DataFrame:
     """Write the snapshot of prepared files, and return it as written.
 
     Lines are read as tokens under the metadata folder's ``fields.csv``, and the footprint comes
     from its ``markets.csv``. Rows have lifetime sums and come in print order, where "first seen"
     follows the files' ids. With ``per_month`` they have their month's sums and are sorted by key.
+    Markets that the ``exclusions`` leave out count as outside.
     """
     require_inputs(spark, data_folder, metadata_folder)
     _require_unused_outputs(spark, output_folder)
     positions = read_header(spark, metadata_folder).positions(fields)
-    footprint = listed_footprint(read_market_text(spark, metadata_folder))
+    footprint = read_footprint(spark, metadata_folder, exclusions)
 
     lines = read_lines(spark, data_folder, file_id=file_id).balanced().lines
     cells_per_file = _sum_sound_lines(
@@ -64,6 +68,7 @@ def run_snapshot_report(
     return _publish(printable_snapshot(cells).orderBy(*PRINT_ORDER), output_folder)
 
 
+@steady_splits
 def run_monthly_report(
     spark: SparkSession,
     download_folder: str,
@@ -77,7 +82,7 @@ def run_monthly_report(
     Lines are read as CSV cells under their own file's title row. ``markets`` is the market table.
     """
     _require_unused_outputs(spark, output_folder)
-    checked = check_downloads(read_lines(spark, download_folder, file_id=file_id), fields)
+    checked = check_downloads(read_downloads(spark, download_folder, file_id=file_id), fields)
     cells = _sum_sound_lines(
         flag_footprint(checked, digital_footprint(markets)),
         [month_start("report_date").alias("month"), *BUY_KEY],

@@ -23,7 +23,7 @@ class StoredSnapshot:
         self._table = StoredTable(spark, folder, partition_by=["month"])
 
     def add_rows(self, rows: DataFrame, footprint: DataFrame, batch: int) -> None:
-        """Add new or late rows. Batches have rising numbers; one that is in already is skipped."""
+        """Add new or late rows. Batches may come in any order; one that is in is skipped."""
         with cached(monthly_snapshot(rows, footprint)) as cells:
             self._table.merge(cells, partial(add_totals, keys=SNAPSHOT_KEY), batch)
 

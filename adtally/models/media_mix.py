@@ -10,14 +10,15 @@ The carry-over and saturation curves, and the response inside and outside the fo
 regression within markets that treats all channels alike. The lifts are then fitted as a Poisson
 model by expectation-maximisation: each pass shares every day's orders out among their possible
 causes. Channels only ever meet in sums, so there may be any number of them, and a window holds one
-row per day of one market.
+row per day of one market. A day on which a market has no rows counts as zero.
 """
 
 from __future__ import annotations
 
-import logging
+import math
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,12 +29,13 @@ from adtally.reports.footprint import flag_footprint
 from adtally.schema import ORDERS
 from adtally.storage.scratch import checkpoint, scratch_table
 
-CARRY_OVER_DAYS = 7
 # The candidate curves: the share of an effect that is left a day later, and the daily impressions
 # of one channel in one market at which each is worth half as much as the first.
 DECAYS = (0.0, 0.25, 0.5, 0.75)
 HALF_SATURATIONS = (1e3, 1e4, 1e5, 1e6, 1e7, 1e8)
 
+# An effect is followed until no more than this share of it is still to come.
+_FADED = 0.001
 # A channel's lift stays near 1 until it accounts for about this many orders.
 _PRIOR_ORDERS = 2.0
 # However much advertising explains, this share of a market's orders is left to its baseline.
@@ -42,8 +44,6 @@ _MIN_BASELINE_SHARE = 0.02
 _MOMENTUM = 0.5
 _MARKET_DAY = ["market", "day"]
 
-logger = logging.getLogger(__name__)
-
 
 class Curves(NamedTuple):
     """How fast an impression's effect fades, how soon more stop helping, and what one brings."""
@@ -55,22 +55,31 @@ class Curves(NamedTuple):
 
 
 def attribute_orders(
-    rows: DataFrame, footprint: DataFrame, tolerance: float = 0.01, max_passes: int = 50
+    rows: DataFrame,
+    footprint: DataFrame,
+    bookings: DataFrame | None = None,
+    tolerance: float = 0.01,
+    max_passes: int = 500,
 ) -> DataFrame:
     """One row per channel with its ``reported_orders`` and the ``caused_orders`` of the model.
 
-    ``lift`` compares an impression of the channel with an average one. The fit ends when a pass
-    moves less than the share ``tolerance`` of the caused orders. Rows need a date and a market.
+    It explains the advertiser's own ``bookings`` if they are given, and else the orders in the
+    rows. ``lift`` compares an impression of the channel with an average one. The fit ends when a
+    pass moves less than the share ``tolerance`` of the caused orders, and raises ``RuntimeError``
+    if none does. Rows and bookings need a date and a market.
     """
-    delivery = checkpoint(flag_footprint(_channel_days(rows), footprint))
-    curves = _fit_curves(delivery)
+    delivery = checkpoint(_channel_days(rows))
+    outcomes = delivery if bookings is None else _booked_days(bookings)
+    calendar = checkpoint(flag_footprint(_calendar(delivery, outcomes), footprint))
+    curves = _fit_curves(delivery, calendar)
+    lifts = _fit_lifts(delivery, calendar, curves, tolerance, max_passes)
     reported = delivery.groupBy("channel").agg(
         F.sum("impressions").alias("impressions"),
         F.sum("spend").cast("decimal(22,2)").alias("spend"),
         F.sum("orders").alias("reported_orders"),
     )
     cost = F.try_divide(F.col("spend").cast("double"), "caused_orders")
-    return reported.join(_fit_lifts(delivery, curves, tolerance, max_passes), "channel").select(
+    return reported.join(lifts, "channel").select(
         "channel.*",
         "impressions",
         "spend",
@@ -98,15 +107,46 @@ def _channel_days(rows: DataFrame) -> DataFrame:
     )
 
 
-def _fit_curves(delivery: DataFrame) -> Curves:
+def _booked_days(bookings: DataFrame) -> DataFrame:
+    known = bookings.dropna(subset=["order_date", "market"]).distinct()
+    return known.select(
+        without_marks("market").alias("market"),
+        F.unix_date("order_date").alias("day"),
+        F.col("order_count").alias("orders"),
+    )
+
+
+def _calendar(delivery: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The ``orders`` of every active market on every day, up to the last, that ads can reach."""
+    active = checkpoint(
+        outcomes.select(*_MARKET_DAY, "orders")
+        .where("orders <> 0")
+        .union(delivery.where("impressions > 0").select(*_MARKET_DAY, F.lit(0)))
+        .groupBy(*_MARKET_DAY)
+        .agg(F.sum("orders").alias("orders"))
+    )
+    seen = np.array([row["day"] for row in active.select("day").distinct().collect()], np.int32)
+    days = np.unique(seen[:, None] + np.arange(_horizon(max(DECAYS)) + 1, dtype=np.int32))
+    every_day = F.explode(F.lit(days[days <= max(seen, default=0)]))
+    zeros = active.select("market").distinct().select("market", every_day, F.lit(0))
+    orders = F.greatest(F.sum("orders"), F.lit(0)).alias("orders")
+    return active.union(zeros).groupBy(*_MARKET_DAY).agg(orders)
+
+
+def _horizon(decay: float) -> int:
+    """The number of days after an impression on which it still has an effect."""
+    return math.floor(math.log(_FADED, decay)) if decay else 0
+
+
+def _fit_curves(delivery: DataFrame, calendar: DataFrame) -> Curves:
     """The candidate curves under which pressure explains most of how orders vary within markets."""
     pressures = F.array(*(F.sum(_saturated(half)) for half in HALF_SATURATIONS))
     # Orders vary about as much as their mean, so busy markets would drown the rest without weights.
     weight = F.count("*") / (F.avg("orders") + 1)
     markets = (
-        _market_days(delivery, pressures.alias("pressures"))
+        _market_days(delivery, calendar, pressures.alias("pressures"))
         .select("*", F.posexplode("pressures").alias("curve", "pressure"))
-        .withColumn("lately", _nearby("pressure", -CARRY_OVER_DAYS, 0, "curve"))
+        .withColumn("lately", _nearby("pressure", -_horizon(max(DECAYS)), "curve"))
         .withColumn("decay", F.explode(F.lit(list(DECAYS))))
         .withColumn("carried", _faded("lately", F.col("decay")))
         .groupBy("market", "curve", "decay", "in_footprint")
@@ -132,24 +172,26 @@ def _fit_curves(delivery: DataFrame) -> Curves:
     return Curves(*best) if best else Curves()
 
 
-def _fit_lifts(delivery: DataFrame, curves: Curves, tolerance: float, max_passes: int) -> DataFrame:
+def _fit_lifts(
+    delivery: DataFrame, calendar: DataFrame, curves: Curves, tolerance: float, max_passes: int
+) -> DataFrame:
     exposures = delivery.withColumn("exposure", _saturated(curves.half_saturation))
     channels = checkpoint(exposures.selectExpr("channel", "1D AS lift", "1D AS trial").distinct())
     by_channel = join_strategy(channels)
-    by_day = join_strategy(exposures.select(*_MARKET_DAY).distinct())
+    by_day = join_strategy(calendar)
     for _ in range(max_passes):
         lifts = channels.select("channel", "lift", "trial")
         lifted = exposures.join(lifts.hint(by_channel), "channel")
-        valued = lifted.join(_value_pressure(lifted, curves).hint(by_day), _MARKET_DAY)
+        values = _value_pressure(lifted, calendar, curves).hint(by_day)
+        valued = lifted.join(values, _MARKET_DAY, "left").fillna(0, ["due", "credit"])
         channels = scratch_table(_refit_lifts(valued), "lifts")
         is_moving = channels.agg(F.sum("moved") > F.sum("caused_orders") * tolerance).first()[0]
         if not is_moving:
             return channels
-    logger.warning("the lifts were still moving after %d passes", max_passes)
-    return channels
+    raise RuntimeError(f"the lifts did not settle in {max_passes} passes")
 
 
-def _value_pressure(lifted: DataFrame, curves: Curves) -> DataFrame:
+def _value_pressure(lifted: DataFrame, calendar: DataFrame, curves: Curves) -> DataFrame:
     """Value one unit of pressure on each market day, under the ``trial`` lifts.
 
     ``due`` is the orders that the unit should bring on that day and the next ones, and ``credit``
@@ -161,15 +203,17 @@ def _value_pressure(lifted: DataFrame, curves: Curves) -> DataFrame:
     usual = F.avg("orders").over(market)
     baseline = F.greatest(usual - F.avg("driven").over(market), usual * _MIN_BASELINE_SHARE)
     surprise = F.coalesce(F.try_divide("orders", baseline + F.col("driven")), F.lit(0.0))
+    pressure = F.coalesce(F.sum(F.col("trial") * F.col("exposure")), F.lit(0.0))
+    days_due = (1 - decay ** F.size("ahead")) / (1 - decay)
     return (
-        _market_days(lifted, F.sum(F.col("trial") * F.col("exposure")).alias("pressure"))
-        .withColumn("lately", _nearby("pressure", -CARRY_OVER_DAYS, 0))
+        _market_days(lifted, calendar, pressure.alias("pressure"))
+        .withColumn("lately", _nearby("pressure", -_horizon(curves.decay)))
         .withColumn("driven", response * _faded("lately", decay))
         .withColumn("surprise", surprise)
-        .withColumn("ahead", _nearby("surprise", 0, CARRY_OVER_DAYS))
+        .withColumn("ahead", _nearby("surprise", _horizon(curves.decay)))
         .select(
             *_MARKET_DAY,
-            (response * _faded("ahead", decay, counting=True)).alias("due"),
+            (response * days_due).alias("due"),
             (response * _faded("ahead", decay)).alias("credit"),
         )
     )
@@ -188,9 +232,14 @@ def _refit_lifts(valued: DataFrame) -> DataFrame:
     )
 
 
-def _market_days(delivery: DataFrame, pressure: Column) -> DataFrame:
-    orders = F.greatest(F.sum("orders"), F.lit(0))
-    days = delivery.groupBy(*_MARKET_DAY, "in_footprint").agg(orders.alias("orders"), pressure)
+def _market_days(delivery: DataFrame, calendar: DataFrame, pressure: Column) -> DataFrame:
+    """The calendar's rows, each with an aggregate of that day's delivery."""
+    days = (
+        calendar.unionByName(delivery.drop("orders"), allowMissingColumns=True)
+        .groupBy(*_MARKET_DAY)
+        .agg(*(F.max(name).alias(name) for name in ("orders", "in_footprint")), pressure)
+        .where("orders IS NOT NULL")
+    )
     # These rows are few but their windows are costly, so sizing tasks by bytes would idle cores.
     return days.repartition(delivery.sparkSession.sparkContext.defaultParallelism, "market")
 
@@ -200,17 +249,13 @@ def _saturated(half_saturation: float) -> Column:
     return impressions / (1 + impressions / half_saturation)
 
 
-def _nearby(column: str, first: int, last: int, *series_key: str) -> Column:
-    """A market's values from ``first`` to ``last`` days away, each with its day."""
-    days = Window.partitionBy("market", *series_key).orderBy("day").rangeBetween(first, last)
-    return F.collect_list(F.struct("day", F.col(column).alias("value"))).over(days)
-
-
-def _faded(nearby: str, decay: Column, counting: bool = False) -> Column:
-    """The sum of ``_nearby`` values, or their count, each fading with its distance in days."""
+def _nearby(column: str, days: int, *series_key: str) -> Column:
+    """A market's values from so many days ahead, or back if negative, up to the present day."""
+    toward_today = F.col("day") if days < 0 else F.desc("day")
+    series = Window.partitionBy("market", *series_key).orderBy(toward_today)
+    return F.collect_list(column).over(series.rangeBetween(-abs(days), 0))
 
-    def add(so_far: Column, other: Column) -> Column:
-        weight = decay ** F.abs(other["day"] - F.col("day"))
-        return so_far + (weight if counting else weight * other["value"])
 
-    return F.aggregate(nearby, F.lit(0.0), add)
+def _faded(nearby: str, decay: Column) -> Column:
+    """The sum of ``_nearby`` values, each fading with its distance in days."""
+    return F.aggregate(nearby, F.lit(0.0), lambda further, value: further * decay + value)

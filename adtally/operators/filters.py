@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import operator
 import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.schema import UnknownFieldError
 
+_SCAN_RANGES = 32
+
 
 def named_column(rows: DataFrame, name: str) -> Column:
     """The column with exactly this name; ``UnknownFieldError`` if there is none."""
@@ -45,3 +49,11 @@ def flag_in_list(rows: DataFrame, name: str, value: Column, listed: DataFrame) -
     entries = listed.toDF("_listed").distinct()
     joined = rows.join(entries, value == F.col("_listed"), "left")
     return joined.withColumn(name, F.col("_listed").isNotNull()).drop("_listed")
+
+
+def scan_filter(wanted: DataFrame, column: str) -> Column:
+    """A few ranges that hold all the wanted values of a column, by which a scan can skip blocks."""
+    ordered = wanted.select(column).repartitionByRange(_SCAN_RANGES, column)
+    ranges = ordered.groupBy(F.spark_partition_id()).agg(F.min(column), F.max(column)).collect()
+    within = (F.col(column).between(least, greatest) for _, least, greatest in ranges)
+    return reduce(operator.or_, within, F.lit(False))

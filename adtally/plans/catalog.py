@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Mapping, Sequence
+from types import UnionType
+from typing import get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame
 
@@ -44,3 +47,21 @@ def standard_reports() -> dict[str, Plan]:
         for name, plan in inspect.getmembers(module, inspect.isfunction)
         if plan.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def parse_parameters(plan: Plan, texts: Mapping[str, str]) -> dict[str, object]:
+    """Read each parameter's text by its declared type. A list is JSON, or else its one element."""
+    known = list(inspect.signature(plan).parameters)[2:]
+    if not texts.keys() <= set(known):
+        raise ValueError(f"{plan.__name__} takes these parameters: {', '.join(known) or 'none'}")
+    types = get_type_hints(plan)
+    return {name: _parse(text, types[name]) for name, text in texts.items()}
+
+
+def _parse(text: str, declared: type) -> object:
+    if get_origin(declared) is UnionType:
+        return _parse(text, get_args(declared)[0])
+    if get_origin(declared) is Sequence:
+        elements = json.loads(text) if text.startswith("[") else [text]
+        return list(map(get_args(declared)[0], elements))
+    return declared(text)

@@ -10,10 +10,9 @@ from adtally.ingest.headers import catalog_titles, compare_titles
 from adtally.jobs.load import quarantine_downloads
 from adtally.jobs.prepare import prepare_headers
 from adtally.plans import sql_parts as sql
-from adtally.plans.inputs import downloads, header
+from adtally.plans.inputs import destination, downloads, header
 from adtally.schema import REPORT_FIELDS
-from adtally.sources.tables import read_table
-from adtally.storage.scratch import scratch_folder
+from adtally.sources.tables import Warehouse, read_table
 
 _FILLED_TITLES = f"""(
     SELECT file_id, [t FOR t IN titles IF t IS NOT NULL] AS titles,
@@ -21,9 +20,11 @@ _FILLED_TITLES = f"""(
     FROM {sql.TITLE_ROWS})"""
 
 
-def clean_report_headers(spark: SparkSession, warehouse: str) -> DataFrame:
+def clean_report_headers(
+    spark: SparkSession, warehouse: Warehouse, folder: str | None = None
+) -> DataFrame:
     """Write every download's titles as a header file of import-safe names, and list those."""
-    return prepare_headers(downloads(spark, warehouse), f"{scratch_folder(spark, 'headers')}/files")
+    return prepare_headers(downloads(spark, warehouse), destination(spark, folder))
 
 
 CLEAN_REPORT_HEADERS_SQL = f"""
@@ -33,7 +34,7 @@ FROM {_FILLED_TITLES}
 """
 
 
-def header_catalog(spark: SparkSession, warehouse: str) -> DataFrame:
+def header_catalog(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """The columns of every download, with their raw title, clean name and position."""
     return catalog_titles(downloads(spark, warehouse).lines)
 
@@ -46,7 +47,7 @@ FROM (SELECT file_id, unnest(range(len(titles)))::INT AS field_index, unnest(tit
 """
 
 
-def header_drift(spark: SparkSession, warehouse: str) -> DataFrame:
+def header_drift(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """For every download, which expected fields are missing or moved, and which are extra."""
     return compare_titles(downloads(spark, warehouse).lines, header(spark, warehouse))
 
@@ -64,7 +65,7 @@ FROM (SELECT *, unnest(names || expected) AS field_name
 
 
 def filter_by_publisher(
-    spark: SparkSession, warehouse: str, publisher: str = "Quorvale Network, Inc."
+    spark: SparkSession, warehouse: Warehouse, publisher: str = "Quorvale Network, Inc."
 ) -> DataFrame:
     """One publisher's lines from all downloads, whichever title and position its column has."""
     return filter_downloads(downloads(spark, warehouse), REPORT_FIELDS["publisher"], publisher)
@@ -76,11 +77,11 @@ WHERE {sql.PUBLISHER_CELL} = 'Quorvale Network, Inc.'
 """
 
 
-def quarantine_report_lines(spark: SparkSession, warehouse: str) -> DataFrame:
+def quarantine_report_lines(
+    spark: SparkSession, warehouse: Warehouse, folder: str | None = None
+) -> DataFrame:
     """Write every line that cannot be loaded to a quarantine table, with the reason."""
-    return quarantine_downloads(
-        downloads(spark, warehouse), f"{scratch_folder(spark, 'quarantine')}/lines"
-    )
+    return quarantine_downloads(downloads(spark, warehouse), destination(spark, folder))
 
 
 QUARANTINE_REPORT_LINES_SQL = f"""
@@ -88,7 +89,7 @@ SELECT file_id, line_no, fault, line FROM {sql.CHECKED_LINES} WHERE fault IS NOT
 """
 
 
-def footer_reconciliation(spark: SparkSession, warehouse: str) -> DataFrame:
+def footer_reconciliation(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Every download's loadable lines against its own totals, to find cut-off or wrong files."""
     return reconcile_footers(downloads(spark, warehouse))
 
@@ -121,7 +122,7 @@ FROM bodies LEFT JOIN footers USING (file_id)
 """
 
 
-def duplicate_downloads(spark: SparkSession, warehouse: str) -> DataFrame:
+def duplicate_downloads(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """The reports that were downloaded more than once, even under another name or sort order."""
     return find_copies(
         read_table(spark, warehouse, "report_files"), downloads(spark, warehouse).lines
@@ -136,7 +137,7 @@ JOIN report_files USING (file_id)
 """
 
 
-def download_coverage_gaps(spark: SparkSession, warehouse: str) -> DataFrame:
+def download_coverage_gaps(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """The days for which an account has no download, going by the periods in the preambles."""
     return coverage_gaps(downloads(spark, warehouse).lines)
 

@@ -5,41 +5,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.operators.sampling import SAMPLE_SIZE, sample_per_group
-from adtally.plans.inputs import ad_rows, footprint
+from adtally.plans.inputs import ad_rows, destination, footprint
 from adtally.reports import estimates
-from adtally.storage.scratch import scratch_table
+from adtally.sources.tables import Warehouse
 
 
 def stratified_campaign_sample(
-    spark: SparkSession, warehouse: str, size: int = SAMPLE_SIZE
+    spark: SparkSession, warehouse: Warehouse, size: int = SAMPLE_SIZE
 ) -> DataFrame:
     """A weighted sample of every campaign's rows, in which small campaigns are not drowned."""
     rows = ad_rows(spark, warehouse).select("row_id", "campaign", "report_date", "impressions")
     return sample_per_group(rows, "campaign", "row_id", size)
 
 
-def sampled_footprint_estimate(spark: SparkSession, warehouse: str) -> DataFrame:
+def sampled_footprint_estimate(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Monthly total and out-of-footprint impressions, estimated from one row in ten."""
     return estimates.sampled_impressions(ad_rows(spark, warehouse), footprint(spark, warehouse))
 
 
-def approx_publisher_breadth(spark: SparkSession, warehouse: str) -> DataFrame:
+def approx_publisher_breadth(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """About how many placements, and placement and market pairs, a publisher served per month."""
     return estimates.publisher_breadth(ad_rows(spark, warehouse))
 
 
-def approx_active_placements(spark: SparkSession, warehouse: str) -> DataFrame:
+def approx_active_placements(
+    spark: SparkSession, warehouse: Warehouse, folder: str | None = None
+) -> DataFrame:
     """Store a sketch per day, and estimate from those alone the placements active in any period."""
     sketches = estimates.daily_placement_sketches(ad_rows(spark, warehouse))
-    return estimates.trailing_active_placements(scratch_table(sketches, "placement-sketches"))
+    folder = destination(spark, folder)
+    sketches.write.parquet(folder)
+    return estimates.trailing_active_placements(spark.read.schema(sketches.schema).parquet(folder))
 
 
-def approx_impression_quantiles(spark: SparkSession, warehouse: str) -> DataFrame:
+def approx_impression_quantiles(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """The median and tail of impressions per row, for each month and buying model."""
     return estimates.impression_quantiles(ad_rows(spark, warehouse))
 
 
-def heavy_publisher_markets(spark: SparkSession, warehouse: str) -> DataFrame:
+def heavy_publisher_markets(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """The publisher and market pairs that carry at least 0.2 percent of all impressions."""
     return estimates.heavy_pairs(ad_rows(spark, warehouse))
 

@@ -7,29 +7,39 @@ from pyspark.sql import DataFrame, SparkSession
 from adtally.reports.footprint import digital_footprint
 from adtally.sources.lines import LineSet
 from adtally.sources.metadata import REPORT_HEADER_FILE, Header, header_from_table
-from adtally.sources.tables import read_table
+from adtally.sources.tables import Warehouse, read_table
+from adtally.storage.folders import require_unused
+from adtally.storage.scratch import scratch_folder
 
 
-def ad_rows(spark: SparkSession, warehouse: str) -> DataFrame:
+def ad_rows(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """The typed report rows."""
     return read_table(spark, warehouse, "ad_rows")
 
 
-def footprint(spark: SparkSession, warehouse: str) -> DataFrame:
+def footprint(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """The footprint according to the current market table."""
     return digital_footprint(read_table(spark, warehouse, "markets"))
 
 
-def downloads(spark: SparkSession, warehouse: str) -> LineSet:
+def downloads(spark: SparkSession, warehouse: Warehouse) -> LineSet:
     """The untouched downloads."""
     return LineSet.of(read_table(spark, warehouse, "report_lines"))
 
 
-def prepared_lines(spark: SparkSession, warehouse: str) -> DataFrame:
+def prepared_lines(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """The lines of the prepared files."""
     return read_table(spark, warehouse, "prepared_lines")
 
 
-def header(spark: SparkSession, warehouse: str, name: str = REPORT_HEADER_FILE) -> Header:
+def header(spark: SparkSession, warehouse: Warehouse, name: str = REPORT_HEADER_FILE) -> Header:
     """A header file; by default that of the prepared files."""
     return header_from_table(read_table(spark, warehouse, "header_files"), name)
+
+
+def destination(spark: SparkSession, folder: str | None) -> str:
+    """Where a plan writes: the given new folder, or one that goes when the application ends."""
+    if folder is None:
+        return f"{scratch_folder(spark, 'plan')}/output"
+    require_unused(spark, folder)
+    return folder

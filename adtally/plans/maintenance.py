@@ -16,12 +16,12 @@ from adtally.jobs.resumable_load import ResumableLoad
 from adtally.jobs.stored_snapshot import StoredSnapshot
 from adtally.plans import sql_parts as sql
 from adtally.plans.inputs import ad_rows, downloads, footprint
-from adtally.sources.tables import read_table
+from adtally.sources.tables import Warehouse, read_table
 from adtally.storage.scratch import scratch_folder
 
 
 def resume_report_load(
-    spark: SparkSession, warehouse: str, cutoff: str = "2015-01-01"
+    spark: SparkSession, warehouse: Warehouse, cutoff: str = "2015-01-01"
 ) -> DataFrame:
     """Load the downloads in three runs: the second is stopped and restarted, the third is idle."""
     files, lines = read_table(spark, warehouse, "report_files"), downloads(spark, warehouse)
@@ -47,7 +47,7 @@ FROM report_files LEFT JOIN {sql.CHECKED_LINES} USING (file_id) GROUP BY ALL
 
 
 def replace_redownloaded_days(
-    spark: SparkSession, warehouse: str, cutoff: str = "2015-01-01"
+    spark: SparkSession, warehouse: Warehouse, cutoff: str = "2015-01-01"
 ) -> DataFrame:
     """Merge overlapping downloads so that each account's day comes from its newest one only."""
     table = NewestDays(spark, scratch_folder(spark, "newest-days"))
@@ -68,7 +68,7 @@ QUALIFY row_number() OVER (
 
 
 def upsert_restated_rows(
-    spark: SparkSession, warehouse: str, cutoff: str = "2015-01-01"
+    spark: SparkSession, warehouse: Warehouse, cutoff: str = "2015-01-01"
 ) -> DataFrame:
     """Keep a table of current facts by merging in late, repeated and restated rows."""
     table = CurrentFacts(spark, scratch_folder(spark, "current-facts"))
@@ -83,7 +83,7 @@ SELECT * FROM ad_rows WHERE {sql.HAS_FACT_KEY} QUALIFY {sql.IS_CURRENT}
 
 
 def refresh_stored_snapshot(
-    spark: SparkSession, warehouse: str, cutoff: str = "2015-02-01"
+    spark: SparkSession, warehouse: Warehouse, cutoff: str = "2015-02-01"
 ) -> DataFrame:
     """Bring a stored snapshot up to date; ``refreshed`` marks the months that were rewritten."""
     table = StoredSnapshot(spark, scratch_folder(spark, "stored-snapshot"))

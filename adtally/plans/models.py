@@ -13,57 +13,64 @@ from adtally.models.propensity import predict_orders
 from adtally.models.segments import placement_profiles, segment_placements
 from adtally.models.similarity import benchmark_campaigns
 from adtally.plans.inputs import ad_rows, footprint
+from adtally.sources.tables import Warehouse, read_table
 
 FIRST_PREDICTED_DAY = "2015-02-01"
 
 
-def similar_campaigns(spark: SparkSession, warehouse: str, count: int = 5) -> DataFrame:
+def similar_campaigns(spark: SparkSession, warehouse: Warehouse, count: int = 5) -> DataFrame:
     """For each campaign, those with the most similar market mix, as its benchmarks."""
     return benchmark_campaigns(ad_rows(spark, warehouse), count)
 
 
-def publisher_market_effects(spark: SparkSession, warehouse: str) -> DataFrame:
+def publisher_market_effects(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """The publisher's and the market's effect on the click rate, told apart."""
     return separate_effects(ad_rows(spark, warehouse))
 
 
-def budget_reallocation(spark: SparkSession, warehouse: str, steps: int = 5) -> DataFrame:
+def budget_reallocation(spark: SparkSession, warehouse: Warehouse, steps: int = 5) -> DataFrame:
     """A stepwise plan that shifts spend to the publishers yielding more orders in the footprint."""
     return reallocate_budget(ad_rows(spark, warehouse), footprint(spark, warehouse), steps)
 
 
-def smoothed_order_rates(spark: SparkSession, warehouse: str) -> DataFrame:
+def smoothed_order_rates(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Every placement's order rate, pulled toward the overall rate by a learned strength."""
     return smooth_order_rates(ad_rows(spark, warehouse))
 
 
 def click_rate_model(
-    spark: SparkSession, warehouse: str, first_day: str = FIRST_PREDICTED_DAY
+    spark: SparkSession, warehouse: Warehouse, first_day: str = FIRST_PREDICTED_DAY
 ) -> DataFrame:
     """Click rates learned from past delivery and predicted for the buys that follow."""
     return predict_click_rates(ad_rows(spark, warehouse), first_day)
 
 
 def order_propensity_model(
-    spark: SparkSession, warehouse: str, first_day: str = FIRST_PREDICTED_DAY
+    spark: SparkSession, warehouse: Warehouse, first_day: str = FIRST_PREDICTED_DAY
 ) -> DataFrame:
     """The probability, from delivery alone, that a row will show an order."""
     return predict_orders(ad_rows(spark, warehouse), footprint(spark, warehouse), first_day)
 
 
-def placement_segments(spark: SparkSession, warehouse: str, segments: int = 6) -> DataFrame:
+def placement_segments(spark: SparkSession, warehouse: Warehouse, segments: int = 6) -> DataFrame:
     """Placements grouped by volume, response and footprint leakage."""
     profiles = placement_profiles(ad_rows(spark, warehouse), footprint(spark, warehouse))
     return segment_placements(profiles, segments)
 
 
 def campaign_delivery_forecast(
-    spark: SparkSession, warehouse: str, first_day: str = FIRST_PREDICTED_DAY
+    spark: SparkSession, warehouse: Warehouse, first_day: str = FIRST_PREDICTED_DAY
 ) -> DataFrame:
     """Each running campaign's daily impressions for the coming week."""
     return forecast_delivery(ad_rows(spark, warehouse), first_day)
 
 
-def media_mix_attribution(spark: SparkSession, warehouse: str) -> DataFrame:
+def media_mix_attribution(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """The orders that each publisher and buying model causes, with carry-over and saturation."""
     return attribute_orders(ad_rows(spark, warehouse), footprint(spark, warehouse))
+
+
+def booked_order_attribution(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """How many of the advertiser's own booked orders each publisher and buying model causes."""
+    bookings = read_table(spark, warehouse, "booked_orders")
+    return attribute_orders(ad_rows(spark, warehouse), footprint(spark, warehouse), bookings)

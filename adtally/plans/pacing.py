@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adtally.plans import sql_parts as sql
 from adtally.plans.inputs import ad_rows
 from adtally.reports import pacing
+from adtally.sources.tables import Warehouse
 
 _DAYS = f"""days AS (
     SELECT campaign, report_date, {sql.summed("impressions")} AS impressions,
@@ -14,7 +15,7 @@ _DAYS = f"""days AS (
     FROM ad_rows WHERE report_date IS NOT NULL GROUP BY ALL)"""
 
 
-def month_over_month_change(spark: SparkSession, warehouse: str) -> DataFrame:
+def month_over_month_change(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """How each campaign's delivery on each publisher changed from the month before."""
     return pacing.monthly_change(ad_rows(spark, warehouse))
 
@@ -32,7 +33,7 @@ FROM months this LEFT JOIN months past ON past.n = this.n - 1
 """
 
 
-def rolling_campaign_delivery(spark: SparkSession, warehouse: str) -> DataFrame:
+def rolling_campaign_delivery(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Each campaign's daily delivery with trailing-week, month-to-date and lifetime totals."""
     return pacing.rolling_totals(ad_rows(spark, warehouse))
 
@@ -52,7 +53,7 @@ GROUP BY 1, 2, 3, 4
 """
 
 
-def campaign_flights(spark: SparkSession, warehouse: str) -> DataFrame:
+def campaign_flights(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Each campaign's flights, its unbroken runs of delivery days, and the pauses between them."""
     return pacing.flights(ad_rows(spark, warehouse))
 
@@ -74,7 +75,7 @@ FROM numbered GROUP BY ALL
 """
 
 
-def delivery_anomalies(spark: SparkSession, warehouse: str) -> DataFrame:
+def delivery_anomalies(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """The days on which a campaign delivered far more or far less than it lately did."""
     return pacing.anomalies(ad_rows(spark, warehouse))
 

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from adtally.plans import sql_parts as sql
 from adtally.plans.inputs import ad_rows, footprint
 from adtally.reports import performance
-from adtally.sources.tables import read_table
+from adtally.sources.tables import Warehouse, read_table
 
 
-def publisher_leak_ranking(spark: SparkSession, warehouse: str, top: int = 10) -> DataFrame:
+def publisher_leak_ranking(spark: SparkSession, warehouse: Warehouse, top: int = 10) -> DataFrame:
     """Each month's publishers with most impressions outside the footprint, and the spend wasted."""
     return performance.leaking_publishers(
         ad_rows(spark, warehouse), footprint(spark, warehouse), top
@@ -29,7 +29,7 @@ WHERE out_imps > 0 QUALIFY leak_rank <= 10
 """
 
 
-def campaign_funnel(spark: SparkSession, warehouse: str) -> DataFrame:
+def campaign_funnel(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Each campaign's funnel from impression to order, inside and outside the footprint."""
     return performance.funnel(ad_rows(spark, warehouse), footprint(spark, warehouse))
 
@@ -47,7 +47,7 @@ FROM (SELECT campaign, inside AS in_footprint, {sql.summed("impressions")} AS im
 """
 
 
-def buy_model_costs(spark: SparkSession, warehouse: str) -> DataFrame:
+def buy_model_costs(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Each buying model's effective prices per month, that of reaching the footprint included."""
     return performance.effective_prices(ad_rows(spark, warehouse), footprint(spark, warehouse))
 
@@ -62,7 +62,7 @@ FROM {sql.flagged()} GROUP BY month, buy_model
 """
 
 
-def market_expansion_ranking(spark: SparkSession, warehouse: str) -> DataFrame:
+def market_expansion_ranking(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """The markets outside the footprint, ranked by the demand that they already show."""
     return performance.expansion_candidates(ad_rows(spark, warehouse), footprint(spark, warehouse))
 
@@ -76,7 +76,7 @@ FROM {sql.flagged()} WHERE NOT inside AND market IS NOT NULL GROUP BY 1
 """
 
 
-def region_state_rollup(spark: SparkSession, warehouse: str) -> DataFrame:
+def region_state_rollup(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Delivery by state and region, counting once the markets that span several service areas."""
     return performance.regional_totals(
         ad_rows(spark, warehouse), read_table(spark, warehouse, "markets")
@@ -98,7 +98,7 @@ GROUP BY ROLLUP (region_name, state_code) HAVING count(*) > 0
 
 
 def placement_spend_concentration(
-    spark: SparkSession, warehouse: str, percent: int = 80
+    spark: SparkSession, warehouse: Warehouse, percent: int = 80
 ) -> DataFrame:
     """The few placements that make up most of each campaign's spend."""
     return performance.spend_concentration(ad_rows(spark, warehouse), percent)
@@ -115,7 +115,7 @@ QUALIFY 5 * (sum(spend) OVER ranked - spend) < 4 * sum(spend) OVER whole
 """
 
 
-def contested_delivery(spark: SparkSession, warehouse: str) -> DataFrame:
+def contested_delivery(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """How much of each campaign competes with others on the same publisher, market and day."""
     return performance.contested_slots(ad_rows(spark, warehouse))
 

@@ -7,22 +7,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtally.functions.names import without_marks
 from adtally.ingest import market_list, token_lines
 from adtally.ingest.line_numbers import nth_lines
+from adtally.ingest.questions import Question, answer
 from adtally.ingest.validation import is_sound
 from adtally.operators.sampling import SAMPLE_SIZE, sample_exact
 from adtally.plans import sql_parts as sql
-from adtally.plans.inputs import header, prepared_lines
+from adtally.plans.inputs import ad_rows, destination, header, prepared_lines
 from adtally.reports.snapshot import footprint_totals
 from adtally.schema import COUNTERS, REPORT_FIELDS
 from adtally.sources.lines import LineSet
 from adtally.sources.metadata import MARKET_HEADER_FILE
-from adtally.sources.sinks import SUBSET, read_split, write_split
-from adtally.sources.tables import read_table
-from adtally.storage.scratch import scratch_folder
+from adtally.sources.sinks import SUBSET, read_split, write_halves, write_split
+from adtally.sources.tables import Warehouse, read_table
 
 
-def tokenize_report_lines(spark: SparkSession, warehouse: str) -> DataFrame:
+def tokenize_report_lines(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Every prepared line as the tokens that the snapshot report job sees."""
     tokenized = token_lines.with_tokens(prepared_lines(spark, warehouse))
     return tokenized.select("file_id", "line_no", F.size("tokens").alias("token_count"), "tokens")
@@ -35,7 +36,7 @@ SELECT file_id, line_no, len(tokens)::INT AS token_count, tokens FROM {sql.TOKEN
 
 def fetch_nth_lines(
     spark: SparkSession,
-    warehouse: str,
+    warehouse: Warehouse,
     numbers: Sequence[int] = (0, 1, 750, 5000, 99_999, 1_000_000, 50_000_000),
 ) -> DataFrame:
     """The lines with these numbers in the whole data set, for spot checks."""
@@ -48,17 +49,17 @@ FROM prepared_lines QUALIFY n IN (0, 1, 750, 5000, 99999, 1000000, 50000000)
 """
 
 
-def sample_report_lines(spark: SparkSession, warehouse: str, size: int = SAMPLE_SIZE) -> DataFrame:
+def sample_report_lines(
+    spark: SparkSession, warehouse: Warehouse, size: int = SAMPLE_SIZE
+) -> DataFrame:
     """A repeatable sample of exactly so many lines from the whole data set."""
     return sample_exact(prepared_lines(spark, warehouse), ["file_id", "line_no"], size)
 
 
 def project_report_fields(
-    spark: SparkSession, warehouse: str, fields: Sequence[str] = (
-        "campaign",
-        "site_dcm",
-        "impressions",
-    )
+    spark: SparkSession,
+    warehouse: Warehouse,
+    fields: Sequence[str] = ("campaign", "site_dcm", "impressions"),
 ) -> DataFrame:
     """The month and some named fields of every line, as text."""
     return token_lines.select_fields(
@@ -75,7 +76,10 @@ FROM {sql.TOKEN_LINES}
 
 
 def filter_by_field(
-    spark: SparkSession, warehouse: str, field: str = "campaign", value: str = "Fiber TV Always On"
+    spark: SparkSession,
+    warehouse: Warehouse,
+    field: str = "campaign",
+    value: str = "Fiber TV Always On",
 ) -> DataFrame:
     """The lines in which a named field has a given value."""
     return token_lines.filter_field(
@@ -89,7 +93,9 @@ WHERE {sql.field("tokens", "campaign")} = 'Fiber TV Always On'
 """
 
 
-def filter_lines_by_month(spark: SparkSession, warehouse: str, month: str = "2015-01") -> DataFrame:
+def filter_lines_by_month(
+    spark: SparkSession, warehouse: Warehouse, month: str = "2015-01"
+) -> DataFrame:
     """The lines whose date starts with a given month."""
     return token_lines.filter_month(
         prepared_lines(spark, warehouse), header(spark, warehouse), month
@@ -101,7 +107,7 @@ SELECT file_id, line_no, line FROM {sql.TOKEN_LINES} WHERE {sql.MONTH_TOKEN} = '
 """
 
 
-def flag_footprint_lines(spark: SparkSession, warehouse: str) -> DataFrame:
+def flag_footprint_lines(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Every line, and whether its market is one of the market file's digital markets."""
     listed = market_list.listed_footprint(read_table(spark, warehouse, "market_lines"))
     lines, names = prepared_lines(spark, warehouse), header(spark, warehouse)
@@ -115,7 +121,75 @@ FROM {sql.TOKEN_LINES}
 """
 
 
-def line_footprint_metrics(spark: SparkSession, warehouse: str) -> DataFrame:
+def partition_lines_by_list(
+    spark: SparkSession,
+    warehouse: Warehouse,
+    field: str = "site_dcm",
+    campaign: str = "Fiber TV Always On",
+    values: Sequence[str] | None = None,
+    folder: str | None = None,
+) -> DataFrame:
+    """Write the lines whose field is ``listed`` and all others as two data sets, and return both.
+
+    The list is ``values``, or else the publishers of a campaign.
+    """
+    if values is None:
+        bought = ad_rows(spark, warehouse).where(F.col("campaign") == campaign)
+        listed = bought.select(without_marks("publisher"))
+    else:
+        listed = spark.createDataFrame([(str(value),) for value in values], "value string")
+    lines, names = prepared_lines(spark, warehouse), header(spark, warehouse)
+    flagged = token_lines.flag_listed(lines, names, field, listed, "listed")
+    return write_halves(flagged, "listed", destination(spark, folder))
+
+
+PARTITION_LINES_BY_LIST_SQL = f"""
+SELECT file_id, line_no, line, ({sql.field("tokens", "site_dcm")} IN (
+    SELECT {sql.bare("publisher")} FROM ad_rows WHERE campaign = 'Fiber TV Always On')
+) IS TRUE AS listed
+FROM {sql.TOKEN_LINES}
+"""
+
+
+def exclude_service_areas(
+    spark: SparkSession,
+    warehouse: Warehouse,
+    markets: Sequence[str] = ("Harbor", "(Upper)"),
+    states: Sequence[str] = ("/", "XE"),
+) -> DataFrame:
+    """Which digital markets drop out if areas are left out by name, and the impressions of each."""
+    areas = read_table(spark, warehouse, "market_lines")
+    exclusions = market_list.Exclusions(markets, states)
+    counted = market_list.count_exclusions(
+        areas, header(spark, warehouse, MARKET_HEADER_FILE), exclusions
+    )
+    (market,) = REPORT_FIELDS["market"]
+    by_market = Question(group_by=[market], total=["impressions"])
+    delivered = answer(prepared_lines(spark, warehouse), header(spark, warehouse), by_market)
+    return counted.join(delivered.withColumnRenamed(market, "market"), "market", "left").select(
+        *counted.columns, F.coalesce("total_impressions", F.lit(0)).alias("impressions")
+    )
+
+
+EXCLUDE_SERVICE_AREAS_SQL = f"""
+WITH areas AS (
+    SELECT market, (regexp_matches(market, 'Harbor|[(]Upper[)]')
+        OR regexp_matches({sql.field("cells", "State")}, '/|XE')) IS TRUE AS is_excluded
+    FROM (SELECT line_no, {sql.cells("line")} AS cells,
+              {sql.header_names("markets_fields.csv")} AS names
+          FROM market_lines)
+    JOIN {sql.NAMED_MARKETS} USING (line_no) WHERE is_digital),
+delivered AS (
+    SELECT {sql.field("tokens", sql.MARKET_NAME)} AS market,
+        sum({sql.integer(sql.field("tokens", "impressions"))}) AS impressions
+    FROM {sql.TOKEN_LINES} GROUP BY market)
+SELECT market, count(*) AS areas, count(*) FILTER (is_excluded) AS excluded_areas,
+    bool_or(NOT is_excluded) AS in_footprint, coalesce(max(impressions), 0)::BIGINT AS impressions
+FROM areas LEFT JOIN delivered USING (market) GROUP BY market
+"""
+
+
+def line_footprint_metrics(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """The twelve headline figures of the lines that the snapshot report job can use."""
     listed = market_list.listed_footprint(read_table(spark, warehouse, "market_lines"))
     positions = header(spark, warehouse).positions()
@@ -127,12 +201,15 @@ LINE_FOOTPRINT_METRICS_SQL = f"SELECT {sql.MEASURES} FROM {sql.USABLE_TOKEN_LINE
 
 
 def split_lines_by_field(
-    spark: SparkSession, warehouse: str, field: str = "placement_cost_structure"
+    spark: SparkSession,
+    warehouse: Warehouse,
+    field: str = "placement_cost_structure",
+    folder: str | None = None,
 ) -> DataFrame:
     """Write the lines as one data set per value of a field, and describe each as it reads back."""
     names = header(spark, warehouse)
     lines = token_lines.with_field(prepared_lines(spark, warehouse), names, field)
-    folder = f"{scratch_folder(spark, 'split-lines')}/subsets"
+    folder = destination(spark, folder)
     write_split(lines, "field_value", folder)
     subsets = read_split(spark, folder, lines.schema).groupBy(SUBSET, "field_value")
     return subsets.agg(
@@ -149,7 +226,7 @@ FROM {sql.TOKEN_LINES} GROUP BY field_value
 
 def distinct_field_values(
     spark: SparkSession,
-    warehouse: str,
+    warehouse: Warehouse,
     fields: Sequence[str] = ("campaign", "site_dcm", "placement", "placement_cost_structure"),
 ) -> DataFrame:
     """The distinct values of named fields, in the order in which they first appear."""
@@ -167,7 +244,7 @@ WHERE field_value IS NOT NULL GROUP BY field_name, field_value
 """
 
 
-def distinct_line_months(spark: SparkSession, warehouse: str) -> DataFrame:
+def distinct_line_months(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """The months in the prepared files, in the order in which the report prints them."""
     return token_lines.distinct_months(prepared_lines(spark, warehouse), header(spark, warehouse))
 
@@ -178,7 +255,7 @@ FROM {sql.TOKEN_LINES} WHERE month IS NOT NULL GROUP BY month
 """
 
 
-def sum_report_counters(spark: SparkSession, warehouse: str) -> DataFrame:
+def sum_report_counters(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Each counter's total over all lines, and how many lines could not be added to it."""
     counters = {counter: REPORT_FIELDS[counter] for counter in COUNTERS}
     return token_lines.sum_fields(
@@ -195,7 +272,7 @@ SUM_REPORT_COUNTERS_SQL = f"WITH lines AS {sql.TOKEN_LINES}" + " UNION ALL ".joi
 )
 
 
-def token_shift_audit(spark: SparkSession, warehouse: str) -> DataFrame:
+def token_shift_audit(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """The lines that the token reading gets wrong, and the first field affected."""
     return token_lines.find_shifts(prepared_lines(spark, warehouse), header(spark, warehouse))
 
@@ -212,7 +289,7 @@ QUALIFY place = min(place) OVER (PARTITION BY file_id, line_no)
 """
 
 
-def digital_markets(spark: SparkSession, warehouse: str) -> DataFrame:
+def digital_markets(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """The footprint as the snapshot report job takes it from the market file."""
     return market_list.markets_in_order(read_table(spark, warehouse, "market_lines"))
 
@@ -224,7 +301,7 @@ FROM {sql.NAMED_MARKETS} WHERE is_digital GROUP BY market
 
 
 def geo_values(
-    spark: SparkSession, warehouse: str, geo_types: Sequence[str] = ("Region", "State", "DMA")
+    spark: SparkSession, warehouse: Warehouse, geo_types: Sequence[str] = ("Region", "State", "DMA")
 ) -> DataFrame:
     """The distinct values of named columns of the market file, in order of first appearance."""
     lines = read_table(spark, warehouse, "market_lines")

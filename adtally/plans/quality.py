@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from adtally.plans import sql_parts as sql
 from adtally.plans.inputs import ad_rows
 from adtally.reports import quality, restatements
-from adtally.sources.tables import read_table
+from adtally.sources.tables import Warehouse, read_table
 
 NAME_COLUMNS = ("campaign", "publisher", "placement", "buy_model", "market")
 
 
 def name_column_profile(
-    spark: SparkSession, warehouse: str, columns: Sequence[str] = NAME_COLUMNS
+    spark: SparkSession, warehouse: Warehouse, columns: Sequence[str] = NAME_COLUMNS
 ) -> DataFrame:
     """The gaps, spelling variants, length and skew of the name columns."""
     return quality.profile_names(ad_rows(spark, warehouse), columns)
@@ -34,7 +34,7 @@ NAME_COLUMN_PROFILE_SQL = " UNION ALL ".join(
 )
 
 
-def suspect_rows(spark: SparkSession, warehouse: str) -> DataFrame:
+def suspect_rows(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Each rule that a row breaks."""
     return quality.broken_rules(ad_rows(spark, warehouse))
 
@@ -52,14 +52,14 @@ WHERE rule IS NOT NULL
 """
 
 
-def unlisted_market_matches(spark: SparkSession, warehouse: str) -> DataFrame:
+def unlisted_market_matches(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """The market names that the list does not know, with the listed name each most likely means."""
     return quality.suggest_markets(
         ad_rows(spark, warehouse), read_table(spark, warehouse, "markets")
     )
 
 
-def publisher_identity_groups(spark: SparkSession, warehouse: str) -> DataFrame:
+def publisher_identity_groups(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Renamed and re-registered sites resolved into one publisher each."""
     return quality.resolve_publishers(ad_rows(spark, warehouse))
 
@@ -83,7 +83,7 @@ SELECT sites.*, current_name FROM sites LEFT JOIN latest USING (group_id)
 """
 
 
-def restatement_changes(spark: SparkSession, warehouse: str) -> DataFrame:
+def restatement_changes(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """A change log of restated facts: what each new version added or took away."""
     return restatements.change_log(ad_rows(spark, warehouse))
 
@@ -101,7 +101,7 @@ QUALIFY version_no > 1
 """
 
 
-def arrival_completeness(spark: SparkSession, warehouse: str) -> DataFrame:
+def arrival_completeness(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """How many days a month's rows take to arrive, to decide when its report can be trusted."""
     return restatements.arrival_curve(ad_rows(spark, warehouse))
 
@@ -114,7 +114,7 @@ FROM (SELECT DISTINCT row_id, {sql.MONTH} AS month, (loaded_at::DATE - report_da
 """
 
 
-def placement_publisher_history(spark: SparkSession, warehouse: str) -> DataFrame:
+def placement_publisher_history(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """The dated history of the publisher name under which each placement was reported."""
     return restatements.publisher_history(ad_rows(spark, warehouse))
 

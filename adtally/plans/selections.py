@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from adtally.functions.measures import sums_of
 from adtally.operators.filters import filter_equal, filter_month
 from adtally.plans import sql_parts as sql
-from adtally.plans.inputs import ad_rows, footprint
+from adtally.plans.inputs import ad_rows, destination, footprint
 from adtally.reports.footprint import inside, outside
 from adtally.sources.sinks import SUBSET, read_split, write_split
-from adtally.storage.scratch import scratch_folder
+from adtally.sources.tables import Warehouse
 
 
-def filter_by_buy_model(spark: SparkSession, warehouse: str, buy_model: str = "CPM") -> DataFrame:
+def filter_by_buy_model(
+    spark: SparkSession, warehouse: Warehouse, buy_model: str = "CPM"
+) -> DataFrame:
     """The rows bought under one cost structure."""
     return filter_equal(ad_rows(spark, warehouse), "buy_model", buy_model)
 
@@ -22,7 +24,7 @@ def filter_by_buy_model(spark: SparkSession, warehouse: str, buy_model: str = "C
 FILTER_BY_BUY_MODEL_SQL = "SELECT * FROM ad_rows WHERE buy_model = 'CPM'"
 
 
-def filter_by_month(spark: SparkSession, warehouse: str, month: str = "2015-01") -> DataFrame:
+def filter_by_month(spark: SparkSession, warehouse: Warehouse, month: str = "2015-01") -> DataFrame:
     """The rows of one reporting month."""
     return filter_month(ad_rows(spark, warehouse), month)
 
@@ -30,7 +32,7 @@ def filter_by_month(spark: SparkSession, warehouse: str, month: str = "2015-01")
 FILTER_BY_MONTH_SQL = f"SELECT * FROM ad_rows WHERE {sql.MONTH} = '2015-01'"
 
 
-def in_footprint_rows(spark: SparkSession, warehouse: str) -> DataFrame:
+def in_footprint_rows(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """The rows delivered inside the digital footprint."""
     return inside(ad_rows(spark, warehouse), footprint(spark, warehouse))
 
@@ -38,7 +40,7 @@ def in_footprint_rows(spark: SparkSession, warehouse: str) -> DataFrame:
 IN_FOOTPRINT_ROWS_SQL = f"SELECT * FROM ad_rows WHERE {sql.INSIDE}"
 
 
-def out_of_footprint_rows(spark: SparkSession, warehouse: str) -> DataFrame:
+def out_of_footprint_rows(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """The rows delivered outside the digital footprint, unknown markets included."""
     return outside(ad_rows(spark, warehouse), footprint(spark, warehouse))
 
@@ -46,10 +48,12 @@ def out_of_footprint_rows(spark: SparkSession, warehouse: str) -> DataFrame:
 OUT_OF_FOOTPRINT_ROWS_SQL = f"SELECT * FROM ad_rows WHERE NOT {sql.INSIDE}"
 
 
-def split_by_campaign(spark: SparkSession, warehouse: str, column: str = "campaign") -> DataFrame:
+def split_by_campaign(
+    spark: SparkSession, warehouse: Warehouse, column: str = "campaign", folder: str | None = None
+) -> DataFrame:
     """Write one data set per value of a column, and describe each as it reads back."""
     rows = ad_rows(spark, warehouse)
-    folder = f"{scratch_folder(spark, 'split')}/subsets"
+    folder = destination(spark, folder)
     write_split(rows, column, folder)
     subsets = read_split(spark, folder, rows.schema).groupBy(SUBSET, column)
     return subsets.agg(

@@ -11,10 +11,10 @@ from adtally.plans.inputs import ad_rows, footprint
 from adtally.reports import snapshot
 from adtally.reports.footprint import change_impact, order_ratios
 from adtally.reports.restatements import snapshot_known_before
-from adtally.sources.tables import read_table
+from adtally.sources.tables import Warehouse, read_table
 
 
-def snapshot_by_month(spark: SparkSession, warehouse: str) -> DataFrame:
+def snapshot_by_month(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Total and out-of-footprint delivery per month, campaign, publisher and buying model."""
     return snapshot.monthly_snapshot(ad_rows(spark, warehouse), footprint(spark, warehouse))
 
@@ -24,7 +24,7 @@ SELECT month, campaign, publisher, buy_model, {sql.MEASURES} FROM {sql.flagged()
 """
 
 
-def snapshot_all_months(spark: SparkSession, warehouse: str) -> DataFrame:
+def snapshot_all_months(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """The snapshot with each campaign's lifetime sums, under every month in which it ran."""
     return snapshot.lifetime_snapshot(snapshot_by_month(spark, warehouse))
 
@@ -37,7 +37,7 @@ JOIN (SELECT campaign, publisher, buy_model, {sql.MEASURES} FROM {sql.flagged()}
 """
 
 
-def snapshot_row_order(spark: SparkSession, warehouse: str) -> DataFrame:
+def snapshot_row_order(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """The number of each row of the lifetime snapshot in the order in which the report prints."""
     return snapshot.number_in_print_order(ad_rows(spark, warehouse))
 
@@ -57,7 +57,7 @@ JOIN (SELECT DISTINCT campaign, publisher, buy_model, publisher_seen, buy_seen F
 """
 
 
-def snapshot_subtotals(spark: SparkSession, warehouse: str) -> DataFrame:
+def snapshot_subtotals(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """The monthly snapshot with subtotals per publisher, campaign and month, and a grand total."""
     return snapshot.with_subtotals(snapshot_by_month(spark, warehouse))
 
@@ -69,7 +69,9 @@ FROM {sql.flagged()} GROUP BY ROLLUP (month, campaign, publisher, buy_model) HAV
 """
 
 
-def snapshot_as_of(spark: SparkSession, warehouse: str, cutoff: str = "2015-01-15") -> DataFrame:
+def snapshot_as_of(
+    spark: SparkSession, warehouse: Warehouse, cutoff: str = "2015-01-15"
+) -> DataFrame:
     """The monthly snapshot as it was known before a moment, counting each restated fact once."""
     return snapshot_known_before(ad_rows(spark, warehouse), footprint(spark, warehouse), cutoff)
 
@@ -85,7 +87,7 @@ FROM {sql.flagged("known")} GROUP BY ALL
 
 def campaign_drilldown(
     spark: SparkSession,
-    warehouse: str,
+    warehouse: Warehouse,
     campaign: str = "Fiber TV Always On",
     month: str = "2015-01",
     buy_model: str = "CPM",
@@ -108,7 +110,7 @@ WHERE campaign = 'Fiber TV Always On' AND month = '2015-01' AND buy_model = 'CPM
 """
 
 
-def footprint_metrics(spark: SparkSession, warehouse: str) -> DataFrame:
+def footprint_metrics(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """The twelve headline figures, total and out-of-footprint, for all rows together."""
     return snapshot.footprint_totals(ad_rows(spark, warehouse), footprint(spark, warehouse))
 
@@ -116,7 +118,7 @@ def footprint_metrics(spark: SparkSession, warehouse: str) -> DataFrame:
 FOOTPRINT_METRICS_SQL = f"SELECT {sql.MEASURES} FROM {sql.flagged()}"
 
 
-def in_out_order_ratios(spark: SparkSession, warehouse: str) -> DataFrame:
+def in_out_order_ratios(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Orders inside over orders outside the footprint, for each of the four order counters."""
     return order_ratios(ad_rows(spark, warehouse), footprint(spark, warehouse))
 
@@ -130,7 +132,7 @@ SELECT campaign, publisher, buy_model, {_ORDER_RATIOS} FROM {sql.flagged()} GROU
 """
 
 
-def campaigns_by_month(spark: SparkSession, warehouse: str) -> DataFrame:
+def campaigns_by_month(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """The months in the data and, in ascending order, the campaigns that ran in each."""
     return snapshot.campaigns_per_month(ad_rows(spark, warehouse))
 
@@ -141,7 +143,7 @@ FROM (SELECT DISTINCT {sql.MONTH} AS month, campaign FROM ad_rows)
 """
 
 
-def footprint_change_impact(spark: SparkSession, warehouse: str) -> DataFrame:
+def footprint_change_impact(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """How the new edition of the market list moves each campaign's impressions in or out."""
     old = listed_footprint(read_table(spark, warehouse, "market_lines"))
     return change_impact(ad_rows(spark, warehouse), old, footprint(spark, warehouse))

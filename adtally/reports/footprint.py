@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtally.functions.measures import total
+from adtally.functions.measures import total, total_cost
 from adtally.functions.names import without_marks
 from adtally.ingest.market_list import DIGITAL_FLAG
+from adtally.functions.values import month_of
 from adtally.operators.filters import filter_in_list, filter_not_in_list, flag_in_list
 from adtally.schema import BUY_KEY, ORDERS
 
@@ -59,3 +60,21 @@ def change_impact(rows: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
         total("impressions", where=in_new & ~in_old).alias("gained_imps"),
         total("impressions", where=in_old & ~in_new).alias("lost_imps"),
     )
+
+
+def placement_spend(rows: DataFrame, footprint: DataFrame) -> DataFrame:
+    """Per month and placement: what was spent, how much of it outside, and how fresh that is."""
+    outside_cost = F.sum(F.when(~F.col("in_footprint"), F.col("media_cost")))
+    month = month_of("report_date").alias("month")
+    return (
+        flag_footprint(rows, footprint)
+        .groupBy(month, "placement_id")
+        .agg(
+            F.count("*").alias("row_count"),
+            total("impressions").alias("impressions"),
+            total_cost().alias("spend"),
+            F.coalesce(outside_cost, F.lit(0)).alias("out_spend"),
+            F.count_if(F.isnull("media_cost")).alias("uncosted_rows"),
+            F.max("loaded_at").alias("last_loaded_at"),
+        )
+    )

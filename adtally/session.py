@@ -1,12 +1,18 @@
-"""A Spark session with the settings that suit these jobs. Any other session works too."""
+"""A Spark session with the settings that suit these jobs.
+
+Any other session gives the same results, but needs these settings to split every hot join key.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import wraps
 
 from pyspark.sql import SparkSession
 
+MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -30,7 +36,10 @@ def build_session(
     builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    for key, value in _split_settings(spark).items():
+        spark.conf.set(key, value)
+    return spark
 
 
 @contextmanager
@@ -47,3 +56,20 @@ def overridden(spark: SparkSession, settings: Mapping[str, str | int | bool]) ->
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def steady_splits(job: Callable) -> Callable:
+    """Make a job, whose first argument is a session, cut files alike in all its passes."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *args, **kwargs):
+        with overridden(spark, _split_settings(spark)):
+            return job(spark, *args, **kwargs)
+
+    return run
+
+
+def _split_settings(spark: SparkSession) -> dict[str, str]:
+    """Left unset, the way files are cut follows the number of executors that happen to be alive."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return {MIN_SPLITS_SETTING: spark.conf.get(MIN_SPLITS_SETTING, cores)}

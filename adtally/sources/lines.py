@@ -15,8 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adtally.operators.balancing import better_task_count, rows_per_task
+from adtally.operators.filters import scan_filter
 from adtally.operators.joins import join_spans
-from adtally.storage.folders import require_inputs
+from adtally.session import MIN_SPLITS_SETTING
+from adtally.storage.folders import as_pattern, hidden_inputs, require_inputs
 from adtally.storage.scratch import checkpoint
 
 FileIdRule = Callable[[Column], Column]
@@ -24,7 +26,6 @@ FileIdRule = Callable[[Column], Column]
 _SPLIT = ("uri", "split_start")
 # The upper bits of a row's position number its task.
 _POSITIONS_PER_TASK = 2**33
-_MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 # Neighbouring lines resemble each other, so they combine and compress better if they stay together.
 _LINES_MOVED_TOGETHER = 1000
 
@@ -35,29 +36,28 @@ class LineSet:
 
     ``lines`` has ``file_id``, ``line_no`` (from 1, without gaps) and ``line``. ``files`` has
     ``file_id`` and ``line_count`` for each file that is not empty. ``tasks`` has the ``rows`` that
-    each task of the scan reads.
+    each task of the scan reads. ``noted`` has at least the lines that the reader was asked to take
+    note of, and costs no further pass over text files.
     """
 
     lines: DataFrame
     files: DataFrame
     tasks: DataFrame
+    noted: DataFrame
 
     @classmethod
     def of(cls, lines: DataFrame) -> LineSet:
         """The line set of a stored table whose lines are numbered already."""
         files = lines.groupBy("file_id").agg(F.max("line_no").alias("line_count"))
-        return cls(lines, files, rows_per_task(lines))
+        return cls(lines, files, rows_per_task(lines), lines)
 
     def matching(self, files: DataFrame) -> LineSet:
         """Join ``self.files`` to a table with one row per id. ``join_files`` drops the rest."""
         return replace(self, files=self.files.join(files, "file_id"))
 
     def only(self, files: DataFrame) -> LineSet:
-        """``matching`` for a few files among many: the scan skips the ids outside their range."""
-        least, greatest = files.agg(F.min("file_id"), F.max("file_id")).first()
-        in_range = F.col("file_id").between(F.lit(least), F.lit(greatest))
-        narrowed = replace(self, lines=self.lines.where(in_range), files=self.files.where(in_range))
-        return narrowed.matching(files)
+        """``matching`` for a few files of a stored table, whose scan then skips the others."""
+        return LineSet.of(self.lines.where(scan_filter(files, "file_id"))).matching(files)
 
     def balanced(self) -> LineSet:
         """The same lines, divided evenly for costly work, even those of one huge gzip file."""
@@ -84,15 +84,33 @@ def number_in_name(path: Column) -> Column:
     return F.coalesce(number, F.raise_error(F.concat(F.lit("no number starts the name of "), path)))
 
 
-def read_lines(spark: SparkSession, *sources: str, file_id: FileIdRule = whole_path) -> LineSet:
-    """Read plain and gzip text from files, glob patterns, or folders and all below them."""
+def read_text(spark: SparkSession, *sources: str) -> DataFrame:
+    """Scan plain and gzip text from files, glob patterns, or folders and all below them.
+
+    A name is taken literally if there is such a file. ``ValueError`` reports the files that Spark
+    would pass over in silence.
+    """
     require_inputs(spark, *sources)
-    # Both passes must cut the files alike, and by default the cut follows the number of executors
-    # that happen to be alive.
-    if spark.conf.get(_MIN_SPLITS_SETTING, None) is None:
-        spark.conf.set(_MIN_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
-    text = spark.read.text(list(sources), recursiveFileLookup=True)
-    return number_lines(with_origin(text), file_id)
+    patterns = [as_pattern(spark, source) for source in sources]
+    if hidden := [path for pattern in patterns for path in hidden_inputs(spark, pattern)]:
+        raise ValueError(f"names that start with _ or . cannot be read: {', '.join(hidden)}")
+    return spark.read.text(patterns, recursiveFileLookup=True)
+
+
+def read_lines(
+    spark: SparkSession, *sources: str, file_id: FileIdRule = whole_path, note: Column | None = None
+) -> LineSet:
+    """Number the lines of ``read_text``, and take note of the few that meet a condition."""
+    return number_lines(with_origin(read_text(spark, *sources)), file_id, note)
+
+
+def file_times(spark: SparkSession, source: str, file_id: FileIdRule = whole_path) -> DataFrame:
+    """Each ``file_id`` with its last change as ``downloaded_at``, in UTC. No file is opened."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    changed = F.to_utc_timestamp("modificationTime", F.current_timezone()).cast("timestamp_ntz")
+    return reader.load(as_pattern(spark, source)).select(
+        file_id(_decoded("_metadata.file_path")).alias("file_id"), changed.alias("downloaded_at")
+    )
 
 
 def with_origin(text: DataFrame) -> DataFrame:
@@ -102,34 +120,51 @@ def with_origin(text: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(scan: DataFrame, file_id: FileIdRule = whole_path) -> LineSet:
+def number_lines(
+    scan: DataFrame, file_id: FileIdRule = whole_path, note: Column | None = None
+) -> LineSet:
     """Number the lines of ``with_origin``, which must not have been filtered or shuffled."""
     scan = scan.withColumn("position", F.monotonically_increasing_id())
-    splits = checkpoint(_count_splits(scan, file_id))
-    bounds = (F.col("first"), F.col("last"))
-    keyed = scan.select(F.xxhash64(*_SPLIT).alias("split"), "position", "line")
-    lines = join_spans(keyed, splits.drop("line_count"), ["split"], "position", bounds, "left")
-    counted_back = F.col("last_line_no") - (F.col("last") - F.col("position"))
-    changed = F.raise_error("the files, or the settings that split them, changed while being read")
-    line_no = F.when(F.col("position").between(*bounds), counted_back).otherwise(changed)
+    # A noted line travels through the count as a group of its own.
+    noted = F.when(F.lit(False) if note is None else note, F.struct("position", "line"))
+    groups = scan.groupBy(*_SPLIT, noted.alias("noted")).agg(
+        F.min("position").alias("first"), F.max("position").alias("last")
+    )
+    groups = groups if note is None else checkpoint(groups)
+    splits = checkpoint(_count_splits(groups, file_id))
+    lines = _numbered(scan, splits)
+    notes = groups.where("noted IS NOT NULL").select(*_SPLIT, "noted.*")
     task = F.expr(f"last div {_POSITIONS_PER_TASK}")
     return LineSet(
-        lines.select("file_id", line_no.alias("line_no"), "line"),
+        lines,
         splits.where("last_line_no = line_count").select("file_id", "line_count"),
         splits.groupBy(task).agg(F.sum(_split_size()).alias("rows")),
+        lines if note is None else _numbered(notes, splits),
     )
 
 
-def _count_splits(scan: DataFrame, file_id: FileIdRule) -> DataFrame:
+def _numbered(scan: DataFrame, splits: DataFrame) -> DataFrame:
+    bounds = (F.col("first"), F.col("last"))
+    keyed = scan.select(F.xxhash64(*_SPLIT).alias("split"), "position", "line")
+    lines = join_spans(keyed, splits.drop("line_count"), ["split"], "position", bounds, "left")
+    counted_back = F.col("last_line_no") - (F.col("last") - F.col("position"))
+    changed = F.raise_error(
+        f"the files or their splits changed while being read; {MIN_SPLITS_SETTING} fixes the splits"
+    )
+    line_no = F.when(F.col("position").between(*bounds), counted_back).otherwise(changed)
+    return lines.select("file_id", line_no.alias("line_no"), "line")
+
+
+def _count_splits(groups: DataFrame, file_id: FileIdRule) -> DataFrame:
     """One row per file split: the positions it covers and the number of its last line."""
-    path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
+    path = _decoded("uri")
     whole_file = Window.partitionBy("file_id")
     has_own_id = F.min("uri").over(whole_file) == F.max("uri").over(whole_file)
     shared_id = F.raise_error(F.concat(F.lit("another file has the same id as "), path))
     line_count = F.when(has_own_id, F.sum(_split_size()).over(whole_file)).otherwise(shared_id)
     return (
-        scan.groupBy(*_SPLIT)
-        .agg(F.min("position").alias("first"), F.max("position").alias("last"))
+        groups.groupBy(*_SPLIT)
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
         .withColumn("file_id", file_id(path))
         .select(
             F.xxhash64(*_SPLIT).alias("split"),
@@ -142,5 +177,9 @@ def _count_splits(scan: DataFrame, file_id: FileIdRule) -> DataFrame:
     )
 
 
+def _decoded(uri: str) -> Column:
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def _split_size() -> Column:
     return F.col("last") - F.col("first") + 1

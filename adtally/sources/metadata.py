@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.schema import REPORT_FIELDS, FieldNames, UnknownFieldError
-from adtally.sources.lines import read_lines
+from adtally.sources.lines import read_lines, read_text
 from adtally.storage.folders import read_small_text, require_inputs
 
 REPORT_HEADER_FILE = "fields.csv"
@@ -26,7 +26,7 @@ class Header:
     @classmethod
     def parse(cls, content: str) -> Header:
         """Read one line of comma-separated names. It may end in CR, LF or both."""
-        return cls(tuple(re.split("[\r\n]", content, maxsplit=1)[0].split(",")))
+        return cls(tuple(first_line(content).split(",")))
 
     def position(self, *names: str) -> int:
         """The first position, from 0, of the first of these names that the header has."""
@@ -40,6 +40,11 @@ class Header:
         return {field: self.position(*names) for field, names in fields.items()}
 
 
+def first_line(content: str) -> str:
+    """The text before the first CR or LF."""
+    return re.split("[\r\n]", content, maxsplit=1)[0]
+
+
 def read_header(spark: SparkSession, folder: str, name: str = REPORT_HEADER_FILE) -> Header:
     """Read a header file of a metadata folder."""
     path = f"{folder}/{name}"
@@ -62,6 +67,4 @@ def read_market_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_market_text(spark: SparkSession, folder: str) -> DataFrame:
     """The market file as unnumbered ``line`` rows, whose size Spark knows when it plans a join."""
-    path = f"{folder}/{MARKET_FILE}"
-    require_inputs(spark, path)
-    return spark.read.text(path).toDF("line")
+    return read_text(spark, f"{folder}/{MARKET_FILE}").toDF("line")

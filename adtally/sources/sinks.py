@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adtally.operators.balancing import writer_tasks
 from adtally.operators.filters import named_column
 from adtally.operators.joins import broadcast_if_small, join_null_safe
+from adtally.sources.lines import read_lines
+from adtally.storage.folders import exists
 
 SUBSET = "subset"
 # Up to this many rows of one folder are written by one task, as one file.
@@ -71,15 +73,47 @@ def write_text_per_file(
     parts = _part_count(F.col("line_count"), rows_per_part, tasks)
     part = F.call_function("div", (F.col("line_no") - 1) * parts, F.col("line_count"))
     first_task = F.pmod(F.hash("file_id"), tasks - parts + 1)
-    base_name = F.substring_index(F.col("file_id").cast("string"), "/", -1)
     ordered = (
         lines.repartitionById(tasks, (first_task + part).cast("int"))
-        .withColumn("file", folder_name(F.col("file_id"), base_name))
+        .withColumn("file", _folder_of_file())
         .sortWithinPartitions("file", "line_no")
     )
     ordered.select("file", "line").write.partitionBy("file").options(**options).text(folder)
 
 
+def read_text_per_file(files: DataFrame, folder: str) -> DataFrame:
+    """What ``write_text_per_file`` wrote for these ``files``, numbered and counted anew."""
+    sources = files.select(_folder_of_file().alias("file"), F.col("file_id").alias("source_id"))
+    parts = read_lines(files.sparkSession, folder)
+    whole_file = Window.partitionBy("source_id")
+    through_part = F.sum("line_count").over(whole_file.orderBy("file_id"))
+    described = (
+        parts.files.withColumn("file", F.regexp_extract("file_id", r"/file=([^/]*)/[^/]*\z", 1))
+        .join(sources, "file")
+        .withColumn("lines_before", through_part - F.col("line_count"))
+        .withColumn("file_lines", F.sum("line_count").over(whole_file))
+    )
+    return parts.join_files(described).selectExpr(
+        "source_id AS file_id",
+        "lines_before + line_no AS line_no",
+        "line",
+        "file_lines AS line_count",
+    )
+
+
+def write_halves(rows: DataFrame, flag: str, folder: str) -> DataFrame:
+    """Write the rows as the Parquet data sets ``<flag>=true`` and ``<flag>=false``, in one pass.
+
+    Both are there even if one is empty. Returns all rows as they read back.
+    """
+    spark = rows.sparkSession
+    rows.write.partitionBy(flag).parquet(folder)
+    for half in (f"{folder}/{flag}=true", f"{folder}/{flag}=false"):
+        if not exists(spark, half):
+            rows.drop(flag).limit(0).write.parquet(half)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def write_split(
     rows: DataFrame, column: str, folder: str, rows_per_part: int = ROWS_PER_PART
 ) -> None:
@@ -110,5 +144,10 @@ def read_split(spark: SparkSession, folder: str, schema: StructType | None = Non
     return spark.read.schema(StructType(list(schema)).add(SUBSET, "string")).parquet(folder)
 
 
+def _folder_of_file() -> Column:
+    base_name = F.substring_index(F.col("file_id").cast("string"), "/", -1)
+    return folder_name(F.col("file_id"), base_name)
+
+
 def _part_count(rows: Column, rows_per_part: int, tasks: int) -> Column:
     return F.least(F.ceil(rows / rows_per_part), F.lit(tasks))

@@ -2,7 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+# The folder, or a function that reads each table by name from somewhere else.
+Warehouse = str | Callable[[SparkSession, str], DataFrame]
 
 _LINES = "file_id bigint, line_no bigint, line string"
 
@@ -26,14 +33,25 @@ SCHEMAS = {
         "area_code string, region_name string, state_code string, district string, dma string, "
         "hub string, tier string, digital string"
     ),
+    # The advertiser's own sales. A booking that was sent again is an exact copy.
+    "booked_orders": "booking_id bigint, order_date date, market string, order_count int",
 }
 
 
-def read_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, warehouse: Warehouse, name: str) -> DataFrame:
     """Read a warehouse table."""
+    if callable(warehouse):
+        return warehouse(spark, name)
     return read_parquet(spark, f"{warehouse}/{name}.parquet", name)
 
 
 def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read rows that have a table's columns. Declaring the schema saves a job to infer it."""
     return spark.read.schema(SCHEMAS[table]).parquet(path)
+
+
+def shaped_as(rows: DataFrame, table: str) -> DataFrame:
+    """The rows with exactly a table's columns and types. A column that they lack is null."""
+    columns = {name: F.col(name) for name in rows.columns}
+    fields = StructType.fromDDL(SCHEMAS[table])
+    return rows.select(*(F.lit(columns.get(f.name)).cast(f.dataType).alias(f.name) for f in fields))

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 MAX_SMALL_FILE_BYTES = 64 << 20
 
+# Of the names that Spark's readers pass over, these are bookkeeping and not data.
+_MARKER = re.compile(
+    r"_(SUCCESS|temporary|(spark_|common_)?metadata|started_.*|committed_.*)"
+    r"|\..*(?<!\.csv)(?<!\.txt)(?<!\.gz)"
+)
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -20,14 +27,36 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def as_pattern(spark: SparkSession, path: str) -> str:
+    """A glob pattern for the file or folder of exactly this name, or else the path as it is."""
+    return _escaped(path) if exists(spark, path) else path
+
+
 def missing_inputs(spark: SparkSession, *paths: str) -> list[str]:
     """Those of the paths and glob patterns that match nothing."""
+    return [path for path in paths if not exists(spark, path) and not _glob(spark, path)]
+
+
+def hidden_inputs(spark: SparkSession, pattern: str) -> list[str]:
+    """The data at or below a glob pattern that Spark would skip for a leading ``_`` or dot."""
+    matches = _glob(spark, pattern)
+    suspects = [status for status in matches if status.isFile()]
+    if len(suspects) < len(matches):
+        while _glob(spark, f"{pattern}/*"):
+            suspects += _glob(spark, f"{pattern}/[_.]*")
+            pattern += "/*"
+    paths = {status.getPath().toString() for status in suspects}
+    names = {path: path.rpartition("/")[2] for path in paths}
+    return sorted(p for p, name in names.items() if name[0] in "_." and not _MARKER.fullmatch(name))
+
+
+def _escaped(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
-    def matches(path: str) -> bool:
-        file_system, location = _locate(spark, path)
-        return bool(file_system.globStatus(location))
 
-    return [path for path in paths if not matches(path)]
+def _glob(spark: SparkSession, pattern: str):
+    file_system, location = _locate(spark, pattern)
+    return file_system.globStatus(location) or []
 
 
 def require_inputs(spark: SparkSession, *paths: str) -> None:
@@ -53,10 +82,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def read_small_text(spark: SparkSession, path: str) -> str:
-    """The content of a UTF-8 metadata file."""
+def read_small_text(spark: SparkSession, path: str, max_bytes: float = MAX_SMALL_FILE_BYTES) -> str:
+    """The content of a UTF-8 metadata file. The limit guards against being handed a data file."""
     file_system, location = _locate(spark, path)
-    if file_system.getFileStatus(location).getLen() > MAX_SMALL_FILE_BYTES:
+    if file_system.getFileStatus(location).getLen() > max_bytes:
         raise ValueError(f"{path} is too large to be a metadata file")
     stream = file_system.open(location)
     try:
@@ -78,10 +107,11 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
 
 def publish_small_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Create a new file that readers see either whole or not at all."""
-    draft_path = f"{folder}/.{name}.{uuid4().hex}"
+    draft_path = f"{folder}/.draft-{uuid4().hex}"
     write_bytes(spark, draft_path, text.encode())
     file_system, draft = _locate(spark, draft_path)
     _, final = _locate(spark, f"{folder}/{name}")
+    file_system.mkdirs(final.getParent())
     if file_system.exists(final) or not file_system.rename(draft, final):
         raise FileExistsError(f"{folder}/{name} was written by another job")
 

@@ -4,8 +4,9 @@ Spark's overwrite modes delete before they publish, so a job that is stopped can
 half gone. Here every write goes to a new folder, and counts only once a commit file lists it::
 
     data/write=w1f0c.../month=2015-01/part-....parquet
-    commits/0000000002.json     the folders that make up the table, and the last batch applied
+    commits/00/00/00/01/0000000102.json     the folders in the table, and the batches applied
 
+Commits are filed a hundred to a folder, so finding the latest takes five short listings at any age.
 Nothing is ever deleted, so running readers are safe; ``unused_paths`` tells a retention policy what
 it may remove. One job writes to a table at a time.
 """
@@ -14,8 +15,9 @@ from __future__ import annotations
 
 import json
 import logging
+import math
 from collections import Counter
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from typing import NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
@@ -43,14 +45,16 @@ class _Commit(NamedTuple):
     schema: dict | None = None
     partition_by: Sequence[str] = ()
     last_batch: int | None = None
+    # Ranges of batch numbers, each as its first and last.
+    applied: Sequence[Sequence[int]] = ()
     parts: Sequence[_Part] = ()
 
 
 class StoredTable:
     """The table in ``folder``, as of the moment it is opened plus this object's own writes.
 
-    A *partition* is one value of the first ``partition_by`` column, which must hold text. Batches
-    are numbered in rising order, and make a repeated write harmless.
+    A *partition* is one value of the first ``partition_by`` column, which must hold text. Batch
+    numbers, in any order, make a repeated write harmless.
 
     Writes are rebalanced into few files for a small partition and many tasks for a large one. Turn
     ``rebalance`` off to spare that shuffle where the rows come in well-filled tasks already.
@@ -86,7 +90,7 @@ class StoredTable:
 
     def has_applied(self, batch: int | None) -> bool:
         """Whether the batch with this number is in the table already."""
-        return batch is not None and self.last_batch is not None and batch <= self.last_batch
+        return batch is not None and any(low <= batch <= high for low, high in self._commit.applied)
 
     def read(self, partitions: Collection[str | None] | None = None) -> DataFrame:
         """All rows, or those of the given partitions."""
@@ -130,7 +134,7 @@ class StoredTable:
         if not self.exists:
             self.replace(combine(changes.limit(0), changes), batch=batch)
         elif self.has_applied(batch):
-            logger.warning("batch %s skipped: %s is at %s", batch, self._data, self.last_batch)
+            logger.warning("batch %s skipped: %s has it already", batch, self._data)
         elif touched := self.touched_by(changes):
             self.replace(combine(self.read(touched), changes), touched, batch)
 
@@ -145,10 +149,10 @@ class StoredTable:
         if self._partition_by:
             paths = [path for write in paths for path in self._partition_paths(write) or [write]]
         used = {part.path for part in self._commit.parts}
-        *earlier_commits, _ = folders.list_names(self._spark, self._commits)
+        _, *earlier_commits = self._commit_files(self._commits)
         return [
             *(f"{self._data}/{path}" for path in paths if path not in used),
-            *(f"{self._commits}/{name}" for name in earlier_commits),
+            *reversed(earlier_commits),
         ]
 
     def _gather(self, parts: Sequence[_Part], more_than: int) -> None:
@@ -190,19 +194,37 @@ class StoredTable:
             schema=rows.schema.toNullable().jsonValue(),
             partition_by=self._partition_by,
             last_batch=self.last_batch if batch is None else batch,
+            applied=_with_batch(self._commit.applied, batch),
             parts=kept + written,
         )
-        name = f"{commit.number:010d}.json"
+        digits = f"{commit.number:010d}"
+        name = "/".join([*(digits[at : at + 2] for at in range(0, 8, 2)), f"{digits}.json"])
         folders.publish_small_text(self._spark, self._commits, name, json.dumps(commit._asdict()))
         self._commit = commit
 
     def _latest_commit(self) -> _Commit:
-        names = folders.list_names(self._spark, self._commits)
-        if not names:
+        latest = next(self._commit_files(self._commits), None)
+        if latest is None:
             return _Commit()
-        fields = json.loads(folders.read_small_text(self._spark, f"{self._commits}/{names[-1]}"))
+        fields = json.loads(folders.read_small_text(self._spark, latest, max_bytes=math.inf))
         return _Commit(**{**fields, "parts": [_Part(*part) for part in fields["parts"]]})
 
+    def _commit_files(self, folder: str) -> Iterator[str]:
+        """The commit files below a folder, latest first, listed only as far as asked for."""
+        for name in reversed(folders.list_names(self._spark, folder)):
+            if name.endswith(".json"):
+                yield f"{folder}/{name}"
+            else:
+                yield from self._commit_files(f"{folder}/{name}")
+
+
+def _with_batch(applied: Sequence[Sequence[int]], batch: int | None) -> Sequence[Sequence[int]]:
+    if batch is None:
+        return applied
+    touching = [span for span in applied if span[0] - 1 <= batch <= span[1] + 1]
+    ends = [batch, *(end for span in touching for end in span)]
+    return [*(span for span in applied if span not in touching), [min(ends), max(ends)]]
+
 
 def _partition_of(path: str) -> str | None:
     value = path.rpartition("=")[2]

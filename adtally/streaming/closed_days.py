@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adtally.functions.measures import count_where, total
-from adtally.functions.values import month_of
+from adtally.functions.values import day_of, month_of
 from adtally.operators.merging import add_totals
 from adtally.storage.scratch import cached
 from adtally.storage.stored_table import StoredTable
-from adtally.streaming.runner import monthly_table, recall, start_job
+from adtally.streaming.runner import daily_table, monthly_table, recall, start_job
 
 OPEN_DAYS = 7
 
@@ -28,20 +28,21 @@ def start_closed_days(
     rows: DataFrame, folder: str, interval: str | None = None, open_days: int = OPEN_DAYS
 ) -> StreamingQuery:
     """Count each ``row_id`` once, apart from the rest if it was loaded over ``open_days`` late."""
+    day = day_of("report_date").alias("day")
 
     def write_batch(delivered: DataFrame, batch: int) -> None:
         spark = delivered.sparkSession
-        seen = monthly_table(spark, folder, "seen_rows")
+        seen = daily_table(spark, folder, "seen_rows")
         if seen.has_applied(batch):
             return
-        repeats = recall(seen, delivered.select("row_id", "month"), F.col("row_id"))
+        repeats = recall(seen, delivered.select("row_id", day), F.col("row_id"))
         with cached(delivered.distinct().join(repeats, "row_id", "left_anti")) as fresh:
             days = monthly_table(spark, folder, "days")
             days.merge(_sum_days(fresh), partial(add_totals, keys=_DAY), batch)
             late_rows = fresh.where(F.isnotnull("late_row")).select("late_row.*")
             StoredTable(spark, f"{folder}/late_rows").append(late_rows, batch)
             # Written last: until then, a repeat of the batch finds the same rows to be fresh.
-            seen.append(fresh.select("row_id", "month"), batch)
+            seen.append(fresh.select("row_id", day), batch)
 
     # Only a late row is needed whole, so only a late row is shuffled whole.
     is_late = F.datediff("loaded_at", "report_date") > open_days

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adtally.functions.measures import sums_of
-from adtally.ingest.downloads import check_downloads
+from adtally.ingest.downloads import check_downloads, may_be_titles
 from adtally.jobs.load import LineStore
 from adtally.schema import REPORT_FIELDS, FieldNames
+from adtally.session import steady_splits
 from adtally.sources.lines import FileIdRule, number_lines, whole_path, with_origin
 from adtally.streaming.runner import start_job
 
@@ -30,11 +31,12 @@ def start_ingest(
 ) -> StreamingQuery:
     """Append the body lines of ``watch_downloads`` to a fact table and its quarantine."""
 
-    def write_batch(text: DataFrame, batch: int) -> None:
-        checked = check_downloads(number_lines(text, file_id), fields)
-        ingested_lines(text.sparkSession, folder).append(checked, batch)
+    @steady_splits
+    def load(spark: SparkSession, text: DataFrame, batch: int) -> None:
+        checked = check_downloads(number_lines(text, file_id, may_be_titles()), fields)
+        ingested_lines(spark, folder).append(checked, batch)
 
-    return start_job(downloads, folder, write_batch, interval)
+    return start_job(downloads, folder, lambda text, n: load(text.sparkSession, text, n), interval)
 
 
 def ingested_lines(spark: SparkSession, folder: str) -> LineStore:

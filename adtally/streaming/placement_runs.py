@@ -1,24 +1,28 @@
 """Follow each placement's runs of delivery, joining the runs that a late row connects.
 
 Spark's session windows either close a run for good behind a watermark or emit all runs again with
-every batch. Here runs are stored by the month in which they end, and a batch reopens only the
-months that its days can reach.
+every batch. Here runs are stored by a bucket of placements and the month in which they end. A batch
+reopens only its own buckets, from the months that its days can reach, and sorts only its
+placements.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adtally.functions.values import month_of
+from adtally.operators.joins import broadcast_if_small
 from adtally.reports.restatements import names_a_fact
 from adtally.storage.scratch import cached
 from adtally.storage.stored_table import StoredTable
-from adtally.streaming.runner import monthly_table, start_job
+from adtally.streaming.runner import start_job
 
 MAX_STEP_DAYS = 2
 
+_BUCKETS = 16
+
 
 def start_placement_runs(
     rows: DataFrame, folder: str, interval: str | None = None, max_step: int = MAX_STEP_DAYS
@@ -26,14 +30,19 @@ def start_placement_runs(
     """Keep the runs in which successive days with delivery are at most ``max_step`` days apart."""
 
     def write_batch(delivered: DataFrame, batch: int) -> None:
-        table = monthly_table(delivered.sparkSession, folder, "runs")
+        table = _runs_table(delivered.sparkSession, folder)
         if table.has_applied(batch):
             return
         with cached(_one_day_runs(delivered)) as runs:
-            reopened = _months_in_reach(table, runs, max_step)
-            stored = table.read(reopened).drop("month") if reopened else runs.limit(0)
-            joined = _join_runs(runs.unionByName(stored), max_step)
-            table.replace(joined.withColumn("month", month_of("end_date")), reopened, batch)
+            reopened = _parts_in_reach(table, runs, max_step)
+            stored = table.read(reopened).drop("part") if reopened else runs.limit(0)
+            placements = broadcast_if_small(runs.select("placement_id").distinct())
+            concerned, others = (
+                stored.join(placements, "placement_id", how) for how in ("semi", "anti")
+            )
+            joined = _join_runs(runs.unionByName(concerned), max_step).unionByName(others)
+            part = F.concat_ws("_", _bucket(), month_of("end_date"))
+            table.replace(joined.withColumn("part", part), reopened, batch)
 
     delivering = rows.where(names_a_fact()).where("impressions > 0")
     narrowed = delivering.select("placement_id", "report_date", "impressions")
@@ -42,7 +51,7 @@ def start_placement_runs(
 
 def read_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Each run so far, with its number of days that had delivery and its impressions."""
-    runs = monthly_table(spark, folder, "runs").read()
+    runs = _runs_table(spark, folder).read()
     return runs.select(
         "placement_id", "start_date", "end_date", F.size("days").alias("active_days"), "impressions"
     )
@@ -54,12 +63,26 @@ def _one_day_runs(rows: DataFrame) -> DataFrame:
     return summed.withColumns({"end_date": F.col("start_date"), "days": F.array("start_date")})
 
 
-def _months_in_reach(table: StoredTable, runs: DataFrame, max_step: int) -> list[str]:
-    """The stored months in which a run may end that one of these runs joins."""
+def _runs_table(spark: SparkSession, folder: str) -> StoredTable:
+    return StoredTable(spark, f"{folder}/runs", partition_by=["part"])
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("placement_id"), _BUCKETS).cast("string")
+
+
+def _parts_in_reach(table: StoredTable, runs: DataFrame, max_step: int) -> list[str]:
+    """The stored parts in which a run may end that one of these runs joins."""
     if not table.exists:
         return []
-    earliest = runs.agg(month_of(F.date_sub(F.min("start_date"), max_step))).first()[0]
-    return [month for month in table.partitions() if earliest and month >= earliest]
+    earliest_month = month_of(F.date_sub(F.min("start_date"), max_step))
+    earliest = dict(runs.groupBy(_bucket()).agg(earliest_month).collect())
+
+    def is_in_reach(part: str) -> bool:
+        bucket, month = part.split("_")
+        return bucket in earliest and month >= earliest[bucket]
+
+    return list(filter(is_in_reach, table.partitions()))
 
 
 def _join_runs(runs: DataFrame, max_step: int) -> DataFrame:

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adtally.functions.measures import added
-from adtally.functions.values import month_of
+from adtally.functions.values import day_of, month_of
 from adtally.operators.merging import add_totals, group_for_sorting
 from adtally.reports.restatements import names_a_fact
 from adtally.schema import FACT_KEY, FACT_VERSION, ORDERS
 from adtally.storage.scratch import cached
-from adtally.streaming.runner import monthly_table, recall, start_job
+from adtally.streaming.runner import daily_table, monthly_table, recall, start_job
 
 _TOTAL_KEY = ("month", "campaign")
 _AMOUNTS = {"impressions": ("impressions",), "clicks": ("clicks",), "order_count": ORDERS}
@@ -25,18 +25,18 @@ def start_restated_totals(
 
     def write_batch(delivered: DataFrame, batch: int) -> None:
         spark = delivered.sparkSession
-        versions = monthly_table(spark, folder, "versions")
+        versions = daily_table(spark, folder, "versions")
         if versions.has_applied(batch):
             return
         known = recall(versions, delivered, F.xxhash64(*FACT_KEY))
         with cached(_changed_facts(known, delivered)) as facts:
             monthly_table(spark, folder, "totals").merge(_changes(facts), _apply_changes, batch)
             # Written last: until then, a repeat of the batch finds the same versions to be newer.
-            versions.append(facts.select(*FACT_KEY, "month", "current.*"), batch)
+            versions.append(facts.select(*FACT_KEY, "day", "current.*"), batch)
 
     narrowed = rows.where(names_a_fact()).select(
         *FACT_KEY,
-        month_of("report_date").alias("month"),
+        day_of("report_date").alias("day"),
         *FACT_VERSION,
         "campaign",
         *(added(*counters).alias(name) for name, counters in _AMOUNTS.items()),
@@ -53,7 +53,7 @@ def _changed_facts(known: DataFrame, delivered: DataFrame) -> DataFrame:
     """The facts with a new ``current`` version, and the version ``replaced``, if there was one."""
     version = F.struct(*FACT_VERSION, "campaign", *_AMOUNTS)
     both = known.withColumn("known", F.lit(True)).unionByName(delivered, allowMissingColumns=True)
-    facts = group_for_sorting(both, [*FACT_KEY, "month"]).agg(
+    facts = group_for_sorting(both, [*FACT_KEY, "day"]).agg(
         F.max(version).alias("current"), F.max(F.when(F.col("known"), version)).alias("replaced")
     )
     return facts.where("current.row_id IS DISTINCT FROM replaced.row_id")
@@ -61,7 +61,8 @@ def _changed_facts(known: DataFrame, delivered: DataFrame) -> DataFrame:
 
 def _changes(facts: DataFrame) -> DataFrame:
     entries = (
-        facts.selectExpr("month", "stack(2, 1, current, -1, replaced) AS (sign, version)")
+        facts.withColumn("month", month_of("report_date"))
+        .selectExpr("month", "stack(2, 1, current, -1, replaced) AS (sign, version)")
         .where("version IS NOT NULL")
         .select("month", "sign", "version.*")
     )

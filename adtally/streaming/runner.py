@@ -76,6 +76,11 @@ def monthly_table(spark: SparkSession, folder: str, name: str) -> StoredTable:
     return StoredTable(spark, f"{folder}/{name}", partition_by=["month"])
 
 
+def daily_table(spark: SparkSession, folder: str, name: str) -> StoredTable:
+    """A job's state, stored by ``day``, so that a late row opens no more than its own day."""
+    return StoredTable(spark, f"{folder}/{name}", partition_by=["day"])
+
+
 def recall(table: StoredTable, batch: DataFrame, key: Column) -> DataFrame:
     """At least those rows of a table that share a 64-bit key with a batch of the same columns.
 

@@ -1,8 +1,8 @@
 """From raw documents to a training mix, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of corpus
-tables (see ``adtally.llm.queries``). All but the last return the columns that they were given. Nulls,
-repeated rows and empty tables are treated as each stage's operator describes.
+tables (see ``adtally.llm.queries``). All but the last return the columns that they were given.
+Nulls, repeated rows and empty tables are treated as each stage's operator describes.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 """

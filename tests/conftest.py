@@ -5,6 +5,7 @@ from contextlib import ExitStack
 
 import pytest
 
+from adtally.cli import main
 from adtally.operators.joins import BROADCAST_BYTES_SETTING, CHUNK_ROWS_SETTING
 from adtally.session import build_session, overridden
 from tests.support.warehouses import write_awkward_warehouse, write_empty_warehouse
@@ -26,6 +27,12 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def run(spark):
+    """Run a command in the tests' session, and return its exit status."""
+    return lambda *words: main([str(word) for word in words])
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
@@ -56,6 +63,8 @@ def either_size(request):
 @pytest.fixture(scope="session")
 def warehouse():
     """Half a year of realistic reports."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

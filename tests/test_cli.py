@@ -1,8 +1,5 @@
 """The command line."""
 
-import pytest
-
-from adtally.cli import main
 from adtally.jobs.current_facts import CurrentFacts
 from adtally.jobs.redownloads import NewestDays
 from adtally.jobs.resumable_load import ResumableLoad
@@ -18,12 +15,6 @@ MARKETS = {
 }
 
 
-@pytest.fixture
-def run(spark):
-    """Run a command in the tests' session, and return its exit status."""
-    return lambda *words: main([str(word) for word in words])
-
-
 def test_from_another_advertisers_download_to_the_snapshot(run, tmp_path):
     titles = [title.replace("Fiber TV Order", "Sofa Sale") for title in TITLES]
     body = [report_line(impressions=5), report_line(market="Far", impressions='"1,000"')]

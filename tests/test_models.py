@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from functools import reduce
 from itertools import product
 
 import numpy as np
@@ -13,10 +14,14 @@ from adtally.models.budget import reallocate_budget
 from adtally.models.click_rates import predict_click_rates
 from adtally.models.forecast import forecast_delivery
 from adtally.models.media_mix import attribute_orders
-from adtally.models.order_rates import log_rising_factorial
+from adtally.models.order_rates import log_rising_factorial, smooth_order_rates
+from adtally.models.propensity import predict_orders
+from adtally.models.segments import placement_profiles
 from adtally.models.similarity import benchmark_campaigns
 from adtally.plans import inputs, models
 from adtally.plans import sql_parts as sql
+from adtally.schema import ORDERS, QUALIFICATIONS
+from adtally.sources.tables import SCHEMAS
 from tests.support.brute_force import cosine
 from tests.support.builders import ad_rows, footprint_of
 from tests.support.compare import rows_of, run_sql
@@ -153,7 +158,7 @@ def test_the_forecast_does_not_see_the_days_that_it_forecasts(spark, awkward_war
 
 
 @pytest.mark.parametrize("block_rows", [10, 1000])
-def test_benchmarks_are_nearly_all_those_of_an_exhaustive_search(spark, tables, block_rows):
+def test_benchmarks_are_those_of_an_exhaustive_search(spark, tables, block_rows):
     mixes = run_sql(
         tables,
         f"""SELECT campaign, {sql.bare("market")} AS name, sum(impressions)::DOUBLE AS imps
@@ -171,9 +176,7 @@ def test_benchmarks_are_nearly_all_those_of_an_exhaustive_search(spark, tables,
     for campaign, neighbour, _, similarity in rows_of(found):
         assert similarity == pytest.approx(others[campaign][neighbour])
         right += sum(other > similarity + 1e-9 for other in others[campaign].values()) < 5
-    assert right >= 0.9 * sum(
-        min(np.count_nonzero([*near.values()]), 5) for near in others.values()
-    )
+    assert right == sum(min(np.count_nonzero([*near.values()]), 5) for near in others.values())
 
 
 def test_every_budget_step_keeps_the_spend_and_loses_no_orders(spark, tables):
@@ -218,3 +221,71 @@ def test_the_media_mix_finds_the_channel_that_causes_the_orders(spark):
     assert found.decay == 0.5
     assert (found.reported_orders, found.caused_orders) == (0, pytest.approx(caused, rel=0.15))
     assert credited.caused_orders < 0.1 * credited.reported_orders
+
+
+def test_a_planted_effect_is_found_in_sparse_series_and_zero_rows_change_nothing(spark):
+    # Made-up delivery on one day in twelve, and bookings only on the days that have any orders.
+    rng = np.random.default_rng(5)
+    rows, zeros, bookings, caused = [], [], [], 0
+    for market in map(str, range(10)):
+        impressions = rng.integers(500, 3000, 90) * (rng.random(90) < 1 / 12)
+        driven = np.convolve(impressions / 400, 0.75 ** np.arange(90))[:90]
+        caused += driven.sum()
+        for number, orders in enumerate(rng.poisson(0.3 + driven).tolist()):
+            day = date(2015, 1, 1) + timedelta(number)
+            row = {"market": market, "report_date": day, "impressions": int(impressions[number])}
+            (rows if row["impressions"] else zeros).append(row)
+            bookings += [(len(bookings), day, market, orders)] * 2 * bool(orders)
+    booked = spark.createDataFrame(bookings, SCHEMAS["booked_orders"])
+    sparse, filled = (
+        attribute_orders(ad_rows(spark, *given), footprint_of(spark), booked).first()
+        for given in (rows, rows + zeros)
+    )
+    assert (sparse.decay, sparse.caused_orders) == (0.75, pytest.approx(caused, rel=0.1))
+    assert filled.caused_orders == pytest.approx(sparse.caused_orders)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        attribute_orders(ad_rows(spark, *rows), footprint_of(spark), booked, 0, max_passes=1)
+
+
+def test_fits_that_do_not_settle_are_refused(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("adtally.models.click_rates.MAX_SWEEPS", 1)
+    monkeypatch.setattr("adtally.models.segments.MAX_ITERATIONS", 1)
+    for model in (models.click_rate_model, models.placement_segments):
+        with pytest.raises(RuntimeError, match="did not settle"):
+            model(spark, warehouse)
+
+
+def test_the_forecast_learns_its_rhythm_from_old_days_too(spark):
+    origin = date.fromisoformat(FIRST_DAY)
+    old = [
+        {"report_date": origin - timedelta(n), "impressions": 0 if n % 7 == 6 else 60}
+        for n in range(70, 98)
+    ]
+    recent = [{"report_date": origin - timedelta(n), "impressions": 60} for n in (1, 2, 3)]
+    forecasts = [
+        row[-1] for row in rows_of(forecast_delivery(ad_rows(spark, *old, *recent), FIRST_DAY))
+    ]
+    assert forecasts[0] == pytest.approx(60) and forecasts[1] < 5
+
+
+def test_order_probabilities_do_not_see_later_orders(spark, awkward_warehouse):
+    rows, footprint = inputs.ad_rows(spark, awkward_warehouse), footprint_of(spark, "Beta")
+    blind = reduce(with_future_zeroed, (*QUALIFICATIONS, *ORDERS), rows)
+    chances, blind_chances = (
+        dict(rows_of(predict_orders(given, footprint, FIRST_DAY), "row_id", "probability"))
+        for given in (rows, blind)
+    )
+    assert chances == pytest.approx(blind_chances, rel=1e-4)
+
+
+def test_what_the_placement_models_take_from_the_rows(spark):
+    rows = ad_rows(
+        spark,
+        {"impressions": 750, "clicks": 6, "loopq_ct": 1, "am_ct": 2},
+        {"impressions": 250, "clicks": 4, "loopq_vt": 4, "nc_vt": 1, "market": "Far"},
+        {"impressions": 999, "placement_id": 2, "am_vt": None},
+    )
+    (profile,) = rows_of(placement_profiles(rows, footprint_of(spark, "Alpha")))
+    assert profile == pytest.approx((1, math.log(1000), 0.01, 0.005, 0.25))
+    sums = rows_of(smooth_order_rates(rows), "placement_id", "impressions", "order_count")
+    assert sums == [(1, 1000, 3), (2, 999, 0)]

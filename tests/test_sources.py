@@ -9,7 +9,7 @@ from adtally.ingest.line_numbers import nth_lines, with_line_index
 from adtally.ingest.market_list import audit_market_file, markets_in_order, read_market_table
 from adtally.schema import UnknownFieldError
 from adtally.sources import sinks
-from adtally.sources.lines import number_in_name, read_lines
+from adtally.sources.lines import LineSet, number_in_name, read_lines
 from adtally.sources.metadata import Header, read_market_lines
 from tests.support.builders import numbered, read_parts, write_files
 from tests.support.compare import rows_of, values_of
@@ -78,6 +78,13 @@ def test_lines_are_indexed_and_fetched_across_files(spark, folder):
     assert rows_of(fetched) == [(2, 2, 2, "línea 1"), (301, 10, 1, "same"), (342, 30, 2, "")]
 
 
+def test_twenty_thousand_lines_are_fetched_at_once(spark, either_size):
+    lines = spark.range(300_000).selectExpr("id div 70000", "id % 70000 + 1", "string(id + 1)")
+    numbers = range(1, 300_000, 15)
+    fetched = nth_lines(LineSet.of(lines.toDF("file_id", "line_no", "line")), numbers)
+    assert rows_of(fetched, "n", "line") == [(n, str(n)) for n in numbers]
+
+
 def test_one_large_gzip_file_is_shared_out_for_parsing(spark, tmp_path):
     folder = write_files(tmp_path, {"large.csv.gz": ["line"] * 100_000, "small.csv": ["line"]})
     tasks = read_lines(spark, folder).balanced().lines.groupBy(F.spark_partition_id()).count()

@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adtally.storage import folders
 from adtally.storage.scratch import checkpoint, scratch_folder, shared_folder
 from adtally.storage.stored_table import StoredTable
 from tests.support.compare import rows_of, values_of
@@ -90,6 +91,24 @@ def test_piled_up_batches_are_gathered_unasked_and_only_once(open_table, rows, m
     assert values_of(contents, "batches") == [[0, 1, 2], [3, 4, 5], [6]]
 
 
+def test_opening_a_table_lists_few_of_its_commits(open_table, rows, tmp_path, monkeypatch):
+    open_table().append(rows(("2015-01", 1)))
+    (first,) = tmp_path.glob("commits/**/0*.json")
+    for number in range(2, 1001):
+        later = first.parents[1] / f"{number // 100:02d}" / f"{number:010d}.json"
+        later.parent.mkdir(exist_ok=True)
+        later.write_text(first.read_text().replace('"number": 1,', f'"number": {number},'))
+    listed, list_names = [], folders.list_names
+
+    def noting(spark, folder):
+        listed.extend(names := list_names(spark, folder))
+        return names
+
+    monkeypatch.setattr(folders, "list_names", noting)
+    open_table().append(rows(("2015-01", 2)))
+    assert len(listed) < 20 and later.with_stem("0000001001").exists()
+
+
 def test_a_table_that_was_never_written_cannot_be_read(open_table):
     with pytest.raises(FileNotFoundError):
         open_table().read()

@@ -123,7 +123,7 @@ def test_a_stopped_merge_leaves_the_earlier_facts_and_can_be_run_again(spark, tm
     files_before = set(table().facts().inputFiles())
     table().merge(later)
     (untouched,) = files_before & set(table().facts().inputFiles())
-    assert "month=2014-12" in untouched
+    assert "day=2014-12-31" in untouched
     assert rows_of(table().facts(), "row_id", "clicks") == [(2, 0), (3, None)]
     assert values_of(table().quarantine(), "row_id") == [4]
 
@@ -146,3 +146,25 @@ def test_a_refresh_rewrites_only_the_touched_months_and_only_once(spark, tmp_pat
     assert table().months_written_by(2) == {"2015-01", None}
     (untouched,) = files_before & set(table().cells().inputFiles())
     assert "month=2014-12" in untouched
+
+
+def test_batches_out_of_order_and_repeated_equal_a_full_rebuild(spark, tmp_path):
+    for batch in (1, 3, 2, 2, 3, 1):
+        rows = ad_rows(spark, {"impressions": 10 ** (batch - 1)})
+        StoredSnapshot(spark, str(tmp_path)).add_rows(rows, footprint_of(spark), batch)
+    assert values_of(StoredSnapshot(spark, str(tmp_path)).cells(), "total_imps") == [111]
+
+
+def test_a_late_row_rewrites_only_its_own_day(spark, tmp_path):
+    table = CurrentFacts(spark, str(tmp_path))
+    table.merge(ad_rows(spark, *({"report_date": f"2015-01-0{day}"} for day in (1, 2, 3))))
+    files_before = set(table.facts().inputFiles())
+    table.merge(ad_rows(spark, {"row_id": 9, "report_date": "2015-01-02"}))
+    (replaced,) = files_before - set(table.facts().inputFiles())
+    assert "day=2015-01-02" in replaced
+
+
+def test_the_work_on_a_few_files_is_sized_by_those_files(spark):
+    lines = LineSet.of(line_table(spark, {file_id: ["line"] * 10 for file_id in range(1, 21)}))
+    narrowed = lines.only(listed(spark, 1, 20))
+    assert narrowed.lines.count() == sum(values_of(narrowed.tasks, "rows")) == 20
