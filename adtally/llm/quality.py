@@ -38,7 +38,7 @@ def fit_quality_model(
     """Learn from ``labels``, whose ``quality`` is 1 for a good ``doc_id`` and 0 for a bad one.
 
     The sample is drawn by hash, and takes whole documents up to ``max_documents`` and up to
-    ``max_passages`` in all, of 0.4 kB each on the driver. The same input gives the same model. Null
+    ``max_passages`` in all, of 0.2 kB each on the driver. The same input gives the same model. Null
     labels and ids are ignored, repeated rows count once, and contradicting labels are averaged.
     With no labelled document nothing speaks against any text, and the model accepts all.
     """
@@ -53,19 +53,15 @@ def fit_quality_model(
     draw = F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw")
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     sample = scratch_table(sample.select(draw, "text", "label").dropDuplicates(["draw"]), "sample")
-    measure = text_function(docs.sparkSession, _flat_features, "array<float>")
-    examples = (
-        sample.join(F.broadcast(_within_bounds(sample, max_documents, max_passages)), "draw")
-        .select("draw", "label", measure("text").alias("features"))
-        .toArrow()
-        .sort_by("draw")
-    )
-    if not len(examples):
+    measure = text_function(docs.sparkSession, _packed_features, "binary")
+    bounded = sample.join(F.broadcast(_within_bounds(sample, max_documents, max_passages)), "draw")
+    examples = sorted(bounded.select("draw", "label", measure("text")).collect())
+    if not examples:
         return AttentionNetwork.accepting_all()
-    features = examples["features"].combine_chunks()
-    sizes = features.value_lengths().to_numpy() // FEATURE_COUNT
-    bags = Bags(features.flatten().to_numpy().reshape(-1, FEATURE_COUNT), sizes)
-    return AttentionNetwork(seed).fit(bags, examples["label"].to_numpy(), steps)
+    _, targets, packed = zip(*examples)
+    features = np.frombuffer(b"".join(packed), np.float16).reshape(-1, FEATURE_COUNT)
+    sizes = np.array(list(map(len, packed))) // features[0].nbytes
+    return AttentionNetwork(seed).fit(Bags(features, sizes), np.array(targets), steps)
 
 
 def score_quality(
@@ -105,9 +101,10 @@ def _within_bounds(sample: DataFrame, max_documents: int, max_passages: int) ->
     )
 
 
-def _flat_features(texts: pa.Array) -> pa.ListArray:
+def _packed_features(texts: pa.Array) -> pa.BinaryArray:
     features, sizes = measure_passages(texts)
-    return list_array(owners(sizes * FEATURE_COUNT), pa.array(features.ravel()), len(texts))
+    bags = np.split(features.astype(np.float16), np.cumsum(sizes)[:-1])
+    return pa.array([bag.tobytes() for bag in bags], pa.binary())
 
 
 def _score(model: AttentionNetwork, texts: pa.Array) -> pa.StructArray:
