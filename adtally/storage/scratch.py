@@ -15,7 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from adtally.session import overridden
 from adtally.storage.folders import make_temporary_folder
 
-_RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
+_WRITE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": True,
+}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,11 +51,12 @@ def scratch_table(rows: DataFrame, label: str) -> DataFrame:
 
     Loops need this in place of ``checkpoint``, which hands on Spark's estimate of the size. Joins
     multiply estimates, and after a dozen passes the planner is busy with millions of digits.
-    Nothing can need the shuffle files behind a written table, so they are released at once.
+    Nothing can need the shuffle files behind a written table, so they are released at once. Hot
+    join keys on the way are split, whatever the session's own settings.
     """
     spark = rows.sparkSession
     folder = f"{scratch_folder(spark, label)}/rows"
-    with overridden(spark, _RELEASE_SHUFFLE_FILES):
+    with overridden(spark, _WRITE_SETTINGS):
         rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
