@@ -3,15 +3,18 @@
 In each pass every node merges into whichever of itself and its neighbours has the least hash. That
 removes a constant share of the nodes whatever the graph's shape, so even one long chain takes only
 a logarithmic number of passes (Bögeholz, Brand and Todor, "In-database connected component
-analysis", 2020).
+analysis", 2020). Links often lead to a group's least node, though, and such stars collapse at once
+in the nodes' own order. So that order is used for as long as it halves the links.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.storage.scratch import checkpoint, scratch_table
+from adtally.storage.scratch import scratch_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,9 +24,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = edges.toDF("node", "neighbour")
     labels = edges.toDF("node", "component").limit(0)
-    merges = []
-    while not (edges := checkpoint(_both_ways(edges))).isEmpty():
-        merged = scratch_table(_merge_into_least_neighbour(edges, seed=len(merges)), "merges")
+    merges, seed, links_before = [], None, math.inf
+    while links := (edges := scratch_table(_both_ways(edges), "links")).count():
+        if seed is not None or 2 * links > links_before:
+            seed = len(merges)
+        links_before = links
+        merged = scratch_table(_merge_into_least_neighbour(edges, seed), "merges")
         merges.append(merged)
         edges = (
             edges.join(merged, "node")
@@ -45,7 +51,8 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     )
 
 
-def _merge_into_least_neighbour(edges: DataFrame, seed: int) -> DataFrame:
-    own, other = (F.xxhash64(F.lit(seed), end) for end in ("node", "neighbour"))
+def _merge_into_least_neighbour(edges: DataFrame, seed: int | None) -> DataFrame:
+    ends = map(F.col, ("node", "neighbour"))
+    own, other = (end if seed is None else F.xxhash64(F.lit(seed), end) for end in ends)
     lesser = F.when(own < other, F.col("node")).otherwise(F.col("neighbour"))
     return edges.groupBy("node").agg(F.min_by(lesser, F.least(own, other)).alias("component"))
