@@ -89,7 +89,10 @@ class _Splitter:
     def levels(self, members: DataFrame) -> Iterator[tuple[DataFrame, DataFrame | None]]:
         """For each level, the regions that fit in a task, and the crowds that cannot be split."""
         while True:
-            loads = members.groupBy("region").agg(F.ceil(_load() / self._capacity).alias("chunks"))
+            loads = members.groupBy("region").agg(
+                F.ceil(_load() / self._capacity).alias("chunks"),
+                F.count_if("is_resident").alias("residents"),
+            )
             large = _per_region(loads.where("chunks > 1"))
             if large.isEmpty():
                 yield members, None
@@ -152,7 +155,10 @@ class _Splitter:
             return _place_in_task(chunk.sort_by("set_id"), threshold)
 
         draw = F.xxhash64("region", "set_id")
-        pivots = top_per_group(members.where("is_resident"), "pivot", PIVOTS, [draw], ["region"])
+        # Only a few times as many residents as needed are brought together to be ranked.
+        is_shortlisted = F.pmod(draw, F.col("residents") + 1) < 4 * PIVOTS
+        shortlist = members.where(F.col("is_resident") & is_shortlisted)
+        pivots = top_per_group(shortlist, "pivot", PIVOTS, [draw], ["region"])
         every_chunk = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
         return (
             members.withColumn("chunk", F.pmod(draw, "chunks"))
