@@ -99,7 +99,7 @@ class AttentionNetwork:
         direction = dict.fromkeys(self.layers, 0.0)
         scale = dict.fromkeys(self.layers, 0.0)
         for step in range(1, steps + 1):
-            batch = self._random.integers(len(labels), size=_BATCH_BAGS)
+            batch = self._random.choice(len(labels), min(len(labels), _BATCH_BAGS), replace=False)
             rate = _LEARNING_RATE * (1 - step / (steps + 1))
             unbias = (1 - _SCALE_MEMORY**step) ** 0.5 / (1 - _MOMENTUM**step)
             for name, gradient in self.gradients(bags.take(batch), labels[batch]).items():
