@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from io import BytesIO
 from pathlib import Path
+from uuid import uuid4
 from weakref import WeakSet
 from zipfile import ZipFile
 
@@ -25,6 +26,6 @@ def ship_package(spark: SparkSession) -> None:
     with ZipFile(content, "w", strict_timestamps=False) as archive:
         for module in sorted(_PACKAGE.rglob("*.py")):
             archive.write(module, module.relative_to(_PACKAGE.parent))
-    path = f"{scratch_folder(spark, 'code')}/{_PACKAGE.name}-tasks.zip"
+    path = f"{scratch_folder(spark, 'code')}/{_PACKAGE.name}-{uuid4().hex}.zip"
     context.addPyFile(write_bytes(spark, path, content.getvalue()))
     _served_contexts.add(context)
