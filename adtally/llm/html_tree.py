@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -50,15 +51,42 @@ class Block(NamedTuple):
     link_chars: int
 
 
-def read_page(html: str) -> tuple[list[Element], list[Block]]:
+class Page(NamedTuple):
     """The elements, parents before their children, and the visible blocks, both in page order."""
+
+    elements: list[Element]
+    blocks: list[Block]
+
+    def per_subtree(self, measure: Callable[[Block], int]) -> Counter:
+        """For each element with any text, the sum of a measure over the blocks at or below it."""
+        sums = Counter()
+        for block in self.blocks:
+            sums[block.element] += measure(block)
+        for element in reversed(self.elements):
+            if element in sums:
+                sums[element.parent] += sums[element]
+        return sums
+
+
+def with_ancestors(elements: Iterable[Element]) -> set[Element]:
+    """The elements and all that hold one of them."""
+    found = set()
+    for element in elements:
+        while element and element not in found:
+            found.add(element)
+            element = element.parent
+    return found
+
+
+def read_page(html: str) -> Page:
+    """The tree of a page."""
     reader = _Reader()
     reader.feed(html)
     # What is left over and opens with a bracket is a tag or comment in which the page broke off.
     if not reader.rawdata.startswith("<"):
         reader.close()
     reader.end_block()
-    return reader.elements, reader.blocks
+    return Page(reader.elements, reader.blocks)
 
 
 class _Reader(HTMLParser):

@@ -7,40 +7,26 @@ container is kept, with those siblings that look like more of the same.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
-from collections.abc import Callable, Iterable
-from functools import lru_cache
 from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.llm.html_tree import HEADINGS, PARAGRAPHS, Block, Element, read_page
+from adtally.llm.furniture import is_named_as_article, without_furniture
+from adtally.llm.html_tree import HEADINGS, PARAGRAPHS, Element, Page, read_page, with_ancestors
 from adtally.llm.rows import enclose, release
 from adtally.llm.tasks import strings_of, text_function
 
-# Furniture is what surrounds an article. It is known by its tag, or by a word in its names.
-_FURNITURE_TAGS = frozenset("nav aside header footer form menu dialog search".split())
-_COMMENT_WORDS = frozenset("comment commentlist comments discussion replies reply respond".split())
-_FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs "
-    "complementary consent contentinfo cookie cookies copyright dialog disclaimer foot footer gdpr "
-    "header login masthead menu menubar modal nav navbar navigation newsletter notice overlay "
-    "pager pagination popup promo recommended related share sharing side sidebar signup skip "
-    "social sponsor sponsored subscribe toolbar topbar widget".split()
-)
-_ARTICLE_WORDS = frozenset("article blog body content entry main post story text".split())
-# A name with one of these before its last word describes the page or its topic, not the element.
-_MODIFIERS = frozenset("category has is no tag with without".split())
-_WORD_IN_NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _PROSE_TAGS = PARAGRAPHS | {"blockquote", "dl", "figure", "ol", "ul"}
 _COMMAS = ",،、，"
 
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _FULL_PARAGRAPH_CHARS = 25
 _ARTICLE_FACTOR = 3
+# What an article element with a headline starts with, so that a short one still wins.
+_HEADED_ARTICLE_POINTS = 25
 # The first paragraph of this length after a headline is likely to open the article.
 _LEAD_CHARS = 50
 _LEAD_FACTOR = 2
@@ -49,6 +35,7 @@ _TWIN_SHARE = 0.2
 _SIBLING_SHARE = 0.5
 _PROSE_LINK_DENSITY = 0.25
 _MENU_LINK_DENSITY = 0.5
+_INDEX_LINK_DENSITY = 0.8
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -70,24 +57,22 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 def main_text(html: str) -> str:
     """The article of one page."""
-    return " ".join(_Page(html).article())
+    return " ".join(_ScoredTree(without_furniture(read_page(html))).article())
 
 
-class _Page:
-    """A page without its furniture, with the score of every container."""
+class _ScoredTree:
+    """A page with the score of every container."""
 
-    def __init__(self, html: str):
-        self._elements, self._blocks = read_page(html)
-        furniture = self._furniture()
-        self._blocks = [block for block in self._blocks if block.element not in furniture]
-        self._chars = self._per_subtree(lambda block: len(block.text))
-        self._link_chars = self._per_subtree(lambda block: block.link_chars)
-        self._headed = _with_ancestors(b.element for b in self._blocks if b.element.tag == "h1")
+    def __init__(self, page: Page):
+        self._elements, self._blocks = page
+        self._chars = page.per_subtree(lambda block: len(block.text))
+        self._link_chars = page.per_subtree(lambda block: block.link_chars)
+        self._headed = with_ancestors(b.element for b in self._blocks if b.element.tag == "h1")
         self._scores = self._score_containers()
 
     def article(self) -> list[str]:
         best = max(self._scores, key=self._scores.get, default=None)
-        if best is None or self._link_density(best) == 1:
+        if best is None or self._link_density(best) > _INDEX_LINK_DENSITY:
             return []
         best = self._whole_of(best)
         kept = {best}
@@ -100,39 +85,6 @@ class _Page:
                 kept.add(element)
         return [block.text for block in self._blocks if block.element in kept]
 
-    def _furniture(self) -> set[Element]:
-        """The elements in furniture. What wraps the article is none, whatever it is called."""
-        chars = self._per_subtree(lambda block: len(block.text))
-        visible = [element for element in self._elements if element in chars]
-        around_main = _with_ancestors(element for element in visible if element.tag == "main")
-        headed = _with_ancestors(element for element in visible if element.tag == "h1")
-        around_article = _with_ancestors(filter(_is_named_as_article, visible))
-        in_article, furniture = set(), set()
-
-        def is_wrapper(element: Element) -> bool:
-            is_bulk = 2 * chars[element] > chars[visible[0]] and element.tag in ("div", "form")
-            if element in headed:
-                return is_bulk or element in in_article or element in around_main
-            may_wrap = is_bulk and _COMMENT_WORDS.isdisjoint(_words_in(element.names))
-            return element in around_main or (may_wrap and element in around_article)
-
-        for element in visible:
-            if element.tag == "article" or element.parent in in_article:
-                in_article.add(element)
-            is_named = element.tag in _FURNITURE_TAGS or _words_in(element.names) & _FURNITURE_WORDS
-            if element.parent in furniture or (is_named and not is_wrapper(element)):
-                furniture.add(element)
-        return furniture
-
-    def _per_subtree(self, measure: Callable[[Block], int]) -> Counter:
-        sums = Counter()
-        for block in self._blocks:
-            sums[block.element] += measure(block)
-        for element in reversed(self._elements):
-            if element in sums:
-                sums[element.parent] += sums[element]
-        return sums
-
     def _score_containers(self) -> Counter:
         points, leads, seeks_lead = Counter(), set(), False
         paragraph_divs = self._divs_used_as_paragraphs()
@@ -151,8 +103,10 @@ class _Page:
                     points[ancestor] += share * earned
                     ancestor = ancestor.parent
         for element in points:
+            if element.tag == "article" and element in self._headed:
+                points[element] += _HEADED_ARTICLE_POINTS
             points[element] *= 1 - self._link_density(element)
-            points[element] *= _ARTICLE_FACTOR if _is_named_as_article(element) else 1
+            points[element] *= _ARTICLE_FACTOR if is_named_as_article(element) else 1
             points[element] *= _LEAD_FACTOR if element in leads else 1
         return points
 
@@ -195,30 +149,5 @@ class _Page:
         return is_weighty or is_part or is_prose
 
 
-def _with_ancestors(elements: Iterable[Element]) -> set[Element]:
-    found = set()
-    for element in elements:
-        while element and element not in found:
-            found.add(element)
-            element = element.parent
-    return found
-
-
 def _are_alike(one: Element, other: Element) -> bool:
     return (one.tag, one.names) == (other.tag, other.names)
-
-
-def _is_named_as_article(element: Element) -> bool:
-    words = _words_in(element.names)
-    is_named = element.tag in ("article", "main") or bool(words & _ARTICLE_WORDS)
-    return is_named and words.isdisjoint(_FURNITURE_WORDS)
-
-
-@lru_cache(maxsize=4096)
-def _words_in(names: str) -> frozenset[str]:
-    found = set()
-    for name in names.split():
-        words = [word.lower() for word in _WORD_IN_NAME.findall(name)]
-        if _MODIFIERS.isdisjoint(words[:-1]):
-            found.update(words)
-    return frozenset(found)

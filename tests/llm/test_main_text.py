@@ -37,6 +37,7 @@ LAYOUTS = {
     "divisions as paragraphs": f"<div><div>{FIRST}</div><div>Yes.</div><div>{SECOND}</div></div>"
     f"<ul>{MENU}</ul>",
     "a layout named after its sidebar": f'<div class="sidebar-left"><div id="story">{STORY}</div>',
+    "announced comments": f"<div>{STORY}</div><div><h3>2 Comments:</h3><p>{CHATTER}<p>{CHATTER}",
     "a bare body": f"<title>Not this</title>{STORY}<!-- nor this --><![if odd]><![",
 }
 
