@@ -25,7 +25,7 @@ from adtally.sources.lines import FileIdRule, read_lines, whole_path
 from adtally.sources.metadata import read_header
 from adtally.sources.sinks import read_tsv, write_tsv
 from adtally.storage.folders import require_inputs, require_unused
-from adtally.storage.scratch import checkpoint
+from adtally.storage.scratch import scratch_table
 
 REPORT_FOLDER = "report"
 QUARANTINE_FOLDER = "quarantine"
@@ -110,13 +110,15 @@ def _sum_sound_lines(
 ) -> DataFrame:
     """Aggregate the sound lines and quarantine the others, parsing the text only once.
 
-    A faulty line travels through the aggregation as a group of its own.
+    A faulty line travels through the aggregation as a group of its own. The groups are stored by
+    column, so later steps never read the faulty lines' text.
     """
     rejected = F.when(~is_sound(), F.struct(*QUARANTINE_COLUMNS)).alias("rejected")
-    groups = checkpoint(checked.groupBy(rejected, *keys).agg(*sums))
-    quarantine = groups.where("rejected IS NOT NULL").select("rejected.*")
+    groups = checked.groupBy(rejected, *keys).agg(*sums).withColumn("is_cell", F.isnull("rejected"))
+    groups = scratch_table(groups, "groups")
+    quarantine = groups.where("NOT is_cell").select("rejected.*")
     quarantine.write.parquet(f"{output_folder}/{QUARANTINE_FOLDER}")
-    return groups.where("rejected IS NULL").drop("rejected")
+    return groups.where("is_cell").drop("rejected", "is_cell")
 
 
 def _publish(snapshot: DataFrame, output_folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ from adtally.operators.components import connected_components
 from adtally.operators.fuzzy import within_edit_distance
 from adtally.operators.neighbours import cosine_neighbours
 from adtally.schema import UnknownFieldError
+from adtally.session import overridden
 from tests.support.brute_force import edit_distance
 from tests.support.builders import ad_rows
 from tests.support.compare import plan_of, rows_of, values_of
@@ -235,3 +236,17 @@ def test_at_full_reach_no_neighbour_is_missed(spark):
     for item, rank, neighbour, similarity in rows:
         assert similarity == pytest.approx(cosine[item, neighbour])
         assert similarity == pytest.approx(np.sort(cosine[item])[-rank])
+
+
+def test_a_hot_group_is_split_in_a_session_with_default_settings(spark):
+    session = spark.newSession()
+    tiny_tasks = {
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+    }
+    with overridden(session, tiny_tasks):
+        rows = session.range(0, 100_000, 1, 20).selectExpr("id", "if(id % 10 > 0, -1, id) AS key")
+        totals = joins.with_group_totals(rows, ["key"], F.sum("id").alias("total"))
+        assert fullest_task_share(totals.where("total >= id")) < 0.25
