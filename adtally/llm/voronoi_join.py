@@ -31,6 +31,8 @@ from adtally.storage.shipping import ship_package
 REGION_SHINGLES = 1 << 20
 # No split pays for fewer than these.
 _FEW_SHINGLES = 1 << 14
+# A smaller set counts as this many shingles, which bounds the number of sets in a region too.
+_LEAST_LOAD = 32
 
 _SET = ["set_id", "copies", "shingles"]
 _MEMBER = ["region", *_SET, "is_resident", "is_target"]
@@ -169,7 +171,7 @@ class _Splitter:
 
 
 def _load(condition: Column | bool = True) -> Column:
-    return F.sum(F.when(F.lit(condition), F.size("shingles")))
+    return F.sum(F.when(F.lit(condition), F.greatest(F.size("shingles"), F.lit(_LEAST_LOAD))))
 
 
 def _per_region(rows: DataFrame) -> DataFrame:
