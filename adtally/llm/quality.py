@@ -38,9 +38,9 @@ def fit_quality_model(
     """Learn from ``labels``, whose ``quality`` is 1 for a good ``doc_id`` and 0 for a bad one.
 
     The sample is drawn by hash, and takes whole documents up to ``max_documents`` and up to
-    ``max_passages`` in all, of 0.2 kB each on the driver. The same input gives the same model. Null
-    labels and ids are ignored, repeated rows count once, and contradicting labels are averaged.
-    With no labelled document nothing speaks against any text, and the model accepts all.
+    ``max_passages`` in all, of which 0.2 kB each is collected. The same input gives the same model.
+    Null labels and ids are ignored, repeated rows count once, and contradicting labels are
+    averaged. With no labelled document nothing speaks against any text, and the model accepts all.
     """
     known = labels.dropna(subset=["doc_id", "quality"])
     chosen = (

@@ -39,6 +39,8 @@ _MINIMISER_WORDS = 4
 _BUCKETS_PER_TASK = 4
 # A bucket is crowded at this many times the mean load.
 _CROWDED = 2
+# Tasks are told of this many at most, the fullest. Any others are sifted as they are.
+_MOST_CROWDED = 1 << 20
 # A bucket's strings are sifted whenever this many times its share of the corpus has come in.
 _SIFT_AT = 5
 
@@ -153,7 +155,7 @@ class _Windows:
 
 
 def _plan_buckets(texts: DataFrame, window: int, bucket_bytes: int) -> _Router:
-    """Size the buckets, and list the crowded ones: fewer than half, of 8 bytes each."""
+    """Size the buckets, and list the crowded ones."""
     corpus_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     fewest = _BUCKETS_PER_TASK * writer_tasks(texts.sparkSession)
     router = _Router(window, max(fewest, math.ceil(corpus_bytes / bucket_bytes)))
@@ -166,8 +168,8 @@ def _plan_buckets(texts: DataFrame, window: int, bucket_bytes: int) -> _Router:
     counted = map_slices(texts.select("text"), count_loads, "bucket bigint, load bigint")
     loads = scratch_table(counted.groupBy("bucket").agg(F.sum("load").alias("load")), "loads")
     mean = (loads.agg(F.sum("load")).first()[0] or 0) / router.buckets
-    crowded = loads.where(F.col("load") > _CROWDED * mean).select("bucket").toArrow()
-    return replace(router, crowded=crowded["bucket"].to_numpy())
+    crowded = loads.where(F.col("load") > _CROWDED * mean).orderBy(F.desc("load"), "bucket")
+    return replace(router, crowded=crowded.limit(_MOST_CROWDED).toArrow()["bucket"].to_numpy())
 
 
 def _send(router: _Router, docs: pa.RecordBatch) -> pa.RecordBatch:

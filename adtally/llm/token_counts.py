@@ -23,9 +23,9 @@ from adtally.llm.tasks import strings_of, text_function
 def with_prefix_counts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Add ``n_tokens``, and ``prefix_counts``: at index ``n`` that of the first ``n`` characters.
 
-    ``tokenizer_file`` is the JSON file of a byte-level BPE tokenizer; only the driver reads it. No
-    begin or end token is added, and a special token's string in a text counts as that one token.
-    Every row is counted by itself, and a null text as an empty one.
+    ``tokenizer_file`` is the JSON file of a byte-level BPE tokenizer; the executors need not have
+    it. No begin or end token is added, and a special token's string in a text counts as that one
+    token. Every row is counted by itself, and a null text as an empty one.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     check_vocabulary(definition)
