@@ -19,7 +19,7 @@ from adtally.jobs.folder_tables import FolderTables
 from adtally.jobs.load import LineStore, load_downloads, load_prepared
 from adtally.jobs.prepare import DEFAULT_OUTPUT, prepare_downloads, prepare_headers
 from adtally.jobs.redownloads import NewestDays
-from adtally.jobs.resumable_load import ResumableLoad
+from adtally.jobs.resumable_load import ResumableLoad, load_new_files
 from adtally.jobs.snapshot_report import read_quarantine, run_monthly_report, run_snapshot_report
 from adtally.jobs.stored_snapshot import StoredSnapshot
 from adtally.jobs.warehouse import build_warehouse
@@ -172,13 +172,20 @@ def convert(spark: SparkSession, args: Namespace) -> None:
 def load_new(spark: SparkSession, args: Namespace) -> None:
     """Load those downloads that earlier runs have not finished."""
     job = ResumableLoad(spark, args.table, _fields(args))
-    job.run(*_archive(spark, args.archive))
+    if stored := _stored_downloads(spark, args.archive):
+        job.run(*stored)
+    else:
+        load_new_files(spark, args.archive, job)
     _print_counts(job.store)
 
 
 def merge_days(spark: SparkSession, args: Namespace) -> None:
     """Merge downloads so that each account's day comes from the newest."""
-    NewestDays(spark, args.table, _fields(args)).merge(*_archive(spark, args.archive))
+    job = NewestDays(spark, args.table, _fields(args))
+    if stored := _stored_downloads(spark, args.archive):
+        job.merge(*stored)
+    else:
+        job.merge(file_times(spark, args.archive), read_downloads(spark, args.archive))
 
 
 def upsert(spark: SparkSession, args: Namespace) -> None:
@@ -340,11 +347,11 @@ def _parameter(text: str) -> tuple[str, str]:
     return key, value
 
 
-def _archive(spark: SparkSession, folder: str) -> tuple[DataFrame, LineSet]:
-    """The files and the lines of a warehouse's downloads, or of the text files in a folder."""
-    if exists(spark, f"{folder}/report_lines.parquet"):
-        return read_table(spark, folder, "report_files"), inputs.downloads(spark, folder)
-    return file_times(spark, folder), read_downloads(spark, folder)
+def _stored_downloads(spark: SparkSession, folder: str) -> tuple[DataFrame, LineSet] | None:
+    """The files and lines of a warehouse's downloads; ``None`` for any other folder."""
+    if not exists(spark, f"{folder}/report_lines.parquet"):
+        return None
+    return read_table(spark, folder, "report_files"), inputs.downloads(spark, folder)
 
 
 def _fields(args: Namespace) -> FieldNames:

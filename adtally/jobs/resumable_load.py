@@ -5,10 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.ingest.downloads import check_downloads
+from adtally.functions.values import moment
+from adtally.ingest.downloads import check_downloads, may_be_titles
 from adtally.jobs.load import LineStore
 from adtally.schema import REPORT_FIELDS, FieldNames
-from adtally.sources.lines import LineSet
+from adtally.session import steady_splits
+from adtally.sources.lines import (
+    LineSet,
+    changed_at,
+    file_times,
+    number_lines,
+    read_text,
+    with_origin,
+)
 from adtally.storage.scratch import checkpoint
 from adtally.storage.stored_table import StoredTable
 
@@ -56,3 +65,13 @@ class ResumableLoad:
 
     def _next_run(self) -> int:
         return (self._finished.last_batch or 0) + 1
+
+
+@steady_splits
+def load_new_files(spark: SparkSession, download_folder: str, job: ResumableLoad) -> None:
+    """Run the job on a folder of text files, opening none older than all unfinished ones."""
+    files = checkpoint(file_times(spark, download_folder))
+    (oldest,) = files.join(job.pending(files), "file_id").agg(F.min("downloaded_at")).first()
+    is_recent = changed_at() >= moment(oldest.isoformat()) if oldest else F.lit(False)
+    recent = with_origin(read_text(spark, download_folder).where(is_recent))
+    job.run(files, number_lines(recent, note=may_be_titles()))

@@ -107,12 +107,18 @@ def read_lines(
 def file_times(spark: SparkSession, source: str, file_id: FileIdRule = whole_path) -> DataFrame:
     """Each ``file_id`` with its last change as ``downloaded_at``, in UTC. No file is opened."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    changed = F.to_utc_timestamp("modificationTime", F.current_timezone()).cast("timestamp_ntz")
     return reader.load(as_pattern(spark, source)).select(
-        file_id(_decoded("_metadata.file_path")).alias("file_id"), changed.alias("downloaded_at")
+        file_id(_decoded("_metadata.file_path")).alias("file_id"),
+        changed_at().alias("downloaded_at"),
     )
 
 
+def changed_at() -> Column:
+    """When a scanned file was last changed, in UTC. A filter on it skips files unopened."""
+    changed = F.to_utc_timestamp("_metadata.file_modification_time", F.current_timezone())
+    return changed.cast("timestamp_ntz")
+
+
 def with_origin(text: DataFrame) -> DataFrame:
     """Each line of a batch or streaming text scan with the file split that it came from."""
     return text.selectExpr(
@@ -123,7 +129,7 @@ def with_origin(text: DataFrame) -> DataFrame:
 def number_lines(
     scan: DataFrame, file_id: FileIdRule = whole_path, note: Column | None = None
 ) -> LineSet:
-    """Number the lines of ``with_origin``, which must not have been filtered or shuffled."""
+    """Number the lines of ``with_origin``, unshuffled and filtered by whole files at most."""
     scan = scan.withColumn("position", F.monotonically_increasing_id())
     # A noted line travels through the count as a group of its own.
     noted = F.when(F.lit(False) if note is None else note, F.struct("position", "line"))

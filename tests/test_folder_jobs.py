@@ -85,7 +85,8 @@ def test_a_typed_report_runs_on_a_loaded_table(spark, run, result, metadata, tmp
     downloads = write_files(tmp_path / "downloads", {"a.csv": download(LINES)})
     assert run("load-new", downloads, tmp_path / "job") == 0
     write_files(tmp_path / "downloads", {"b.csv": download([report_line(market="Far")])})
-    assert run("load-new", downloads, tmp_path / "job") == 0
+    for _ in range(2):
+        assert run("load-new", downloads, tmp_path / "job") == 0
     assert values_of(ResumableLoad(spark, f"{tmp_path}/job").summary(), "load_run") == [1, 2]
     totals = result("report", tmp_path / "job/lines", "footprint_metrics", "--metadata", metadata)
     assert rows_of(totals, "total_imps", "out_imps") == [(112, 1)]
