@@ -75,8 +75,14 @@ def voronoi_join(
                 crowds, core_ties = _excuse_cores(crowds)
                 ties.append(core_ties)
             regions.append(splitter.tiles(crowds))
-    by_region = reduce(DataFrame.unionByName, regions).groupBy("region")
-    found = by_region.applyInArrow(join, _FOUND_SCHEMA)
+    # A crowd's tiles have consecutive ids, so dealing by remainder gives every task equally many.
+    found = (
+        reduce(DataFrame.unionByName, regions)
+        .withColumn("task", F.pmod("region", tasks).cast("int"))
+        .repartitionById(tasks, "task")
+        .groupBy("task", "region")
+        .applyInArrow(join, _FOUND_SCHEMA)
+    )
     return reduce(DataFrame.unionByName, ties, found)
 
 
@@ -126,7 +132,7 @@ class _Splitter:
             crowds.join(_per_region(shapes), "region")
             .withColumn("tile", F.explode(visited))
             .select(
-                F.xxhash64("region", tile).alias("region"),
+                (F.shiftright(F.xxhash64("region"), 1) + tile).alias("region"),
                 *_SET,
                 (is_resident & (tile - tile % columns == row * columns)).alias("is_resident"),
                 (tile % columns == column).alias("is_target"),
