@@ -48,7 +48,7 @@ _SIFT_AT = 5
 # be a repeat.
 _HEAD = [*DOC_KEY, "start", "windows"]
 _REPEATS_SCHEMA = ", ".join(f"{name} bigint" for name in _HEAD)
-_PARCELS = pa.schema({"bucket": pa.int64(), "heads": pa.binary(), "strings": pa.binary()})
+_PARCELS = pa.schema({"bucket": pa.int32(), "heads": pa.binary(), "strings": pa.binary()})
 
 
 def remove_repeated_passages(
@@ -72,7 +72,8 @@ def remove_repeated_passages(
         yield from _find_repeats(parcels, window, _SIFT_AT * bucket_bytes)
 
     repeats = (
-        map_slices(texts, partial(_send, router), "bucket bigint, heads binary, strings binary")
+        map_slices(texts, partial(_send, router), "bucket int, heads binary, strings binary")
+        .repartitionById(writer_tasks(docs.sparkSession), "bucket")
         .groupBy("bucket")
         .applyInArrow(sift_bucket, _REPEATS_SCHEMA)
     )
@@ -205,7 +206,7 @@ def _pack(stretches: pa.RecordBatch, buckets: np.ndarray) -> pa.RecordBatch:
     opens, counts = runs(buckets)
     compress, parcels = ZstdCompressor(level=1).compress, list(zip(opens, opens + counts))
     columns = {
-        "bucket": buckets[opens],
+        "bucket": buckets[opens].astype(np.int32),
         "heads": [compress(heads[:, low:high].tobytes()) for low, high in parcels],
         "strings": [compress(strings[bounds[low] : bounds[high]]) for low, high in parcels],
     }
