@@ -1,23 +1,24 @@
 """Turn conversations into token sequences with loss masks.
 
-A conversation is rendered whole and encoded once, with the character offsets of its tokens. The
+A conversation is rendered whole and encoded once, with the byte offsets of its tokens. The
 spans of the turns to learn from are then found among the tokens by binary search. Markers are
 special tokens, so no token straddles the edge of a text.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
+from base64 import b64decode
 from collections.abc import Collection, Iterable, Iterator
-from dataclasses import replace
 from itertools import groupby
 from operator import itemgetter
+from pathlib import Path
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tiktoken import Encoding
 
+from adtally.llm.arrays import bounds_of, ranges
 from adtally.llm.chat_template import ChatTemplate, Turn
 from adtally.llm.expressions import or_empty, quotient
 from adtally.llm.tasks import map_rows
@@ -27,6 +28,12 @@ from adtally.operators.joins import with_group_totals
 BLOCK_TURNS = 1024
 PART_CHARS = 1 << 20
 
+# How byte-level vocabularies cut a text into pieces. Looking ahead past more white space than this
+# at once would overflow the matcher's stack.
+PIECE_PATTERN = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s{1,65536}(?!\S)|\s+"
+)
+
 _LAST_BLOCK = (1 << 63) - 1
 _OUTPUT = (
     "block bigint, part int, is_whole boolean, n_turns bigint, text string, "
@@ -35,7 +42,7 @@ _OUTPUT = (
 
 
 class ChatEncoder:
-    """A template with a tokenizer from a JSON file, to which its markers are added as tokens.
+    """A template with a ``.tiktoken`` vocabulary. Its control strings take the next free ids.
 
     The mask covers the texts of the ``learned_roles``, and with ``learn_end`` also the marker after
     each, which teaches a model to stop.
@@ -43,40 +50,48 @@ class ChatEncoder:
 
     def __init__(
         self,
-        tokenizer_file: str,
+        rank_file: str,
         template: ChatTemplate = ChatTemplate(),
         learned_roles: Collection[str] = ("assistant",),
         learn_end: bool = True,
+        piece_pattern: str = PIECE_PATTERN,
     ):
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        specials = (token.content for token in self.tokenizer.get_added_tokens_decoder().values())
-        self.template = replace(template, reserved=(*template.reserved, *specials))
-        self.tokenizer.add_special_tokens(template.markers)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        entries = map(bytes.split, Path(rank_file).read_bytes().splitlines())
+        ranks = {b64decode(token): int(rank) for token, rank in entries}
+        controls = enumerate([*template.reserved, *template.markers], max(ranks.values()) + 1)
+        self.template = template
+        self.control_ids = {control: number for number, control in controls}
+        self._encoding = Encoding(
+            "chat", pat_str=piece_pattern, mergeable_ranks=ranks, special_tokens=self.control_ids
+        )
+        spelt = ranks | {control.encode(): number for control, number in self.control_ids.items()}
+        self._token_lengths = np.zeros(self._encoding.n_vocab, np.int32)
+        self._token_lengths[list(spelt.values())] = list(map(len, spelt))
         self._learned_roles, self._learn_end = learned_roles, learn_end
 
     def encode(self, turns: Iterable[Turn]) -> tuple[str, np.ndarray, np.ndarray]:
         """The rendered text, its token ids and their loss mask."""
-        pieces, spans, length = [self.template.begin], [], len(self.template.begin)
+        pieces, learned = [self.template.begin], []
         for role, text in turns:
-            (opening, closing), escaped = self.template.frame(role), self.template.escape(text)
-            pieces += [opening, escaped, closing]
-            start = length + len(opening)
-            length = start + len(escaped) + len(closing)
+            opening, closing = self.template.frame(role)
             if role in self._learned_roles:
-                spans.append((start, length if self._learn_end else start + len(escaped)))
+                learned.append(len(pieces) + 1)
+            pieces += [opening, self.template.escape(text), closing]
         rendered = "".join(pieces)
-        encoding = self.tokenizer.encode(rendered, add_special_tokens=False)
-        offsets, mask = encoding.offsets, np.zeros(len(encoding), bool)
-        for start, end in spans:
-            first = bisect_right(offsets, start, key=itemgetter(1))
-            mask[first : bisect_left(offsets, end, first, key=itemgetter(0))] = True
-        return rendered, np.array(encoding.ids, np.int32), mask
-
-    def decode(self, input_ids: list[int]) -> str:
+        input_ids = np.array(self._encoding.encode(rendered, allowed_special="all"), np.int32)
+
+        piece_offsets = bounds_of([len(piece.encode()) for piece in pieces])
+        token_offsets = bounds_of(self._token_lengths[input_ids])
+        texts = np.array(learned, np.int64)
+        firsts = np.searchsorted(token_offsets, piece_offsets[texts], "right") - 1
+        ends = np.searchsorted(token_offsets, piece_offsets[texts + 1 + self._learn_end], "left")
+        mask = np.zeros(len(input_ids), bool)
+        mask[ranges(firsts, ends - firsts)] = True
+        return rendered, input_ids, mask
+
+    def decode(self, input_ids: np.ndarray | list[int]) -> str:
         """The text of some token ids, markers included."""
-        return self.tokenizer.decode(input_ids, skip_special_tokens=False)
+        return self._encoding.decode(np.asarray(input_ids).tolist())
 
 
 def format_conversations(

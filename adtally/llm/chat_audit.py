@@ -9,6 +9,7 @@ from operator import itemgetter
 
 from pyspark.sql import DataFrame
 
+from adtally.llm.arrays import runs
 from adtally.llm.chat import ChatEncoder
 from adtally.llm.tasks import map_rows
 
@@ -39,19 +40,20 @@ def digest_conversations(formatted: DataFrame, encoder: ChatEncoder) -> DataFram
 
 
 def _read_part(encoder: ChatEncoder, record: dict) -> tuple:
-    rendered = encoder.decode(record["input_ids"])
+    input_ids, mask = record["input_ids"], record["loss_mask"]
+    rendered = encoder.decode(input_ids)
     turns = list(encoder.template.parse(rendered))
     learned = "".join(
-        encoder.template.unescape(encoder.decode([token for _, token in run]))
-        for is_learned, run in groupby(zip(record["loss_mask"], record["input_ids"]), itemgetter(0))
-        if is_learned
+        encoder.template.unescape(encoder.decode(input_ids[start : start + length]))
+        for start, length in zip(*runs(mask))
+        if mask[start]
     )
     contents = ["".join(f"{role}\n{text}\n" for role, text in turns).encode(), learned.encode()]
     return (
         *itemgetter("conv_id", "block", "part")(record),
         *(len(turns), len(learned), len(rendered)),
         *(sha256(content).hexdigest() for content in contents),
-        None if record["is_whole"] else contents,
+        [] if record["is_whole"] else contents,
     )
 
 
@@ -61,7 +63,8 @@ def _join_parts(records: Iterable[dict]) -> Iterator[tuple]:
         for part in parts:
             for name in _COUNTS:
                 counts[name] += part[name]
-            for digest, content in zip(running, part["contents"] or ()):
+            for digest, content in zip(running, part["contents"]):
                 digest.update(content)
-        digests = [d.hexdigest() for d in running] if part["contents"] else map(part.get, _DIGESTS)
+        was_whole = not len(part["contents"])
+        digests = map(part.get, _DIGESTS) if was_whole else (d.hexdigest() for d in running)
         yield conv_id, *counts.values(), *digests

@@ -38,7 +38,7 @@ class ChatTemplate:
     begin: str = "<s>"
     roles: Mapping[str, tuple[str, str]] = field(default_factory=_ROLE_MARKERS.copy)
     other_role: tuple[str, str, str] = ("[ROLE]", "[TURN]", "[/TURN]")
-    reserved: tuple[str, ...] = ()
+    reserved: tuple[str, ...] = ("<|endoftext|>",)
 
     def __post_init__(self):
         controls = {*self.markers, *self.reserved}

@@ -25,7 +25,7 @@ from adtally.llm.quality import fit_quality_model, score_quality
 from adtally.llm.substring_dedup import remove_repeated_passages
 from adtally.llm.token_counts import with_prefix_counts
 
-DEFAULT_TOKENIZER = "byte_bpe_50k.json"
+DEFAULT_VOCABULARY = "byte_bpe_50k"
 # The sources take these weights in turn, in the order of their names.
 SOURCE_WEIGHTS = (1, 2, 3)
 
@@ -38,9 +38,9 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def default_tokenizer_file() -> str:
-    """The default vocabulary, in the folder that the variable ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
+def default_tokenizer_file(extension: str = "json") -> str:
+    """A file of the default vocabulary, in the folder that the variable ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], f"{DEFAULT_VOCABULARY}.{extension}")
 
 
 def is_held_out() -> Column:

@@ -55,14 +55,15 @@ def map_slices(
 def map_rows(
     rows: DataFrame, work: Callable[[Iterator[dict]], Iterator[tuple]], schema: str
 ) -> DataFrame:
-    """Stream each partition's rows, in order, through a generator of other rows."""
+    """Stream each partition's rows, in order, through a generator. Lists come as NumPy arrays."""
     ship_package(rows.sparkSession)
-    arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
+    names, arrow_schema = rows.columns, to_arrow_schema(DataType.fromDDL(schema))
 
     def records(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
             for start in range(0, len(batch), _ROWS_AT_ONCE):
-                yield from batch.slice(start, _ROWS_AT_ONCE).to_pylist()
+                columns = map(_values, batch.slice(start, _ROWS_AT_ONCE).columns)
+                yield from (dict(zip(names, values)) for values in zip(*columns))
 
     def stream(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results = work(records(batches))
@@ -78,6 +79,11 @@ def strings_of(texts: pa.Array) -> list[str]:
     return [text.decode(errors="replace") for text in raw]
 
 
+def _values(column: pa.Array) -> list | np.ndarray:
+    is_list = pa.types.is_list(column.type)
+    return column.to_numpy(zero_copy_only=False) if is_list else column.to_pylist()
+
+
 def _slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
     starts, lengths = runs((np.cumsum(sizes) - sizes) // SLICE_BYTES)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from adtally.llm.chat import ChatEncoder, format_conversations
 from adtally.llm.chat_audit import digest_conversations
 from adtally.llm.chat_template import ChatTemplate, Turn
+from adtally.llm.queries import default_tokenizer_file
 from tests.llm.support import CLASHING_NAMES, by_id, documents
 from tests.support.compare import rows_of
 
@@ -19,8 +20,8 @@ TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=8).map("".join)
 
 
 @pytest.fixture(scope="module")
-def encoder(tokenizer_file):
-    return ChatEncoder(tokenizer_file, learn_end=False)
+def encoder():
+    return ChatEncoder(default_tokenizer_file("tiktoken"), learn_end=False)
 
 
 def digests(turns):
@@ -43,20 +44,33 @@ def test_any_conversation_comes_back_and_cannot_forge_a_marker(encoder, turns):
     assert list(encoder.template.parse(rendered)) == turns
     answers = "".join(encoder.template.escape(text) for role, text in turns if role == "assistant")
     assert encoder.decode(input_ids[mask].tolist()) == answers
-    specials = encoder.tokenizer.get_added_tokens_decoder()
+    specials = set(encoder.control_ids.values())
     markers = 1 + sum(2 if role in ("user", "assistant") else 3 for role, _ in turns)
     assert sum(token in specials for token in input_ids.tolist()) == markers
 
 
-def test_by_default_the_mask_also_covers_the_end_of_an_answer(spark, tokenizer_file):
+def test_by_default_the_mask_also_covers_the_end_of_an_answer(spark):
     rows = [(1, 1, "assistant", r"Use \n."), (1, 0, "user", "Say </s>")]
-    encoder = ChatEncoder(tokenizer_file)
+    encoder = ChatEncoder(default_tokenizer_file("tiktoken"))
     [row] = format_conversations(documents(spark, rows, 2, TURNS), encoder).collect()
     assert row["text"] == r"<s>[INST]Say <\/s>[/INST][ANSWER]Use \n.</s>"
     learned = [token for token, is_learned in zip(row["input_ids"], row["loss_mask"]) if is_learned]
     assert encoder.decode(learned) == r"Use \n.</s>"
 
 
+def test_an_answer_has_the_tokens_that_it_has_alone(encoder, tokenizer):
+    answer = "It's  naïve,\n\n isn't it? 12 😀 "
+    _, input_ids, mask = encoder.encode([Turn("user", "Well "), Turn("assistant", answer)])
+    assert input_ids[mask].tolist() == tokenizer.encode(answer).ids
+
+
+@pytest.mark.parametrize("unit", [" ", "ab"])
+def test_millions_of_spaces_or_letters_in_a_row(encoder, unit):
+    answer = unit * 1_200_000 + "."
+    _, input_ids, mask = encoder.encode([Turn("assistant", answer)])
+    assert encoder.decode(input_ids[mask]) == answer
+
+
 def test_ambiguous_markers_are_refused():
     for begin in ("<<s>", "[INST", "x"):
         with pytest.raises(ValueError):
