@@ -8,14 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adtally.functions.measures import total
+from adtally.functions.measures import sums_of, total
 from adtally.functions.values import month_of
-from adtally.operators.merging import overwrite_keys
+from adtally.operators.merging import add_totals
 from adtally.reports.footprint import flag_footprint
+from adtally.storage.scratch import cached
 from adtally.storage.stored_table import StoredTable
-from adtally.streaming.runner import monthly_table, start_aggregation
+from adtally.streaming.runner import monthly_table, start_job
 
-_WINDOW = ["publisher", "window_start"]
+_WINDOW = ["publisher", "window_start", "month"]
 
 
 @dataclass(frozen=True)
@@ -45,30 +46,32 @@ def start_leak_alerts(
 ) -> StreamingQuery:
     """Keep the open alerts, and a log of each one that is raised or withdrawn.
 
-    The state is one entry per publisher and window. There is no watermark, because a row may undo
-    an alert however late it is.
+    The state is a table with one row per publisher and window, of which a batch rewrites the months
+    that it touches. Nothing expires, because a row may undo an alert however late it is.
     """
 
-    def write_batch(changed: DataFrame, batch: int) -> None:
-        spark = changed.sparkSession
+    def write_batch(delivered: DataFrame, batch: int) -> None:
+        spark = delivered.sparkSession
         alerts = monthly_table(spark, folder, "alerts")
         if alerts.has_applied(batch):
             return
-        months = alerts.touched_by(changed)
-        before = alerts.read(months) if alerts.exists else changed.limit(0)
-        events = _events(before, changed, rule).withColumn("batch", F.lit(batch).cast("bigint"))
-        StoredTable(spark, f"{folder}/events").append(events, batch)
-        # Written last: until then, a repeat of the batch finds the same events.
-        after = overwrite_keys(before, changed, _WINDOW).where(rule.is_broken())
-        alerts.replace(after, months, batch)
+        with cached(_sliding_sums(delivered, rule.days)) as changes:
+            months = alerts.touched_by(changes)
+            before = alerts.read(months) if alerts.exists else _judged(changes.limit(0), rule)
+            after = _judged(add_totals(before.drop("is_open"), changes, _WINDOW), rule)
+            events = _events(before, after).withColumn("batch", F.lit(batch).cast("bigint"))
+            StoredTable(spark, f"{folder}/events").append(events, batch)
+            # Written last: until then, a repeat of the batch finds the same events.
+            alerts.replace(after, months, batch)
 
-    windows = _sliding_sums(rows, footprint, rule.days)
-    return start_aggregation(windows, folder, write_batch, interval)
+    flagged = flag_footprint(rows.dropna(subset=["report_date", "publisher"]), footprint)
+    narrowed = flagged.select("publisher", "report_date", "impressions", "in_footprint")
+    return start_job(narrowed, folder, write_batch, interval)
 
 
 def read_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The windows that leak according to the rows so far."""
-    alerts = monthly_table(spark, folder, "alerts").read().drop("month")
+    alerts = monthly_table(spark, folder, "alerts").read().where("is_open").drop("month", "is_open")
     return alerts.withColumn("out_share", F.try_divide("out_imps", "total_imps"))
 
 
@@ -77,32 +80,32 @@ def read_alert_events(spark: SparkSession, folder: str) -> DataFrame:
     return StoredTable(spark, f"{folder}/events").read().drop("month")
 
 
-def _events(alerts: DataFrame, changed: DataFrame, rule: LeakRule) -> DataFrame:
-    """The changed windows that leak without an open alert, or have one and no longer leak."""
-    open_alerts = alerts.select(*_WINDOW, F.lit(True).alias("was_open"))
+def _judged(windows: DataFrame, rule: LeakRule) -> DataFrame:
+    return windows.withColumn("is_open", rule.is_broken())
+
+
+def _events(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The windows that leak without having had an open alert, or had one and no longer leak."""
+    open_alerts = before.where("is_open").select(*_WINDOW, F.lit(True).alias("was_open"))
     return (
-        changed.join(open_alerts, _WINDOW, "left")
-        .where(rule.is_broken() != F.isnotnull("was_open"))
-        .withColumn("event", F.when(rule.is_broken(), "raised").otherwise("withdrawn"))
-        .drop("was_open")
+        after.join(open_alerts, _WINDOW, "left")
+        .where(F.col("is_open") != F.isnotnull("was_open"))
+        .withColumn("event", F.when(F.col("is_open"), "raised").otherwise("withdrawn"))
+        .drop("is_open", "was_open")
     )
 
 
-def _sliding_sums(rows: DataFrame, footprint: DataFrame, days: int) -> DataFrame:
-    window = F.window(F.col("report_date").cast("timestamp_ntz"), f"{days} days", "1 day")
-    start = F.col("window.start").cast("date")
+def _sliding_sums(rows: DataFrame, days: int) -> DataFrame:
+    """What the rows add to each window. Only their daily sums are copied into the windows."""
+    day = F.col("report_date")
     return (
-        flag_footprint(rows.dropna(subset=["report_date", "publisher"]), footprint)
-        .groupBy("publisher", window)
+        rows.groupBy("publisher", day)
         .agg(
             total("impressions").alias("total_imps"),
             total("impressions", where=~F.col("in_footprint")).alias("out_imps"),
         )
-        .select(
-            "publisher",
-            start.alias("window_start"),
-            "total_imps",
-            "out_imps",
-            month_of(start).alias("month"),
-        )
+        .withColumn("window_start", F.explode(F.array(*(day - back for back in range(days)))))
+        .withColumn("month", month_of("window_start"))
+        .groupBy(*_WINDOW)
+        .agg(*sums_of("total_imps", "out_imps"))
     )

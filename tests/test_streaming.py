@@ -120,6 +120,18 @@ def test_alerts_are_raised_and_withdrawn(spark, deliver, job, when):
     assert events == [(0, eve, "raised"), (0, january(1), "raised"), (1, january(1), "withdrawn")]
 
 
+def test_batches_too_small_to_alert_add_up_across_a_month_end(spark, deliver, job, when):
+    rule = LeakRule(days=2, min_impressions=100)
+    start = partial(start_leak_alerts, footprint=footprint_of(spark, "Alpha"), rule=rule)
+    deliver(start, {"report_date": "2015-02-01", "market": "Far", "impressions": 60})
+    assert rows_of(read_alerts(spark, job)) == []
+    with stopped(when, "events"):
+        deliver(start, {"report_date": "2015-01-31", "impressions": 40})
+    deliver(start)
+    assert rows_of(read_alerts(spark, job)) == [("P", january(31), 100, 60, 0.6)]
+    assert rows_of(read_alert_events(spark, job), "batch", "event") == [(1, "raised")]
+
+
 def test_a_late_row_joins_two_runs(spark, deliver, job, when):
     def on(*days, impressions=1):
         return [{"report_date": day, "impressions": impressions} for day in days]
