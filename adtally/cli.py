@@ -32,7 +32,7 @@ from adtally.schema import ORDER_ACTIVITY, QUALIFICATION_ACTIVITY, FieldNames, r
 from adtally.session import build_session
 from adtally.sources.lines import LineSet, file_times, read_lines, read_text
 from adtally.sources.metadata import read_header
-from adtally.sources.sinks import write_halves, write_split, write_tsv
+from adtally.sources.sinks import write_halves, write_split_in_one_pass, write_tsv
 from adtally.sources.tables import read_parquet, read_table
 from adtally.storage.folders import exists, require_inputs, require_unused
 from adtally.storage.stored_table import StoredTable
@@ -146,7 +146,8 @@ def split(spark: SparkSession, args: Namespace) -> None:
     require_unused(spark, args.output)
     lines, header = read_lines(spark, args.data).lines, read_header(spark, args.metadata)
     if args.list is None:
-        write_split(token_lines.with_field(lines, header, args.field), "field_value", args.output)
+        valued = token_lines.with_field(lines, header, args.field)
+        write_split_in_one_pass(valued, "field_value", args.output)
     else:
         listed = read_text(spark, args.list)
         flagged = token_lines.flag_listed(lines, header, args.field, listed, "listed")

@@ -19,7 +19,7 @@ from adtally.reports.snapshot import footprint_totals
 from adtally.schema import COUNTERS, REPORT_FIELDS
 from adtally.sources.lines import LineSet
 from adtally.sources.metadata import MARKET_HEADER_FILE
-from adtally.sources.sinks import SUBSET, read_split, write_halves, write_split
+from adtally.sources.sinks import SUBSET, read_split, write_halves, write_split_in_one_pass
 from adtally.sources.tables import Warehouse, read_table
 
 
@@ -210,7 +210,7 @@ def split_lines_by_field(
     names = header(spark, warehouse)
     lines = token_lines.with_field(prepared_lines(spark, warehouse), names, field)
     folder = destination(spark, folder)
-    write_split(lines, "field_value", folder)
+    write_split_in_one_pass(lines, "field_value", folder)
     subsets = read_split(spark, folder, lines.schema).groupBy(SUBSET, "field_value")
     return subsets.agg(
         F.count("*").alias("line_count"), F.count_distinct("file_id").alias("file_count")

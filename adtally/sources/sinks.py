@@ -121,8 +121,7 @@ def write_split(
 
     The values are counted first, so that a rare one gets one file and a common one many tasks.
     """
-    if SUBSET in rows.columns:
-        raise ValueError(f"the column name {SUBSET} is needed for the folders")
+    _require_free_subset_column(rows)
     tasks = writer_tasks(rows.sparkSession)
     keyed = rows.withColumn("_value", named_column(rows, column))
     subsets = keyed.groupBy("_value").agg(
@@ -137,6 +136,16 @@ def write_split(
     dealt.write.partitionBy(SUBSET).parquet(folder)
 
 
+def write_split_in_one_pass(rows: DataFrame, column: str, folder: str) -> None:
+    """``write_split`` for values that are too costly to work out twice, such as parsed ones.
+
+    Nothing is counted. Adaptive execution divides a common value's rows by their shuffled size.
+    """
+    _require_free_subset_column(rows)
+    named = rows.withColumn(SUBSET, folder_name(named_column(rows, column)))
+    named.hint("rebalance", SUBSET).write.partitionBy(SUBSET).parquet(folder)
+
+
 def read_split(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
     """All data sets of ``write_split``, with the name of each one's folder in ``subset``."""
     if schema is None:
@@ -144,6 +153,11 @@ def read_split(spark: SparkSession, folder: str, schema: StructType | None = Non
     return spark.read.schema(StructType(list(schema)).add(SUBSET, "string")).parquet(folder)
 
 
+def _require_free_subset_column(rows: DataFrame) -> None:
+    if SUBSET in rows.columns:
+        raise ValueError(f"the column name {SUBSET} is needed for the folders")
+
+
 def _folder_of_file() -> Column:
     base_name = F.substring_index(F.col("file_id").cast("string"), "/", -1)
     return folder_name(F.col("file_id"), base_name)

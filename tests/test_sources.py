@@ -145,9 +145,10 @@ def test_arrays_go_into_tab_separated_text_as_json(spark, tmp_path):
     assert rows_of(sinks.read_tsv(spark, f"{tmp_path}/out", "tokens string")) == [('["a","b"]',)]
 
 
-def test_every_value_gets_a_folder_of_its_own(spark, tmp_path, either_size):
+@pytest.mark.parametrize("split", [sinks.write_split, sinks.write_split_in_one_pass])
+def test_every_value_gets_a_folder_of_its_own(spark, tmp_path, either_size, split):
     rows = spark.createDataFrame([(value, 1) for value in ODD_VALUES * 2], "name string, n int")
-    sinks.write_split(rows, "name", f"{tmp_path}/out")
+    split(rows, "name", f"{tmp_path}/out")
     folders = list((tmp_path / "out").glob("subset=*"))
     assert len({folder.name.lower() for folder in folders}) == len(ODD_VALUES)
     assert all(len(list(folder.glob("*.parquet"))) == 1 for folder in folders)
@@ -161,6 +162,22 @@ def test_a_common_value_is_written_by_several_tasks(spark, tmp_path):
     assert len(list((tmp_path / "out" / "subset=0").glob("*.parquet"))) > 1
 
 
+def test_one_pass_works_out_each_value_once_and_divides_a_common_one(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"})
+    seen = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    rows = spark.range(0, 4000, 1, 4).selectExpr("id", "0 AS value")
+    counted = rows.mapInArrow(counting, rows.schema)
+    sinks.write_split_in_one_pass(counted, "value", f"{tmp_path}/out")
+    assert seen.value == 4000
+    assert len(list((tmp_path / "out" / "subset=0").glob("*.parquet"))) > 1
+
+
 def test_splitting_by_an_unknown_column_writes_nothing(spark, tmp_path):
     with pytest.raises(UnknownFieldError):
         sinks.write_split(spark.range(1), "name", f"{tmp_path}/out")
