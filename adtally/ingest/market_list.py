@@ -5,13 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.cells import cell_text, is_broken, split_cells, text_at
 from adtally.functions.evaluation import once
 from adtally.ingest.token_lines import with_tokens
-from adtally.operators.ordering import with_row_number
 from adtally.sources.metadata import (
     MARKET_HEADER_FILE,
     Header,
@@ -143,5 +142,6 @@ def _with_cells(lines: DataFrame, header: Header) -> DataFrame:
 
 
 def _in_order_seen(values: DataFrame, column: str, groups: Sequence[str] = ()) -> DataFrame:
-    first_seen = values.groupBy(*groups, column).agg(F.min("line_no").alias("line_no"))
-    return with_row_number(first_seen, "seen_rank", ["line_no"], groups, "int").drop("line_no")
+    """Rank the distinct values in one window: the list is kept by hand, and stays short."""
+    rank = F.row_number().over(Window.partitionBy(*groups).orderBy(F.min("line_no")))
+    return values.groupBy(*groups, column).agg(rank.alias("seen_rank"))
