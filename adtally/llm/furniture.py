@@ -1,8 +1,9 @@
-"""Tell a page's furniture, all that surrounds its article, by tags, names and headings."""
+"""Tell a page's furniture, all that surrounds its article, by tags, names and wording."""
 
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
 from functools import lru_cache
 
 from adtally.llm.html_tree import HEADINGS, Element, Page, with_ancestors
@@ -17,9 +18,12 @@ _FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
     "social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _FURNITURE_HEADING = re.compile(
-    r"[\W\d]*(advertisement|(reader )?comments?|leave a (comment|reply)|related \w+)[\W\d]*",
+    r"[\W\d]*(advertisement|(reader )?comments?|leave a (comment|reply)|related \w+"
+    r"|\d (responses?|reply|replies))[\W\d]*",
     re.IGNORECASE,
 )
+_BYLINE = re.compile(r".{1,60} (says|wrote|commented):", re.IGNORECASE)
+_REPLY_LINK = re.compile(r"\W{0,3}reply\W{0,3}", re.IGNORECASE)
 _ARTICLE_WORDS = frozenset("article blog body content entry main post story text".split())
 # A name with one of these before its last word describes the page or its topic, not the element.
 _MODIFIERS = frozenset("category has is no tag with without".split())
@@ -33,7 +37,7 @@ def without_furniture(page: Page) -> Page:
     around_main = with_ancestors(element for element in visible if element.tag == "main")
     headed = with_ancestors(element for element in visible if element.tag == "h1")
     around_article = with_ancestors(filter(is_named_as_article, visible))
-    announced, in_article, furniture = _announced(page), set(), set()
+    announced, in_article, furniture = _announced(page) | _threads(page, chars), set(), set()
 
     def is_wrapper(element: Element) -> bool:
         is_bulk = 2 * chars[element] > chars[visible[0]] and element.tag in ("div", "form")
@@ -73,6 +77,32 @@ def _announced(page: Page) -> set[Element]:
     return found
 
 
+def _threads(page: Page, chars: Counter) -> set[Element]:
+    """Reader comments: siblings named alike, each opening with a byline or having a reply link."""
+    alike, begun, outermost = defaultdict(set), set(), _outermost_wrappers(page, chars)
+    for element, text, link_chars in page.blocks:
+        is_reply = link_chars and _REPLY_LINK.fullmatch(text)
+        if is_reply or _BYLINE.fullmatch(text):
+            entry = outermost[element]
+            if entry.parent and chars[entry] == len(text):
+                entry = outermost[entry.parent]
+            if is_reply or entry not in begun:
+                alike[entry.parent, entry.tag, entry.names].add(entry)
+        while element and element not in begun:
+            begun.add(element)
+            element = element.parent
+    return {entry for entries in alike.values() if len(entries) > 1 for entry in entries}
+
+
+def _outermost_wrappers(page: Page, chars: Counter) -> dict[Element, Element]:
+    """For each element, its farthest ancestor that holds no other text, or else itself."""
+    found = {}
+    for element in page.elements:
+        is_wrapped = element.parent and chars[element.parent] == chars[element]
+        found[element] = found[element.parent] if is_wrapped else element
+    return found
+
+
 @lru_cache(maxsize=4096)
 def _words(names: str) -> frozenset[str]:
     found = set()

@@ -31,6 +31,8 @@ _ENDED_BY = {
     "tr": {"td", "th", "tr"},
 }
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Inline elements are no part of the tree, so those with one of these classes go while it is read.
+_ADVERT_CLASSES = frozenset("ad ads advert advertisement sponsored".split())
 
 
 @dataclass(eq=False, slots=True)
@@ -104,7 +106,7 @@ class _Reader(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         attributes = {name: value or "" for name, value in attrs}
-        is_unseen = tag in _UNSEEN or (bool(attributes) and _is_hidden(attributes))
+        is_unseen = tag in _UNSEEN or (bool(attributes) and _is_hidden(tag, attributes))
         if tag in _VOID:
             if tag in ("br", "hr"):
                 self.end_block()
@@ -168,9 +170,10 @@ class _Reader(HTMLParser):
         return closed.tag
 
 
-def _is_hidden(attributes: dict[str, str]) -> bool:
+def _is_hidden(tag: str, attributes: dict[str, str]) -> bool:
     return (
         "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
         or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+        or (tag in _INLINE and not _ADVERT_CLASSES.isdisjoint(attributes.get("class", "").split()))
     )

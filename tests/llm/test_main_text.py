@@ -38,6 +38,13 @@ LAYOUTS = {
     f"<ul>{MENU}</ul>",
     "a layout named after its sidebar": f'<div class="sidebar-left"><div id="story">{STORY}</div>',
     "announced comments": f"<div>{STORY}</div><div><h3>2 Comments:</h3><p>{CHATTER}<p>{CHATTER}",
+    "a long thread with reply links": f"<div>{STORY}</div><div>"
+    + f'<div><b>Sam</b><p>{CHATTER}</p><p><a href="/">Reply</a></div>' * 9,
+    "a thread with bylines inside the article": f"<article>{STORY}<ol>"
+    + f"<li><div><h4>Kim says:</h4><p>{CHATTER}</div>" * 2,
+    "counted responses": f"<div>{STORY}</div><div><h3>2 Responses</h3><p>{CHATTER}<p>{CHATTER}",
+    "inline adverts": f'<div><p>{FIRST} <a class="x sponsored" href="/">Buy <b>now</b></a><p>Yes.'
+    f'<p><span class="ad">Sale</span>{SECOND}</div>',
     "a bare body": f"<title>Not this</title>{STORY}<!-- nor this --><![if odd]><![",
 }
 
@@ -53,6 +60,20 @@ def test_unnamed_comments_lose_to_the_text_under_the_headline():
     assert main_text(page) == f"Ferry {FIRST} Yes. {SECOND}"
 
 
+def test_quotations_and_remarks_in_code_are_no_reader_comments():
+    quoted = f"<p>{FIRST}<p>Kim wrote:<blockquote>{SECOND}</blockquote>"
+    code = '<pre>go() <span class="comment"># twice</span></pre>'
+    page = f"<article><section>{quoted}</section><section>{quoted}</section>{code}"
+    assert main_text(page) == f"{FIRST} Kim wrote: {SECOND} " * 2 + "go() # twice"
+
+
+def test_an_article_with_a_reply_link_of_its_own_stays():
+    reply = '<a href="/">Reply</a>'
+    thread = f"<div><p>{CHATTER}</p>{reply}</div>" * 3
+    page = f"<div>{STORY}<ul><li>{reply}</ul></div><div>{thread}</div>"
+    assert main_text(page) == f"{FIRST} Yes. {SECOND}"
+
+
 def test_references_inline_markup_and_white_space():
     page = "<article><header><h1> A &amp; B </h1></header><p>un<b>bro</b>ken\n\t&lt;p&gt; &#233;"
     assert main_text(f'{page} <a href="/">link</a><li>&amp;lt;<li>R&D') == (
