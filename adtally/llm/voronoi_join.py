@@ -107,7 +107,8 @@ class _Splitter:
                 return
             placed = scratch_table(self._place(self._shed(members.join(large, "region"))), "placed")
             gainful = _per_region(_halved_by_splitting(placed))
-            yield members.join(large, "region", "anti"), placed.join(gainful, "region", "anti")
+            crowds = placed.join(gainful, "region", "anti").withColumn("is_target", F.lit(True))
+            yield members.join(large, "region", "anti"), crowds
             if gainful.isEmpty():
                 return
             members = scratch_table(_children(placed.join(gainful, "region")), "members")
@@ -119,15 +120,19 @@ class _Splitter:
             fair = F.least(F.ceil(load / self._capacity), F.lit(self._enough_strips))
             return F.greatest(fair, F.ceil(load / self._limit))
 
-        is_resident, rows, columns, tile = map(F.col, ("is_resident", "rows", "columns", "tile"))
-        loads = crowds.groupBy("region").agg(_load(is_resident).alias("own"), _load().alias("all"))
-        shapes = loads.where("own > 0").select(
-            "region", strips(F.col("own")).alias("rows"), strips(F.col("all")).alias("columns")
+        is_resident, is_target = F.col("is_resident"), F.col("is_target")
+        rows, columns, tile = map(F.col, ("rows", "columns", "tile"))
+        loads = crowds.groupBy("region").agg(
+            _load(is_resident).alias("own"), _load(is_target).alias("sought")
+        )
+        shapes = loads.where("own > 0 AND sought > 0").select(
+            "region", strips(F.col("own")).alias("rows"), strips(F.col("sought")).alias("columns")
         )
         row, column = F.pmod(F.hash("set_id"), rows), F.pmod(F.hash("set_id"), columns)
         down = F.sequence(column, rows * columns - 1, columns)
         across = F.sequence(row * columns, (row + 1) * columns - 1)
-        visited = F.when(is_resident, F.array_union(down, across)).otherwise(down)
+        both = F.array_union(down, across)
+        visited = F.when(~is_target, across).when(is_resident, both).otherwise(down)
         return (
             crowds.join(_per_region(shapes), "region")
             .withColumn("tile", F.explode(visited))
@@ -135,7 +140,7 @@ class _Splitter:
                 (F.shiftright(F.xxhash64("region"), 1) + tile).alias("region"),
                 *_SET,
                 (is_resident & (tile - tile % columns == row * columns)).alias("is_resident"),
-                (tile % columns == column).alias("is_target"),
+                (is_target & (tile % columns == column)).alias("is_target"),
             )
         )
 
@@ -214,7 +219,11 @@ def _halved_by_splitting(placed: DataFrame) -> DataFrame:
 
 
 def _excuse_cores(crowds: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Tie the partners of each crowd's best-linked pivot to it, and leave them as mere targets."""
+    """Tie each crowd's *core*, the partners of its best-linked pivot, and skip the pairs within it.
+
+    The other residents still seek links among all targets. A visitor may be in a core at home and
+    seek none there, so the core's residents meet the visitors outside it in a region of their own.
+    """
     hubs = (
         crowds.select("region", F.explode("linked_pivots").alias("root"))
         .groupBy("region", "root")
@@ -224,8 +233,12 @@ def _excuse_cores(crowds: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     in_core = F.coalesce(F.array_contains("linked_pivots", F.col("root")), F.lit(False))
     marked = crowds.join(_per_region(hubs), "region", "left")
+    is_resident = F.col("is_resident")
+    borders = marked.where(is_resident == in_core).withColumns(
+        {"region": F.xxhash64("region", F.lit("border")), "is_target": ~is_resident}
+    )
     return (
-        marked.withColumn("is_resident", F.col("is_resident") & ~in_core),
+        marked.withColumn("is_resident", is_resident & ~in_core).unionByName(borders),
         marked.where(in_core).select("set_id", "root", F.lit(0).alias("n_links")),
     )
 

@@ -111,6 +111,17 @@ def test_regions_and_crowds_too_large_for_a_task(spark, monkeypatch, count_links
         }
 
 
+def test_crowds_linked_only_through_the_edges_of_their_cores_are_one_group(spark):
+    # Each text is linked only with the next. Every third one has a crowd of near copies.
+    steps = [" ".join(f"w{n}" for n in range(at, at + 100)) for at in range(0, 130, 10)]
+    texts = [*steps, *(f"{text} own{n}" for text in steps[::3] for n in range(60))]
+    groups = near_duplicate_groups(documents(spark, texts), 1, 0.8, False, region_shingles=3000)
+    expected = {doc_id: pair[0] for doc_id, pair in brute_force(texts, 1, Fraction(4, 5)).items()}
+    found = by_id(groups, "component_id")
+    assert len(set(found.values())) == 1
+    assert found == expected
+
+
 def test_a_similarity_exactly_at_the_threshold_links(spark):
     texts = ["a b c d e f g h i j", "A B c d e f g h i", "a b c d e f g x", "É", "é"]
     groups = near_duplicate_groups(documents(spark, texts), 1, 0.9)
