@@ -24,6 +24,8 @@ MIN_LINES = 2
 LONG_LINE_CHARS = 40
 
 _LINE_HASH = ["hash_high", "hash_low"]
+# Two letters or digits: more than a brace, a rule or a list mark has.
+_WORDING = r"[\p{L}\p{N}][^\p{L}\p{N}]*[\p{L}\p{N}]"
 
 
 def remove_repeated_lines(
@@ -31,8 +33,9 @@ def remove_repeated_lines(
 ) -> DataFrame:
     """Delete from ``text`` every run of lines that also starts at an earlier place.
 
-    A run has at least ``min_lines`` lines, or is one line of at least ``long_line_chars``; so a
-    short line such as a closing brace goes only as part of a longer repeat. Lines are compared
+    A single line is a run too, however short or rare, unless it is *trivial*: it has at most one
+    letter or digit, like a closing brace or a list mark, and is shorter than ``long_line_chars``.
+    Such a line goes only as part of a repeat of at least ``min_lines`` lines. Lines are compared
     without the white space around them. Blank lines are looked past and never deleted. A place is
     earlier in an earlier document or further up in the same one, so the first occurrence of any
     line stays. Adds ``n_lines`` (before deletion), ``removed_lines`` (numbered from 1) and
@@ -97,11 +100,12 @@ def _repeated_lines(docs: DataFrame, long_line_chars: int) -> DataFrame:
     split = docs.select(*doc_key(), "text").select(
         *DOC_KEY, F.posexplode(_lines(F.col("text"))).alias("ordinal", "entry")
     )
+    line = F.col("entry.line")
     hashed = split.select(
         *DOC_KEY,
         "ordinal",
         "entry.line_no",
-        (F.length("entry.line") >= long_line_chars).alias("is_long"),
+        ((F.length(line) >= long_line_chars) | line.rlike(_WORDING)).alias("stands_alone"),
         *(F.xxhash64(F.lit(half), "entry.line").alias(half) for half in _LINE_HASH),
     )
     lines = scratch_table(hashed, "lines")
@@ -127,7 +131,7 @@ def _later_copies(docs: DataFrame, min_lines: int, long_line_chars: int) -> Data
         raise ValueError("a run needs at least one line")
     lines = scratch_table(_repeated_lines(docs, long_line_chars), "stretches")
     has_room = F.col("end") - F.col("position") >= min_lines
-    depths = F.array(F.when(F.col("is_long"), 1), F.when(has_room, min_lines))
+    depths = F.array(F.when(F.col("stands_alone"), 1), F.when(has_room, min_lines))
     suffixes = (
         suffix_array(lines)
         .join(lines, "position")
@@ -135,10 +139,10 @@ def _later_copies(docs: DataFrame, min_lines: int, long_line_chars: int) -> Data
         .select(*DOC_KEY, "ordinal", "line_no", "index", "lcp", "depths")
     )
     occurrences = lcp_intervals(scratch_table(suffixes, "suffixes"), F.col("depths"))
-    place = F.struct(*DOC_KEY, "line_no")
+    place, shared = F.struct(*DOC_KEY, "line_no"), F.min("shared")
     runs = occurrences.groupBy("interval").agg(
         F.min(place).alias("original"),
-        F.min("shared").alias("n_lines"),
+        F.when(shared >= min_lines, shared).otherwise(1).alias("n_lines"),
         F.count("*").alias("occurrences"),
     )
     runs_before = (

@@ -87,7 +87,7 @@ WITH lines AS (
     WHERE content <> ''
 ), repeats AS (
     SELECT doc_id, line_no,
-           length(content) >= 40
+           (length(content) >= 40 OR len(regexp_extract_all(content, '[\p{L}\p{N}]')) > 1)
                AND row_number() OVER (PARTITION BY content ORDER BY doc_id, line_no) > 1 AS alone,
            following IS NOT NULL AND row_number()
                OVER (PARTITION BY content, following ORDER BY doc_id, line_no) > 1 AS paired

@@ -72,6 +72,20 @@ def test_matches_brute_force(spark, as_if_huge, min_lines):
         assert result[doc_id] == (removed, "\n".join(line for n, line in lines if n not in removed))
 
 
+def test_short_lines_go_by_themselves_unless_they_are_trivial(spark, tmp_path):
+    # The footer and the other lines are made up for the test.
+    texts = [f"All rights reserved.\nown {n}\n}}\nmore {n}\n1." for n in range(25)]
+    texts += ["Seen twice\nfirst\n目次", "目次\nsecond\n Seen twice", "-" * 40, "-" * 40]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    removed = by_id(queries.deduplicated_lines(spark, str(tmp_path)), "removed_lines")
+    assert removed == dict(enumerate([[], *[[1]] * 24, [], [1, 3], [], [1]]))
+
+
+def test_a_line_takes_no_trivial_neighbour_along_in_too_short_a_run(spark):
+    result = remove_repeated_lines(documents(spark, ["end\n}", "end\n}"]), min_lines=3)
+    assert by_id(result, "text") == {0: "end\n}", 1: "}"}
+
+
 def test_maximal_runs_are_reported_with_their_originals(spark):
     docs = documents(spark, ["x\na\nb\nc", "a\n\nb\nc\ny", "z\nw\na\nb\nc\nv", "c"])
     assert rows_of(repeated_line_runs(docs)) == [(1, 1, 3, 3, 0, 2), (2, 3, 3, 3, 0, 2)]
