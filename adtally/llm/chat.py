@@ -22,9 +22,9 @@ from adtally.llm.arrays import bounds_of, ranges
 from adtally.llm.chat_template import ChatTemplate, Turn
 from adtally.llm.expressions import or_empty, quotient
 from adtally.llm.tasks import map_rows
-from adtally.operators.joins import with_group_totals
+from adtally.operators.joins import broadcast_if_small, join_null_safe
 
-# Turn numbers are grouped into blocks of this many, and each block is one task's work.
+# A conversation with more turns is cut into blocks of this many turn numbers, each one task's work.
 BLOCK_TURNS = 1024
 PART_CHARS = 1 << 20
 
@@ -69,9 +69,14 @@ class ChatEncoder:
         self._token_lengths[list(spelt.values())] = list(map(len, spelt))
         self._learned_roles, self._learn_end = learned_roles, learn_end
 
-    def encode(self, turns: Iterable[Turn]) -> tuple[str, np.ndarray, np.ndarray]:
-        """The rendered text, its token ids and their loss mask."""
-        pieces, learned = [self.template.begin], []
+    def encode(
+        self, turns: Iterable[Turn], begins: bool = True
+    ) -> tuple[str, np.ndarray, np.ndarray]:
+        """The rendered text, its token ids and their loss mask.
+
+        Without ``begins`` the turns continue a conversation, and get no begin marker.
+        """
+        pieces, learned = [self.template.begin if begins else ""], []
         for role, text in turns:
             opening, closing = self.template.frame(role)
             if role in self._learned_roles:
@@ -106,9 +111,10 @@ def format_conversations(
     is a turn, repeated or not. They are ordered by ``turn`` with nulls last, then by role and text.
     A null role or text is empty, and the rows with a null ``conv_id`` are one conversation.
 
-    A conversation is one row, with ``is_whole``, unless it is too large for one task: it goes on in
-    a new row at every multiple of ``block_turns`` and once a row has ``part_chars`` characters.
-    Such rows are ordered by ``block`` and ``part``. No turn is ever cut or left out.
+    A conversation is one row, with ``is_whole``, unless it is too large for one task. It goes on in
+    a new row once a row has ``part_chars`` characters and, only if it has more than ``block_turns``
+    turns, at every multiple of that in ``turn``. In the order of ``block`` and ``part``, such rows
+    add up to the text, tokens and mask of the whole. No turn is ever cut or left out.
     """
     rows = turns.select(
         "conv_id",
@@ -117,34 +123,34 @@ def format_conversations(
         F.coalesce(quotient(F.col("turn"), block_turns), F.lit(_LAST_BLOCK)).alias("block"),
     )
     key = ["conv_id", "block"]
-    # Each block of a conversation that has several is told so by one row that sorts first.
-    blocks = with_group_totals(
-        rows.select(key).distinct(), ["conv_id"], F.count("*").alias("count")
+    is_spread = (F.count("*") > block_turns) & (F.min("block") < F.max("block"))
+    spread = (
+        rows.groupBy("conv_id")
+        .agg(F.when(is_spread, F.min("block")).alias("first_block"))
+        .dropna(subset="first_block")
     )
-    notices = blocks.where("count > 1").select(*key, F.lit(True).alias("is_notice"))
     ordered = (
-        rows.unionByName(notices, allowMissingColumns=True)
+        join_null_safe(rows, broadcast_if_small(spread), ["conv_id"], "left")
+        .withColumn("block", F.when(F.col("first_block").isNull(), 0).otherwise(F.col("block")))
         .repartition(*key)
-        .sortWithinPartitions(*key, F.desc("is_notice"), F.asc_nulls_last("turn"), "role", "text")
+        .sortWithinPartitions(*key, F.asc_nulls_last("turn"), "role", "text")
     )
     shared = turns.sparkSession.sparkContext.broadcast(encoder)
 
     def encode_blocks(records: Iterator[dict]) -> Iterator[tuple]:
-        for place, group in groupby(records, itemgetter(*key)):
-            for number, (is_whole, part) in enumerate(_parts(group, part_chars)):
-                yield *place, number, is_whole, len(part), *shared.value.encode(part)
+        for (conv_id, block, first), group in groupby(records, itemgetter(*key, "first_block")):
+            for number, (fills_block, part) in enumerate(_parts(group, part_chars)):
+                encoded = shared.value.encode(part, begins=number == 0 and first in (None, block))
+                yield conv_id, block, number, fills_block and first is None, len(part), *encoded
 
     id_type = turns.schema["conv_id"].dataType.simpleString()
     return map_rows(ordered, encode_blocks, f"conv_id {id_type}, {_OUTPUT}")
 
 
 def _parts(records: Iterable[dict], part_chars: int) -> Iterator[tuple[bool, list[Turn]]]:
-    """A block's turns in parts of bounded size, and whether a part is the whole conversation."""
+    """A block's turns in parts of bounded size, and whether a part is the whole block."""
     is_whole, part, chars = True, [], 0
     for record in records:
-        if record["is_notice"]:
-            is_whole = False
-            continue
         if chars >= part_chars:
             yield False, part
             is_whole, part, chars = False, [], 0

@@ -100,6 +100,31 @@ def test_a_huge_conversation_is_spread_over_rows_and_loses_nothing(spark, encode
     assert read_back(formatted, encoder) == {1: digests(turns), 2: digests([("user", "hi")])}
 
 
+def test_a_short_conversation_is_whole_whatever_its_turn_numbers(spark, encoder, either_size):
+    # These turns are made up for the test.
+    turns = [Turn("user", "Why?"), Turn("assistant", "Because.")]
+    numbers = {1: (1023, 1024), 2: (-5000, 10**12), None: (0, None)}
+    rows = [(key, n, *turn) for key, pair in numbers.items() for n, turn in zip(pair, turns)]
+    formatted = format_conversations(documents(spark, rows, 3, TURNS), encoder)
+    whole = (True, encoder.encode(turns)[0])
+    assert by_id(formatted, "is_whole", "text", key="conv_id") == dict.fromkeys(numbers, whole)
+
+
+@pytest.mark.parametrize("block_turns", [16, 1024])
+def test_the_parts_of_a_conversation_add_up_to_its_whole_encoding(spark, encoder, block_turns):
+    # These turns are made up for the test.
+    turns = [Turn(("user", "assistant")[n % 2], f"turn {n} ") for n in range(60)]
+    rows = [(None, n + 40, *turn) for n, turn in enumerate(turns)]
+    formatted = format_conversations(documents(spark, rows, 3, TURNS), encoder, block_turns, 100)
+    parts = formatted.orderBy("block", "part").collect()
+    text, input_ids, mask = encoder.encode(turns)
+    assert len(parts) > 1 and not any(part["is_whole"] for part in parts)
+    assert "".join(part["text"] for part in parts) == text
+    assert [token for part in parts for token in part["input_ids"]] == input_ids.tolist()
+    assert [flag for part in parts for flag in part["loss_mask"]] == mask.tolist()
+    assert digest_conversations(formatted, encoder).first()["formatted_chars"] == len(text)
+
+
 def test_other_columns_and_no_rows(spark, encoder):
     turns = documents(spark, [(1, 0, "user", "hi")], 1, TURNS)
     cluttered = turns.select("*", *(F.lit("x").alias(name) for name in CLASHING_NAMES))
