@@ -15,7 +15,7 @@ from adtally.session import steady_splits
 from adtally.sources.lines import FileIdRule, LineSet, read_lines, whole_path
 from adtally.sources.sinks import read_text_per_file, write_text_per_file
 from adtally.storage.folders import missing_inputs, require_inputs, require_unused
-from adtally.storage.scratch import checkpoint
+from adtally.storage.scratch import checkpoint, scratch_table
 
 DEFAULT_OUTPUT = "prepared_reports"
 SAMPLE_SUFFIX = "_sample"
@@ -52,7 +52,8 @@ def prepare_downloads(
     )
     write_text_per_file(body_lines(found), output, compression="gzip")
 
-    written = read_text_per_file(found.files, output).withColumnRenamed("line_no", "body_no")
+    read_back = read_text_per_file(found.files, output).withColumnRenamed("line_no", "body_no")
+    written = scratch_table(read_back, "prepared")
     sampled = is_sampled(F.col("file_id"), F.col("body_no"), F.col("line_count"), sample_size, seed)
     sample = written.where(sampled).select("line").hint("rebalance")
     sample.write.mode("append").text(sample_output or output.rstrip("/") + SAMPLE_SUFFIX)

@@ -12,6 +12,9 @@ from functools import wraps
 from pyspark.sql import SparkSession
 
 MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+OPEN_COST_SETTING = "spark.sql.files.openCostInBytes"
+# Spark counts every file as at least 4 MB, which gives a task only a handful of small downloads.
+OPEN_COST_BYTES = 128 << 10
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -59,11 +62,15 @@ def overridden(spark: SparkSession, settings: Mapping[str, str | int | bool]) ->
 
 
 def steady_splits(job: Callable) -> Callable:
-    """Make a job, whose first argument is a session, cut files alike in all its passes."""
+    """Make a job, whose first argument is a session, cut files alike in all its passes.
+
+    Small files are packed many to a task. Numbered lines must be read before the job returns.
+    """
 
     @wraps(job)
     def run(spark: SparkSession, *args, **kwargs):
-        with overridden(spark, _split_settings(spark)):
+        open_cost = spark.conf.get(OPEN_COST_SETTING, str(OPEN_COST_BYTES))
+        with overridden(spark, {**_split_settings(spark), OPEN_COST_SETTING: open_cost}):
             return job(spark, *args, **kwargs)
 
     return run

@@ -10,7 +10,8 @@ from adtally.operators.balancing import writer_tasks
 from adtally.operators.filters import named_column
 from adtally.operators.joins import broadcast_if_small, join_null_safe
 from adtally.sources.lines import read_lines
-from adtally.storage.folders import exists
+from adtally.sources.mounted import write_text_folders
+from adtally.storage.folders import exists, mounted_path
 
 SUBSET = "subset"
 # Up to this many rows of one folder are written by one task, as one file.
@@ -77,8 +78,15 @@ def write_text_per_file(
         lines.repartitionById(tasks, (first_task + part).cast("int"))
         .withColumn("file", _folder_of_file())
         .sortWithinPartitions("file", "line_no")
+        .select("file", "line")
     )
-    ordered.select("file", "line").write.partitionBy("file").options(**options).text(folder)
+    mounted = mounted_path(lines.sparkSession, folder)
+    line_end = options.pop("lineSep", "\n")
+    gzip = options == {"compression": "gzip"}
+    if mounted and (gzip or not options):
+        write_text_folders(ordered, mounted, gzip, line_end)
+    else:
+        ordered.write.partitionBy("file").options(lineSep=line_end, **options).text(folder)
 
 
 def read_text_per_file(files: DataFrame, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -27,6 +28,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def mounted_path(spark: SparkSession, path: str) -> Path | None:
+    """The path as the operating system knows it; ``None`` if only Hadoop can reach it."""
+    file_system, location = _locate(spark, path)
+    address = file_system.makeQualified(location).toUri()
+    return Path(address.getPath()) if address.getScheme() == "file" else None
+
+
 def as_pattern(spark: SparkSession, path: str) -> str:
     """A glob pattern for the file or folder of exactly this name, or else the path as it is."""
     return _escaped(path) if exists(spark, path) else path

@@ -1,5 +1,7 @@
 """Reading numbered lines and metadata, and writing text and subsets."""
 
+import gzip
+
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
@@ -8,8 +10,9 @@ from pyspark.sql import functions as F
 from adtally.ingest.line_numbers import nth_lines, with_line_index
 from adtally.ingest.market_list import audit_market_file, markets_in_order, read_market_table
 from adtally.schema import UnknownFieldError
+from adtally.session import OPEN_COST_SETTING, steady_splits
 from adtally.sources import sinks
-from adtally.sources.lines import LineSet, number_in_name, read_lines
+from adtally.sources.lines import LineSet, number_in_name, read_lines, read_text
 from adtally.sources.metadata import Header, read_market_lines
 from tests.support.builders import numbered, read_parts, write_files
 from tests.support.compare import rows_of, values_of
@@ -192,3 +195,51 @@ def test_the_parts_of_a_large_text_file_continue_one_another(spark, tmp_path):
     parts = read_parts(tmp_path / "out" / "file=5")
     assert len(parts) == 3
     assert "".join(parts).split() == [str(n) for n in range(1, 104)]
+
+
+def three_files(spark, line="string(id)"):
+    return spark.range(30).selectExpr(
+        "id div 10 AS file_id", "id % 10 + 1 AS line_no", "10 AS line_count", f"{line} AS line"
+    )
+
+
+def test_a_small_text_file_costs_one_file_on_disk(spark, tmp_path, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+    out = tmp_path / "a b+c%20" / "out"
+    sinks.write_text_per_file(three_files(spark), f"file://{out}", compression="gzip")
+    assert list(out.parent.iterdir()) == [out] and (out / "_SUCCESS").exists()
+    for file_id in range(3):
+        (part,) = (out / f"file={file_id}").iterdir()
+        expected = "".join(f"{10 * file_id + n}\n" for n in range(10))
+        assert gzip.decompress(part.read_bytes()).decode() == expected
+
+
+def test_text_is_the_same_on_a_file_system_that_only_hadoop_reaches(spark, tmp_path):
+    hadoop = spark._jsc.hadoopConfiguration()
+    hadoop.set("fs.viewfs.mounttable.texts.link./out", tmp_path.as_uri())
+    # A byte that is no UTF-8 and a null line, made up for the test.
+    lines = three_files(spark, "if(id = 1, NULL, string(X'E9'))")
+    for name, parent in {"mounted": tmp_path, "remote": "viewfs://texts/out"}.items():
+        sinks.write_text_per_file(lines, f"{parent}/{name}", lineSep="\r")
+        (part,) = tmp_path.glob(f"{name}/file=0/part-*.txt")
+        assert part.read_bytes() == b"\xe9\r\r" + b"\xe9\r" * 8
+
+
+def test_a_failed_text_write_can_be_repeated_but_a_finished_one_cannot(spark, tmp_path):
+    failing = three_files(spark, "if(id = 29, raise_error('stopped by the test'), 'line')")
+    with pytest.raises(Exception, match="stopped by the test"):
+        sinks.write_text_per_file(failing, f"{tmp_path}/out")
+    sinks.write_text_per_file(three_files(spark, "'first'"), f"{tmp_path}/out")
+    with pytest.raises(FileExistsError):
+        sinks.write_text_per_file(three_files(spark, "'second'"), f"{tmp_path}/out")
+    assert read_parts(tmp_path / "out" / "file=2") == ["first\n" * 10]
+
+
+def test_a_job_packs_many_small_files_into_a_task(spark, tmp_path):
+    @steady_splits
+    def count_tasks(session, folder):
+        return read_text(session, folder).rdd.getNumPartitions()
+
+    folder = write_files(tmp_path, {f"{n}.csv": ["line"] for n in range(400)})
+    assert count_tasks(spark, folder) <= spark.sparkContext.defaultParallelism
+    assert spark.conf.get(OPEN_COST_SETTING, None) is None
