@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from adtally.operators.balancing import better_task_count, rows_per_task
 from adtally.operators.filters import scan_filter
 from adtally.operators.joins import join_spans
-from adtally.session import MIN_SPLITS_SETTING
+from adtally.session import MIN_SPLITS_SETTING, overridden
 from adtally.storage.folders import as_pattern, hidden_inputs, require_inputs
 from adtally.storage.scratch import checkpoint
 
@@ -28,6 +28,8 @@ _SPLIT = ("uri", "split_start")
 _POSITIONS_PER_TASK = 2**33
 # Neighbouring lines resemble each other, so they combine and compress better if they stay together.
 _LINES_MOVED_TOGETHER = 1000
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_LISTING_TASKS_PER_CORE = 4
 
 
 @dataclass(frozen=True)
@@ -94,7 +96,16 @@ def read_text(spark: SparkSession, *sources: str) -> DataFrame:
     patterns = [as_pattern(spark, source) for source in sources]
     if hidden := [path for pattern in patterns for path in hidden_inputs(spark, pattern)]:
         raise ValueError(f"names that start with _ or . cannot be read: {', '.join(hidden)}")
-    return spark.read.text(patterns, recursiveFileLookup=True)
+    return scan_text(spark, *patterns)
+
+
+def scan_text(spark: SparkSession, *patterns: str) -> DataFrame:
+    """``read_text`` for glob patterns that need no checks, such as a job's own output."""
+    # Left to itself, Spark starts a task for every folder that it lists.
+    tasks = _LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    listing = {_LISTING_TASKS_SETTING: spark.conf.get(_LISTING_TASKS_SETTING, str(tasks))}
+    with overridden(spark, listing):
+        return spark.read.text(list(patterns), recursiveFileLookup=True)
 
 
 def read_lines(

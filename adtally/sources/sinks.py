@@ -9,9 +9,9 @@ from pyspark.sql.types import StructType
 from adtally.operators.balancing import writer_tasks
 from adtally.operators.filters import named_column
 from adtally.operators.joins import broadcast_if_small, join_null_safe
-from adtally.sources.lines import read_lines
+from adtally.sources.lines import number_lines, scan_text, with_origin
 from adtally.sources.mounted import write_text_folders
-from adtally.storage.folders import exists, mounted_path
+from adtally.storage.folders import as_pattern, exists, mounted_path
 
 SUBSET = "subset"
 # Up to this many rows of one folder are written by one task, as one file.
@@ -92,7 +92,8 @@ def write_text_per_file(
 def read_text_per_file(files: DataFrame, folder: str) -> DataFrame:
     """What ``write_text_per_file`` wrote for these ``files``, numbered and counted anew."""
     sources = files.select(_folder_of_file().alias("file"), F.col("file_id").alias("source_id"))
-    parts = read_lines(files.sparkSession, folder)
+    spark = files.sparkSession
+    parts = number_lines(with_origin(scan_text(spark, as_pattern(spark, folder))))
     whole_file = Window.partitionBy("source_id")
     through_part = F.sum("line_count").over(whole_file.orderBy("file_id"))
     described = (

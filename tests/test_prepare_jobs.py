@@ -66,3 +66,19 @@ def test_a_header_file_is_one_line_that_ends_in_a_carriage_return(spark, tmp_pat
     assert rows_of(prepare_headers(lines, f"{tmp_path}/out")) == expected
     assert read_parts(tmp_path / "out" / "file=1") == [expected[0][2] + "\r"]
     assert not (tmp_path / "out" / "file=2").exists()
+
+
+def test_many_small_downloads_do_not_take_a_task_each(spark, tmp_path):
+    files = {f"{n}.csv": download([f"line {n}"]) for n in range(100)}
+    folder, context = write_files(tmp_path / "in", files), spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "many-downloads")
+    try:
+        rows = rows_of(prepare_downloads(spark, folder, f"{tmp_path}/out", file_id=number_in_name))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert rows == [(n, 1, f"line {n}", True) for n in range(100)]
+
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("many-downloads"))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) < len(files) / 4
