@@ -10,7 +10,6 @@ from adtally.functions.values import day_of
 from adtally.operators.merging import upsert_latest
 from adtally.reports.restatements import names_a_fact
 from adtally.schema import FACT_KEY, FACT_VERSION
-from adtally.storage.scratch import cached
 from adtally.storage.stored_table import StoredTable
 
 
@@ -22,17 +21,20 @@ class CurrentFacts:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._facts = StoredTable(spark, f"{folder}/facts", partition_by=["day"])
+        self._facts = StoredTable(spark, f"{folder}/facts", partition_by=["day"], rebalance=False)
         self._quarantine = StoredTable(spark, f"{folder}/quarantine")
 
     def merge(self, rows: DataFrame) -> None:
-        """Insert new facts and replace restated ones, rewriting only the days they fall in."""
+        """Insert new facts and replace restated ones, rewriting only the days they fall in.
+
+        ``rows`` are read several times, so store them first if they are costly or can change.
+        """
         keyless = rows.where(~names_a_fact()).distinct()
         if self._quarantine.exists:
             keyless = keyless.join(self.quarantine(), "row_id", "left_anti")
         self._quarantine.append(keyless)
-        with cached(rows.where(names_a_fact()).withColumn("day", day_of("report_date"))) as changes:
-            self._facts.merge(changes, partial(upsert_latest, keys=FACT_KEY, version=FACT_VERSION))
+        changes = rows.where(names_a_fact()).withColumn("day", day_of("report_date"))
+        self._facts.merge(changes, partial(upsert_latest, keys=FACT_KEY, version=FACT_VERSION))
 
     def facts(self) -> DataFrame:
         """One row per fact, with the columns of the rows that were merged."""

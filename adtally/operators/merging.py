@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from adtally.functions.measures import sums_of
-from adtally.operators.joins import join_null_safe, keys_fit_broadcast
+from adtally.operators.joins import join_null_safe
+
+# This many report rows take about 100 MB while they are sorted.
+ROWS_PER_SORT = 300_000
+
+_KEY_BUCKETS = 1024
 
 
 def group_for_sorting(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
@@ -28,21 +34,26 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str])
 
 
 def upsert_latest(
-    stored: DataFrame, changes: DataFrame, keys: Sequence[str], version: Sequence[str]
+    stored: DataFrame,
+    changes: DataFrame,
+    keys: Sequence[str],
+    version: Sequence[str],
+    rows_per_task: int = ROWS_PER_SORT,
 ) -> DataFrame:
     """``latest_per_key`` of both, for stored rows that have each key once.
 
-    If the changes are few enough for their keys to be broadcast, the stored rows that they do not
-    concern pass through without a shuffle.
+    The rows are shuffled once, into ranges of the keys that are small enough to be sorted in
+    memory. The result is thus clustered by the first key, and can be stored by it as it is.
     """
-    if not keys_fit_broadcast(changes.sparkSession, changes.count()):
-        return latest_per_key(stored.unionByName(changes), keys, version)
-    changed_keys = F.broadcast(changes.select(F.xxhash64(*keys).alias("_key")))
-    concerned, others = (
-        stored.join(changed_keys, F.xxhash64(*keys) == F.col("_key"), how)
-        for how in ("left_semi", "left_anti")
-    )
-    return others.unionByName(latest_per_key(concerned.unionByName(changes), keys, version))
+    buckets = changes.groupBy(F.pmod(F.xxhash64(*keys), _KEY_BUCKETS)).count()
+    changed, fullest = buckets.agg(F.sum("count"), F.max("count")).fillna(0).first()
+    # No range divides a key, so one with too many versions for a task is reduced beforehand.
+    if fullest > changed / _KEY_BUCKETS + rows_per_task:
+        changes = latest_per_key(changes, keys, version)
+    cores = changes.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil((stored.count() + changed) / rows_per_task))
+    ranges = stored.unionByName(changes).repartitionByRange(tasks, *keys)
+    return latest_per_key(ranges, keys, version)
 
 
 def add_totals(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

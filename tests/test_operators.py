@@ -158,6 +158,14 @@ class TestMerging:
             (8, None, None, Decimal("2.5")),
         ]
 
+    def test_a_merge_is_divided_by_its_rows_even_with_a_hot_key(self, spark):
+        stored = spark.range(2000).selectExpr("id AS key", "0L AS version")
+        changes = spark.range(1000, 6000).selectExpr("if(id < 3000, id, 0) AS key", "id AS version")
+        merged = merging.upsert_latest(stored, changes, ["key"], ["version"], rows_per_task=300)
+        others = [(key, key if key >= 1000 else 0) for key in range(1, 3000)]
+        assert rows_of(merged) == [(0, 5999), *others]
+        assert max(values_of(merged.groupBy(F.spark_partition_id()).count(), "count")) <= 300
+
 
 class TestSampling:
     def test_an_exact_sample_is_fair_and_does_not_depend_on_storage(self, spark):

@@ -164,6 +164,30 @@ def test_a_late_row_rewrites_only_its_own_day(spark, tmp_path):
     assert "day=2015-01-02" in replaced
 
 
+def test_a_merge_shuffles_each_row_once(spark, tmp_path, as_if_huge):
+    def shuffled_bytes():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    rows = spark.range(20_000).selectExpr(
+        "id AS row_id",
+        "timestamp_ntz'2015-02-01' AS loaded_at",
+        "date'2015-01-01' + int(id % 3) AS report_date",
+        "id AS placement_id",
+        "'Alpha' AS market",
+        "sha2(string(id), 512) AS placement",
+    )
+    before = shuffled_bytes()
+    rows.repartition(4).write.format("noop").mode("append").save()
+    once = shuffled_bytes() - before
+    table = CurrentFacts(spark, str(tmp_path))
+    table.merge(rows)
+    assert shuffled_bytes() - before - once < 1.5 * once
+    assert table.facts().count() == 20_000
+    assert len(table.facts().inputFiles()) < 3 + spark.sparkContext.defaultParallelism
+
+
 def test_the_work_on_a_few_files_is_sized_by_those_files(spark):
     lines = LineSet.of(line_table(spark, {file_id: ["line"] * 10 for file_id in range(1, 21)}))
     narrowed = lines.only(listed(spark, 1, 20))
